@@ -1,0 +1,202 @@
+"""Fitting many candidates to many series in one Spark stage, and choosing among them.
+
+Spark shuffles the rows by series and candidate, and each such group is one fit. A group holds at most one row per
+calendar day. The fits come back as a table, on which errors and choices are ordinary aggregations.
+"""
+
+import json
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import or_
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillcast.functions.metrics import error_metrics, rmse
+from tillcast.models.candidates import BOOSTING, FOREST, LINEAR, SEASONAL, Candidate
+from tillcast.models.forest import NODE_TYPE, Forest, as_matrix, feature_array
+from tillcast.models.linear import LinearModel, fit_linear
+from tillcast.models.seasonal import SeasonalModel, fit_seasonal
+from tillcast.models.trees import fit_boosting, fit_forest
+from tillcast.operators.splits import SPLITS, TEST, TRAIN, VALID, in_split, split_sizes
+from tillcast.schemas import FEATURES, TREE, ddl, struct_of
+from tillcast.sources.scratch import materialize
+
+SeriesModel = LinearModel | Forest | SeasonalModel
+
+_LEARNERS = {LINEAR: fit_linear, FOREST: fit_forest, BOOSTING: fit_boosting, SEASONAL: fit_seasonal}
+_FORECAST = {"event_date": "date", "split": "string", "target": "double", "prediction": "double"}
+_FIT = {
+    "model_name": "string",
+    "candidate": "int",
+    "failure": "string",
+    "parameters": "string",
+    "trees": f"array<{TREE['nodes']}>",
+    "forecasts": f"array<{struct_of(_FORECAST)}>",
+}
+
+
+@dataclass(frozen=True, eq=False)
+class Fits:
+    """A table with one row per series and candidate: its forecasts, its model, or why it could not be fitted."""
+
+    table: DataFrame
+    keys: tuple[str, ...]
+
+    def forecasts(self, *splits: str) -> DataFrame:
+        """One row per fit and day of the given splits, with target and prediction."""
+        return self.table.select(*self._fit_key, F.inline("forecasts")).where(in_split(*splits))
+
+    def errors(self, split: str, digits: int | None = None) -> DataFrame:
+        """Per fit, the row count of each split and the three error metrics on one of them."""
+        judged = self.forecasts(*SPLITS).withColumn("judged", F.when(in_split(split), F.col("prediction")))
+        return judged.groupBy(*self._fit_key).agg(*split_sizes(), *error_metrics("target", "judged", digits))
+
+    def scores(self) -> DataFrame:
+        """The validation `errors`, and whether a fit is the `chosen` one of its series and family."""
+        return mark_lowest(self.errors(VALID), "rmse", [*self.keys, "model_name"], "candidate")
+
+    def split_errors(self) -> DataFrame:
+        """Per fit, the row count and the RMSE of each split."""
+        by_split = {split: F.when(in_split(split), F.col("prediction")) for split in SPLITS}
+        errors = [rmse(prediction=split).alias(f"{split}_rmse") for split in SPLITS]
+        return self.forecasts(*SPLITS).withColumns(by_split).groupBy(*self._fit_key).agg(*split_sizes(), *errors)
+
+    def chosen(self, scores: DataFrame) -> "Fits":
+        """The fits that the scores mark as `chosen`."""
+        return Fits(self.table.join(scores.where("chosen"), self._fit_key, "left_semi"), self.keys)
+
+    def only(self, candidates: Iterable[tuple[str, int]]) -> "Fits":
+        """The fits of the given pairs of model name and candidate number."""
+        wanted = ((F.col("model_name") == name) & (F.col("candidate") == number) for name, number in candidates)
+        return Fits(self.table.where(reduce(or_, wanted, F.lit(False))), self.keys)
+
+    def failures(self) -> DataFrame:
+        """The fits that failed, with the reason."""
+        return self.table.where(F.col("failure").isNotNull()).select(*self._fit_key, "failure")
+
+    def coefficients(self) -> DataFrame:
+        """Per linear fit, the intercept and one column per feature."""
+        document = ddl({"intercept": "double", "coefficients": struct_of(dict.fromkeys(FEATURES, "double"))})
+        linear = self.table.where(F.col("model_name") == LINEAR)
+        parsed = linear.withColumn("model", F.from_json("parameters", document))
+        return parsed.select(*self.keys, "model.intercept", "model.coefficients.*")
+
+    def models(self) -> dict[tuple[str, int], SeriesModel]:
+        """The models of a single series by model name and candidate number; the grid bounds their size."""
+        if self.keys:
+            raise ValueError("The models of many series stay in the table")
+        fits = self.table.where(F.col("failure").isNull()).drop("forecasts").toArrow()
+        models = {}
+        for fit, trees in zip(fits.drop_columns("trees").to_pylist(), fits["trees"], strict=True):
+            key = fit["model_name"], fit["candidate"]
+            if trees.is_valid:
+                models[key] = Forest(trees.values)
+            elif fit["parameters"]:
+                models[key] = (LinearModel if key[0] == LINEAR else SeasonalModel)(**json.loads(fit["parameters"]))
+            else:
+                raise ValueError("The models were not kept; fit with keep_models=True")
+        return models
+
+    @property
+    def _fit_key(self) -> list[str]:
+        return [*self.keys, "model_name", "candidate"]
+
+
+def fit_series(
+    rows: DataFrame,
+    candidates: Sequence[Candidate],
+    keys: Sequence[str] = (),
+    refit_seasonal: bool = False,
+    keep_models: bool = False,
+) -> Fits:
+    """Fit every candidate to the train rows of every series, and predict all of the series' rows.
+
+    A fit that fails gives null predictions and stops nothing else. The seasonal model knows only dates, so it
+    ages over the validation period; with `refit_seasonal` it is fitted again on train and valid rows before it
+    predicts the test rows. The result is checkpointed, so nothing is ever fitted twice.
+    """
+    spark = rows.sparkSession
+    needs_features = any(candidate.model_name != SEASONAL for candidate in candidates)
+    trials = rows.select(
+        *keys,
+        F.explode(F.sequence(F.lit(0), F.lit(len(candidates) - 1))).alias("trial"),
+        "event_date",
+        "split",
+        "target",
+        *([feature_array().alias("features")] if needs_features else []),
+    )
+
+    def fit_group(group: pa.Table) -> pa.Table:
+        candidate = candidates[group["trial"][0].as_py()]
+        fit = _fit(group.sort_by("event_date"), candidate, refit_seasonal, keep_models)
+        return pa.table({key: group[key][:1] for key in keys} | fit)
+
+    # Fits take long for their few bytes. An explicit task count keeps adaptive execution from merging them.
+    if keys:
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        trials = trials.repartition(tasks, *keys, "trial")
+    else:
+        trials = trials.repartitionById(len(candidates), "trial")
+    schema = ddl({key: rows.schema[key].dataType.simpleString() for key in keys} | _FIT)
+    return Fits(materialize(trials.groupBy(*keys, "trial").applyInArrow(fit_group, schema)), tuple(keys))
+
+
+def mark_lowest(scores: DataFrame, error: str, rivals: Sequence[str], tie_breaker: str) -> DataFrame:
+    """Add `chosen`: true for the lowest error within each handful of rivals, and never for a null one."""
+    order = Window.partitionBy(*rivals).orderBy(F.asc_nulls_last(error), tie_breaker)
+    return scores.withColumn("chosen", (F.row_number().over(order) == 1) & F.col(error).isNotNull())
+
+
+def _fit(series: pa.Table, candidate: Candidate, refit_seasonal: bool, keep_model: bool) -> dict[str, pa.Array]:
+    """The row of the fit table for one series in date order."""
+    days, splits, targets = (series[name].combine_chunks() for name in ("event_date", "split", "target"))
+    if candidate.model_name == SEASONAL:
+        inputs = days.view(pa.int32()).to_numpy().astype(float)
+    else:
+        inputs = as_matrix(series["features"].combine_chunks(), len(FEATURES))
+    refit = refit_seasonal and candidate.model_name == SEASONAL
+    try:
+        model, predictions = _train(candidate, inputs, np.asarray(targets), np.asarray(splits), refit)
+        predictions, failure = pa.array(predictions), None
+    except (ValueError, ArithmeticError) as error:
+        model, predictions, failure = None, pa.nulls(len(days), pa.float64()), f"{type(error).__name__}: {error}"
+    parameters, trees = None, pa.nulls(1, pa.list_(pa.list_(NODE_TYPE)))
+    if keep_model and isinstance(model, Forest):
+        trees = _as_one_list(model.trees)
+    elif keep_model and model:
+        parameters = json.dumps(asdict(model))
+    return {
+        "model_name": pa.array([candidate.model_name], pa.string()),
+        "candidate": pa.array([candidate.number], pa.int32()),
+        "failure": pa.array([failure], pa.string()),
+        "parameters": pa.array([parameters], pa.string()),
+        "trees": trees,
+        "forecasts": _as_one_list(pa.StructArray.from_arrays([days, splits, targets, predictions], list(_FORECAST))),
+    }
+
+
+def _train(
+    candidate: Candidate, inputs: np.ndarray, targets: np.ndarray, splits: np.ndarray, refit: bool
+) -> tuple[SeriesModel, np.ndarray]:
+    def learn(known: np.ndarray) -> SeriesModel:
+        if not (known.any() and np.isfinite(targets[known]).all() and np.isfinite(inputs[known]).all()):
+            raise ValueError("The train rows are absent or not finite")
+        return _LEARNERS[candidate.model_name](inputs[known], targets[known], **candidate.settings)
+
+    model = learn(splits == TRAIN)
+    predictions = model.predict(inputs)
+    if refit:
+        is_test = splits == TEST
+        model = learn(~is_test)
+        predictions[is_test] = model.predict(inputs[is_test])
+    if not np.isfinite(predictions).all():
+        raise ArithmeticError("The predictions are not finite")
+    return model, predictions
+
+
+def _as_one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)

@@ -1,0 +1,57 @@
+"""Spark ML pipelines, for one model whose training rows grow with the data, such as the days of all products."""
+
+from collections.abc import Sequence
+from math import ceil
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillcast.models.candidates import BOOSTING, FOREST, LINEAR, Candidate
+from tillcast.models.trees import SEED, SIGNIFICANT_DIGITS
+from tillcast.schemas import FEATURE_ROW, FEATURES
+from tillcast.sources.scratch import materialize
+
+# Every task sends the statistics of all open nodes at each level, so a task needs enough rows to be worth that.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK, PREFERRED_TASKS = 30_000, 500_000, 64
+
+# Per family: the Spark ML estimator, and its parameter for each of a candidate's settings.
+_ESTIMATORS = {
+    LINEAR: (LinearRegression, {}),
+    FOREST: (RandomForestRegressor, {"trees": "numTrees", "depth": "maxDepth", "min_leaf": "minInstancesPerNode"}),
+    BOOSTING: (GBTRegressor, {"iterations": "maxIter", "step": "stepSize", "depth": "maxDepth"}),
+}
+
+
+def build_pipeline(candidate: Candidate) -> Pipeline:
+    """The candidate as a Spark ML pipeline from the twelve feature columns to `prediction`."""
+    if candidate.model_name not in _ESTIMATORS:
+        raise ValueError(f"{candidate.model_name} is fitted per series and cannot be pooled")
+    estimator_type, parameters = _ESTIMATORS[candidate.model_name]
+    estimator = estimator_type(labelCol="target", **{parameters[name]: v for name, v in candidate.settings.items()})
+    if estimator.hasParam("seed"):
+        estimator.setSeed(SEED)
+    return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), estimator])
+
+
+def fit_pooled(train: DataFrame, candidate: Candidate, keys: Sequence[str] = ()) -> PipelineModel | None:
+    """Fit one model to the rows of all series; None if there are none. The rows are read twice.
+
+    Spark ML draws bootstrap samples by partition and position. The rows are therefore laid out in a way that
+    depends on nothing but themselves, and checkpointed, so that neither a rerun nor a retried task draws others.
+    """
+    row_count = train.count()
+    if not row_count:
+        return None
+    tasks = max(min(ceil(row_count / MIN_ROWS_PER_TASK), PREFERRED_TASKS), ceil(row_count / MAX_ROWS_PER_TASK))
+    steady = train.withColumns({name: _steady(F.col(name)) for name, kind in FEATURE_ROW.items() if kind == "double"})
+    laid_out = steady.repartition(tasks, *keys, "event_date").sortWithinPartitions(*keys, "event_date")
+    return build_pipeline(candidate).fit(materialize(laid_out.select("target", *FEATURES)))
+
+
+def _steady(value: Column) -> Column:
+    magnitude = F.floor(F.log10(F.greatest(F.abs(value), F.lit(1e-100))))
+    scale = F.pow(10.0, SIGNIFICANT_DIGITS - 1 - magnitude)
+    return F.rint(value * scale) / scale

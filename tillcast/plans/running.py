@@ -1,0 +1,30 @@
+"""What all jobs share: running independent steps side by side, and reporting."""
+
+import logging
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession
+
+Result = TypeVar("Result")
+
+log = logging.getLogger("tillcast")
+
+MAX_CONCURRENT_STEPS = 8
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Submit independent steps together, so that one's last tasks do not leave the cluster idle for the next."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in futures]
+
+
+def report(title: str, summary: DataFrame) -> list[Row]:
+    """Log and return a summary whose number of rows is fixed, whatever the size of the data."""
+    rows = summary.collect()
+    for row in rows:
+        log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
+    return rows
