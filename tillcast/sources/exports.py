@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillcast.schemas import EXPORT_LINE
 from tillcast.sources import files
+from tillcast.sources.tables import constant_rows
 
 
 def lay_out_exports(export_lines: DataFrame, landing: str) -> None:
@@ -17,14 +19,24 @@ def lay_out_exports(export_lines: DataFrame, landing: str) -> None:
     ordered.select("sheet", "file_name", "csv_text").write.partitionBy("sheet", "file_name").text(landing)
 
 
-def read_exports(
-    spark: SparkSession, landing: str, reader: DataFrameReader | DataStreamReader | None = None
-) -> DataFrame:
-    """The text lines of all exports, as file_name, sheet and csv_text. Pass `spark.readStream` for a stream.
+def read_exports(spark: SparkSession, landing: str) -> DataFrame:
+    """The text lines of all exports, as file_name, sheet and csv_text.
 
     Lines are split into fields later, so that a broken one can be quarantined exactly as it was written.
     """
-    reader = reader or spark.read
+    if files.count_matches(spark, f"{landing}/sheet=*/*"):
+        return _export_lines(spark, spark.read, landing)
+    if not files.exists(spark, landing) or files.count_matches(spark, f"{landing}/[!_.]*"):
+        raise FileNotFoundError(f"Expected exports in {landing}/sheet=<sheet>/")
+    return constant_rows(spark, EXPORT_LINE).drop("line_no")
+
+
+def stream_exports(spark: SparkSession, reader: DataStreamReader, landing: str) -> DataFrame:
+    """The same lines as a stream. A landing folder that is still empty is expected to receive plain files."""
+    return _export_lines(spark, reader, landing)
+
+
+def _export_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
     if files.count_matches(spark, f"{landing}/sheet=*/file_name=*"):
         lines = reader.schema("value string, sheet string, file_name string").text(landing)
         file_name = F.col("file_name")

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.operators.exports import bronze_rows
 from tillcast.sources.bronze import PARTITIONS
-from tillcast.sources.exports import read_exports
+from tillcast.sources.exports import stream_exports
 from tillcast.streaming.running import ALL_AVAILABLE, Pace
 
 
@@ -13,5 +13,5 @@ def start_ingest(
     spark: SparkSession, landing: str, bronze: str, checkpoint: str, pace: Pace = ALL_AVAILABLE
 ) -> StreamingQuery:
     """Append each export's lines to bronze or to its quarantine. The file sink commits both together, once."""
-    rows = bronze_rows(read_exports(spark, landing, pace.reader(spark)))
+    rows = bronze_rows(stream_exports(spark, pace.reader(spark), landing))
     return pace.start(rows.writeStream.format("parquet").partitionBy(*PARTITIONS).option("path", bronze), checkpoint)
