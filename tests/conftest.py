@@ -1,6 +1,7 @@
-"""The Spark session and the data folders that the tests share."""
+"""The Spark sessions, data folders and query results that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,20 +9,32 @@ from tests.awkward_tables import awkward_tables
 from tests.support import stump, write_inputs
 from tillcast.session import build_session
 
+CONCURRENT_QUERIES = 6
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
         # The tests run many tiny jobs, for which the JVM's quick compiler is the faster one.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "4000",
     }
     session = build_session("tillcast-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="session")
+def lenient_spark(spark):
+    """A session with another time zone and without ANSI checks. No result may depend on either."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    session.conf.set("spark.sql.ansi.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """Sample tables with some 6,000 invoice lines."""
@@ -43,3 +56,11 @@ def awkward_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """Tables without rows, but for a model to score them with."""
     return write_inputs(tmp_path_factory.mktemp("empty"), production_forest=[(0, stump(0, 1.0, 2.0, 3.0))])
+
+
+@pytest.fixture(scope="module")
+def pool():
+    """Threads for running a module's queries at the same time. On small data a query mostly waits for its jobs."""
+    with ThreadPoolExecutor(CONCURRENT_QUERIES) as threads:
+        yield threads
+        threads.shutdown(cancel_futures=True)

@@ -3,18 +3,22 @@
 import math
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.models.forest import NODE_TYPE
 from tillcast.schemas import RAW_LINE, TREE, Columns
 from tillcast.sources.inputs import INPUT_TABLES, input_path
 
+Rows = DataFrame | pa.Table | Iterable[Sequence]
+
 FIRST_SALE = datetime(2010, 1, 4, 9, 30)
 
 _ARROW_TYPES = {
@@ -47,6 +51,15 @@ def arrow_table(columns: Columns, rows: Sequence[Sequence]) -> pa.Table:
     return pa.table({name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (name, kind) in kinds})
 
 
+def daily(values: Iterable[float], *keys) -> list[tuple]:
+    """The rows of a series with one value per day, from the day of the first sale on."""
+    return [(*keys, day(number), float(value)) for number, value in enumerate(values)]
+
+
+def day(number: int) -> date:
+    return FIRST_SALE.date() + timedelta(days=number)
+
+
 def write_parquet(path: Path, columns: Columns, rows: Sequence[Sequence]) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(columns, rows), path)
@@ -67,25 +80,45 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def tuples(table: DataFrame | pa.Table) -> list[tuple]:
-    if isinstance(table, DataFrame):
-        return [tuple(row) for row in table.collect()]
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+def tuples(rows: Rows) -> list[tuple]:
+    if isinstance(rows, pa.Table):
+        return list(zip(*(column.to_pylist() for column in rows.columns), strict=True))
+    return [tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance=1e-9) -> None:
+def assert_same_rows(actual: Rows, expected: Rows, tolerance=1e-9) -> None:
     """The same rows in any order, with floats equal up to the tolerance."""
-    actual = sorted(tuples(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
-    expected = sorted(expected, key=_sort_key)
+    actual = sorted(tuples(actual), key=_sort_key)
+    expected = sorted(tuples(expected), key=_sort_key)
     for got, wanted in zip(actual, expected, strict=False):
         assert all(_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    expected = run_sql(statement, data_dir)
-    assert result.columns == expected.column_names, f"{result.columns} != {expected.column_names}"
-    assert_same_rows(result, tuples(expected))
+def selected_parameters(request: pytest.FixtureRequest) -> list[dict]:
+    """The parameters of each of the module's parametrized tests that this run includes."""
+    items = [item for item in request.session.items if item.module is request.module]
+    return [item.callspec.params for item in items if hasattr(item, "callspec")]
+
+
+class Stop(Exception):
+    """Stands in for a job that is killed."""
+
+
+@contextmanager
+def stopped_at(owner: object, function_name: str, call: int = 1):
+    """Expect the block to be cut short on reaching the given call of a module's or class's function."""
+    original = getattr(owner, function_name)
+    calls = count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) >= call:
+            raise Stop("stopped by the test")
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, function_name, stopping)
+        yield
 
 
 @contextmanager

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_same_rows, run_sql, selected_parameters
 from tillcast.queries import (
     cleaning,
     cleaning_sql,
@@ -97,8 +97,21 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, pool, spark, lenient_spark, small_dir, awkward_dir, empty_dir):
+    """Per selected test, the future results of the query and of its SQL."""
+    setups = {"sample": (lenient_spark, small_dir), "awkward": (spark, awkward_dir), "empty": (spark, empty_dir)}
+
+    def run_both(tables, query):
+        session, data_dir = setups[tables]
+        return query(session, data_dir).toArrow(), run_sql(STATEMENTS[query], data_dir)
+
+    return {(case["tables"], case["query"]): pool.submit(run_both, **case) for case in selected_parameters(request)}
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, tables, query):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query_matches_its_sql(outcomes, tables, query):
+    result, expected = outcomes[tables, query].result()
+    assert result.column_names == expected.column_names
+    assert_same_rows(result, expected)

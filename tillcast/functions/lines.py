@@ -69,11 +69,10 @@ def product_code() -> Column:
     return F.nullif(digits, F.lit("")).cast("int")
 
 
-def product_description() -> Column:
-    """The description without one leading asterisk, or null if it is missing or junk."""
+def plain_description() -> Column:
+    """The description without one leading asterisk."""
     description = F.col("description")
-    plain = F.when(description.startswith("*"), F.substr(description, F.lit(2))).otherwise(description)
-    return F.when(has_description(), plain)
+    return F.when(description.startswith("*"), F.substr(description, F.lit(2))).otherwise(description)
 
 
 def units() -> Column:

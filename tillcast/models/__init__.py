@@ -1,6 +1,6 @@
 """Revenue forecasters: fitting, choosing, saving and applying them.
 
-There are two ways to fit. `fitting` makes each pair of series and candidate one task, which suits data that grows
-by series, each bounded by the calendar. `pooled` fits one Spark ML model on rows spread over the whole cluster.
-Every model has a `transform` method that adds a `prediction` column.
+`selection` fits candidates to the shop's series and picks the best. `per_series` does so for every product or
+country, one series per group. `pipelines` holds the Spark ML estimators, which also fit one model to all series
+together. Whatever can be saved has a `transform` method that adds a `prediction` column.
 """

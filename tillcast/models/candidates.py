@@ -1,28 +1,49 @@
 """The four model families and the settings that are tried for each."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 
 LINEAR = "Linear Regression"
 FOREST = "Random Forest"
 BOOSTING = "Gradient Boosting"
 SEASONAL = "Seasonal Trend"
 
+SEED = 42
+# Sums differ in their last digits from run to run. Learners see only these digits, or that noise would break ties.
+SIGNIFICANT_DIGITS = 10
+
+Settings = Mapping[str, int | float | str]
+
 
 @dataclass(frozen=True)
 class Candidate:
-    """One setting of a model family. `number` is its place in the family's grid, from 1, and breaks ties."""
+    """One setting of a model family. `number` is its place in the family's grid, from 1, and breaks ties.
+
+    `spark_ml` says how it is fitted to a single series: as a Spark ML pipeline, or within one task.
+    """
 
     model_name: str
     number: int
-    settings: Mapping[str, int | float | str] = field(default_factory=dict)
+    settings: Settings = field(default_factory=dict, compare=False)
+    spark_ml: bool = field(default=False, compare=False)
+
+
+def grid(model_name: str, *settings: Settings) -> tuple[Candidate, ...]:
+    """Number the settings of one family.
+
+    Spark ML has no seasonal model, and it boosts with one job per level of every tree, one after the other: more
+    than a thousand jobs for a series of a few hundred days. These two families are therefore fitted within tasks.
+    """
+    spark_ml = model_name in (LINEAR, FOREST)
+    return tuple(Candidate(model_name, number, setting, spark_ml) for number, setting in enumerate(settings, start=1))
 
 
-def grid(model_name: str, *settings: Mapping[str, int | float | str]) -> tuple[Candidate, ...]:
-    """Number the settings of one family."""
-    return tuple(Candidate(model_name, number, setting) for number, setting in enumerate(settings, start=1))
+def with_spark_ml_boosting(candidates: Iterable[Candidate]) -> tuple[Candidate, ...]:
+    """The same candidates, but boosting is left to Spark ML, for when its model has to be a `PipelineModel`."""
+    return tuple(replace(each, spark_ml=True) if each.model_name == BOOSTING else each for each in candidates)
 
 
+# The standard settings of each family, in the order in which they are numbered.
 GRIDS = {
     LINEAR: grid(LINEAR, {}),
     FOREST: grid(

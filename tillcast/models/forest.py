@@ -4,16 +4,14 @@ Node 0 is a tree's root and a leaf has feature_index -1. A row goes left if its
 The prediction is the mean, over all trees, of the leaves reached; it is null if a feature is missing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.operators.ranking import rank_all
 from tillcast.schemas import FEATURES, TREE_NODE
 from tillcast.sources.scratch import materialize
 
@@ -35,13 +33,17 @@ class Forest:
         sizes = trees.value_lengths().to_numpy().astype(np.intp)
         self._roots = sizes.cumsum() - sizes
         self._feature = np.maximum(nodes["feature_index"], 0).astype(np.intp)
-        self._threshold, self._value = nodes["threshold"], nodes["prediction"]
+        self._threshold = nodes["threshold"]
+        self._value = nodes["prediction"]
+
         # A leaf is its own child, so that all rows can take the same number of steps.
         is_leaf = nodes["feature_index"] == LEAF
         children = np.column_stack([nodes["left_child"], nodes["right_child"]]) + self._roots.repeat(sizes)[:, None]
         children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
         self._children = children.ravel()
-        self._depth, level = 0, self._roots
+
+        self._depth = 0
+        level = self._roots
         while len(level := children[level[~is_leaf[level]]].ravel()):
             self._depth += 1
             if self._depth > sizes.max() or len(level) > len(is_leaf):
@@ -62,6 +64,7 @@ class Forest:
         return predictions
 
     def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the `prediction` column to a batch or a stream."""
         trees = rows.sparkSession.sparkContext.broadcast(self.trees)
 
         @F.arrow_udf("double")
@@ -75,39 +78,32 @@ class Forest:
 
 
 @dataclass(frozen=True, eq=False)
-class JoinedForest:
-    """Trees too large to broadcast. Rows descend them by one join with the table of nodes per level."""
+class ShardedForest:
+    """Trees too large to broadcast at once. `shards` are ranges of tree_id, each of which is small enough."""
 
     trees: DataFrame
     tree_count: int
+    shards: Sequence[tuple[int, int]]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        numbered = rank_all(self.trees, [F.col("tree_id")])
-        nodes = materialize(numbered.select("place", F.posexplode("nodes").alias("position", "node")))
-        rows = materialize(rows.withColumn("_features", feature_array()))
-        complete = rows.where(F.forall("_features", lambda value: value.isNotNull() & ~F.isnan(value)))
-        every_tree = F.explode(F.sequence(F.lit(1), F.lit(self.tree_count))).alias("place")
-        descents = complete.select("_features").distinct().select("*", every_tree, F.lit(0).alias("position"))
-        node = F.col("node")
-        goes_left = F.col("_features")[node["feature_index"]] <= node["threshold"]
-        child = F.when(goes_left, node["left_child"]).otherwise(node["right_child"]).alias("position")
-        leaves = []
-        while not leaves or not descents.isEmpty():
-            level = materialize(descents.join(nodes, ["place", "position"]))
-            leaves.append(level.where(node["feature_index"] == LEAF).select("_features", "node.prediction"))
-            descents = level.where(node["feature_index"] != LEAF).select("_features", "place", child)
-        means = reduce(DataFrame.unionByName, leaves).groupBy("_features").agg(F.avg("prediction").alias("prediction"))
-        return rows.join(means, "_features", "left").drop("_features")
-
-
-def forest_from_table(trees: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST_NODES) -> Forest | JoinedForest:
+        """Add the `prediction` column in one checkpointed pass per shard, with one shard in memory at a time."""
+        rows = rows.withColumn("_leaf_sum", F.lit(0.0))
+        for first_id, last_id in self.shards:
+            shard = _in_memory(self.trees.where(F.col("tree_id").between(first_id, last_id)))
+            leaf_sum = F.col("_leaf_sum") + F.col("prediction") * len(shard.trees)
+            rows = materialize(shard.transform(rows).withColumn("_leaf_sum", leaf_sum).drop("prediction"))
+        return rows.withColumn("prediction", F.col("_leaf_sum") / self.tree_count).drop("_leaf_sum")
+
+
+def forest_from_table(trees: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST_NODES) -> Forest | ShardedForest:
     """The forest that a table of trees describes. It is taken into memory only after its size has been checked."""
-    tree_count, node_count = trees.agg(F.count("*"), F.sum(F.size("nodes.feature_index"))).first()
+    sizes = trees.select("tree_id", F.size("nodes.feature_index").alias("size"))
+    tree_count, node_count = sizes.agg(F.count("*"), F.sum("size")).first()
     if not tree_count:
         raise ValueError("The forest has no trees")
-    if node_count > max_broadcast_nodes:
-        return JoinedForest(trees, tree_count)
-    return Forest(trees.toArrow().sort_by("tree_id")["nodes"].combine_chunks())
+    if node_count <= max_broadcast_nodes:
+        return _in_memory(trees)
+    return ShardedForest(trees, tree_count, _shards(sizes, max_broadcast_nodes))
 
 
 def feature_array() -> Column:
@@ -118,3 +114,22 @@ def feature_array() -> Column:
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
     """Equally long Arrow lists as the rows of a matrix; nulls become NaN."""
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def _in_memory(trees: DataFrame) -> Forest:
+    return Forest(trees.toArrow().sort_by("tree_id")["nodes"].combine_chunks())
+
+
+def _shards(sizes: DataFrame, max_nodes: int) -> list[tuple[int, int]]:
+    shards = []
+    room = 0
+    for tree_id, size in sizes.orderBy("tree_id").toLocalIterator():
+        if size > max_nodes:
+            raise ValueError(f"Tree {tree_id} has {size} nodes; at most {max_nodes} can be broadcast")
+        if size > room:
+            first_id, room = tree_id, max_nodes
+        else:
+            first_id, _ = shards.pop()
+        shards.append((first_id, tree_id))
+        room -= size
+    return shards

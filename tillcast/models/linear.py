@@ -1,12 +1,8 @@
-"""Ordinary least squares on the twelve features."""
+"""Ordinary least squares for one of many series, within its task."""
 
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillcast.schemas import FEATURES
 
 # Variation below this share of a feature's size is rounding noise, not information.
 _NOISE = 1e-11
@@ -14,24 +10,22 @@ _NOISE = 1e-11
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept and one coefficient per feature name."""
+    """An intercept and one coefficient per feature, in the features' order."""
 
     intercept: float
-    coefficients: dict[str, float]
+    coefficients: list[float]
 
     def predict(self, features: np.ndarray) -> np.ndarray:
-        return self.intercept + features @ np.array([self.coefficients[name] for name in FEATURES])
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        terms = (F.col(name) * weight for name, weight in self.coefficients.items())
-        return rows.withColumn("prediction", sum(terms, F.lit(self.intercept)))
+        """Predictions for a matrix with one column per feature."""
+        return self.intercept + features @ self.coefficients
 
 
 def fit_linear(features: np.ndarray, targets: np.ndarray) -> LinearModel:
     """Fit without penalty. Constant or dependent features are no obstacle: the smallest solution is taken."""
-    centre, spread = features.mean(axis=0), features.std(axis=0)
+    centre = features.mean(axis=0)
+    spread = features.std(axis=0)
     varies = spread > _NOISE * np.abs(features).max(axis=0)
     standardized = (features[:, varies] - centre[varies]) / spread[varies]
     weights = np.zeros(features.shape[1])
     weights[varies] = np.linalg.lstsq(standardized, targets - targets.mean(), rcond=_NOISE)[0] / spread[varies]
-    return LinearModel(float(targets.mean() - centre @ weights), dict(zip(FEATURES, weights.tolist(), strict=True)))
+    return LinearModel(float(targets.mean() - centre @ weights), weights.tolist())

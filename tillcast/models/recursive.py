@@ -9,32 +9,59 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import calendar_features
 from tillcast.models.forest import Forest, as_matrix
-from tillcast.operators.features import HISTORY_ROWS, LAGS, SERVING_FRAMES, Frames
+from tillcast.models.store import Model
+from tillcast.operators.features import HISTORY_ROWS, LAGS, SERVING_FRAMES, Frames, features_after
 from tillcast.operators.ranking import top_k_per_group
+from tillcast.sources.scratch import materialize
 
 HORIZON_DAYS = 14
 
 
 def forecast_ahead(
     series: DataFrame,
-    forest: Forest,
+    model: Model,
     keys: Sequence[str] = (),
     horizon: int = HORIZON_DAYS,
     frames: Frames = SERVING_FRAMES,
 ) -> DataFrame:
     """Predict the `horizon` calendar days after the last day of each series that has a full history.
 
-    Each series shrinks to one row with its last 28 values. The steps depend on each other, so they run within
-    the task, for a whole batch of series at a time, and need no further shuffle.
+    Each series shrinks to one row with its last 28 values, which is all that the features look at. The steps then
+    extend that row and need no further shuffle.
     """
-    if not isinstance(forest, Forest):
-        raise TypeError("Forecasting ahead needs a forest that is small enough to broadcast")
     if horizon < 1:
         raise ValueError("The horizon is at least one day")
-    trees = series.sparkSession.sparkContext.broadcast(forest.trees)
+    latest = top_k_per_group(series, HISTORY_ROWS, keys, [F.desc("event_date")])
+    tails = latest.groupBy(*keys).agg(
+        F.max("event_date").alias("last_day"),
+        F.sort_array(F.collect_list(F.struct("event_date", "target")))["target"].alias("history"),
+    )
+    extend = _extend_within_tasks if isinstance(model, Forest) else _extend_step_by_step
+    extended = extend(tails.where(F.size("history") == HISTORY_ROWS), model, horizon, frames)
+
+    predictions = F.posexplode(F.slice("history", HISTORY_ROWS + 1, horizon)).alias("position", "prediction")
+    step = F.col("position") + 1
+    return extended.select(*keys, "last_day", predictions).select(
+        *keys, step.alias("step"), F.date_add("last_day", step).alias("event_date"), "prediction"
+    )
+
+
+def _extend_step_by_step(tails: DataFrame, model: Model, horizon: int, frames: Frames) -> DataFrame:
+    """Works with any model, at the price of one checkpointed pass per step."""
+    for step in range(1, horizon + 1):
+        day = F.date_add("last_day", step)
+        rows = tails.withColumns({"event_date": day} | features_after(F.col("history"), day, frames))
+        longer = model.transform(rows).withColumn("history", F.array_append("history", F.col("prediction")))
+        tails = materialize(longer.select(*tails.columns))
+    return tails
+
+
+def _extend_within_tasks(tails: DataFrame, forest: Forest, horizon: int, frames: Frames) -> DataFrame:
+    """A broadcast forest can take all steps in one pass, for a whole batch of series at a time."""
+    trees = tails.sparkSession.sparkContext.broadcast(forest.trees)
 
     @F.arrow_udf("array<double>")
-    def predict_steps(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def extended(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         model = Forest(trees.value)
         for history, calendar in batches:
             values = as_matrix(history, HISTORY_ROWS)
@@ -44,20 +71,11 @@ def forecast_ahead(
                 rolling = [short.mean(axis=1), short.std(axis=1, ddof=1), long.mean(axis=1)]
                 features = np.column_stack([*(values[:, -lag] for lag in LAGS), *rolling, dates[:, step]])
                 values = np.column_stack([values, model.predict(features)])
-            offsets = pa.array(np.arange(len(values) + 1) * horizon, pa.int32())
-            yield pa.ListArray.from_arrays(offsets, values[:, HISTORY_ROWS:].ravel())
+            offsets = pa.array(np.arange(len(values) + 1) * values.shape[1], pa.int32())
+            yield pa.ListArray.from_arrays(offsets, values.ravel())
 
     def calendar_of(step: Column) -> Column:
         return F.array(*calendar_features(F.date_add("last_day", step)).values())
 
-    latest = top_k_per_group(series, HISTORY_ROWS, keys, [F.desc("event_date")])
-    tails = latest.groupBy(*keys).agg(
-        F.max("event_date").alias("last_day"),
-        F.sort_array(F.collect_list(F.struct("event_date", "target")))["target"].alias("history"),
-    )
-    calendar = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(horizon)), calendar_of))
-    steps = tails.where(F.size("history") == HISTORY_ROWS).select(
-        *keys, "last_day", F.posexplode(predict_steps("history", calendar)).alias("position", "prediction")
-    )
-    step = F.col("position") + 1
-    return steps.select(*keys, step.alias("step"), F.date_add("last_day", step).alias("event_date"), "prediction")
+    calendars = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(horizon)), calendar_of))
+    return tails.withColumn("history", extended("history", calendars))

@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The trend may bend at this many evenly spaced rows in this first share of the history.
-BENDS, BEND_RANGE = 25, 0.8
+BENDS = 25
+BEND_RANGE = 0.8
 # Per cycle: its length in days, its number of harmonics, and the expected size of its first harmonic.
 CYCLES = ((7.0, 3, 1.0), (365.25, 10, 0.1))
 
 _FREQUENCIES = np.array([tau * k / days for days, harmonics, _ in CYCLES for k in range(1, harmonics + 1)])
 _WAVE_PRIOR = np.tile([size / k for _, harmonics, size in CYCLES for k in range(1, harmonics + 1)], 2)
-_MAX_STEPS, _CONVERGED, _LEAST_VARIANCE, _LEAST_BEND = 50, 1e-4, 1e-8, 1e-5
+_MAX_STEPS = 50
+_CONVERGED = 1e-4
+_LEAST_VARIANCE = 1e-8
+_LEAST_BEND = 1e-5
 
 
 @dataclass(frozen=True)
@@ -38,11 +42,13 @@ class SeasonalModel:
     multiplicative: bool
 
     def predict(self, days: np.ndarray) -> np.ndarray:
+        """Predictions for an array of days."""
         trend = _trend_terms(days, self.first_day, np.array(self.bend_days)) @ [self.level, self.slope, *self.bends]
         season = _wave_terms(days, np.array(self.frequencies)) @ self.waves
         return trend * (1 + season) if self.multiplicative else trend + season
 
     def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the `prediction` column, as a plain expression of event_date."""
         day = F.unix_date("event_date")
         line = self.level + self.slope * (day - self.first_day)
         hinges = [F.greatest(day - start, F.lit(0.0)) for start in self.bend_days]
@@ -53,11 +59,7 @@ class SeasonalModel:
 
 
 def fit_seasonal(days: np.ndarray, targets: np.ndarray, flexibility: float, seasonality: str) -> SeasonalModel:
-    """Fit to one series in date order. `flexibility` is the scale of the Laplace prior on slope changes.
-
-    Each step solves a ridge problem. Reweighting the bends turns the ridge into the Laplace penalty, and
-    linearising around the last step handles the product of trend and season.
-    """
+    """Fit to one series in date order. `flexibility` is the scale of the Laplace prior on slope changes."""
     if len(days) < 2:
         raise ValueError("A trend needs at least two days")
     if flexibility <= 0 or seasonality not in ("additive", "multiplicative"):
@@ -65,34 +67,48 @@ def fit_seasonal(days: np.ndarray, targets: np.ndarray, flexibility: float, seas
     multiplicative = seasonality == "multiplicative"
     last_bend_row = max(int(len(days) * BEND_RANGE) - 1, 0)
     bend_days = days[np.unique(np.linspace(0, last_bend_row, BENDS + 1).round().astype(int))[1:]]
-    size, span = np.abs(targets).max() or 1.0, days[-1] - days[0]
-    units = np.r_[1.0, np.full(len(bend_days) + 1, span)]
-    trend_terms, wave_terms = _trend_terms(days, days[0], bend_days) / units, _wave_terms(days, _FREQUENCIES)
-
-    scaled = targets / size
-    design = np.hstack([trend_terms, wave_terms * (scaled.mean() if multiplicative else 1.0)])
-    gram, moments = design.T @ design, design.T @ scaled
-    wave_penalty = (_WAVE_PRIOR * (1.0 if multiplicative else np.abs(scaled).mean() or 1.0)) ** -2.0
-    fitted, bend_sizes = np.full(len(days), scaled.mean()), np.full(len(bend_days), flexibility)
+
+    # The priors are meant for a series whose largest value and whose time span are both 1.
+    size = np.abs(targets).max() or 1.0
+    time_units = np.r_[1.0, np.full(len(bend_days) + 1, days[-1] - days[0])]
+    trend_terms = _trend_terms(days, days[0], bend_days) / time_units
+    wave_terms = _wave_terms(days, _FREQUENCIES)
+    trend_weights, waves = _solve(trend_terms, wave_terms, targets / size, flexibility, multiplicative)
+
+    level, slope, *bends = (trend_weights / time_units * size).tolist()
+    waves = waves if multiplicative else waves * size
+    return SeasonalModel(
+        float(days[0]), level, slope, bend_days.tolist(), bends, _FREQUENCIES.tolist(), waves.tolist(), multiplicative
+    )
+
+
+def _solve(
+    trend_terms: np.ndarray, wave_terms: np.ndarray, targets: np.ndarray, flexibility: float, multiplicative: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of the trend terms and of the waves.
+
+    Each step solves a ridge problem. Reweighting the bends turns the ridge into the Laplace penalty, and
+    linearising around the last step handles the product of trend and season. Level and slope are not penalised.
+    """
+    design = np.hstack([trend_terms, wave_terms * (targets.mean() if multiplicative else 1.0)])
+    gram, moments = design.T @ design, design.T @ targets
+    wave_penalty = (_WAVE_PRIOR * (1.0 if multiplicative else np.abs(targets).mean() or 1.0)) ** -2.0
+    bend_sizes = np.full(trend_terms.shape[1] - 2, flexibility)
+    fitted = np.full(len(targets), targets.mean())
     for _ in range(_MAX_STEPS):
-        variance = max(np.mean((scaled - fitted) ** 2), _LEAST_VARIANCE)
+        variance = max(np.mean((targets - fitted) ** 2), _LEAST_VARIANCE)
         penalty = variance * np.concatenate([[0.0, 0.0], 1 / (flexibility * bend_sizes), wave_penalty])
-        weights = np.linalg.solve(gram + np.diag(penalty), moments)
-        trend_weights, waves = weights[: len(units)], weights[len(units) :]
+        trend_weights, waves = np.split(np.linalg.solve(gram + np.diag(penalty), moments), [trend_terms.shape[1]])
         trend, season = trend_terms @ trend_weights, wave_terms @ waves
-        previous, fitted = fitted, trend * (1 + season) if multiplicative else trend + season
+        previous = fitted
+        fitted = trend * (1 + season) if multiplicative else trend + season
         if np.abs(fitted - previous).max() < _CONVERGED:
             break
         bend_sizes = np.abs(trend_weights[2:]) + _LEAST_BEND
         if multiplicative:
             design = np.hstack([trend_terms * (1 + season)[:, None], wave_terms * trend[:, None]])
-            gram, moments = design.T @ design, design.T @ (scaled + trend * season)
-
-    level, slope, *bends = (trend_weights / units * size).tolist()
-    waves = waves if multiplicative else waves * size
-    return SeasonalModel(
-        float(days[0]), level, slope, bend_days.tolist(), bends, _FREQUENCIES.tolist(), waves.tolist(), multiplicative
-    )
+            gram, moments = design.T @ design, design.T @ (targets + trend * season)
+    return trend_weights, waves
 
 
 def _trend_terms(days: np.ndarray, first_day: float, bend_days: np.ndarray) -> np.ndarray:

@@ -7,15 +7,16 @@ import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.models.forest import Forest, JoinedForest, forest_from_table
-from tillcast.models.linear import LinearModel
+from tillcast.models.forest import Forest, ShardedForest, forest_from_table
 from tillcast.models.seasonal import SeasonalModel
 from tillcast.schemas import TREE
 from tillcast.sources import files
 from tillcast.sources.tables import read_table, write_table
 
-_TREES, _PIPELINE = "trees", "pipeline"
-_DOCUMENTS = {"linear.json": LinearModel, "seasonal.json": SeasonalModel}
+_METADATA = "metadata.json"
+_PIPELINE = "pipeline"
+_TREES = "trees"
+_SEASONAL = "seasonal.json"
 
 
 class Model(Protocol):
@@ -26,33 +27,35 @@ class Model(Protocol):
 
 def save_model(spark: SparkSession, model: Model, folder: str, model_name: str) -> None:
     """Save a model in place of the folder's earlier one. The metadata is written last."""
-    if isinstance(model, Forest):
+    if isinstance(model, PipelineModel):
+        content = _PIPELINE
+        model.write().overwrite().save(f"{folder}/{content}")
+    elif isinstance(model, Forest):
         content = _TREES
         trees = pa.table({"tree_id": pa.array(range(len(model.trees)), pa.int64()), "nodes": model.trees})
         write_table(spark.createDataFrame(trees), f"{folder}/{content}")
-    elif isinstance(model, JoinedForest):
+    elif isinstance(model, ShardedForest):
         content = _TREES
         write_table(model.trees, f"{folder}/{content}")
-    elif isinstance(model, PipelineModel):
-        content = _PIPELINE
-        model.write().overwrite().save(f"{folder}/{content}")
-    else:
-        content = {kind: name for name, kind in _DOCUMENTS.items()}[type(model)]
+    elif isinstance(model, SeasonalModel):
+        content = _SEASONAL
         files.write_json(spark, f"{folder}/{content}", asdict(model))
-    files.write_json(spark, f"{folder}/metadata.json", {"model_type": model_name, "path": folder, "content": content})
+    else:
+        raise TypeError(f"Cannot save a {type(model).__name__}")
+    files.write_json(spark, f"{folder}/{_METADATA}", {"model_type": model_name, "path": folder, "content": content})
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
     """Load what `save_model` saved, a Spark ML pipeline saved by other means, or a bare table of trees."""
-    if files.exists(spark, f"{path}/metadata.json"):
-        content = files.read_json(spark, f"{path}/metadata.json")["content"]
+    if files.exists(spark, f"{path}/{_METADATA}"):
+        content = files.read_json(spark, f"{path}/{_METADATA}")["content"]
         path = f"{path}/{content}"
     elif files.exists(spark, path):
         content = _PIPELINE if files.exists(spark, f"{path}/stages") else _TREES
     else:
         raise FileNotFoundError(f"No model at {path}")
-    if content == _TREES:
-        return forest_from_table(read_table(spark, path, TREE))
     if content == _PIPELINE:
         return PipelineModel.load(path)
-    return _DOCUMENTS[content](**files.read_json(spark, path))
+    if content == _TREES:
+        return forest_from_table(read_table(spark, path, TREE))
+    return SeasonalModel(**files.read_json(spark, path))

@@ -1,53 +1,58 @@
-"""Random forests (Breiman, 2001) and gradient boosting (Friedman, 2001) for one daily series, within one task.
+"""Random forests (Breiman, 2001) and gradient boosting (Friedman, 2001) for one daily series, within its task.
 
-Spark ML's learners run a cluster-wide job per tree level and cannot fit a model per group. For a series of a few
-hundred days they would spend minutes on scheduling alone, and that again for every further series.
+Spark ML cannot fit a model per group, so `per_series` needs these two learners. Both give an ordinary `Forest`.
 """
 
 import numpy as np
 import pyarrow as pa
 
+from tillcast.models.candidates import SEED, SIGNIFICANT_DIGITS
 from tillcast.models.forest import LEAF, NODE_TYPE, Forest
 
-SEED = 42
 # Splits are sought among the bounds of this many quantile bins per feature.
 BINS = 32
-# Sums differ in their last digits from run to run. Trees see only these digits, or that noise would break ties.
-SIGNIFICANT_DIGITS = 10
 
 _TREES_AT_ONCE = 25
 
 
 def fit_forest(features: np.ndarray, targets: np.ndarray, trees: int, depth: int, min_leaf: int) -> Forest:
     """Grow each tree on a bootstrap sample of the rows, trying a random third of the features at each node."""
-    random, binned, targets = np.random.default_rng(SEED), _Binned(features), _steady(targets)
+    random = np.random.default_rng(SEED)
+    grower = _Grower(features, depth, min_leaf, random)
+    targets = _significant(targets)
     draws = random.multinomial(len(targets), np.full(len(targets), 1 / len(targets)), size=trees)
     batches = [draws[start : start + _TREES_AT_ONCE] for start in range(0, trees, _TREES_AT_ONCE)]
-    return Forest(pa.concat_arrays([binned.grow(targets, batch, depth, min_leaf, random)[0] for batch in batches]))
+    return Forest(pa.concat_arrays([grower.grow(targets, batch)[0] for batch in batches]))
 
 
 def fit_boosting(features: np.ndarray, targets: np.ndarray, iterations: int, step: float, depth: int) -> Forest:
     """Start from the mean and let each tree correct a `step` of the remaining error.
 
-    Leaves are scaled so that the mean over the trees is the boosted sum; the result is an ordinary Forest.
+    Leaves are scaled and shifted so that the mean over the trees is the boosted sum.
     """
-    binned, targets = _Binned(features), _steady(targets)
-    start, every_row = targets.mean(), np.ones((1, len(targets)))
-    remaining, grown = targets - start, []
+    grower = _Grower(features, depth, min_leaf=1)
+    targets = _significant(targets)
+    every_row = np.ones((1, len(targets)))
+    start = targets.mean()
+    remaining = targets - start
+    grown = []
     for _ in range(iterations):
-        tree, fitted = binned.grow(start + remaining * step * iterations, every_row, depth, 1)
+        tree, fitted = grower.grow(start + remaining * step * iterations, every_row)
         remaining = remaining - (fitted[0] - start) / iterations
         grown.append(tree)
     return Forest(pa.concat_arrays(grown))
 
 
-class _Binned:
-    """Training rows whose features are replaced by the numbers of their quantile bins."""
+class _Grower:
+    """Grows regression trees on fixed rows, whose features it replaces by the numbers of their quantile bins."""
 
-    def __init__(self, features: np.ndarray):
+    def __init__(self, features: np.ndarray, depth: int, min_leaf: int, random: np.random.Generator | None = None):
+        self.depth = depth
+        self.min_leaf = min_leaf
+        self.random = random
         self.bounds = np.full((features.shape[1], BINS), np.inf)
         self.bins = np.empty(features.shape, dtype=np.intp)
-        for index, values in enumerate(_steady(features).T):
+        for index, values in enumerate(_significant(features).T):
             distinct, counts = np.unique(values, return_counts=True)
             bounds = (distinct[:-1] + distinct[1:]) / 2
             if len(bounds) >= BINS:
@@ -56,48 +61,44 @@ class _Binned:
             self.bounds[index, : len(bounds)] = bounds
             self.bins[:, index] = np.searchsorted(bounds, values)
 
-    def grow(
-        self,
-        targets: np.ndarray,
-        weights: np.ndarray,
-        depth: int,
-        min_leaf: int,
-        random: np.random.Generator | None = None,
-    ) -> tuple[pa.ListArray, np.ndarray]:
+    def grow(self, targets: np.ndarray, weights: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
         """Grow one tree per row of `weights`, all a level at a time. Also gives each tree's fit of its own rows."""
+        # One entry per row that is still descending a tree: its tree, the row itself and its node on this level.
         tree, row = np.nonzero(weights)
-        node, owners = tree, np.arange(len(weights))
-        levels, fitted, numbered = [], np.zeros(weights.shape), 0
-        while len(owners):
+        node = tree
+        tree_of_node = np.arange(len(weights))
+        fitted = np.zeros(weights.shape)
+        levels = []
+        node_count = 0
+        while len(tree_of_node):
             weight = weights[tree, row]
             means = np.bincount(node, weight * targets[row]) / np.bincount(node, weight)
             fitted[tree, row] = means[node]
-            feature, last_bin = np.full(len(owners), LEAF), np.zeros(len(owners), dtype=np.intp)
-            if len(levels) < depth:
-                feature, last_bin = self._best_splits(node, row, weight, targets[row], means, min_leaf, random)
+            if len(levels) < self.depth:
+                feature, last_bin = self._best_splits(node, row, weight, targets[row], means)
+            else:
+                feature, last_bin = np.full(len(means), LEAF), np.zeros(len(means), dtype=np.intp)
+
             splits = feature != LEAF
-            left, numbered = 2 * (splits.cumsum() - 1), numbered + len(owners)
+            left_child = 2 * (splits.cumsum() - 1)
+            node_count += len(means)
             thresholds = np.where(splits, self.bounds[feature, last_bin], 0.0)
-            levels.append((owners, feature, thresholds, np.where(splits, numbered + left, 0), means))
-            tree, row, node = (values[splits[node]] for values in (tree, row, node))
-            node, owners = left[node] + (self.bins[row, feature[node]] > last_bin[node]), owners[splits].repeat(2)
+            levels.append((tree_of_node, feature, thresholds, np.where(splits, node_count + left_child, 0), means))
+
+            descends = splits[node]
+            tree, row, node = tree[descends], row[descends], node[descends]
+            node = left_child[node] + (self.bins[row, feature[node]] > last_bin[node])
+            tree_of_node = tree_of_node[splits].repeat(2)
         return _node_lists(*map(np.concatenate, zip(*levels, strict=True))), fitted
 
     def _best_splits(
-        self,
-        node: np.ndarray,
-        row: np.ndarray,
-        weight: np.ndarray,
-        targets: np.ndarray,
-        means: np.ndarray,
-        min_leaf: int,
-        random: np.random.Generator | None,
+        self, node: np.ndarray, row: np.ndarray, weight: np.ndarray, targets: np.ndarray, means: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Per node, the feature and last left bin that lower the squared error most; LEAF if none does."""
-        every_node, width = np.arange(len(means)), self.bins.shape[1]
-        tried = np.tile(np.arange(width), (len(means), 1))
-        if random:
-            tried = random.permuted(tried, axis=1)[:, : max(width // 3, 1)]
+        feature_count = self.bins.shape[1]
+        tried = np.tile(np.arange(feature_count), (len(means), 1))
+        if self.random:
+            tried = self.random.permuted(tried, axis=1)[:, : max(feature_count // 3, 1)]
         per_node = tried.shape[1]
         cells = (node[:, None] * per_node + np.arange(per_node)) * BINS + self.bins[row[:, None], tried[node]]
 
@@ -105,27 +106,30 @@ class _Binned:
             histograms = np.bincount(cells.ravel(), values.repeat(per_node), tried.size * BINS)
             return histograms.reshape(-1, BINS).cumsum(axis=1).reshape(len(means), -1)
 
-        left, excess = left_of_each_bound(weight), left_of_each_bound(weight * (targets - means[node]))
+        left = left_of_each_bound(weight)
         right = left[:, -1:] - left
-        gains = np.divide(excess**2, left * right, np.zeros_like(left), where=np.minimum(left, right) >= min_leaf)
+        excess = left_of_each_bound(weight * (targets - means[node]))
+        gains = np.divide(excess**2, left * right, np.zeros_like(left), where=np.minimum(left, right) >= self.min_leaf)
         best = gains.argmax(axis=1)
+        every_node = np.arange(len(means))
         worthwhile = np.sqrt(gains[every_node, best]) > np.abs(means) * 10.0**-SIGNIFICANT_DIGITS
         return np.where(worthwhile, tried[every_node, best // BINS], LEAF), best % BINS
 
 
 def _node_lists(
-    owner: np.ndarray, feature: np.ndarray, threshold: np.ndarray, left: np.ndarray, value: np.ndarray
+    tree: np.ndarray, feature: np.ndarray, threshold: np.ndarray, left_child: np.ndarray, value: np.ndarray
 ) -> pa.ListArray:
     """Regroup nodes that are numbered level by level, across trees, into one list per tree."""
-    order, starts = owner.argsort(kind="stable"), np.r_[0, np.bincount(owner).cumsum()]
-    left = order.argsort()[left] - starts[owner]
-    children = [np.where(feature == LEAF, LEAF, child) for child in (left, left + 1)]
+    order = tree.argsort(kind="stable")
+    starts = np.r_[0, np.bincount(tree).cumsum()]
+    left_child = order.argsort()[left_child] - starts[tree]
+    children = [np.where(feature == LEAF, LEAF, child) for child in (left_child, left_child + 1)]
     columns = zip((feature, threshold, *children, value), NODE_TYPE, strict=True)
     nodes = [pa.array(values[order], field.type) for values, field in columns]
     return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.StructArray.from_arrays(nodes, fields=NODE_TYPE))
 
 
-def _steady(values: np.ndarray) -> np.ndarray:
+def _significant(values: np.ndarray) -> np.ndarray:
     magnitude = np.floor(np.log10(np.maximum(np.abs(values), 1e-100)))
     scale = 10.0 ** (SIGNIFICANT_DIGITS - 1 - magnitude)
     return np.rint(values * scale) / scale

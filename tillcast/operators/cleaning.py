@@ -25,17 +25,7 @@ def floor_price(raw: DataFrame) -> Column:
 
 def repair(raw: DataFrame, floor: Column | None = None) -> DataFrame:
     """The serving recipe. Zero prices become `floor`, by default the floor price of these very lines."""
-    return raw.withColumns(
-        {
-            "invoice": rules.present_text("invoice"),
-            "stock_code": rules.product_code(),
-            "description": rules.product_description(),
-            "quantity": rules.whole_units(),
-            "price": rules.unit_price(floor_price(raw) if floor is None else floor),
-            "customer_id": rules.customer_number(),
-            "country": rules.present_text("country"),
-        }
-    )
+    return _clean_fields(raw.withColumn("description", F.when(rules.has_description(), F.col("description"))), floor)
 
 
 def merchandise(raw: DataFrame) -> DataFrame:
@@ -48,7 +38,7 @@ def kept_lines(raw: DataFrame, floor: Column | None = None) -> DataFrame:
 
     That is all a result needs if repeats cannot change it, as with distinct counts and lookups.
     """
-    return repair(merchandise(raw), floor)
+    return _clean_fields(merchandise(raw), floor)
 
 
 def silver_lines(raw: DataFrame, floor: Column | None = None) -> DataFrame:
@@ -59,3 +49,17 @@ def silver_lines(raw: DataFrame, floor: Column | None = None) -> DataFrame:
 def known_customers(lines: DataFrame) -> DataFrame:
     """The cleaned lines that do not belong to guests."""
     return lines.where(rules.is_known_customer())
+
+
+def _clean_fields(raw: DataFrame, floor: Column | None) -> DataFrame:
+    return raw.withColumns(
+        {
+            "invoice": rules.present_text("invoice"),
+            "stock_code": rules.product_code(),
+            "description": rules.plain_description(),
+            "quantity": rules.whole_units(),
+            "price": rules.unit_price(floor_price(raw) if floor is None else floor),
+            "customer_id": rules.customer_number(),
+            "country": rules.present_text("country"),
+        }
+    )

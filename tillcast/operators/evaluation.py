@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.metrics import error_metrics, rmse
@@ -43,6 +43,12 @@ def best_candidates(holdout: DataFrame) -> DataFrame:
     return best.select(*_MODEL, "best.candidate", "best.valid_rmse", "best.valid_rows", "candidates_compared")
 
 
+def mark_lowest(scores: DataFrame, error: str, rivals: Sequence[str], tie_breaker: str) -> DataFrame:
+    """Set `chosen`: true for the lowest error within each handful of rivals, and never for a null one."""
+    order = Window.partitionBy(*rivals).orderBy(F.asc_nulls_last(error), tie_breaker)
+    return scores.withColumn("chosen", (F.row_number().over(order) == 1) & F.col(error).isNotNull())
+
+
 def model_errors(holdout: DataFrame, digits: int | None = None) -> DataFrame:
     """The test errors of each session's models, one column per metric."""
     return usable_forecasts(holdout, TEST).groupBy(*_MODEL).agg(*error_metrics("actual", digits=digits))

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.calendar import instant_in_utc
 from tillcast.functions.parsing import evaluated_once, parse_clock_time, parse_decimal, parse_int
 from tillcast.schemas import RAW_LINE, ddl
 from tillcast.sources.bronze import ACCEPTED, REJECTED
 
+# The first line of every export.
 HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
-SKIPPED, WRONG_WIDTH, BAD_VALUE = "skipped", "wrong_width", "bad_value"
+SKIPPED = "skipped"
+WRONG_WIDTH = "wrong_width"
+BAD_VALUE = "bad_value"
 
 _CONVERSIONS = {
     "quantity": parse_int,
@@ -51,6 +55,14 @@ def bronze_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def conform_sheet(sheet: DataFrame) -> DataFrame:
+    """Give a table with the header's column names the standard names and types. A value that does not fit is null."""
+    renamed = sheet.withColumnsRenamed(dict(zip(HEADER.split(","), RAW_LINE, strict=True)))
+    if ("invoice_date", "timestamp") in renamed.dtypes:
+        renamed = renamed.withColumn("invoice_date", instant_in_utc(F.col("invoice_date")))
+    return renamed.select(*[F.col(name).try_cast(kind).alias(name) for name, kind in RAW_LINE.items()])
+
+
 def audit_exports(lines: DataFrame) -> DataFrame:
     """Per export, the number of lines with each verdict and the time span of the accepted ones."""
     verdict = F.col("verdict")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import calendar_features
@@ -37,7 +37,8 @@ def build_features(series: DataFrame, frames: Frames, keys: Sequence[str] = ())
     deviation below STD_NOISE is zero. All windows share one sort.
     """
     by_day = Window.partitionBy(*keys).orderBy("event_date")
-    short, long = by_day.rowsBetween(-frames.short, -1), by_day.rowsBetween(-frames.long, -1)
+    short = by_day.rowsBetween(-frames.short, -1)
+    long = by_day.rowsBetween(-frames.long, -1)
     rows = series.drop("line_count").withColumns(
         {
             **{f"lag_{lag}": F.lag("target", lag).over(by_day) for lag in LAGS},
@@ -53,6 +54,24 @@ def build_features(series: DataFrame, frames: Frames, keys: Sequence[str] = ())
     return rows.withColumn("rolling_std_7", F.when(deviation < STD_NOISE, 0.0).otherwise(deviation))
 
 
+def features_after(history: Column, day: Column, frames: Frames) -> dict[str, Column]:
+    """The twelve features of a day from an array of the revenues before it, oldest first and at least 28."""
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    short = F.slice(history, -frames.short, frames.short)
+    short_mean = total(short) / frames.short
+    squares = total(F.transform(short, lambda value: F.pow(value - short_mean, 2)))
+    return {
+        **{f"lag_{lag}": F.element_at(history, -lag) for lag in LAGS},
+        "rolling_mean_7": short_mean,
+        "rolling_std_7": F.sqrt(squares / (frames.short - 1)),
+        "rolling_mean_28": total(F.slice(history, -frames.long, frames.long)) / frames.long,
+        **calendar_features(day),
+    }
+
+
 def drift_statistics(features: DataFrame, keys: Sequence[str] = (), threshold: float = DRIFT_THRESHOLD) -> DataFrame:
     """Level and spread of the features per group, with an `alert` if lag_1 varies by more than the threshold."""
     statistics = features.groupBy(*keys).agg(

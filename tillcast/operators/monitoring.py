@@ -14,6 +14,8 @@ ENTRY_COLUMNS = ("entry_no", "logged_at", "event_date", "prediction")
 ALL_ORIGINS = "all"
 SUMMARY_DIGITS = 2
 RECENT_ENTRIES = 50
+# The search for the last n entries first tries this many times n lines.
+_LINES_PER_ENTRY = 20
 
 
 def parse_log(lines: DataFrame) -> DataFrame:
@@ -22,8 +24,8 @@ def parse_log(lines: DataFrame) -> DataFrame:
     `event_date` is the day that the logged text starts with, or null; an entry does not need one.
     """
     document = F.col("document")
-    parsed = lines.select("*", evaluated_once(parse_json(F.col("json_text"), struct_of(LOG_DOCUMENT))).alias("document"))
-    timed = parsed.select("*", evaluated_once(parse_iso_timestamp(document["timestamp"])).alias("logged_at"))
+    parsed = lines.withColumn("document", evaluated_once(parse_json(F.col("json_text"), struct_of(LOG_DOCUMENT))))
+    timed = parsed.withColumn("logged_at", evaluated_once(parse_iso_timestamp(document["timestamp"])))
     return timed.select(
         *LOG_LINE,
         "logged_at",
@@ -102,6 +104,17 @@ def latest_per_day(entries: DataFrame) -> DataFrame:
     return latest.select("event_date", "latest.entry_no", "latest.logged_at", "latest.prediction")
 
 
+def end_of_log(lines: DataFrame, n: int) -> DataFrame:
+    """The end of a numbered log that is sure to hold its last n entries, so that the rest need not be parsed.
+
+    Only the last lines are parsed to find out. If too few of them are entries, the answer is the whole log.
+    """
+    newest_first = F.desc("entry_no")
+    last_entries = log_entries(lines.orderBy(newest_first).limit(n * _LINES_PER_ENTRY)).orderBy(newest_first).limit(n)
+    found, first_no = last_entries.agg(F.count("*"), F.min("entry_no")).first()
+    return lines.where(F.col("entry_no") >= first_no) if found == n else lines
+
+
 def recent_entries(entries: DataFrame, n: int = RECENT_ENTRIES) -> DataFrame:
     """The n entries appended last, with their `chart_position` by day. Unnumbered entries go by their time."""
     appended = ["entry_no", "logged_at", "request_id", "record_no", "event_date", "prediction"]

@@ -1,5 +1,8 @@
 """Sales reports over cleaned invoice lines.
 
+The standard reports take *amounts*: the result of `with_amounts`, or a rollup of it that keeps the columns they
+group by. One report is computed straight from the lines; many share the much smaller rollups.
+
 Sums are combined within tasks before they are shuffled, and distinct counts are shuffled by key and value
 together. A product, country or customer with a third of all lines therefore overloads no task.
 """
@@ -13,7 +16,7 @@ from tillcast.functions.calendar import in_years, month_start
 from tillcast.functions.lines import is_cancelled, line_revenue
 from tillcast.functions.metrics import percent
 from tillcast.operators.cleaning import known_customers
-from tillcast.operators.ranking import largest_first, rank_all, top_k, top_k_per_group
+from tillcast.operators.ranking import TIE_DIGITS, largest_first, rank_all, top_k, top_k_per_group
 from tillcast.operators.series import silver_sales
 
 REPORT_YEARS = (2010, 2011)
@@ -21,6 +24,22 @@ REPORT_YEARS = (2010, 2011)
 _PERIODS = {"year": F.year, "quarter": F.quarter, "month": F.month}
 
 
+def with_amounts(lines: DataFrame) -> DataFrame:
+    """Add the columns that reports sum up: each line's `revenue` and a `line_count` of one."""
+    return lines.withColumns({"revenue": line_revenue(), "line_count": F.lit(1)})
+
+
+def order_rollup(amounts: DataFrame) -> DataFrame:
+    """Amounts per invoice, customer, country and month. That serves every report except those on products."""
+    month = month_start("invoice_date").cast("timestamp_ntz").alias("invoice_date")
+    return amounts.groupBy("invoice", "customer_id", "country", month).agg(*_sums("revenue", "line_count"))
+
+
+def product_rollup(amounts: DataFrame) -> DataFrame:
+    """Amounts per product and spelling of its description."""
+    return amounts.groupBy("stock_code", "description").agg(*_sums("quantity", "revenue"))
+
+
 def product_descriptions(lines: DataFrame) -> DataFrame:
     """One description per product, the first in code-point order, and how many different ones it has."""
     spellings = lines.select("stock_code", "description").dropna().distinct()
@@ -29,61 +48,76 @@ def product_descriptions(lines: DataFrame) -> DataFrame:
     )
 
 
-def status_share(lines: DataFrame) -> DataFrame:
+def status_share(amounts: DataFrame) -> DataFrame:
     """The number and percentage of Completed and of Cancelled lines."""
     status = F.when(is_cancelled(), "Cancelled").otherwise("Completed")
-    counts = lines.groupBy(status.alias("status")).agg(F.count("*").alias("line_count"))
+    counts = amounts.groupBy(status.alias("status")).agg(*_sums("line_count"))
     return counts.withColumn("percent", percent(F.col("line_count"), F.sum("line_count").over(Window.partitionBy())))
 
 
-def products_by_quantity(lines: DataFrame, k: int = 10) -> DataFrame:
+def products_by_quantity(amounts: DataFrame, k: int = 10) -> DataFrame:
     """The k products with the most units. Lines without a code compete as one group, which is not listed."""
-    return _top_products(lines, F.col("quantity"), "total_quantity", k).where(F.col("stock_code").isNotNull())
+    return _top_products(amounts, "quantity", k).where(F.col("stock_code").isNotNull())
 
 
-def products_by_revenue(lines: DataFrame, k: int = 10) -> DataFrame:
+def products_by_revenue(amounts: DataFrame, k: int = 10) -> DataFrame:
     """The k products with the highest revenue. Lines without a code form one group, without description."""
-    return _top_products(lines, line_revenue(), "total_revenue", k)
+    return _top_products(amounts, "revenue", k)
+
 
+def products_by_invoices(lines: DataFrame, k: int = 10, catalogue: DataFrame | None = None) -> DataFrame:
+    """The k products on the most invoices, cancellations aside. Lines without a code form one group.
 
-def products_by_invoices(lines: DataFrame, k: int = 10) -> DataFrame:
-    """The k products on the most invoices, cancellations aside. Lines without a code form one group."""
-    counts = lines.where(~is_cancelled()).groupBy("stock_code").agg(_invoices().alias("invoice_count"))
-    top = top_k(counts, k, largest_first("invoice_count", "stock_code"))
-    return _described(top, lines).select("place", "stock_code", "description", "invoice_count")
+    Descriptions come from the lines themselves, or from `catalogue` if the same spellings are cheaper to get there.
+    """
+    top = _top(lines.where(~is_cancelled()), "stock_code", _invoices(), "invoice_count", k)
+    described = _described(top, lines if catalogue is None else catalogue)
+    return described.select("place", "stock_code", "description", "invoice_count")
 
 
 def products_per_market(lines: DataFrame, k: int = 10, catalogue: DataFrame | None = None) -> DataFrame:
-    """The k products with the highest revenue in every country and quarter.
-
-    Descriptions come from the lines themselves, or from `catalogue` if equivalent lines are cheaper to get.
-    """
+    """The k products with the highest revenue in every country and quarter, described as in `products_by_invoices`."""
     market = ["country", "year", "quarter"]
     sales = silver_sales(lines).dropna(subset=["country", "stock_code"])
-    totals = sales.groupBy("country", *_periods("year", "quarter"), "stock_code").agg(F.sum("revenue").alias("revenue"))
+    totals = sales.groupBy("country", *_periods("year", "quarter"), "stock_code").agg(*_sums("revenue"))
     top = top_k_per_group(totals, k, market, largest_first("revenue", "stock_code"))
     described = _described(top, lines if catalogue is None else catalogue)
     return described.select(*market, "place", "stock_code", "description", "revenue")
 
 
-def countries_by_orders(lines: DataFrame, k: int = 10) -> DataFrame:
+def countries_by_orders(amounts: DataFrame, k: int = 10) -> DataFrame:
     """The k countries with the most distinct invoices."""
-    return _top(lines.where(F.col("country").isNotNull()), "country", _invoices(), "order_count", k)
+    return _top(amounts.where(F.col("country").isNotNull()), "country", _invoices(), "order_count", k)
 
 
-def countries_by_revenue(lines: DataFrame, k: int = 10) -> DataFrame:
+def countries_by_revenue(amounts: DataFrame, k: int = 10) -> DataFrame:
     """The k countries with the highest revenue."""
-    return _top(lines.where(F.col("country").isNotNull()), "country", F.sum(line_revenue()), "total_revenue", k)
+    return _top(amounts.where(F.col("country").isNotNull()), "country", F.sum("revenue"), "total_revenue", k)
 
 
-def customers_by_spend(lines: DataFrame, k: int = 10) -> DataFrame:
+def customers_by_spend(amounts: DataFrame, k: int = 10) -> DataFrame:
     """The k known customers who spend the most."""
-    return _top(known_customers(lines), "customer_id", F.sum(line_revenue()), "total_spent", k)
+    return _top(known_customers(amounts), "customer_id", F.sum("revenue"), "total_spent", k)
 
 
-def customers_by_invoices(lines: DataFrame, k: int = 5) -> DataFrame:
+def customers_by_invoices(amounts: DataFrame, k: int = 5) -> DataFrame:
     """The k known customers with the most distinct invoices."""
-    return _top(known_customers(lines), "customer_id", _invoices(), "invoice_count", k)
+    return _top(known_customers(amounts), "customer_id", _invoices(), "invoice_count", k)
+
+
+def yearly_revenue(amounts: DataFrame) -> DataFrame:
+    """Revenue per calendar year."""
+    return _revenue_per(amounts.where(F.col("invoice_date").isNotNull()), "year")
+
+
+def quarterly_revenue(amounts: DataFrame, years: Iterable[int] = REPORT_YEARS) -> DataFrame:
+    """Revenue per quarter of the given years."""
+    return _revenue_per(amounts.where(in_years("invoice_date", years)), "year", "quarter")
+
+
+def monthly_revenue(amounts: DataFrame, years: Iterable[int] = REPORT_YEARS) -> DataFrame:
+    """Revenue per month of the given years."""
+    return _revenue_per(amounts.where(in_years("invoice_date", years)), "year", "month")
 
 
 def customer_ranking(lines: DataFrame) -> DataFrame:
@@ -110,21 +144,6 @@ def customer_ranking(lines: DataFrame) -> DataFrame:
     )
 
 
-def yearly_revenue(lines: DataFrame) -> DataFrame:
-    """Revenue per calendar year."""
-    return _revenue_per(lines.where(F.col("invoice_date").isNotNull()), "year")
-
-
-def quarterly_revenue(lines: DataFrame, years: Iterable[int] = REPORT_YEARS) -> DataFrame:
-    """Revenue per quarter of the given years."""
-    return _revenue_per(lines.where(in_years("invoice_date", years)), "year", "quarter")
-
-
-def monthly_revenue(lines: DataFrame, years: Iterable[int] = REPORT_YEARS) -> DataFrame:
-    """Revenue per month of the given years."""
-    return _revenue_per(lines.where(in_years("invoice_date", years)), "year", "month")
-
-
 def cancellation_breakdown(lines: DataFrame) -> DataFrame:
     """Per country and month, the revenue as the reports count it and what remains net of cancellations."""
     revenue = F.col("revenue")
@@ -135,10 +154,14 @@ def cancellation_breakdown(lines: DataFrame) -> DataFrame:
     )
     completed, cancelled = F.col("completed_revenue"), F.col("cancelled_revenue")
     return totals.withColumns(
-        {"reported_revenue": completed + cancelled, "net_revenue": F.round(completed - cancelled, 4)}
+        {"reported_revenue": completed + cancelled, "net_revenue": F.round(completed - cancelled, TIE_DIGITS)}
     )
 
 
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
 def _invoices() -> Column:
     return F.count_distinct("invoice")
 
@@ -147,19 +170,19 @@ def _periods(*names: str) -> list[Column]:
     return [_PERIODS[name]("invoice_date").alias(name) for name in names]
 
 
-def _revenue_per(lines: DataFrame, *periods: str) -> DataFrame:
-    return lines.groupBy(*_periods(*periods)).agg(F.sum(line_revenue()).alias("revenue"))
+def _revenue_per(amounts: DataFrame, *periods: str) -> DataFrame:
+    return amounts.groupBy(*_periods(*periods)).agg(*_sums("revenue"))
 
 
-def _top(lines: DataFrame, key: str, aggregate: Column, measure: str, k: int) -> DataFrame:
-    return top_k(lines.groupBy(key).agg(aggregate.alias(measure)), k, largest_first(measure, key))
+def _top(amounts: DataFrame, key: str, aggregate: Column, measure: str, k: int) -> DataFrame:
+    return top_k(amounts.groupBy(key).agg(aggregate.alias(measure)), k, largest_first(measure, key))
 
 
-def _top_products(lines: DataFrame, amount: Column, measure: str, k: int) -> DataFrame:
+def _top_products(amounts: DataFrame, amount: str, k: int) -> DataFrame:
     """Sums per spelling first. A minimum of text needs a sort, which then sees only these sums, not the lines."""
-    spellings = lines.groupBy("stock_code", "description").agg(F.sum(amount).alias(measure))
-    description = F.when(F.col("stock_code").isNotNull(), F.min("description"))
-    totals = spellings.groupBy("stock_code").agg(description.alias("description"), F.sum(measure).alias(measure))
+    measure = f"total_{amount}"
+    description = F.when(F.col("stock_code").isNotNull(), F.min("description")).alias("description")
+    totals = product_rollup(amounts).groupBy("stock_code").agg(description, F.sum(amount).alias(measure))
     return top_k(totals, k, largest_first(measure, "stock_code"))
 
 

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import month_start
+from tillcast.operators.features import TRAINING_FRAMES, build_features
 
 TRAIN, VALID, TEST = SPLITS = ("train", "valid", "test")
 # The shares of a series at which training and validation end.
-TRAIN_END, VALID_END = 0.70, 0.85
+TRAIN_END = 0.70
+VALID_END = 0.85
 
 
 def in_split(*splits: str) -> Column:
@@ -43,6 +45,13 @@ def split_by_time(
     return numbered.where(total >= min_rows).select(position, label.alias("split"), *rows.columns)
 
 
+def modelling_rows(
+    series: DataFrame, keys: Sequence[str] = (), min_rows: int = 0, require: Sequence[str] = SPLITS
+) -> DataFrame:
+    """From daily revenue to the table that models learn from: training features, split by time."""
+    return split_by_time(build_features(series, TRAINING_FRAMES, keys), keys, min_rows, require)
+
+
 def split_by_shared_dates(rows: DataFrame) -> DataFrame:
     """Split the distinct dates rather than each series, so that all series share their cut-off dates."""
     # One row per calendar day, whatever the number of series.

@@ -14,6 +14,7 @@ from tillcast.schemas import RUN
 # The keys under which a run stores the metric columns.
 METRIC_KEYS = {"mae": "MAE", "rmse": "RMSE", "mape_percent": "MAPE"}
 MODEL_PATH_TAG = "model_path"
+CANDIDATE_TAG = "candidate"
 HOLDOUT_EXPERIMENT = "holdout"
 
 

@@ -1,60 +1,74 @@
 """The sales analysis: from bronze to every product, country, calendar and customer report."""
 
-from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators import sales
 from tillcast.operators.ranking import with_place
-from tillcast.plans.running import side_by_side
 from tillcast.plans.silver import refresh_silver
+from tillcast.runtime import side_by_side
 from tillcast.sources.layout import Layout
 from tillcast.sources.tables import write_table
 
 
 class Report(NamedTuple):
-    """How a report is built from silver lines, and the label (in SQL) and amount that stand for each row."""
+    """A report's rows, and the label and the amount that stand for each of them in the overview."""
 
-    build: Callable[[DataFrame], DataFrame]
-    label: str
+    rows: DataFrame
+    label: Column
     amount: str
 
 
-REPORTS = {
-    "invoice_status_share": Report(sales.status_share, "status", "percent"),
-    "top_products_by_quantity": Report(sales.products_by_quantity, "stock_code", "total_quantity"),
-    "top_products_by_invoices": Report(sales.products_by_invoices, "stock_code", "invoice_count"),
-    "top_products_by_revenue": Report(sales.products_by_revenue, "stock_code", "total_revenue"),
-    "top_countries_by_orders": Report(sales.countries_by_orders, "country", "order_count"),
-    "top_countries_by_revenue": Report(sales.countries_by_revenue, "country", "total_revenue"),
-    "revenue_by_year": Report(sales.yearly_revenue, "year", "revenue"),
-    "revenue_by_month": Report(sales.monthly_revenue, "format_string('%d-%02d', year, month)", "revenue"),
-    "revenue_by_quarter": Report(sales.quarterly_revenue, "format_string('%d-Q%d', year, quarter)", "revenue"),
-    "top_customers_by_spend": Report(sales.customers_by_spend, "customer_id", "total_spent"),
-    "top_customers_by_invoices": Report(sales.customers_by_invoices, "customer_id", "invoice_count"),
-}
-
-
 def analyse_sales(spark: SparkSession, base: str, bronze: str | None = None) -> DataFrame:
     """Rebuild silver, write each report as a table and return all their rows as report, place, label and amount.
 
-    Lines are cleaned and deduplicated once; each report then reads only its own few columns of the result.
+    Lines are cleaned and deduplicated once. Ten of the eleven reports then read one of two rollups instead of them.
     """
     layout = Layout(base)
     lines = refresh_silver(spark, bronze or layout.bronze, layout.silver).lines.read()
-
-    def publish(name: str, spec: Report) -> DataFrame:
-        table = write_table(spec.build(lines), layout.report(name))
-        return table.select(
-            F.lit(name).alias("report"),
-            (F.col("place") if "place" in table.columns else F.lit(None).cast("int")).alias("own_place"),
-            F.expr(spec.label).cast("string").alias("label"),
-            F.col(spec.amount).cast("double").alias("amount"),
-        )
-
-    tables = side_by_side(spark, [partial(publish, name, spec) for name, spec in REPORTS.items()])
-    overview = with_place(reduce(DataFrame.unionByName, tables), ["report"], ["label"])
+    amounts = sales.with_amounts(lines)
+    orders, products = side_by_side(
+        spark,
+        [
+            lambda: write_table(sales.order_rollup(amounts), layout.gold("order_totals")),
+            lambda: write_table(sales.product_rollup(amounts), layout.gold("product_totals")),
+        ],
+    )
+    reports = _standard_reports(lines, orders, products)
+    written = side_by_side(spark, [partial(_publish, name, report, layout) for name, report in reports.items()])
+    overview = with_place(reduce(DataFrame.unionByName, written), ["report"], ["label"])
     return overview.select("report", F.coalesce("own_place", "place").alias("place"), "label", "amount")
+
+
+def _standard_reports(lines: DataFrame, orders: DataFrame, products: DataFrame) -> dict[str, Report]:
+    product, country, customer = F.col("stock_code"), F.col("country"), F.col("customer_id")
+    month = F.format_string("%d-%02d", "year", "month")
+    quarter = F.format_string("%d-Q%d", "year", "quarter")
+    on_most_invoices = sales.products_by_invoices(lines, catalogue=products)
+    return {
+        "invoice_status_share": Report(sales.status_share(orders), F.col("status"), "percent"),
+        "top_products_by_quantity": Report(sales.products_by_quantity(products), product, "total_quantity"),
+        "top_products_by_invoices": Report(on_most_invoices, product, "invoice_count"),
+        "top_products_by_revenue": Report(sales.products_by_revenue(products), product, "total_revenue"),
+        "top_countries_by_orders": Report(sales.countries_by_orders(orders), country, "order_count"),
+        "top_countries_by_revenue": Report(sales.countries_by_revenue(orders), country, "total_revenue"),
+        "revenue_by_year": Report(sales.yearly_revenue(orders), F.col("year"), "revenue"),
+        "revenue_by_month": Report(sales.monthly_revenue(orders), month, "revenue"),
+        "revenue_by_quarter": Report(sales.quarterly_revenue(orders), quarter, "revenue"),
+        "top_customers_by_spend": Report(sales.customers_by_spend(orders), customer, "total_spent"),
+        "top_customers_by_invoices": Report(sales.customers_by_invoices(orders), customer, "invoice_count"),
+    }
+
+
+def _publish(name: str, report: Report, layout: Layout) -> DataFrame:
+    table = write_table(report.rows, layout.report(name))
+    own_place = F.col("place") if "place" in table.columns else F.lit(None).cast("int")
+    return table.select(
+        F.lit(name).alias("report"),
+        own_place.alias("own_place"),
+        report.label.cast("string").alias("label"),
+        F.col(report.amount).cast("double").alias("amount"),
+    )

@@ -1,31 +1,41 @@
 """Setting up a whole installation from CSV exports, up to its first nightly forecast."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import as_utc
-from tillcast.models.candidates import FOREST, GRIDS
+from tillcast.models.candidates import FOREST, GRIDS, Candidate
+from tillcast.models.selection import SplitSeries, tune
+from tillcast.operators.series import silver_series
+from tillcast.operators.splits import modelling_rows
 from tillcast.plans.ingest import ingest_exports
 from tillcast.plans.nightly import NightlyForecast
 from tillcast.plans.release import release_best_run
-from tillcast.plans.running import log
 from tillcast.plans.silver import refresh_silver
-from tillcast.plans.training import EXPERIMENT, modelling_rows, record_runs, tune
+from tillcast.plans.training import record_runs
+from tillcast.runtime import log
 from tillcast.sources import files
 from tillcast.sources.layout import Layout
 from tillcast.sources.silver import SilverLayer
 
 
-def bootstrap(spark: SparkSession, landing: str, base: str, run_at: datetime | None = None) -> DataFrame:
+def bootstrap(
+    spark: SparkSession,
+    landing: str,
+    base: str,
+    run_at: datetime | None = None,
+    forests: Sequence[Candidate] = GRIDS[FOREST],
+) -> DataFrame:
     """Ingest, clean, train and publish a forest, run the nightly job with it, and return that run's predictions.
 
     Each finished stage leaves a marker and is skipped when the job is started again; the run time is that of the
     first start. If the history is too short to train on, nothing is published and there are no predictions.
     """
-    layout, nightly = Layout(base), NightlyForecast(spark, base)
+    layout = Layout(base)
+    nightly = NightlyForecast(spark, base)
 
     def once(stage: str, work: Callable[[], object]) -> None:
         if files.exists(spark, layout.stage_marker(stage)):
@@ -35,8 +45,8 @@ def bootstrap(spark: SparkSession, landing: str, base: str, run_at: datetime | N
             files.write_text(spark, layout.stage_marker(stage))
 
     def train() -> None:
-        rows = modelling_rows(SilverLayer(spark, layout.silver).lines.read())
-        record_runs(tune(rows, GRIDS[FOREST], keep_models=True), GRIDS[FOREST], layout, EXPERIMENT)
+        lines = SilverLayer(spark, layout.silver).lines.read()
+        record_runs(tune(SplitSeries.of(modelling_rows(silver_series(lines))), forests), layout)
 
     started = f"{base}/bootstrap.json"
     once("start", lambda: files.write_json(spark, started, {"run_at": as_utc(run_at).isoformat()}))

@@ -1,17 +1,33 @@
-"""From CSV exports to the bronze layer."""
+"""Filling the bronze layer, from CSV exports or from sheets that were converted to Parquet elsewhere."""
+
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillcast.operators.exports import bronze_rows
-from tillcast.plans.running import log
-from tillcast.sources.bronze import PARTITIONS, read_ingested, read_quarantine
+from tillcast.operators.exports import bronze_rows, conform_sheet
+from tillcast.runtime import log
+from tillcast.sources.bronze import ACCEPTED, PARTITIONS, ingested_path, read_ingested, read_quarantine
 from tillcast.sources.exports import read_exports
 from tillcast.sources.tables import write_table
 
 
 def ingest_exports(spark: SparkSession, landing: str, bronze: str) -> DataFrame:
     """Replace the bronze sheets and the quarantine with the landing folder's exports; return the accepted lines."""
-    write_table(bronze_rows(read_exports(spark, landing)), bronze, PARTITIONS)
+    write_table(bronze_rows(read_exports(spark, landing)), ingested_path(bronze), PARTITIONS)
     if rejected := read_quarantine(spark, bronze).count():
         log.warning("Quarantined %d broken lines in %s", rejected, bronze)
     return read_ingested(spark, bronze)
+
+
+def import_sheets(spark: SparkSession, sheets: Mapping[str, str], bronze: str) -> DataFrame:
+    """Replace the bronze sheets with Parquet tables that still have the exports' column names and guessed types."""
+    tables = [
+        conform_sheet(spark.read.parquet(path)).withColumns(
+            {"file_name": F.lit(path), "status": F.lit(ACCEPTED), "sheet": F.lit(sheet)}
+        )
+        for sheet, path in sheets.items()
+    ]
+    write_table(reduce(DataFrame.unionByName, tables), ingested_path(bronze), PARTITIONS)
+    return read_ingested(spark, bronze)

@@ -27,9 +27,10 @@ class ProductDays:
     """Lines and revenue per product and day, under the serving recipe. A delivery rewrites only its own months."""
 
     spark: SparkSession
-    path: str
+    folder: str
 
     def read(self) -> DataFrame:
+        """The table; last_received_at is null unless a delivery contributed to the row."""
         return self._table.read()
 
     def initialize(self, raw: DataFrame) -> None:
@@ -52,11 +53,11 @@ class ProductDays:
     @property
     def _table(self) -> UpsertTable:
         month = F.year("event_date") * 100 + F.month("event_date")
-        return UpsertTable(self.spark, self.path, _PRODUCT_DAY, "event_month", month)
+        return UpsertTable(self.spark, f"{self.folder}/product_days", _PRODUCT_DAY, "event_month", month)
 
     @property
     def _settings(self) -> str:
-        return f"{self.path}/_cleaning.json"
+        return f"{self._table.path}/_cleaning.json"
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ class LatestPredictions:
     """One current prediction per day. A late entry never replaces a newer one, so batches may come in any order."""
 
     spark: SparkSession
-    path: str
+    folder: str
 
     def read(self, actuals: DataFrame) -> DataFrame:
         """The current predictions with the day's actual and their error, where there is an actual."""
@@ -87,7 +88,7 @@ class LatestPredictions:
 
     @property
     def _table(self) -> UpsertTable:
-        return day_table(self.spark, self.path, _LATEST_PREDICTION)
+        return day_table(self.spark, f"{self.folder}/latest_predictions", _LATEST_PREDICTION)
 
 
 def _product_days(raw: DataFrame, floor: float | None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.operators import monitoring
 from tillcast.schemas import ACTUAL
 from tillcast.sources import files
-from tillcast.sources.prediction_log import BATCH_ORIGIN, REQUEST_ORIGIN, read_log_lines
+from tillcast.sources.prediction_log import BATCH_ORIGIN, REQUEST_ORIGIN, is_archive, read_log_lines
 from tillcast.sources.tables import constant_rows, read_if_present, write_table
 
 
@@ -32,11 +32,17 @@ def summarize_origins(spark: SparkSession, log: str, actuals: str | None = None)
 
 def recent_log_entries(spark: SparkSession, log: str, n: int = monitoring.RECENT_ENTRIES) -> DataFrame:
     """The last n entries; none if the log is absent or empty."""
-    return monitoring.recent_entries(monitoring.log_entries(read_log_lines(spark, log)), n)
+    lines = read_log_lines(spark, log)
+    if is_archive(log):
+        lines = monitoring.end_of_log(lines, n)
+    return monitoring.recent_entries(monitoring.log_entries(lines), n)
 
 
 def load_log(spark: SparkSession, log: str, folder: str) -> DataFrame:
-    """Write the log as a typed table, `status=entry`, and its unreadable lines as `status=skipped`, in one pass."""
+    """Write the log as a typed table and return it.
+
+    One pass fills `log_lines/status=entry` and, with the unreadable lines, `log_lines/status=skipped`.
+    """
     is_entry = F.col("is_entry")
     rows = monitoring.parse_log(read_log_lines(spark, log)).select(
         "entry_no",
@@ -44,7 +50,8 @@ def load_log(spark: SparkSession, log: str, folder: str) -> DataFrame:
         F.when(~is_entry, F.col("json_text")).alias("json_text"),
         F.when(is_entry, "entry").otherwise("skipped").alias("status"),
     )
-    return write_table(rows, folder, ["status"]).where(F.col("status") == "entry").select(*monitoring.ENTRY_COLUMNS)
+    written = write_table(rows, f"{folder}/log_lines", ["status"])
+    return written.where(F.col("status") == "entry").select(*monitoring.ENTRY_COLUMNS)
 
 
 def read_actuals(spark: SparkSession, path: str | None) -> DataFrame:

@@ -12,11 +12,11 @@ from tillcast.functions.calendar import as_utc, time_literal
 from tillcast.models.store import Model, load_model
 from tillcast.operators.features import DRIFT_THRESHOLD, SERVING_FRAMES, build_features, drift_statistics
 from tillcast.operators.series import day_ledger, serving_series, settle
-from tillcast.plans.running import log, report, side_by_side
+from tillcast.runtime import log, report, side_by_side
 from tillcast.schemas import PREDICTION
 from tillcast.sources.bronze import read_bronze
 from tillcast.sources.layout import Layout, run_date_folder
-from tillcast.sources.prediction_log import BATCH_ORIGIN, replace_log
+from tillcast.sources.prediction_log import restart_log
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import read_if_present, write_table
 
@@ -48,14 +48,15 @@ class NightlyForecast:
         """The first half of a run: replace the feature table and report the row counts on the way to it."""
         ledger = self._ledger if as_of is None else self._ledger.where(F.col("event_date") <= as_of)
         daily = settle(ledger)
-        features, _ = side_by_side(
+        features = build_features(daily, SERVING_FRAMES)
+        written, _ = side_by_side(
             self.spark,
             [
-                lambda: write_table(build_features(daily, SERVING_FRAMES), self._layout.features),
-                lambda: report("Rows", _stage_counts(ledger, daily)),
+                lambda: write_table(features, self._layout.features),
+                lambda: report("Rows", _stage_counts(ledger, daily, features)),
             ],
         )
-        return features
+        return written
 
     def publish(self, features: DataFrame, run_at: datetime) -> DataFrame:
         """The second half: check drift, score, and replace the date's predictions, the actuals and the log."""
@@ -63,8 +64,7 @@ class NightlyForecast:
         def score_and_log() -> DataFrame:
             folder = run_date_folder(self._layout.predictions, run_at.date())
             predictions = write_table(self._model.transform(features).select(*PREDICTION), folder)
-            entries = predictions.withColumn("logged_at", time_literal(run_at))
-            replace_log(entries, self._layout.prediction_log, BATCH_ORIGIN)
+            restart_log(predictions.withColumn("logged_at", time_literal(run_at)), self._layout)
             return predictions
 
         actuals = features.select("event_date", F.col("target").alias("actual"))
@@ -109,15 +109,19 @@ def score_products(
     run_date: date | None = None,
 ) -> DataFrame:
     """Score every day of every product's series and replace the run date's product predictions."""
-    layout, keys = Layout(base), ["stock_code"]
+    layout = Layout(base)
+    keys = ["stock_code"]
     features = build_features(serving_series(read_bronze(spark, bronze or layout.bronze), keys), SERVING_FRAMES, keys)
     scored = load_model(spark, model_path or layout.production_model).transform(features)
     folder = run_date_folder(layout.product_predictions, run_date or as_utc().date())
     return write_table(scored.select(*keys, *PREDICTION), folder)
 
 
-def _stage_counts(ledger: DataFrame, daily: DataFrame) -> DataFrame:
+def _stage_counts(ledger: DataFrame, daily: DataFrame, features: DataFrame) -> DataFrame:
     """Counted from the daily sums, without another scan. Clean lines are those with a day and an amount."""
-    raw_lines = ledger.agg(F.zeroifnull(F.sum("raw_lines"))).scalar()
-    counts = daily.agg(F.zeroifnull(F.sum("line_count")).alias("clean_lines"), F.count("*").alias("daily_rows"))
-    return counts.select(raw_lines.alias("raw_lines"), "*")
+    counts = (
+        ledger.select("raw_lines")
+        .unionByName(daily.selectExpr("line_count AS clean_lines", "1 AS daily_rows"), allowMissingColumns=True)
+        .unionByName(features.selectExpr("1 AS feature_rows"), allowMissingColumns=True)
+    )
+    return counts.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns])

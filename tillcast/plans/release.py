@@ -2,22 +2,23 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import as_utc
 from tillcast.models.candidates import FOREST, GRIDS, Candidate
-from tillcast.models.fitting import fit_series
+from tillcast.models.selection import SplitSeries, try_candidates
 from tillcast.models.store import load_model, save_model
 from tillcast.operators.registry import release_events, version_stages
-from tillcast.operators.splits import TEST, in_split
-from tillcast.operators.tracking import MODEL_PATH_TAG, best_runs, metric_columns
-from tillcast.plans.running import log
+from tillcast.operators.splits import TEST
+from tillcast.operators.tracking import CANDIDATE_TAG, MODEL_PATH_TAG, best_runs, metric_columns
 from tillcast.plans.training import EXPERIMENT, record_runs
+from tillcast.runtime import as_ready, log
 from tillcast.sources.layout import Layout
-from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import constant_rows
 from tillcast.sources.tracking import Registry, run_table
 
@@ -25,6 +26,14 @@ _VERSION = ["registered_name", "version_no"]
 _RELEASE = {"version_no": "bigint", "trained_run": "string", "test_rows": "bigint", "reloaded_rmse": "double"}
 
 
+class Version(NamedTuple):
+    """A registered model version and the run that it stems from."""
+
+    registered_name: str
+    version_no: int
+    run_id: str
+
+
 def promote_best_runs(
     runs: DataFrame, registry: Registry, release: str, model_name: str = FOREST, released_at: datetime | None = None
 ) -> DataFrame:
@@ -35,7 +44,7 @@ def promote_best_runs(
     history = registry.events().where(F.col("release") != release)
     registry.record(release, release_events(history, best_runs(runs, model_name), as_utc(released_at)))
     own = registry.events().where((F.col("release") == release) & F.col("run_id").isNotNull())
-    return own.select(*_VERSION, "run_id")
+    return own.select(*Version._fields)
 
 
 def registry_after(registry: Registry, new_versions: DataFrame) -> DataFrame:
@@ -47,20 +56,32 @@ def registry_after(registry: Registry, new_versions: DataFrame) -> DataFrame:
 
 def release_best_run(
     spark: SparkSession, base: str, release: str, model_name: str = FOREST, experiment: str = EXPERIMENT
-) -> Row | None:
+) -> Version | None:
     """Promote the experiment's best run and publish its saved model; None if it has no such run.
 
     What is published is the run that the registry names for this release, also when a stopped release is resumed.
+    Repeating a release that a later one has superseded publishes nothing.
     """
     layout = Layout(base)
-    runs = run_table(spark, layout.runs).read().where(F.col("experiment") == experiment)
-    version = promote_best_runs(runs, Registry(spark, layout.registry), release, model_name).first()
-    if version is None:
+    registry = Registry(spark, layout.registry)
+    runs = run_table(spark, layout).read().where(F.col("experiment") == experiment)
+    if best_runs(runs, model_name).isEmpty():
         log.warning("%s has no %s run to release", experiment, model_name)
         return None
-    source = runs.where(F.col("run_id") == version["run_id"]).first()["tags"][MODEL_PATH_TAG]
+
+    of_experiment = F.col("registered_name") == experiment
+    registered = promote_best_runs(runs, registry, release, model_name).where(of_experiment).first()
+    if registered is None:
+        raise ValueError(f"The release name {release} is taken by another experiment")
+    version = Version(*registered)
+    newest = registry.events().where(of_experiment).agg(F.max("version_no")).first()[0]
+    if version.version_no < newest:
+        log.warning("Release %s is superseded by version %d, which stays in production", release, newest)
+        return version
+
+    source = runs.where(F.col("run_id") == version.run_id).first()["tags"][MODEL_PATH_TAG]
     save_model(spark, load_model(spark, source), layout.production_model, model_name)
-    log.info("Published run %s as version %d of %s", version["run_id"], version["version_no"], experiment)
+    log.info("Published run %s as version %d of %s", version.run_id, version.version_no, experiment)
     return version
 
 
@@ -71,27 +92,37 @@ def production_rmse(base: str, rows: DataFrame) -> float:
 
 
 def release_in_turn(
-    rows: DataFrame, base: str, candidates: Sequence[Candidate] = GRIDS[FOREST], experiment: str = EXPERIMENT
+    series: SplitSeries, base: str, candidates: Sequence[Candidate] = GRIDS[FOREST], experiment: str = EXPERIMENT
 ) -> DataFrame:
     """Log one candidate after another as a run, each time releasing the best run so far and verifying the copy.
 
-    Returns one row per release: the version's final stage, and the test RMSE of the run just trained, of the run
-    chosen (`chosen_release` is its candidate number) and of the published model.
+    Later candidates train while earlier ones are released. Returns one row per release: the version's final stage,
+    and the test RMSE of the run just trained, of the run chosen (`chosen_release` is its candidate number) and of
+    the published model.
     """
-    spark, layout, rows = rows.sparkSession, Layout(base), materialize(rows)
-    fits, test_rows = fit_series(rows, candidates, keep_models=True), rows.where(in_split(TEST))
-    test_count, releases = test_rows.count(), []
-    for candidate in candidates:
-        for run_id in record_runs(fits.only([(candidate.model_name, candidate.number)]), candidates, layout, experiment):
+    spark = series.rows.sparkSession
+    layout = Layout(base)
+    trials = as_ready(spark, [partial(try_candidates, series, [candidate]) for candidate in candidates])
+    releases = []
+    for trial, candidate in zip(trials, candidates, strict=True):
+        for run_id in record_runs(trial, layout, experiment):
             version = release_best_run(spark, base, run_id, candidate.model_name, experiment)
-            releases.append((version["version_no"], run_id, test_count, production_rmse(base, test_rows)))
+            reloaded_rmse = production_rmse(base, series.part(TEST))
+            releases.append((version.version_no, run_id, series.sizes["test_rows"], reloaded_rmse))
+    return _describe_releases(constant_rows(spark, _RELEASE, releases), layout, experiment)
+
 
-    runs = run_table(spark, layout.runs).read().select("run_id", "tags", *metric_columns())
+def _describe_releases(releases: DataFrame, layout: Layout, experiment: str) -> DataFrame:
+    """Stages and errors come from the stored registry and run table, so that they show what was really recorded."""
+    spark = releases.sparkSession
+    events = Registry(spark, layout.registry).events().where(F.col("registered_name") == experiment)
+    runs = run_table(spark, layout).read().select("run_id", "tags", *metric_columns())
     trained = runs.select(F.col("run_id").alias("trained_run"), F.col("rmse").alias("trained_rmse"))
-    number = F.try_element_at("tags", F.lit("candidate")).try_cast("int")
+    number = F.try_element_at("tags", F.lit(CANDIDATE_TAG)).try_cast("int")
     chosen = runs.select("run_id", number.alias("chosen_release"), F.col("rmse").alias("chosen_rmse"))
-    versions = version_stages(Registry(spark, layout.registry).events().where(F.col("registered_name") == experiment))
-    summary = constant_rows(spark, _RELEASE, releases).join(versions, "version_no")
-    return summary.join(trained, "trained_run").join(chosen, "run_id").select(
-        "version_no", "stage", "test_rows", "trained_rmse", "chosen_release", "chosen_rmse", "reloaded_rmse"
+    return (
+        releases.join(version_stages(events), "version_no")
+        .join(trained, "trained_run")
+        .join(chosen, "run_id")
+        .select("version_no", "stage", "test_rows", "trained_rmse", "chosen_release", "chosen_rmse", "reloaded_rmse")
     )

@@ -1,4 +1,7 @@
-"""Training for many series at once: per product, per country, pooled over products, and per month of history."""
+"""Training for many series at once: per product, per country, pooled over products, and per month of history.
+
+Each job takes silver lines and the `key` column whose values name the series.
+"""
 
 from collections.abc import Sequence
 
@@ -6,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import month_start
-from tillcast.functions.metrics import error_metrics, rmse
+from tillcast.functions.metrics import error_metrics, mae, rmse
 from tillcast.models.candidates import FIRST_CANDIDATES, FOREST, GRIDS, LINEAR, SEASONAL, Candidate
-from tillcast.models.fitting import fit_series, mark_lowest
-from tillcast.models.pooled import fit_pooled
+from tillcast.models.per_series import SeriesFits, fit_each_series, spread_series
+from tillcast.models.pipelines import build_pipeline, lay_out_for_fitting
 from tillcast.models.store import save_model
+from tillcast.operators.evaluation import mark_lowest
 from tillcast.operators.features import TRAINING_FRAMES, build_features
 from tillcast.operators.series import silver_series
 from tillcast.operators.splits import (
@@ -19,12 +23,12 @@ from tillcast.operators.splits import (
     TRAIN,
     VALID,
     in_split,
+    modelling_rows,
     monthly_folds,
     split_by_shared_dates,
     split_by_time,
 )
-from tillcast.plans.running import report, side_by_side
-from tillcast.plans.training import modelling_rows
+from tillcast.runtime import report, side_by_side
 from tillcast.schemas import PREDICTION
 from tillcast.sources.layout import Layout
 from tillcast.sources.scratch import materialize
@@ -33,39 +37,51 @@ from tillcast.sources.tables import write_table
 
 def linear_per_series(lines: DataFrame, key: str, base: str, min_rows: int = 40) -> DataFrame:
     """Fit a linear model to each series, write their coefficients and return each split's size and RMSE."""
-    fits = fit_series(modelling_rows(lines, [key], min_rows), GRIDS[LINEAR], [key], keep_models=True)
+    fits = fit_each_series(modelling_rows(_series(lines, key), [key], min_rows), GRIDS[LINEAR], [key])
     write_table(fits.coefficients(), Layout(base).gold(f"linear_coefficients_by_{key}"))
-    return fits.split_errors().drop("model_name", "candidate")
+    return fits.scores().drop("model_name", "candidate", "chosen", "failure")
+
 
+def seasonal_per_series(
+    lines: DataFrame, key: str, base: str, min_days: int = 100, candidates: Sequence[Candidate] = GRIDS[SEASONAL]
+) -> DataFrame:
+    """Tune the seasonal model for each series and return the refitted winners' test predictions, as written.
 
-def seasonal_per_series(lines: DataFrame, key: str, base: str, min_days: int = 100) -> DataFrame:
-    """Tune the seasonal model for each series; write every candidate's scores and the winners' test predictions."""
+    A second table holds every candidate's errors, or the reason why it failed.
+    """
     layout = Layout(base)
-    rows = split_by_time(silver_series(lines, [key]), [key], min_days, SPLITS)
-    fits = fit_series(rows, GRIDS[SEASONAL], [key], refit_seasonal=True)
-    scores = write_table(fits.scores(), layout.gold(f"seasonal_scores_by_{key}"))
-    predictions = fits.chosen(scores).forecasts(TEST).select(key, *PREDICTION, "candidate")
-    return write_table(predictions, layout.gold(f"seasonal_predictions_by_{key}"))
+    fits = fit_each_series(split_by_time(_series(lines, key), [key], min_days, SPLITS), candidates, [key], refit=True)
+    predictions = fits.test_forecasts().select(key, *PREDICTION, "candidate")
+    written, _ = side_by_side(
+        lines.sparkSession,
+        [
+            lambda: write_table(predictions, layout.gold(f"seasonal_predictions_by_{key}")),
+            lambda: write_table(fits.scores(), layout.gold(f"seasonal_scores_by_{key}")),
+        ],
+    )
+    return written
 
 
 def choose_family_per_series(
     lines: DataFrame, key: str, base: str, min_rows: int = 100, candidates: Sequence[Candidate] = FIRST_CANDIDATES
 ) -> DataFrame:
-    """Let one candidate of each family compete for each series, and write the winners' test predictions."""
-    fits = fit_series(modelling_rows(lines, [key], min_rows), candidates, [key])
-    errors = materialize(mark_lowest(fits.split_errors(), "valid_rmse", [key], "model_name"))
-    predictions = fits.chosen(errors).forecasts(TEST).select(key, "model_name", *PREDICTION)
+    """Let the model families compete for each series; return their errors and write the winners' test predictions."""
+    fits = fit_each_series(modelling_rows(_series(lines, key), [key], min_rows), candidates, [key])
+    finalists = SeriesFits(mark_lowest(fits.table.where("chosen"), "valid_rmse", [key], "model_name"), fits.keys)
+    predictions = finalists.test_forecasts().select(key, "model_name", *PREDICTION)
     write_table(predictions, Layout(base).gold(f"chosen_predictions_by_{key}"))
-    return errors.drop("candidate")
+    return finalists.scores().drop("candidate", "failure")
 
 
 def pool_series(lines: DataFrame, key: str, base: str, candidate: Candidate = GRIDS[FOREST][0]) -> DataFrame:
     """Fit and save one model for all series together, report its errors and return its test predictions."""
     spark = lines.sparkSession
-    rows = split_by_shared_dates(materialize(build_features(silver_series(lines, [key]), TRAINING_FRAMES, [key])))
-    model = fit_pooled(rows.where(in_split(TRAIN)), candidate, [key])
-    if model is None:
-        return rows.withColumn("prediction", F.lit(None).cast("double")).select(key, *PREDICTION).limit(0)
+    rows = split_by_shared_dates(materialize(build_features(_series(lines, key), TRAINING_FRAMES, [key])))
+    train = rows.where(in_split(TRAIN))
+    train_rows = train.count()
+    if not train_rows:
+        return train.withColumn("prediction", F.lit(None).cast("double")).select(key, *PREDICTION)
+    model = build_pipeline(candidate).fit(lay_out_for_fitting(train, train_rows, [key]))
 
     def evaluate() -> DataFrame:
         held_out = materialize(model.transform(rows.where(in_split(VALID, TEST))).select(key, "split", *PREDICTION))
@@ -73,7 +89,8 @@ def pool_series(lines: DataFrame, key: str, base: str, candidate: Candidate = GR
         return held_out.where(in_split(TEST)).drop("split")
 
     folder = Layout(base).model(f"pooled_by_{key}")
-    return side_by_side(spark, [evaluate, lambda: save_model(spark, model, folder, candidate.model_name)])[0]
+    predictions, _ = side_by_side(spark, [evaluate, lambda: save_model(spark, model, folder, candidate.model_name)])
+    return predictions
 
 
 def backtest(
@@ -85,7 +102,11 @@ def backtest(
     """
     fold = [*keys, "month_start"]
     features = materialize(build_features(silver_series(lines, keys), TRAINING_FRAMES, keys))
-    errors = fit_series(monthly_folds(features, min_train_rows, keys), [candidate], fold).errors(TEST)
+    forecasts = fit_each_series(monthly_folds(features, min_train_rows, keys), [candidate], fold).test_forecasts()
+    errors = forecasts.groupBy(*fold, "train_rows", "test_rows").agg(mae().alias("mae"), rmse().alias("rmse"))
     months = features.groupBy(*keys, month_start("event_date").alias("month_start"))
-    naive = months.agg(rmse(prediction="lag_1").alias("naive_rmse"))
-    return errors.join(naive, fold).select(*fold, "train_rows", "test_rows", "mae", "rmse", "naive_rmse")
+    return errors.join(months.agg(rmse(prediction="lag_1").alias("naive_rmse")), fold)
+
+
+def _series(lines: DataFrame, key: str) -> DataFrame:
+    return spread_series(silver_series(lines, [key]), [key])

@@ -3,39 +3,42 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.models.store import Model, load_model
-from tillcast.operators.monitoring import log_entries
-from tillcast.operators.requests import accepted_records, rejected_requests, validate_requests
-from tillcast.schemas import SCORE_REQUEST
-from tillcast.sources.prediction_log import REQUEST_ORIGIN, append_to_log, read_log_lines
+from tillcast.operators.requests import OK, accepted_records, rejected_requests, validate_requests
+from tillcast.sources import files
+from tillcast.sources.prediction_log import RESPONSE_COLUMNS, append_responses, read_responses
+from tillcast.sources.requests import read_requests
 from tillcast.sources.scratch import cached
-from tillcast.sources.tables import read_table, write_table
-
-RESPONSE_COLUMNS = ("request_id", "record_no", "logged_at", "event_date", "prediction")
+from tillcast.sources.tables import write_table
 
 
 def score_requests(
-    spark: SparkSession, requests: str, model_path: str, log: str, quarantine: str, segment: str | None = None
+    spark: SparkSession,
+    requests: str,
+    model_path: str,
+    log: str,
+    quarantine: str,
+    segment: str | None = None,
+    json_files: bool = False,
 ) -> DataFrame:
-    """Score a table of requests, append the predictions to the log and return them as logged.
+    """Score stored requests, append the predictions to the log and return them as logged.
 
     Give the run a `segment` name to make it repeatable: it then replaces its own earlier lines and no others.
     """
-    segment = segment or f"requests-{uuid.uuid4().hex}"
-    score_and_log(read_table(spark, requests, SCORE_REQUEST), load_model(spark, model_path), log, quarantine, segment)
-    return read_responses(spark, f"{log}/{segment}")
+    segment = segment or uuid.uuid4().hex
+    model = load_model(spark, model_path)
+    score_and_log(read_requests(spark.read, requests, json_files), model, log, quarantine, segment)
+    return read_responses(spark, log, segment)
 
 
 def score_and_log(requests: DataFrame, model: Model, log: str, quarantine: str, segment: str) -> None:
     """Parse each payload once; log the predictions of accepted requests and quarantine the others."""
-    with cached(validate_requests(requests)) as validated:
+    rejected_path = f"{quarantine}/segment={files.plain_name(segment)}"
+    # Only the quarantine needs the text, which is most of a request's bytes.
+    rejected_payload = F.when(F.col("outcome") != OK, F.col("payload"))
+    with cached(validate_requests(requests).withColumn("payload", rejected_payload)) as validated:
         scored = model.transform(accepted_records(validated)).withColumnRenamed("received_at", "logged_at")
-        append_to_log(scored.select(*RESPONSE_COLUMNS), log, REQUEST_ORIGIN, segment)
-        write_table(rejected_requests(validated), f"{quarantine}/segment={segment}")
-
-
-def read_responses(spark: SparkSession, log: str) -> DataFrame:
-    """The log's predictions that answer a request."""
-    entries = log_entries(read_log_lines(spark, log))
-    return entries.where(entries["origin"] == REQUEST_ORIGIN).select(*RESPONSE_COLUMNS)
+        append_responses(scored.select(*RESPONSE_COLUMNS), log, segment)
+        write_table(rejected_requests(validated), rejected_path)

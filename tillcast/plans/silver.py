@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import day_of
-from tillcast.operators.cleaning import known_customers, silver_lines
+from tillcast.functions.lines import positive_price
+from tillcast.operators.cleaning import known_customers, merchandise, silver_lines
 from tillcast.operators.quality import census, null_report, step_report
-from tillcast.plans.running import report, side_by_side
+from tillcast.runtime import report, side_by_side
 from tillcast.schemas import CLEAN_LINE
 from tillcast.sources.bronze import read_bronze
 from tillcast.sources.feed import monthly_deliveries
@@ -22,26 +23,29 @@ def build_silver(spark: SparkSession, bronze: str, silver: str) -> SilverLayer:
 
     Bronze is scanned twice: for the floor price together with all counts, and for the lines themselves.
     """
-    raw, layer = read_bronze(spark, bronze, check=True), SilverLayer(spark, silver)
+    raw = read_bronze(spark, bronze, check=True)
+    layer = SilverLayer(spark, silver)
     counts = materialize(census(raw))
-    lines = _write_lines(raw, layer, counts.first()["floor_price"])
-    customers = layer.known_customers.replace(known_customers(lines))
-    sizes = {"silver_lines": lines, "silver_customer_lines": customers}
-    funnel = counts.withColumns({name: table.agg(F.count("*")).scalar() for name, table in sizes.items()})
-    side_by_side(
-        spark,
-        [
-            lambda: report("Missing values", write_table(null_report(counts), f"{silver}/missing_values")),
-            lambda: report("Cleaning", write_table(step_report(funnel), f"{silver}/cleaning_steps")),
-        ],
-    )
+
+    def write_tables() -> None:
+        lines = _write_lines(raw, layer, counts.first()["floor_price"])
+        customers = layer.known_customers.replace(known_customers(lines))
+        sizes = {"silver_lines": lines, "silver_customer_lines": customers}
+        funnel = counts.withColumns({name: table.agg(F.count("*")).scalar() for name, table in sizes.items()})
+        report("Cleaning", write_table(step_report(funnel), f"{silver}/cleaning_steps"))
+
+    def report_missing_values() -> None:
+        report("Missing values", write_table(null_report(counts), f"{silver}/missing_values"))
+
+    side_by_side(spark, [write_tables, report_missing_values])
     return layer
 
 
 def refresh_silver(spark: SparkSession, bronze: str, silver: str, with_customers: bool = True) -> SilverLayer:
     """Replace the silver lines without reporting on them. A customer table that exists is always kept in step."""
-    raw, layer = read_bronze(spark, bronze, check=True), SilverLayer(spark, silver)
-    lines = _write_lines(raw, layer, census(raw).select("floor_price").first()[0])
+    raw = read_bronze(spark, bronze, check=True)
+    layer = SilverLayer(spark, silver)
+    lines = _write_lines(raw, layer, merchandise(raw).agg(F.min(positive_price())).first()[0])
     if with_customers or layer.known_customers.exists():
         layer.known_customers.replace(known_customers(lines))
     return layer

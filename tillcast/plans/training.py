@@ -5,62 +5,28 @@ from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import as_utc
 from tillcast.functions.metrics import error_metrics
-from tillcast.models.candidates import ALL_CANDIDATES, FIRST_CANDIDATES, GRIDS, Candidate
-from tillcast.models.fitting import Fits, fit_series
-from tillcast.models.store import Model, load_model, save_model
-from tillcast.operators.evaluation import METRIC_DIGITS, rank_models
-from tillcast.operators.features import TRAINING_FRAMES, build_features
+from tillcast.models.candidates import ALL_CANDIDATES, FIRST_CANDIDATES, Candidate
+from tillcast.models.selection import SplitSeries, Trial, forecasts_by, try_candidates, tune
+from tillcast.models.store import load_model, save_model
+from tillcast.operators.evaluation import METRIC_DIGITS, forecasts_side_by_side, rank_models, rank_per_metric
 from tillcast.operators.series import silver_series
-from tillcast.operators.splits import SPLITS, TEST, VALID, in_split, split_by_time
-from tillcast.operators.tracking import MODEL_PATH_TAG, as_runs
-from tillcast.plans.running import log, report, side_by_side
+from tillcast.operators.splits import TEST, VALID, modelling_rows
+from tillcast.operators.tracking import CANDIDATE_TAG, MODEL_PATH_TAG, as_runs
 from tillcast.plans.silver import refresh_silver
-from tillcast.schemas import FEATURE_ROW, PREDICTION, RUN
+from tillcast.runtime import report, side_by_side
+from tillcast.schemas import PREDICTION, RUN
 from tillcast.sources.layout import Layout
-from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import constant_rows, write_table
-from tillcast.sources.tracking import log_runs, run_table
+from tillcast.sources.tracking import run_table
 
 EXPERIMENT = "shop_revenue"
 
 _RUN_DETAILS = {"model_name": "string", "candidate": "int"} | {name: RUN[name] for name in ("run_id", "params", "tags")}
 
 
-def modelling_rows(
-    lines: DataFrame, keys: Sequence[str] = (), min_rows: int = 0, require: Sequence[str] = SPLITS
-) -> DataFrame:
-    """From silver lines to the table that models learn from: daily revenue, training features and a split."""
-    features = build_features(silver_series(lines, keys), TRAINING_FRAMES, keys)
-    return split_by_time(features, keys, min_rows, require)
-
-
-def tune(rows: DataFrame, candidates: Sequence[Candidate], keep_models: bool = False) -> Fits:
-    """Fit the candidates to one series, report how each did, and keep the best of each family."""
-    fits = fit_series(rows, candidates, refit_seasonal=True, keep_models=keep_models)
-    scores = report("Validation", fits.scores())
-    if any(score["rmse"] is None for score in scores):
-        for fit in fits.failures().collect():
-            log.warning("%s candidate %d failed: %s", fit["model_name"], fit["candidate"], fit["failure"])
-    return fits.only([(score["model_name"], score["candidate"]) for score in scores if score["chosen"]])
-
-
-def forecast_family(rows: DataFrame, model_name: str, base: str) -> Fits:
-    """Tune one family, report the winner's held-out errors and replace the family's gold predictions."""
-    best = tune(rows, GRIDS[model_name])
-    errors = best.forecasts(VALID, TEST).groupBy("model_name", "split").agg(*error_metrics())
-    folder = f"{_gold_predictions(Layout(base))}/model_name={model_name}"
-    steps = [
-        lambda: report("Held-out errors", errors),
-        lambda: write_table(best.forecasts(TEST).select(*PREDICTION, "candidate"), folder),
-    ]
-    side_by_side(rows.sparkSession, steps)
-    return best
-
-
 def train_models(
     spark: SparkSession,
     base: str,
@@ -68,66 +34,81 @@ def train_models(
     candidates: Sequence[Candidate] = ALL_CANDIDATES,
     experiment: str = EXPERIMENT,
 ) -> DataFrame:
-    """Rebuild silver, tune every family, store and log each winner, and return their comparison on the test days."""
+    """Rebuild silver, tune every family, store and log each winner, and return their comparison on the test days.
+
+    The gold layer also gets two tables for charts: the metrics in long form and the forecasts side by side.
+    """
     layout = Layout(base)
     lines = refresh_silver(spark, bronze or layout.bronze, layout.silver, with_customers=False).lines.read()
-    best = tune(modelling_rows(lines), candidates, keep_models=True)
+    best = tune(SplitSeries.of(modelling_rows(silver_series(lines))), candidates)
+
     predictions = best.forecasts(TEST).select("model_name", *PREDICTION, "candidate")
-    comparison = rank_models(best.errors(TEST, METRIC_DIGITS).drop("candidate"))
-    steps = [
-        lambda: write_table(comparison, layout.gold("model_comparison")),
-        lambda: write_table(predictions, _gold_predictions(layout), ["model_name"]),
-        lambda: record_runs(best, candidates, layout, experiment),
-    ]
-    return side_by_side(spark, steps)[0]
+    errors = best.errors(TEST, METRIC_DIGITS).drop("candidate")
+    families = list(dict.fromkeys(candidate.model_name for candidate in candidates))
+    chart = forecasts_side_by_side(predictions.withColumnRenamed("target", "actual"), families)
+    comparison, *_ = side_by_side(
+        spark,
+        [
+            lambda: write_table(rank_models(errors), layout.gold("model_comparison")),
+            lambda: write_table(predictions, layout.test_predictions, ["model_name"]),
+            lambda: write_table(rank_per_metric(errors), layout.gold("model_metrics_long")),
+            lambda: write_table(chart, layout.gold("forecast_comparison")),
+            lambda: record_runs(best, layout, experiment),
+        ],
+    )
+    return comparison
+
+
+def forecast_family(series: SplitSeries, family: Sequence[Candidate], base: str) -> Trial:
+    """Tune one family, report the winner's held-out errors and replace the family's gold predictions."""
+    (model_name,) = {candidate.model_name for candidate in family}
+    best = tune(series, family)
+    errors = best.forecasts(VALID, TEST).groupBy("model_name", "split").agg(*error_metrics())
+    folder = f"{Layout(base).test_predictions}/model_name={model_name}"
+    side_by_side(
+        series.rows.sparkSession,
+        [
+            lambda: report("Held-out errors", errors),
+            lambda: write_table(best.forecasts(TEST).select(*PREDICTION, "candidate"), folder),
+        ],
+    )
+    return best
 
 
-def record_runs(fits: Fits, candidates: Sequence[Candidate], layout: Layout, experiment: str) -> list[str]:
+def record_runs(trial: Trial, layout: Layout, experiment: str = EXPERIMENT) -> list[str]:
     """Save each fitted model under a new run id, then log its run with settings, test errors and model path."""
-    spark, models = fits.table.sparkSession, fits.models()
-    if not models:
-        return []
-    settings = {(candidate.model_name, candidate.number): candidate.settings for candidate in candidates}
-    run_ids = {key: uuid.uuid4().hex for key in models}
-    side_by_side(spark, [partial(save_model, spark, models[key], layout.model(run_ids[key]), key[0]) for key in models])
-    details = [
-        (*key, run_id, _as_text(settings[key]), _as_text({MODEL_PATH_TAG: layout.model(run_id), "candidate": key[1]}))
-        for key, run_id in run_ids.items()
-    ]
-    results = fits.errors(TEST).join(constant_rows(spark, _RUN_DETAILS, details), ["model_name", "candidate"])
-    log_runs(run_table(spark, layout.runs), min(run_ids.values()), as_runs(results, experiment, as_utc()))
+    spark = trial.held_out.sparkSession
+    run_ids = {candidate: uuid.uuid4().hex for candidate in trial.models}
+
+    def save(candidate: Candidate, run_id: str) -> tuple:
+        save_model(spark, trial.models[candidate], layout.model(run_id), candidate.model_name)
+        tags = {MODEL_PATH_TAG: layout.model(run_id), CANDIDATE_TAG: candidate.number}
+        return candidate.model_name, candidate.number, run_id, _as_text(candidate.settings), _as_text(tags)
+
+    if details := side_by_side(spark, [partial(save, candidate, run_id) for candidate, run_id in run_ids.items()]):
+        results = trial.errors(TEST).join(constant_rows(spark, _RUN_DETAILS, details), ["model_name", "candidate"])
+        run_table(spark, layout).append(as_runs(results, experiment, as_utc()))
     return list(run_ids.values())
 
 
-def check_reload(rows: DataFrame, base: str, candidates: Sequence[Candidate] = FIRST_CANDIDATES) -> DataFrame:
+def check_reload(series: SplitSeries, base: str, candidates: Sequence[Candidate] = FIRST_CANDIDATES) -> DataFrame:
     """Save each fitted model, load it from its files alone, and put both predictions for the test days together."""
-    spark, layout, rows = rows.sparkSession, Layout(base), materialize(rows)
-    fits = fit_series(rows, candidates, keep_models=True)
-    test_rows = rows.where(in_split(TEST)).select(*FEATURE_ROW)
-
-    def reloaded(model_name: str, number: int, model: Model) -> DataFrame:
-        folder = layout.model(f"{model_name.lower().replace(' ', '_')}_{number}")
-        save_model(spark, model, folder, model_name)
-        scored = load_model(spark, folder).transform(test_rows)
-        return scored.select(
-            F.lit(model_name).alias("model_name"),
-            F.lit(number).alias("candidate"),
-            "event_date",
-            F.col("prediction").alias("reloaded_prediction"),
-        )
-
-    copies = side_by_side(spark, [partial(reloaded, *key, model) for key, model in fits.models().items()])
-    fitted = fits.forecasts(TEST)
-    if copies:
-        pairs = fitted.join(reduce(DataFrame.unionByName, copies), ["model_name", "candidate", "event_date"], "left")
-    else:
-        pairs = fitted.withColumn("reloaded_prediction", F.lit(None).cast("double"))
+    spark = series.rows.sparkSession
+    trial = try_candidates(series, candidates)
+
+    def reloaded_forecasts(candidate: Candidate) -> DataFrame:
+        copy = None
+        if candidate in trial.models:
+            folder = Layout(base).model(f"{candidate.model_name.lower().replace(' ', '_')}_{candidate.number}")
+            save_model(spark, trial.models[candidate], folder, candidate.model_name)
+            copy = load_model(spark, folder)
+        return forecasts_by(candidate, copy, series.part(TEST))
+
+    copies = side_by_side(spark, [partial(reloaded_forecasts, candidate) for candidate in candidates])
+    reloaded = reduce(DataFrame.unionByName, copies).withColumnRenamed("prediction", "reloaded_prediction")
+    pairs = trial.forecasts(TEST).join(reloaded.drop("split", "target"), ["model_name", "candidate", "event_date"])
     return pairs.select("model_name", *PREDICTION, "reloaded_prediction")
 
 
-def _gold_predictions(layout: Layout) -> str:
-    return layout.gold("test_predictions")
-
-
 def _as_text(values: Mapping[str, object]) -> dict[str, str]:
     return {name: str(value) for name, value in values.items()}

@@ -5,21 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.operators import cleaning, quality
 from tillcast.operators.series import reconcile_recipes, serving_series, silver_series
 from tillcast.plans.silver import build_silver
+from tillcast.queries.common import silver_of
 from tillcast.sources.bronze import SHEETS, read_bronze
 from tillcast.sources.scratch import scratch_folder
 from tillcast.sources.silver import SilverLayer
 
 
-def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver lines of a data folder, as a plan that writes nothing."""
-    return cleaning.silver_lines(read_bronze(spark, data_dir))
-
-
-def kept_lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same lines with their repeats, which saves a shuffle where repeats cannot change the result."""
-    return cleaning.kept_lines(read_bronze(spark, data_dir))
-
-
 def normalize_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines of both sheets, with every spelling of a missing value turned into null."""
     return cleaning.normalize_missing(read_bronze(spark, data_dir).drop("sheet"))

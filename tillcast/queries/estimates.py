@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.operators import sketches
 from tillcast.operators.monitoring import log_entries
 from tillcast.operators.series import serving_sales
-from tillcast.queries.cleaning import kept_lines_of
+from tillcast.queries.common import kept_lines_of
 from tillcast.sources.bronze import read_bronze
 from tillcast.sources.inputs import read_input
 from tillcast.sources.scratch import scratch_folder

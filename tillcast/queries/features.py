@@ -3,22 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators.evaluation import baseline_errors
-from tillcast.operators.features import SERVING_FRAMES, TRAINING_FRAMES, build_features, drift_statistics
-from tillcast.operators.series import fill_calendar, serving_series, silver_series
+from tillcast.operators.features import TRAINING_FRAMES, build_features, drift_statistics
+from tillcast.operators.series import fill_calendar, serving_series
 from tillcast.operators.splits import split_by_time, split_sizes
-from tillcast.plans.running import report
-from tillcast.queries.cleaning import silver_of
+from tillcast.queries.common import serving_features_of, training_features_of
+from tillcast.runtime import report
 from tillcast.sources.bronze import read_bronze
 from tillcast.sources.layout import Layout
 from tillcast.sources.scratch import materialize, scratch_folder
 from tillcast.sources.tables import write_table
 
 
-def serving_features_of(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
-    """The serving features of the shop or of each series, as a plan that writes nothing."""
-    return build_features(serving_series(read_bronze(spark, data_dir), keys), SERVING_FRAMES, keys)
-
-
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasting target: the revenue of all lines, per day."""
     return serving_series(read_bronze(spark, data_dir)).drop("line_count")
@@ -31,7 +26,7 @@ def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling table: daily revenue of the silver lines, with the frames used in training."""
-    return build_features(silver_series(silver_of(spark, data_dir)), TRAINING_FRAMES)
+    return training_features_of(spark, data_dir)
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.plans.maintenance import ProductDays
 from tillcast.plans.silver import merge_feed, refresh_silver
-from tillcast.queries.forecasting import production_forest
+from tillcast.queries.common import production_forest
 from tillcast.sources.bronze import read_bronze
 from tillcast.sources.inputs import read_input
 from tillcast.sources.scratch import scratch_folder
@@ -14,21 +14,24 @@ from tillcast.streaming.running import Pace, replay
 
 def daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's daily revenue after streaming it, late and redelivered messages notwithstanding."""
-    folder, (inbox, pace) = scratch_folder(spark, "revenue-stream"), _replay_feed(spark, data_dir)
+    folder = scratch_folder(spark, "revenue-stream")
+    inbox, pace = _replay_feed(spark, data_dir)
     revenue.start_daily_revenue(spark, inbox, folder, pace).awaitTermination()
     return revenue.revenue_table(spark, folder).read()
 
 
 def daily_close_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's revenue as closed 48 hours after its end, and the number of lines that came too late for that."""
-    folder, (inbox, pace) = scratch_folder(spark, "close-stream"), _replay_feed(spark, data_dir)
+    folder = scratch_folder(spark, "close-stream")
+    inbox, pace = _replay_feed(spark, data_dir)
     revenue.start_daily_close(spark, inbox, folder, pace).awaitTermination()
     return revenue.closing_table(spark, folder).read()
 
 
 def features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving features and predictions of the sheets, after the streamed feed has extended and corrected them."""
-    folder, (inbox, pace) = scratch_folder(spark, "feature-stream"), _replay_feed(spark, data_dir)
+    folder = scratch_folder(spark, "feature-stream")
+    inbox, pace = _replay_feed(spark, data_dir)
     revenue.start_features(spark, data_dir, inbox, production_forest(data_dir), folder, pace).awaitTermination()
     return revenue.feature_table(spark, folder).read()
 

@@ -10,17 +10,11 @@ from tillcast.models.store import load_model
 from tillcast.operators.features import compare_features
 from tillcast.operators.series import serving_series
 from tillcast.plans.nightly import NightlyForecast, score_products
-from tillcast.queries.features import serving_features_of, training_features
+from tillcast.queries.common import production_forest, serving_features_of, training_features_of
 from tillcast.sources.bronze import read_bronze
-from tillcast.sources.inputs import input_path
 from tillcast.sources.scratch import scratch_folder
 
 
-def production_forest(data_dir: str) -> str:
-    """The path of the model in service."""
-    return input_path(data_dir, "production_forest")
-
-
 def daily_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions that one nightly run publishes."""
     return NightlyForecast(spark, scratch_folder(spark, "nightly"), data_dir, production_forest(data_dir)).run()
@@ -57,6 +51,6 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the different cleaning and frames of training and serving change each day's features and prediction."""
     serving = serving_features_of(spark, data_dir).withColumn("side", F.lit("serving"))
-    training = training_features(spark, data_dir).withColumn("side", F.lit("training"))
+    training = training_features_of(spark, data_dir).withColumn("side", F.lit("training"))
     scored = load_model(spark, production_forest(data_dir)).transform(serving.unionByName(training))
     return compare_features(scored, ["serving", "training"])

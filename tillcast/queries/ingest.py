@@ -4,21 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators.exports import audit_exports
 from tillcast.plans.ingest import ingest_exports
+from tillcast.queries.common import land_exports
 from tillcast.sources.bronze import read_ingested
-from tillcast.sources.exports import lay_out_exports
 from tillcast.sources.inputs import read_input
 from tillcast.sources.scratch import scratch_folder
 from tillcast.streaming.ingest import start_ingest
 from tillcast.streaming.running import pace_for
 
 
-def land_exports(spark: SparkSession, data_dir: str) -> str:
-    """Restore the archived export lines to CSV files in a new landing folder, and return its path."""
-    landing = scratch_folder(spark, "landing")
-    lay_out_exports(read_input(spark, data_dir, "export_lines"), landing)
-    return landing
-
-
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines of both bronze sheets after ingesting the exports; broken lines go to the quarantine."""
     return ingest_exports(spark, land_exports(spark, data_dir), scratch_folder(spark, "bronze")).drop("file_name")
@@ -26,10 +19,10 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze lines, with their file, after a stream has ingested the exports in several batches."""
-    landing, folder = land_exports(spark, data_dir), scratch_folder(spark, "bronze-stream")
-    pace = pace_for(spark, f"{landing}/*/*/part-*")
-    start_ingest(spark, landing, f"{folder}/bronze", f"{folder}/checkpoint", pace).awaitTermination()
-    return read_ingested(spark, f"{folder}/bronze")
+    landing = land_exports(spark, data_dir)
+    bronze = scratch_folder(spark, "bronze-stream")
+    start_ingest(spark, landing, bronze, pace_for(spark, f"{landing}/*/*/part-*")).awaitTermination()
+    return read_ingested(spark, bronze)
 
 
 def ingest_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

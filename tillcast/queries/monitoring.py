@@ -47,8 +47,8 @@ def latest_prediction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitoring_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics and errors per day of logging, after a stream has read the log in several batches."""
-    folder, actuals = scratch_folder(spark, "monitoring-stream"), input_path(data_dir, "revenue_actuals")
-    log, table = f"{folder}/log", f"{folder}/metrics"
+    folder = scratch_folder(spark, "monitoring-stream")
+    log = f"{folder}/log"
     pace = replay(read_input(spark, data_dir, "prediction_log").select("json_text"), log, "text")
-    start_monitoring(spark, log, actuals, table, f"{folder}/checkpoint", pace).awaitTermination()
-    return read_log_metrics(spark, table)
+    start_monitoring(spark, log, input_path(data_dir, "revenue_actuals"), folder, pace).awaitTermination()
+    return read_log_metrics(spark, folder)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import sales
 from tillcast.plans.analysis import analyse_sales
-from tillcast.queries.cleaning import kept_lines_of, silver_of
+from tillcast.queries.common import kept_lines_of, silver_of
 from tillcast.sources.scratch import scratch_folder
 
 
@@ -22,12 +22,12 @@ def product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_status_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of completed and cancelled lines."""
-    return sales.status_share(silver_of(spark, data_dir))
+    return sales.status_share(_amounts(spark, data_dir))
 
 
 def top_products_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most units."""
-    return sales.products_by_quantity(silver_of(spark, data_dir))
+    return sales.products_by_quantity(_amounts(spark, data_dir))
 
 
 def top_products_by_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def top_products_by_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the highest revenue."""
-    return sales.products_by_revenue(silver_of(spark, data_dir))
+    return sales.products_by_revenue(_amounts(spark, data_dir))
 
 
 def top_products_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,27 +52,27 @@ def top_countries_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_countries_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries with the highest revenue."""
-    return sales.countries_by_revenue(silver_of(spark, data_dir))
+    return sales.countries_by_revenue(_amounts(spark, data_dir))
 
 
 def revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per calendar year."""
-    return sales.yearly_revenue(silver_of(spark, data_dir))
+    return sales.yearly_revenue(_amounts(spark, data_dir))
 
 
 def revenue_by_quarter(spark: SparkSession, data_dir: str, years: Iterable[int] = sales.REPORT_YEARS) -> DataFrame:
     """Revenue per quarter of the given years."""
-    return sales.quarterly_revenue(silver_of(spark, data_dir), years)
+    return sales.quarterly_revenue(_amounts(spark, data_dir), years)
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str, years: Iterable[int] = sales.REPORT_YEARS) -> DataFrame:
     """Revenue per month of the given years."""
-    return sales.monthly_revenue(silver_of(spark, data_dir), years)
+    return sales.monthly_revenue(_amounts(spark, data_dir), years)
 
 
 def top_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten known customers who spend the most."""
-    return sales.customers_by_spend(silver_of(spark, data_dir))
+    return sales.customers_by_spend(_amounts(spark, data_dir))
 
 
 def top_customers_by_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +88,7 @@ def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def cancellation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and month, how much of the reported revenue is cancellations, and what remains net."""
     return sales.cancellation_breakdown(silver_of(spark, data_dir))
+
+
+def _amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.with_amounts(silver_of(spark, data_dir))

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.operators.requests import accepted_records, validate_requests, weekly_drift
 from tillcast.plans.monitoring import summarize_origins
 from tillcast.plans.nightly import NightlyForecast
-from tillcast.plans.serving import read_responses, score_requests
-from tillcast.queries.forecasting import production_forest
+from tillcast.plans.serving import score_requests
+from tillcast.queries.common import production_forest
 from tillcast.sources.inputs import input_path, read_input
 from tillcast.sources.layout import Layout
+from tillcast.sources.prediction_log import read_responses
 from tillcast.sources.scratch import scratch_folder
 from tillcast.streaming.running import replay
 from tillcast.streaming.serving import start_scoring
@@ -32,11 +33,17 @@ def request_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction log after a stream has scored the requests in several batches."""
     layout = Layout(scratch_folder(spark, "serving-stream"))
-    inbox, checkpoint, log = f"{layout.base}/inbox", f"{layout.base}/checkpoint", layout.prediction_log
-    pace = replay(read_input(spark, data_dir, "score_requests"), inbox)
-    query = start_scoring(spark, inbox, production_forest(data_dir), log, layout.rejected_requests, checkpoint, pace)
-    query.awaitTermination()
-    return read_responses(spark, log)
+    inbox = f"{layout.base}/inbox"
+    start_scoring(
+        spark,
+        requests=inbox,
+        model_path=production_forest(data_dir),
+        log=layout.prediction_log,
+        quarantine=layout.rejected_requests,
+        checkpoint=f"{layout.base}/checkpoint",
+        pace=replay(read_input(spark, data_dir, "score_requests"), inbox),
+    ).awaitTermination()
+    return read_responses(spark, layout.prediction_log)
 
 
 def forecast_service_cycle(spark: SparkSession, data_dir: str) -> DataFrame:

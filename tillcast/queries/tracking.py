@@ -8,13 +8,14 @@ from tillcast.operators.registry import version_stages
 from tillcast.operators.tracking import best_runs, holdout_runs, metric_columns
 from tillcast.plans.release import promote_best_runs, registry_after
 from tillcast.sources.inputs import read_input
+from tillcast.sources.layout import Layout
 from tillcast.sources.scratch import scratch_folder
 from tillcast.sources.tracking import Registry, log_runs, run_table
 
 
 def run_logging(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the run table after the stored sessions' test results were logged into it."""
-    runs = run_table(spark, scratch_folder(spark, "runs"))
+    runs = run_table(spark, Layout(scratch_folder(spark, "runs")))
     runs.replace(read_input(spark, data_dir, "tracking_runs"))
     log_runs(runs, "holdout", holdout_runs(read_input(spark, data_dir, "holdout_forecasts"), as_utc()))
     return runs.read().select("run_id", "experiment", "model_name", *metric_columns())

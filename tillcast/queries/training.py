@@ -1,24 +1,26 @@
 """Fitting, choosing and releasing forecasters."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.models.candidates import ALL_CANDIDATES, BOOSTING, FOREST, LINEAR, SEASONAL
-from tillcast.models.fitting import fit_series
-from tillcast.operators.splits import TEST, TRAIN, VALID
+from tillcast.models.candidates import ALL_CANDIDATES, BOOSTING, FOREST, GRIDS, LINEAR, SEASONAL
+from tillcast.models.selection import SplitSeries, try_candidates
+from tillcast.operators.series import silver_series
+from tillcast.operators.splits import SPLITS, TEST, TRAIN, VALID, modelling_rows
 from tillcast.plans import segments
 from tillcast.plans.bootstrap import bootstrap
 from tillcast.plans.release import release_in_turn
-from tillcast.plans.training import check_reload, forecast_family, modelling_rows, train_models
-from tillcast.queries.cleaning import silver_of
-from tillcast.queries.ingest import land_exports
+from tillcast.plans.training import check_reload, forecast_family, train_models
+from tillcast.queries.common import land_exports, silver_of
 from tillcast.schemas import PREDICTION
 from tillcast.sources.scratch import scratch_folder
 
 
 def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid and test days as predicted by least squares on the train days."""
-    rows = modelling_rows(silver_of(spark, data_dir), require=[TRAIN])
-    fit = forecast_family(rows, LINEAR, scratch_folder(spark, "training"))
+    series = _shop_series(spark, data_dir, require=[TRAIN])
+    fit = forecast_family(series, GRIDS[LINEAR], scratch_folder(spark, "training"))
     return fit.forecasts(VALID, TEST).select("event_date", "split", "target", "prediction")
 
 
@@ -39,12 +41,12 @@ def seasonal_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation errors of all ten candidates, with the best of each family marked."""
-    return fit_series(modelling_rows(silver_of(spark, data_dir)), ALL_CANDIDATES).scores().drop("test_rows")
+    return try_candidates(_shop_series(spark, data_dir), ALL_CANDIDATES).scores().drop("test_rows")
 
 
 def model_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family's test predictions beside those of a copy that was saved and loaded again."""
-    return check_reload(modelling_rows(silver_of(spark, data_dir)), scratch_folder(spark, "reload"))
+    return check_reload(_shop_series(spark, data_dir), scratch_folder(spark, "reload"))
 
 
 def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three releases into an empty registry, one per forest candidate, each verified on the published copy."""
-    return release_in_turn(modelling_rows(silver_of(spark, data_dir)), scratch_folder(spark, "release"))
+    return release_in_turn(_shop_series(spark, data_dir), scratch_folder(spark, "release"))
 
 
 def csv_to_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +89,10 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.backtest(silver_of(spark, data_dir))
 
 
+def _shop_series(spark: SparkSession, data_dir: str, require: Sequence[str] = SPLITS) -> SplitSeries:
+    return SplitSeries.of(modelling_rows(silver_series(silver_of(spark, data_dir)), require=require))
+
+
 def _test_forecast(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
-    best = forecast_family(modelling_rows(silver_of(spark, data_dir)), model_name, scratch_folder(spark, "training"))
+    best = forecast_family(_shop_series(spark, data_dir), GRIDS[model_name], scratch_folder(spark, "training"))
     return best.forecasts(TEST).select(*PREDICTION, "candidate")

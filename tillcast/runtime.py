@@ -1,7 +1,7 @@
 """What all jobs share: running independent steps side by side, and reporting."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -15,11 +15,17 @@ log = logging.getLogger("tillcast")
 MAX_CONCURRENT_STEPS = 8
 
 
-def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
-    """Submit independent steps together, so that one's last tasks do not leave the cluster idle for the next."""
+def as_ready(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> Iterator[Result]:
+    """Start independent steps together and yield their results in order, each as soon as it is there."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [future.result() for future in futures]
+        for future in futures:
+            yield future.result()
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent steps together, so that one's last tasks do not leave the cluster idle for the next."""
+    return list(as_ready(spark, steps))
 
 
 def report(title: str, summary: DataFrame) -> list[Row]:

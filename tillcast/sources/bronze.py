@@ -1,7 +1,8 @@
 """The bronze layer: invoice lines as delivered, typed but not cleaned, in one Parquet table per sheet.
 
-Ingest writes `status=accepted/sheet=<sheet>` for the sheets and `status=rejected` for the quarantine, both in one
-pass over the CSV text. Sheets that were delivered as Parquet are read in place from `invoice_<sheet>.parquet`.
+Beneath `lines/`, ingest writes `status=accepted/sheet=<sheet>` for the sheets and `status=rejected` for the
+quarantine, both in one pass over the CSV text. Sheets that were delivered as Parquet tables with the standard
+columns are read in place, from `invoice_<sheet>.parquet`.
 """
 
 from functools import reduce
@@ -15,30 +16,42 @@ from tillcast.sources.inputs import input_path
 from tillcast.sources.tables import check_schema, read_table
 
 SHEETS = ("sheet1", "sheet2")
-ACCEPTED, REJECTED = "accepted", "rejected"
+ACCEPTED = "accepted"
+REJECTED = "rejected"
 PARTITIONS = ("status", "sheet")
 
 _ORIGIN = {"file_name": "string", "sheet": "string"}
 _REJECTION = {"reason": "string", "csv_text": "string"}
 _STORED = _ORIGIN | RAW_LINE | _REJECTION | {"status": "string"}
-# What a finished batch write and a streaming file sink leave in their folder.
-_COMMIT_MARKS = ("_SUCCESS", "_spark_metadata")
+
+
+def ingested_path(folder: str) -> str:
+    """Where ingest writes within a bronze folder."""
+    return f"{folder}/lines"
 
 
 def read_bronze(spark: SparkSession, folder: str, check: bool = False) -> DataFrame:
     """All lines of all sheets, with a `sheet` column. With `check`, the stored schemas are verified first."""
     delivered = {sheet: input_path(folder, f"invoice_{sheet}") for sheet in SHEETS}
-    if any(files.exists(spark, path) for path in delivered.values()):
-        sheets = [_read_sheet(spark, sheet, path, check) for sheet, path in delivered.items()]
+    is_delivered = any(files.exists(spark, path) for path in delivered.values())
+    is_ingested = files.exists(spark, ingested_path(folder))
+    if is_delivered and is_ingested:
+        raise ValueError(f"{folder} holds both delivered and ingested sheets; keep them in separate folders")
+    if is_delivered:
+        sheets = [_read_delivered(spark, sheet, path, check) for sheet, path in delivered.items()]
         return reduce(DataFrame.unionByName, sheets)
-    if files.exists(spark, f"{folder}/status={ACCEPTED}"):
-        if check:
-            check_schema(spark, folder, RAW_LINE)
-    elif not any(files.exists(spark, f"{folder}/{mark}") for mark in _COMMIT_MARKS):
-        raise FileNotFoundError(f"No bronze sheets in {folder}")
+    if not (filled_by_batch(spark, folder) or files.exists(spark, f"{ingested_path(folder)}/_spark_metadata")):
+        raise FileNotFoundError(f"No bronze sheets in {folder}, or their ingest did not finish")
+    if check and files.exists(spark, f"{ingested_path(folder)}/status={ACCEPTED}"):
+        check_schema(spark, ingested_path(folder), RAW_LINE)
     return read_ingested(spark, folder).select(*RAW_LINE, "sheet")
 
 
+def filled_by_batch(spark: SparkSession, folder: str) -> bool:
+    """Whether a batch ingest has finished writing the folder."""
+    return files.exists(spark, f"{ingested_path(folder)}/_SUCCESS")
+
+
 def read_ingested(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that ingest accepted, with the file and sheet they came from."""
     return _with_status(spark, folder, ACCEPTED).select(*_ORIGIN, *RAW_LINE)
@@ -49,11 +62,11 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return _with_status(spark, folder, REJECTED).select(*_ORIGIN, *_REJECTION)
 
 
-def _read_sheet(spark: SparkSession, sheet: str, path: str, check: bool) -> DataFrame:
+def _read_delivered(spark: SparkSession, sheet: str, path: str, check: bool) -> DataFrame:
     if check:
         check_schema(spark, path, RAW_LINE)
     return read_table(spark, path, RAW_LINE).withColumn("sheet", F.lit(sheet))
 
 
 def _with_status(spark: SparkSession, folder: str, status: str) -> DataFrame:
-    return read_table(spark, folder, _STORED).where(F.col("status") == status)
+    return read_table(spark, ingested_path(folder), _STORED).where(F.col("status") == status)

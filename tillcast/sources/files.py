@@ -1,14 +1,17 @@
 """Markers and small documents on any file system that Spark can reach."""
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def plain_name(name: str) -> str:
+    """The name, if it is safe as part of a path: it can neither leave its folder nor act as a pattern."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", name):
+        raise ValueError(f"Expected a name of letters, digits, dots, dashes and underscores, not {name!r}")
+    return name
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -53,3 +56,8 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document that `write_json` wrote."""
     return json.loads(read_text(spark, path))
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

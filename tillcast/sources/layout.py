@@ -30,6 +30,10 @@ class Layout:
     def product_predictions(self) -> str:
         return f"{self.base}/product_predictions"
 
+    @property
+    def test_predictions(self) -> str:
+        return self.gold("test_predictions")
+
     @property
     def actuals(self) -> str:
         return f"{self.base}/monitoring/actuals"

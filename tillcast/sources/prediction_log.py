@@ -1,13 +1,20 @@
-"""The prediction log: JSON lines in a folder that batch jobs and streams share."""
+"""The prediction log: JSON lines in a folder that the nightly job, request scoring and their streams share.
+
+The nightly job starts the log afresh. Each scoring run or batch then adds a sub-folder of its own, a *segment*.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.schemas import LOG_DOCUMENT, LOG_LINE
+from tillcast.functions.parsing import parse_iso_timestamp
+from tillcast.schemas import LOG_DOCUMENT, LOG_LINE, ddl
 from tillcast.sources import files
+from tillcast.sources.layout import Layout
 from tillcast.sources.tables import constant_rows, read_table
 
-BATCH_ORIGIN, REQUEST_ORIGIN = "batch", "request"
+BATCH_ORIGIN = "batch"
+REQUEST_ORIGIN = "request"
+RESPONSE_COLUMNS = ("request_id", "record_no", "logged_at", "event_date", "prediction")
 
 _ISO_IN_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
 
@@ -20,23 +27,47 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     if not files.exists(spark, path):
         return constant_rows(spark, LOG_LINE)
-    if path.rstrip("/").endswith(".parquet"):
+    if is_archive(path):
         return read_table(spark, path, LOG_LINE)
     return unnumbered(spark.read.text(path, recursiveFileLookup=True))
 
 
+def is_archive(path: str) -> bool:
+    """Whether the path is that of an archived log."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def unnumbered(text_lines: DataFrame) -> DataFrame:
     """Give lines from Spark's text source the columns of log lines."""
     return text_lines.select(F.lit(None).cast("bigint").alias("entry_no"), F.col("value").alias("json_text"))
 
 
-def replace_log(entries: DataFrame, path: str, origin: str) -> None:
-    """Start the log afresh from entries with logged_at, event_date, prediction and, optionally, request ids."""
+def restart_log(predictions: DataFrame, layout: Layout) -> None:
+    """Replace an installation's log by a nightly run's logged_at, event_date and prediction."""
+    _write_documents(predictions, layout.prediction_log, BATCH_ORIGIN)
+
+
+def append_responses(responses: DataFrame, path: str, segment: str) -> None:
+    """Add the answers to requests as a named segment, keeping all others. Writing it again does not double it."""
+    _write_documents(responses, _segment_path(path, segment), REQUEST_ORIGIN)
+
+
+def read_responses(spark: SparkSession, path: str, segment: str | None = None) -> DataFrame:
+    """What `append_responses` wrote, in one segment or in all."""
+    path = path if segment is None else _segment_path(path, segment)
+    if files.exists(spark, path):
+        documents = spark.read.json(path, ddl(LOG_DOCUMENT), recursiveFileLookup=True)
+    else:
+        documents = constant_rows(spark, LOG_DOCUMENT)
+    typed = {"logged_at": parse_iso_timestamp(F.col("timestamp")), "event_date": F.col("event_date").try_cast("date")}
+    return documents.where(F.col("origin") == REQUEST_ORIGIN).withColumns(typed).select(*RESPONSE_COLUMNS)
+
+
+def _segment_path(path: str, segment: str) -> str:
+    return f"{path}/requests-{files.plain_name(segment)}"
+
+
+def _write_documents(entries: DataFrame, path: str, origin: str) -> None:
     documents = entries.withColumnRenamed("logged_at", "timestamp").withColumn("origin", F.lit(origin))
     fields = [name for name in LOG_DOCUMENT if name in documents.columns]
     documents.select(*fields).write.option("timestampNTZFormat", _ISO_IN_UTC).json(path, "overwrite")
-
-
-def append_to_log(entries: DataFrame, path: str, origin: str, segment: str) -> None:
-    """Add entries as a named segment, keeping all others. Writing a segment again does not double it."""
-    replace_log(entries, f"{path}/{segment}", origin)

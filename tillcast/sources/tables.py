@@ -15,6 +15,11 @@ class SchemaMismatchError(ValueError):
     """A stored table lacks a column, or holds it with another type than expected."""
 
 
+def arrow_schema(columns: Columns) -> pa.Schema:
+    """The Arrow types in which Spark exchanges these columns."""
+    return to_arrow_schema(StructType.fromDDL(ddl(columns)))
+
+
 def constant_rows(spark: SparkSession, columns: Columns, rows: Iterable[Sequence] = ()) -> DataFrame:
     """A few rows as a local relation. Going through Arrow spares the Python tasks that a plain list would start."""
     schema = StructType.fromDDL(ddl(columns))

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from tillcast.schemas import REGISTRY_EVENT, RUN
 from tillcast.sources import files
+from tillcast.sources.layout import Layout
 from tillcast.sources.tables import read_if_present, write_table
 from tillcast.sources.upserts import UpsertTable, replacing_by
 
 RUN_BUCKETS = 16
 
 
-def run_table(spark: SparkSession, path: str) -> UpsertTable:
-    """One row per training run, partitioned by a hash of its id so that logging a run rewrites little."""
-    return UpsertTable(spark, path, RUN, "run_bucket", F.pmod(F.xxhash64("run_id"), F.lit(RUN_BUCKETS)))
+def run_table(spark: SparkSession, layout: Layout) -> UpsertTable:
+    """One row per training run, partitioned by a hash of its id so that replacing a run rewrites little."""
+    return UpsertTable(spark, layout.runs, RUN, "run_bucket", F.pmod(F.xxhash64("run_id"), F.lit(RUN_BUCKETS)))
 
 
 def log_runs(table: UpsertTable, delivery: str, runs: DataFrame) -> None:
@@ -36,7 +37,7 @@ class Registry:
 
     def record(self, release: str, events: DataFrame) -> None:
         """Add a release's events. A finished release stays as it is; one that stopped half-way is written anew."""
-        marker = f"{self.path}/_recorded/{release}"
+        marker = f"{self.path}/_recorded/{files.plain_name(release)}"
         if not files.exists(self.spark, marker):
             write_table(events.select(*REGISTRY_EVENT), f"{self.path}/release={release}")
             files.write_text(self.spark, marker)

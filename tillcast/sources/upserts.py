@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillcast.schemas import Columns
 from tillcast.sources import files
 from tillcast.sources.scratch import materialize
-from tillcast.sources.tables import read_if_present, read_table, replace_partitions, write_table
+from tillcast.sources.tables import append_rows, read_if_present, read_table, replace_partitions, write_table
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -44,12 +44,15 @@ class UpsertTable:
         """Start afresh from these rows, forgetting which deliveries were applied."""
         write_table(self._arranged(rows), self.path, [self.partition_name])
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys are known to be new, which rewrites nothing."""
+        self.finish_staged()
+        append_rows(self._arranged(rows), self.path, [self.partition_name])
+
     def upsert(self, delivery: str, changes: DataFrame, combine: Combine) -> None:
         """Set the touched partitions to `combine(stored rows, changes)`, unless the delivery was applied before."""
-        if not delivery or "/" in delivery:
-            raise ValueError(f"A delivery needs a plain name, not {delivery!r}")
         self.finish_staged()
-        if self._is_applied(delivery):
+        if self._is_applied(files.plain_name(delivery)):
             return
         changes = materialize(changes)
         touched = changes.agg(F.collect_set(self.partition_value)).first()[0]

@@ -4,14 +4,18 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.operators.exports import bronze_rows
-from tillcast.sources.bronze import PARTITIONS
+from tillcast.sources.bronze import PARTITIONS, filled_by_batch, ingested_path
 from tillcast.sources.exports import stream_exports
 from tillcast.streaming.running import ALL_AVAILABLE, Pace
 
 
-def start_ingest(
-    spark: SparkSession, landing: str, bronze: str, checkpoint: str, pace: Pace = ALL_AVAILABLE
-) -> StreamingQuery:
-    """Append each export's lines to bronze or to its quarantine. The file sink commits both together, once."""
+def start_ingest(spark: SparkSession, landing: str, bronze: str, pace: Pace = ALL_AVAILABLE) -> StreamingQuery:
+    """Append each export's lines to bronze or to its quarantine. The file sink commits both together, once.
+
+    Readers of a streamed table see only the files in its commit log, so it cannot extend a batch ingest's table.
+    """
+    if filled_by_batch(spark, bronze):
+        raise FileExistsError(f"{bronze} was filled by a batch ingest; stream into a folder of its own")
     rows = bronze_rows(stream_exports(spark, pace.reader(spark), landing))
-    return pace.start(rows.writeStream.format("parquet").partitionBy(*PARTITIONS).option("path", bronze), checkpoint)
+    writer = rows.writeStream.format("parquet").partitionBy(*PARTITIONS).option("path", ingested_path(bronze))
+    return pace.start(writer, f"{bronze}/checkpoint")

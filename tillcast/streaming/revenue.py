@@ -16,8 +16,8 @@ from tillcast.functions.lines import unit_price, units
 from tillcast.models.store import load_model
 from tillcast.operators.features import SERVING_FRAMES, build_features
 from tillcast.operators.series import day_ledger, settle
-from tillcast.plans.running import side_by_side
-from tillcast.schemas import FEATURE_ROW, FEED_MESSAGE
+from tillcast.runtime import side_by_side
+from tillcast.schemas import FEATURE_ROW, FEED_MESSAGE, ddl
 from tillcast.sources.bronze import read_bronze
 from tillcast.sources.scratch import cached, materialize
 from tillcast.sources.tables import read_if_present, write_table
@@ -77,13 +77,14 @@ def start_features(
 
     A late line changes its own day and the features of up to 28 later ones. Only those are scored again.
     """
-    days, features = revenue_table(spark, folder), feature_table(spark, folder)
+    days = revenue_table(spark, folder)
+    features = feature_table(spark, folder)
     model, opening = side_by_side(
         spark, [lambda: load_model(spark, model_path), lambda: materialize(day_ledger(read_bronze(spark, bronze)))]
     )
 
-    def publish(ledger: DataFrame, batch_id: int) -> None:
-        delivery, series = f"batch-{batch_id}", materialize(settle(ledger.unionByName(opening)))
+    def publish(ledger: DataFrame, delivery: str) -> None:
+        series = materialize(settle(ledger))
 
         def rescore() -> None:
             changed = _changed(build_features(series, SERVING_FRAMES), features)
@@ -91,8 +92,12 @@ def start_features(
 
         side_by_side(spark, [rescore, lambda: days.upsert(delivery, _changed(series, days), _BY_DAY)])
 
+    def publish_batch(feed_ledger: DataFrame, batch_id: int) -> None:
+        publish(feed_ledger.unionByName(opening), f"batch-{batch_id}")
+
+    publish(opening, "sheets")
     ledger = day_ledger(_distinct_messages(spark, feed, pace, redelivery_limit))
-    return _start(spark, ledger.writeStream.outputMode("complete").foreachBatch(publish), folder, pace)
+    return _start(spark, ledger.writeStream.outputMode("complete").foreachBatch(publish_batch), folder, pace)
 
 
 def start_daily_close(
@@ -108,7 +113,8 @@ def start_daily_close(
     Lateness follows from the message's own times, not from the progress of the stream, so a replay gives the same
     totals. Zero prices stay zero: a floor price found later would reopen closed days.
     """
-    totals, is_late = closing_table(spark, folder), F.col("is_late")
+    totals = closing_table(spark, folder)
+    is_late = F.col("is_late")
 
     def close(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -133,7 +139,7 @@ def start_daily_close(
 
 def _distinct_messages(spark: SparkSession, feed: str, pace: Pace, redelivery_limit: str | None) -> DataFrame:
     """The limit runs on the arrival time of the files, so that a line's own age never causes it to be dropped."""
-    messages = pace.read_parquet(spark, feed, FEED_MESSAGE)
+    messages = pace.reader(spark).schema(ddl(FEED_MESSAGE)).parquet(feed)
     if redelivery_limit is None:
         return messages.dropDuplicates(["message_id"])
     timed = messages.withColumn("arrived_at", F.col("_metadata.file_modification_time"))

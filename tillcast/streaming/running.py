@@ -3,17 +3,22 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from tillcast.schemas import Columns, ddl
 from tillcast.sources import files
 
 REPLAY_BATCHES = 3
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# With changelogs, a batch uploads only its own changes to the state instead of a snapshot.
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_SETTINGS_LOCK = Lock()
 
 
 @dataclass(frozen=True)
@@ -24,13 +29,12 @@ class Pace:
     interval: str | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
+        """A reader that takes no more files per batch than allowed."""
         reader = spark.readStream
         return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
 
-    def read_parquet(self, spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
-        return self.reader(spark).schema(ddl(columns)).parquet(folder)
-
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+        """Start the query, or continue it from its checkpoint."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
@@ -39,14 +43,21 @@ ALL_AVAILABLE = Pace()
 
 
 def with_state_on_disk(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
-    """Start a query whose state grows with its input in RocksDB, unless the session names a store of its own."""
-    if spark.conf.get(_STATE_STORE, None):
-        return start()
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
-    try:
-        return start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    """Start a query whose state grows with its input in RocksDB, unless the session names a store of its own.
+
+    A query copies the session's settings when it starts, so they are changed for that moment only.
+    """
+    with _SETTINGS_LOCK:
+        if spark.conf.get(_STATE_STORE, None):
+            return start()
+        added = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+        for name, value in added.items():
+            spark.conf.set(name, value)
+        try:
+            return start()
+        finally:
+            for name in added:
+                spark.conf.unset(name)
 
 
 def replay(rows: DataFrame, folder: str, file_format: str = "parquet", batches: int = REPLAY_BATCHES) -> Pace:

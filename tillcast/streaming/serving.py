@@ -9,8 +9,8 @@ from tillcast.models.store import load_model
 from tillcast.operators.monitoring import log_entries, summary_by_log_date
 from tillcast.plans.monitoring import read_actuals
 from tillcast.plans.serving import score_and_log
-from tillcast.schemas import SCORE_REQUEST
 from tillcast.sources.prediction_log import unnumbered
+from tillcast.sources.requests import read_requests
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import read_if_present, write_table
 from tillcast.streaming.running import ALL_AVAILABLE, Pace
@@ -36,19 +36,21 @@ def start_scoring(
     quarantine: str,
     checkpoint: str,
     pace: Pace = ALL_AVAILABLE,
+    json_files: bool = False,
 ) -> StreamingQuery:
     """Score arriving requests into the log. Each batch is a segment of its own, which a retry replaces."""
-    model, stream_name = load_model(spark, model_path), uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex
+    model = load_model(spark, model_path)
+    stream_name = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint.rstrip("/")).hex
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         score_and_log(batch, model, log, quarantine, f"stream-{stream_name}-{batch_id}")
 
-    arriving = pace.read_parquet(spark, requests, SCORE_REQUEST)
+    arriving = read_requests(pace.reader(spark), requests, json_files)
     return pace.start(arriving.writeStream.foreachBatch(score_batch), checkpoint)
 
 
 def start_monitoring(
-    spark: SparkSession, log: str, actuals: str | None, table: str, checkpoint: str, pace: Pace = ALL_AVAILABLE
+    spark: SparkSession, log: str, actuals: str | None, folder: str, pace: Pace = ALL_AVAILABLE
 ) -> StreamingQuery:
     """Keep a table of statistics and errors per day of logging current. The state is one row per such day.
 
@@ -56,13 +58,13 @@ def start_monitoring(
     """
 
     def publish(metrics: DataFrame, _: int) -> None:
-        write_table(metrics.hint("rebalance"), table)
+        write_table(metrics.hint("rebalance"), f"{folder}/log_metrics")
 
     lines = unnumbered(pace.reader(spark).text(log, recursiveFileLookup=True))
     metrics = summary_by_log_date(log_entries(lines), materialize(read_actuals(spark, actuals)))
-    return pace.start(metrics.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    return pace.start(metrics.writeStream.outputMode("complete").foreachBatch(publish), f"{folder}/checkpoint")
 
 
-def read_log_metrics(spark: SparkSession, table: str) -> DataFrame:
-    """The table that `start_monitoring` maintains."""
-    return read_if_present(spark, table, _LOG_METRICS)
+def read_log_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that `start_monitoring` keeps in a folder."""
+    return read_if_present(spark, f"{folder}/log_metrics", _LOG_METRICS)
