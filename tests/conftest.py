@@ -47,6 +47,12 @@ def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    """Sample tables ten times as large, whose CSV exports alone have some 50,000 lines."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())

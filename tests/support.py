@@ -1,11 +1,14 @@
 """Building small inputs, and comparing results."""
 
+import csv
+import json
 import math
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
+from random import Random
 
 import duckdb
 import pyarrow as pa
@@ -13,7 +16,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.models.candidates import BOOSTING, FOREST, GRIDS, LINEAR, SEASONAL, grid
 from tillcast.models.forest import NODE_TYPE
+from tillcast.operators.exports import HEADER
 from tillcast.schemas import RAW_LINE, TREE, Columns
 from tillcast.sources.inputs import INPUT_TABLES, input_path
 
@@ -21,6 +26,11 @@ Rows = DataFrame | pa.Table | Iterable[Sequence]
 
 FIRST_SALE = datetime(2010, 1, 4, 9, 30)
 
+# For tests of the jobs around the models, where the size of an ensemble does not matter.
+SMALL_FORESTS = grid(FOREST, {"trees": 6, "depth": 3, "min_leaf": 1}, {"trees": 1, "depth": 1, "min_leaf": 1})
+SMALL_BOOSTING = grid(BOOSTING, {"iterations": 3, "step": 0.5, "depth": 2})
+SMALL_GRIDS = GRIDS[LINEAR] + SMALL_FORESTS + SMALL_BOOSTING + GRIDS[SEASONAL]
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -41,6 +51,13 @@ def line(day: int = 0, **fields) -> tuple:
     return tuple((dict(zip(RAW_LINE, ordinary, strict=True)) | fields).values())
 
 
+def trade(days: int, seed: int = 0, **fields) -> list[tuple]:
+    """One line per day, with a rising, weekly and noisy price."""
+    random = Random(seed)
+    prices = [100 + 0.2 * number + 30 * (number % 7) + random.gauss(0, 3) for number in range(days)]
+    return [line(number, price=price, **fields) for number, price in enumerate(prices)]
+
+
 def stump(feature_index: int, threshold: float, low: float, high: float) -> list[tuple]:
     """The nodes of a tree with one split."""
     return [(feature_index, threshold, 1, 2, 0.0), (-1, 0.0, -1, -1, low), (-1, 0.0, -1, -1, high)]
@@ -73,6 +90,23 @@ def write_inputs(folder: Path, **tables: Sequence[Sequence]) -> str:
     return str(folder)
 
 
+def write_export(landing: Path, sheet: str, file_name: str, lines: Iterable[tuple | str]) -> str:
+    """Put a CSV export into the landing folder; a line that is given as text is written as it is."""
+    (landing / f"sheet={sheet}").mkdir(parents=True, exist_ok=True)
+    with open(landing / f"sheet={sheet}" / file_name, "w", encoding="utf-8", newline="") as export:
+        csv.writer(export).writerows(row.split(",") if isinstance(row, str) else row for row in (HEADER, *lines))
+    return str(landing)
+
+
+def log_line(prediction: object, hour: int = 7) -> str:
+    timestamp = f"2013-01-01T{hour:02}:00:00+00:00"
+    return json.dumps({"timestamp": timestamp, "event_date": "2013-02-01", "prediction": prediction})
+
+
+def log_documents(folder: Path | str) -> list[dict]:
+    return [json.loads(text) for part in Path(folder).rglob("*.json") for text in part.read_text().splitlines()]
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:

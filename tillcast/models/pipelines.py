@@ -19,9 +19,10 @@ MAX_ROWS_PER_TASK = 500_000
 PREFERRED_TASKS = 64
 
 # Per family, the estimator and its fixed parameters. Least squares iterates only if its features are dependent.
+# Caching each row's node spares sending the whole growing forest to the executors at every level.
 _ESTIMATORS = {
     LINEAR: (LinearRegression, {"maxIter": 1000, "tol": 1e-14}),
-    FOREST: (RandomForestRegressor, {"seed": SEED}),
+    FOREST: (RandomForestRegressor, {"seed": SEED, "cacheNodeIds": True}),
     BOOSTING: (GBTRegressor, {"seed": SEED}),
 }
 _PARAMETER_NAMES = {

@@ -42,7 +42,8 @@ def _export_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReade
         file_name = F.col("file_name")
     else:
         lines = reader.schema("value string, sheet string").text(landing)
-        file_name = F.col("_metadata.file_name")
+        # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     # Spark reads an empty partition value as null.
     return lines.select(
         F.coalesce(file_name, F.lit("")).alias("file_name"),
