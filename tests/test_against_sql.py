@@ -60,6 +60,7 @@ STATEMENTS = {
     features.training_features: features_sql.TRAINING_FEATURES,
     features.chronological_split: features_sql.CHRONOLOGICAL_SPLIT,
     features.naive_baseline_metrics: features_sql.BASELINE_ERRORS,
+    features.product_baseline_metrics: features_sql.PRODUCT_BASELINE_ERRORS,
     features.drift_check: features_sql.DRIFT,
     features.product_series_features: features_sql.PRODUCT_FEATURES,
     features.product_drift_check: features_sql.PRODUCT_DRIFT,

@@ -40,7 +40,12 @@ def shop(medium_dir):
 
 @pytest.fixture(scope="module")
 def products(medium_dir):
-    return series_by("stock_code", run_sql(training_sql.PRODUCT_TRAINING_FEATURES, medium_dir).to_pylist())
+    return series_by("stock_code", run_sql(features_sql.PRODUCT_TRAINING_FEATURES, medium_dir).to_pylist())
+
+
+@pytest.fixture(scope="module")
+def countries(medium_dir):
+    return series_by("country", run_sql(training_sql.COUNTRY_TRAINING_FEATURES, medium_dir).to_pylist())
 
 
 def mean_rmse(train: list[dict], judged: list[dict]) -> float:
@@ -51,6 +56,18 @@ def linear_predictions(train: list[dict], judged: list[dict]) -> np.ndarray:
     return least_squares(feature_matrix(train), column(train), feature_matrix(judged))
 
 
+def retrain_monthly(days: list[dict]) -> list[tuple]:
+    months = []
+    for month in {row["event_date"].replace(day=1) for row in days}:
+        train = [row for row in days if row["event_date"] < month]
+        test = [row for row in days if row["event_date"].replace(day=1) == month]
+        if len(train) >= 180:
+            errors = linear_predictions(train, test) - column(test)
+            naive_rmse = rmse(column(test, "lag_1"), column(test))
+            months.append((month, len(train), len(test), float(np.abs(errors).mean()), rmse(errors, 0), naive_rmse))
+    return months
+
+
 def pick(rows: list[dict], *names: str) -> list[tuple]:
     return [tuple(row[name] for name in names) for row in rows]
 
@@ -146,7 +163,7 @@ def test_every_product_with_enough_history_gets_its_own_least_squares_fit(rows,
 
 @of(training.seasonal_trend_by_product)
 def test_every_product_with_enough_history_gets_a_seasonal_forecast(rows, medium_dir):
-    revenue = series_by("stock_code", run_sql(training_sql.PRODUCT_SILVER_REVENUE, medium_dir).to_pylist())
+    revenue = series_by("stock_code", run_sql(features_sql.PRODUCT_SILVER_REVENUE, medium_dir).to_pylist())
     test = [row for days in revenue.values() if len(days) >= 100 for row in split(days)[2]]
     assert_same_rows(pick(rows, "stock_code", "event_date", "target"), pick(test, "stock_code", "event_date", "target"))
     forecasts = series_by("stock_code", rows)
@@ -158,8 +175,7 @@ def test_every_product_with_enough_history_gets_a_seasonal_forecast(rows, medium
 
 
 @of(training.model_choice_by_country)
-def test_every_country_with_enough_history_chooses_among_four_families(rows, medium_dir):
-    countries = series_by("country", run_sql(training_sql.COUNTRY_TRAINING_FEATURES, medium_dir).to_pylist())
+def test_every_country_with_enough_history_chooses_among_four_families(rows, countries):
     countries = {country: split(days) for country, days in countries.items() if len(days) >= 100}
     assert_same_rows(pick(rows, "country", "model_name"), [(each, name) for each in countries for name in MODEL_NAMES])
     for country, (train, valid, test) in countries.items():
@@ -172,13 +188,12 @@ def test_every_country_with_enough_history_chooses_among_four_families(rows, med
 
 @of(training.rolling_origin_backtest)
 def test_the_backtest_equals_retraining_month_by_month(rows, shop):
-    days = shop["train"] + shop["valid"] + shop["test"]
-    expected = []
-    for month in {row["event_date"].replace(day=1) for row in days}:
-        train = [row for row in days if row["event_date"] < month]
-        test = [row for row in days if row["event_date"].replace(day=1) == month]
-        if len(train) >= 180:
-            errors = linear_predictions(train, test) - column(test)
-            naive_rmse = rmse(column(test, "lag_1"), column(test))
-            expected.append((month, len(train), len(test), float(np.abs(errors).mean()), rmse(errors, 0), naive_rmse))
+    expected = retrain_monthly(shop["train"] + shop["valid"] + shop["test"])
+    assert_same_rows([row.values() for row in rows], expected, 1e-7)
+
+
+@of(training.country_backtest)
+def test_every_country_is_backtested_on_its_own_days(rows, countries):
+    expected = [(country, *month) for country, days in countries.items() for month in retrain_monthly(days)]
+    assert len({country for country, *_ in expected}) > 1
     assert_same_rows([row.values() for row in rows], expected, 1e-7)

@@ -7,13 +7,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_tables import NAN
-from tests.support import FIRST_SALE, assert_same_rows, line, stopped_at, tuples, write_export, write_inputs
+from tests.support import (
+    FIRST_SALE,
+    arrow_table,
+    assert_same_rows,
+    line,
+    stopped_at,
+    tuples,
+    write_export,
+    write_inputs,
+)
 from tillcast.operators.exports import HEADER
 from tillcast.plans.ingest import import_sheets, ingest_exports
 from tillcast.plans.silver import build_silver, merge_feed
 from tillcast.queries import cleaning
-from tillcast.schemas import FEED_MESSAGE
-from tillcast.sources.bronze import read_bronze, read_quarantine
+from tillcast.schemas import FEED_MESSAGE, RAW_LINE
+from tillcast.sources.bronze import read_bronze, read_bronze_by_sheet, read_quarantine
 from tillcast.sources.silver import SilverTable
 from tillcast.sources.tables import SchemaMismatchError, constant_rows
 from tillcast.streaming.ingest import start_ingest
@@ -39,7 +48,7 @@ def test_ingest_quarantines_broken_lines_and_a_rerun_replaces_everything(spark,
 
     write_export(tmp_path / "landing", "sheet1", "a+é 5%.csv", [line(1)])
     ingest_exports(spark, landing, str(bronze))
-    assert_same_rows(read_bronze(spark, str(bronze), check=True), [(*line(1), "sheet1"), (*quoted, "sheet2")])
+    assert_same_rows(read_bronze_by_sheet(spark, str(bronze)), [(*line(1), "sheet1"), (*quoted, "sheet2")])
     assert read_quarantine(spark, str(bronze)).isEmpty()
     assert (bronze / "notes.txt").exists()
     with pytest.raises(FileExistsError):
@@ -62,10 +71,17 @@ def test_sheets_with_the_exports_names_and_guessed_types_can_be_imported(lenient
     for sheet, values in guessed.items():
         pq.write_table(pa.table([[value] for value in values], HEADER.split(",")), tmp_path / sheet)
     import_sheets(lenient_spark, {sheet: str(tmp_path / sheet) for sheet in guessed}, str(tmp_path / "bronze"))
-    imported = read_bronze(lenient_spark, str(tmp_path / "bronze"), check=True)
+    imported = read_bronze_by_sheet(lenient_spark, str(tmp_path / "bronze"))
     assert_same_rows(imported, [(*line(), "sheet1"), (*line(quantity=None), "sheet2")])
 
 
+def test_delivered_sheets_may_be_partitioned(spark, tmp_path):
+    lines = {"sheet1": line(), "sheet2": line(country="Norvath")}
+    for sheet, row in lines.items():
+        pq.write_to_dataset(arrow_table(RAW_LINE, [row]), tmp_path / f"invoice_{sheet}.parquet", ["country"])
+    assert_same_rows(read_bronze(spark, str(tmp_path), check=True), lines.values())
+
+
 def test_the_silver_build_refuses_a_sheet_with_other_columns(spark, tmp_path):
     data_dir = write_inputs(tmp_path)
     pq.write_table(pa.table({"invoice": [1001]}), tmp_path / "invoice_sheet2.parquet")

@@ -102,10 +102,24 @@ def test_scoring_in_blocks_equals_walking_each_tree():
     assert forest.predict(features) == pytest.approx([forest_prediction(trees, row) for row in features])
 
 
-def test_nodes_that_form_a_loop_are_refused():
-    looping = [(0, 1.0, 0, 1, 0.0), *stump(0, 1.0, 2.0, 3.0)[1:]]
-    with pytest.raises(ValueError, match="do not form trees"):
-        Forest(pa.array([looping], pa.list_(NODE_TYPE)))
+def test_equal_features_give_exactly_equal_predictions_in_batches_of_any_size():
+    features, targets = nonlinear_rows(50, seed=6)
+    forest = fit_forest(features, targets, trees=100, depth=4, min_leaf=1)
+    assert forest.predict(features).tolist() == [forest.predict(row[None])[0] for row in features]
+
+
+@pytest.mark.parametrize(
+    ("root", "fault"),
+    [
+        ((0, 1.0, 0, 1, 0.0), "do not form trees"),
+        ((0, 1.0, 1, 3, 0.0), "do not form trees"),
+        ((12, 1.0, 1, 2, 0.0), "unknown features"),
+    ],
+    ids=["loop", "missing child", "thirteenth feature"],
+)
+def test_malformed_trees_are_refused(root, fault):
+    with pytest.raises(ValueError, match=fault):
+        Forest(pa.array([[root, *stump(0, 1.0, 2.0, 3.0)[1:]]], pa.list_(NODE_TYPE)))
 
 
 @pytest.mark.parametrize("seasonality", ["additive", "multiplicative"])

@@ -27,9 +27,9 @@ def shuffle_inputs(plan: str) -> list[str]:
     return re.findall(r"- Exchange .*\n.*?- (.*)", plan)
 
 
-def test_daily_revenue_scans_three_columns_of_each_sheet_once(plan_of):
+def test_daily_revenue_scans_three_columns_once(plan_of):
     schemas = re.findall(r"ReadSchema: (.*)", plan_of(features.daily_revenue))
-    assert schemas == ["struct<quantity:int,invoice_date:timestamp_ntz,price:double>"] * 2
+    assert schemas == ["struct<quantity:int,invoice_date:timestamp_ntz,price:double>"]
 
 
 def test_the_years_and_the_code_rule_reach_the_scan(plan_of):

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, daily, day, run_sql, stump
+from tests.support import assert_same_rows, daily, day, run_sql, stump, tuples
 from tillcast.models.forest import Forest, ShardedForest, forest_from_table
 from tillcast.models.recursive import forecast_ahead
 from tillcast.models.store import load_model, save_model
@@ -48,7 +48,7 @@ def test_a_missing_or_empty_model_is_an_error(spark, tmp_path):
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
-def test_the_recursive_forecast_equals_a_loop_over_products_and_days(spark, request, tables):
+def test_recursive_forecasts_equal_a_loop_over_series_and_days(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     forest = pq.read_table(input_path(data_dir, "production_forest"))["nodes"].to_pylist()
     products = brute_force.series_by("stock_code", run_sql(features_sql.PRODUCT_REVENUE, data_dir).to_pylist())
@@ -60,6 +60,10 @@ def test_the_recursive_forecast_equals_a_loop_over_products_and_days(spark, requ
     ]
     assert_same_rows(forecasting.recursive_forecast(spark, data_dir), expected)
 
+    days = sorted(tuples(run_sql(features_sql.DAILY_REVENUE, data_dir)))
+    expected = brute_force.forecast_ahead(forest, [target for _, target in days], days[-1][0], 14) if days else []
+    assert_same_rows(forecasting.shop_recursive_forecast(spark, data_dir), expected)
+
 
 def test_any_model_can_forecast_ahead(spark, trees):
     values = [float(value % 5) for value in range(33)]

@@ -46,12 +46,17 @@ def deliver(folder: Path, name: str, lines: dict[int, tuple], received: datetime
     return str(folder / "feed")
 
 
+def remembered_ids(query):
+    (state,) = [state for state in query.lastProgress.stateOperators if state.operatorName.startswith("dedupe")]
+    return state
+
+
 def test_each_export_is_ingested_once(spark, tmp_path):
     bronze = str(tmp_path / "bronze")
     for number in range(2):
         landing = write_export(tmp_path / "landing", "sheet1", f"{number}.csv", [line(number), "too,short"])
         start_ingest(spark, landing, bronze).awaitTermination()
-    assert_same_rows(read_bronze(spark, bronze, check=True), [(*line(0), "sheet1"), (*line(1), "sheet1")])
+    assert_same_rows(read_bronze(spark, bronze, check=True), [line(0), line(1)])
     assert_same_rows(read_quarantine(spark, bronze).select("file_name"), [("0.csv",), ("1.csv",)])
 
 
@@ -66,6 +71,16 @@ def test_a_later_floor_price_corrects_earlier_days_and_redeliveries_do_not_count
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_endless_redeliveries_of_one_message_are_thinned_before_the_shuffle(spark, tmp_path):
+    folder = str(tmp_path / "out")
+    messages = [(number if number % 3 else 0, FIRST_SALE, *line()) for number in range(30_000)]
+    write_parquet(tmp_path / "feed" / "storm.parquet", FEED_MESSAGE, messages)
+    query = revenue.start_daily_revenue(spark, str(tmp_path / "feed"), folder)
+    query.awaitTermination()
+    assert_same_rows(revenue.revenue_table(spark, folder).read(), [(day(0), 20_001, 60_003.0)])
+    assert remembered_ids(query).customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_redelivery_limit_bounds_the_state_without_dropping_old_lines(spark, tmp_path):
     folder = str(tmp_path / "out")
     deliveries = {0: {1: line()}, 1: {1: line()}, 50: {2: line(-400)}, 100: {3: line()}}
@@ -76,8 +91,7 @@ def test_a_redelivery_limit_bounds_the_state_without_dropping_old_lines(spark, t
     query = revenue.start_daily_revenue(spark, feed, folder, Pace(files_per_batch=1), redelivery_limit="2 hours")
     query.awaitTermination()
     assert_same_rows(revenue.revenue_table(spark, folder).read(), [(day(-400), 1, 3.0), (day(0), 2, 6.0)])
-    (ids,) = [state for state in query.lastProgress.stateOperators if state.operatorName.startswith("dedupe")]
-    assert ids.numRowsTotal == 1
+    assert remembered_ids(query).numRowsTotal == 1
 
 
 def test_a_batch_that_is_closed_twice_counts_once(spark, tmp_path):

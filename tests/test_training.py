@@ -141,7 +141,7 @@ def test_without_lines_no_training_query_has_rows(spark, empty_dir, pool):
         for name, query in vars(training).items()
         if getattr(query, "__module__", None) == training.__name__ and not name.startswith("_")
     ]
-    assert list(pool.map(lambda query: query(spark, empty_dir).collect(), queries)) == [[]] * 14
+    assert list(pool.map(lambda query: query(spark, empty_dir).collect(), queries)) == [[]] * 15
 
 
 def test_a_series_depends_on_neither_its_test_targets_nor_other_series(spark, tmp_path):

@@ -10,8 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.functions.calendar import as_utc, time_literal
 from tillcast.models.candidates import ALL_CANDIDATES, FOREST, MODEL_NAMES, with_spark_ml_boosting
+from tillcast.models.recursive import HORIZON_DAYS, forecast_ahead
+from tillcast.models.store import load_model
 from tillcast.operators.exports import audit_exports
 from tillcast.operators.monitoring import RECENT_ENTRIES
+from tillcast.operators.series import serving_series
 from tillcast.plans import analysis, bootstrap, ingest, maintenance, monitoring, nightly, release, segments, serving
 from tillcast.plans.silver import build_silver, merge_feed
 from tillcast.plans.training import EXPERIMENT, train_models
@@ -200,6 +203,15 @@ def _add_service_jobs(commands: _Commands) -> None:
         "bronze model",
     ).add_argument("--run-date", type=date.fromisoformat, help="by default today, in UTC")
 
+    commands.add(
+        "forecast",
+        "show the shop's predicted revenue for the days after its last sale",
+        _forecast,
+        "base",
+        "bronze model",
+        prints=True,
+    ).add_argument("--days", type=int, default=HORIZON_DAYS, help="how many, by default %(default)s")
+
     score = commands.add("score", "score stored requests into the log", _score, "requests model log quarantine")
     score.add_argument("--segment", help="names this run; repeating it replaces its own lines in the log")
     score.add_argument("--json-files", action="store_true", help="each *.json file is the body of one request")
@@ -309,6 +321,13 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
         job.run(args.run_at)
 
 
+def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
+    layout = Layout(args.base)
+    series = serving_series(read_bronze(spark, args.bronze or layout.bronze, check=True))
+    model = load_model(spark, args.model or layout.production_model)
+    return forecast_ahead(series, model, horizon=args.days).orderBy("step")
+
+
 def _score(spark: SparkSession, args: Namespace) -> None:
     serving.score_requests(spark, args.requests, args.model, args.log, args.quarantine, args.segment, args.json_files)
 

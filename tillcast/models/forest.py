@@ -30,24 +30,23 @@ class Forest:
     def __init__(self, trees: pa.ListArray):
         self.trees = trees
         nodes = {name: trees.flatten().field(name).to_numpy() for name in TREE_NODE}
+        if not np.isin(nodes["feature_index"], range(LEAF, len(FEATURES))).all():
+            raise ValueError("The nodes refer to unknown features")
         sizes = trees.value_lengths().to_numpy().astype(np.intp)
-        self._roots = sizes.cumsum() - sizes
-        self._feature = np.maximum(nodes["feature_index"], 0).astype(np.intp)
-        self._threshold = nodes["threshold"]
-        self._value = nodes["prediction"]
+        roots = sizes.cumsum() - sizes
 
         # A leaf is its own child, so that all rows can take the same number of steps.
         is_leaf = nodes["feature_index"] == LEAF
-        children = np.column_stack([nodes["left_child"], nodes["right_child"]]) + self._roots.repeat(sizes)[:, None]
+        children = np.column_stack([nodes["left_child"], nodes["right_child"]]) + roots.repeat(sizes)[:, None]
         children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
-        self._children = children.ravel()
+        self._depth = _depth(roots, children, is_leaf)
 
-        self._depth = 0
-        level = self._roots
-        while len(level := children[level[~is_leaf[level]]].ravel()):
-            self._depth += 1
-            if self._depth > sizes.max() or len(level) > len(is_leaf):
-                raise ValueError("The nodes do not form trees")
+        # Node i is addressed as 2i in all arrays, so that adding 0 or 1 to it finds its left or right child.
+        self._roots = 2 * roots
+        self._children = 2 * children.ravel()
+        self._feature = np.maximum(nodes["feature_index"], 0).astype(np.intp).repeat(2)
+        self._threshold = nodes["threshold"].repeat(2)
+        self._value = nodes["prediction"].repeat(2)
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """Predictions for a matrix with one column per feature. All trees descend a level at a time."""
@@ -55,12 +54,12 @@ class Forest:
         step = max(_BLOCK_CELLS // len(self._roots), 1)
         for start in range(0, len(features), step):
             block = np.ascontiguousarray(features[start : start + step])
-            row_starts = np.arange(len(block))[:, None] * block.shape[1]
-            node = np.tile(self._roots, (len(block), 1))
+            row_starts = np.arange(len(block)) * block.shape[1]
+            node = self._roots[:, None].repeat(len(block), axis=1)
             for _ in range(self._depth):
-                goes_right = block.take(row_starts + self._feature.take(node)) > self._threshold.take(node)
-                node = self._children.take(2 * node + goes_right)
-            predictions[start : start + step] = self._value.take(node).mean(axis=1)
+                goes_right = _take(block, row_starts + _take(self._feature, node)) > _take(self._threshold, node)
+                node = _take(self._children, node + goes_right)
+            predictions[start : start + step] = _take(self._value, node.T).mean(axis=1)
         return predictions
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -116,6 +115,24 @@ def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
+def _take(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """All positions were checked with the forest. Not checking them again for every row halves the time."""
+    return values.take(positions, mode="wrap")
+
+
+def _depth(roots: np.ndarray, children: np.ndarray, is_leaf: np.ndarray) -> int:
+    """The number of steps to the deepest leaf. In well-formed trees, no node is reached twice on the way."""
+    depth = 0
+    level = roots
+    reached = len(roots)
+    while len(level := children[level[~is_leaf[level]]].ravel()):
+        depth += 1
+        reached += len(level)
+        if reached > len(is_leaf) or level.min() < 0 or level.max() >= len(is_leaf):
+            raise ValueError("The nodes do not form trees")
+    return depth
+
+
 def _in_memory(trees: DataFrame) -> Forest:
     return Forest(trees.toArrow().sort_by("tree_id")["nodes"].combine_chunks())
 

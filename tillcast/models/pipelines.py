@@ -14,7 +14,7 @@ from tillcast.schemas import FEATURE_ROW, FEATURES
 from tillcast.sources.scratch import materialize
 
 # Every task sends the statistics of all open nodes at each level, so a task needs enough rows to be worth that.
-MIN_ROWS_PER_TASK = 30_000
+MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 500_000
 PREFERRED_TASKS = 64
 
@@ -50,16 +50,23 @@ def lay_out_for_fitting(train: DataFrame, row_count: int, keys: Sequence[str] =
     Spark ML draws bootstrap samples by partition and position. This way neither a rerun, nor another cluster size,
     nor a retried task draws different ones.
     """
-    tasks = max(min(ceil(row_count / MIN_ROWS_PER_TASK), PREFERRED_TASKS), ceil(row_count / MAX_ROWS_PER_TASK), 1)
     amounts = [name for name, kind in FEATURE_ROW.items() if kind == "double"]
     arranged = (
         train.withColumns({name: _significant(F.col(name)) for name in amounts})
-        .repartition(tasks, *keys, "event_date")
+        .repartition(_task_count(row_count), *keys, "event_date")
         .sortWithinPartitions(*keys, "event_date")
     )
     return materialize(arranged.select("target", *FEATURES))
 
 
+def _task_count(row_count: int) -> int:
+    """A power of two where there is a choice, which divides evenly among the usual numbers of cores."""
+    tasks = 1
+    while tasks < PREFERRED_TASKS and row_count >= 2 * tasks * MIN_ROWS_PER_TASK:
+        tasks *= 2
+    return max(tasks, ceil(row_count / MAX_ROWS_PER_TASK))
+
+
 def _significant(value: Column) -> Column:
     magnitude = F.floor(F.log10(F.greatest(F.abs(value), F.lit(1e-100))))
     scale = F.pow(10.0, SIGNIFICANT_DIGITS - 1 - magnitude)

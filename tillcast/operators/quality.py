@@ -1,8 +1,8 @@
 """Data quality of the bronze sheets: missing values, what cleaning removes, duplicates and previews."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,8 @@ def null_report(counts: DataFrame) -> DataFrame:
             nulls.alias("null_count"),
         )
 
-    lines, nulls = F.col("lines"), {name: F.col(f"null_{name}") for name in RAW_LINE}
+    lines = F.col("lines")
+    nulls = {name: F.col(f"null_{name}") for name in RAW_LINE}
     rows = [row(name, kind, lines, nulls[name]) for name, kind in RAW_LINE.items()]
     rows.append(row("total", None, lines * len(RAW_LINE), reduce(add, nulls.values())))
     report = counts.select(F.inline(F.array(*rows)))
@@ -106,6 +107,14 @@ def repeated_lines(raw: DataFrame, sheets: Sequence[str]) -> DataFrame:
 
 def head_and_tail(rows: DataFrame, n: int = 10, order: Sequence[str] = PREVIEW_ORDER) -> DataFrame:
     """The first and the last n rows, with their `side` and their `place` counted from that end."""
-    head = top_k(rows, n, [F.asc_nulls_first(name) for name in order])
-    tail = top_k(rows, n, [F.desc_nulls_last(name) for name in order])
+    head = _first_rows(rows, n, order, F.asc_nulls_first)
+    tail = _first_rows(rows, n, order, F.desc_nulls_last)
     return head.select(F.lit("head").alias("side"), "*").unionByName(tail.select(F.lit("tail").alias("side"), "*"))
+
+
+def _first_rows(rows: DataFrame, n: int, order: Sequence[str], direction: Callable[[str], Column]) -> DataFrame:
+    """The leading column alone tells which rows can be among the first n, so the scan of the others can skip."""
+    leading = order[0]
+    values = rows.select(leading).orderBy(direction(leading)).limit(n).select(F.col(leading).cast("string")).collect()
+    matches = [F.col(leading).eqNullSafe(F.lit(value).cast(rows.schema[leading].dataType)) for (value,) in set(values)]
+    return top_k(rows.where(reduce(or_, matches, F.lit(False))), n, [direction(name) for name in order])

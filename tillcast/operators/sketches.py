@@ -2,7 +2,8 @@
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,19 +53,23 @@ def heavy_spenders(sales: DataFrame, share: float = 0.005, tolerance: float = 0.
     """
     capacity = int(2 / tolerance)
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters, total = pd.Series(index=pd.Index([], dtype="int64"), dtype="float64"), 0.0
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        customers = np.empty(0, np.int64)
+        spent = np.empty(0)
+        total = 0.0
         for batch in batches:
-            total += batch["revenue"].sum()
-            counters = counters.add(batch.groupby("customer_id")["revenue"].sum(), fill_value=0.0)
-            if len(counters) > capacity:
-                largest = counters.nlargest(capacity + 1)
-                counters = largest.iloc[:-1] - largest.iloc[-1]
+            revenue = batch["revenue"].to_numpy()
+            total += revenue.sum()
+            customers, positions = np.unique(np.r_[customers, batch["customer_id"].to_numpy()], return_inverse=True)
+            spent = np.bincount(positions, np.r_[spent, revenue])
+            if len(spent) > capacity:
+                spent -= np.partition(spent, -capacity - 1)[-capacity - 1]
+                customers, spent = customers[spent > 0], spent[spent > 0]
         # No known customer has the guest id, so it is free to carry the task's total.
-        yield pd.DataFrame({"customer_id": [GUEST_ID, *counters.index], "spent": [total, *counters]})
+        yield pa.record_batch({"customer_id": np.r_[GUEST_ID, customers], "spent": np.r_[total, spent]})
 
     spending = sales.where(is_known_customer()).select("customer_id", "revenue")
-    summaries = spending.mapInPandas(summarize, "customer_id bigint, spent double")
+    summaries = spending.mapInArrow(summarize, "customer_id bigint, spent double")
     merged = materialize(summaries.groupBy("customer_id").agg(F.sum("spent").alias("approx_spent")))
     total = merged.where(~is_known_customer()).select("approx_spent").scalar()
     spent = F.col("approx_spent")

@@ -41,7 +41,7 @@ def split_by_time(
     sizes = {TRAIN: train_end, VALID: valid_end - train_end, TEST: total - valid_end}
     for split in require:
         numbered = numbered.where(sizes[split] > 0)
-    label = F.when(position <= train_end, TRAIN).when(position <= valid_end, VALID).otherwise(TEST)
+    label = _label(position, train_end, valid_end)
     return numbered.where(total >= min_rows).select(position, label.alias("split"), *rows.columns)
 
 
@@ -54,9 +54,10 @@ def modelling_rows(
 
 def split_by_shared_dates(rows: DataFrame) -> DataFrame:
     """Split the distinct dates rather than each series, so that all series share their cut-off dates."""
-    # One row per calendar day, whatever the number of series.
-    dates = F.broadcast(split_by_time(rows.select("event_date").distinct()).drop("row_num"))
-    return rows.join(dates, "event_date")
+    day = F.col("event_date")
+    dates = split_by_time(rows.select(day).distinct())
+    train_end, valid_end = dates.agg(*[F.max(F.when(in_split(split), day)) for split in (TRAIN, VALID)]).first()
+    return rows.withColumn("split", _label(day, F.lit(train_end), F.lit(valid_end)))
 
 
 def monthly_folds(rows: DataFrame, min_train_rows: int, keys: Sequence[str] = ()) -> DataFrame:
@@ -74,3 +75,7 @@ def monthly_folds(rows: DataFrame, min_train_rows: int, keys: Sequence[str] = ()
     copies = folds.withColumn("month_start", F.explode(F.filter("folds", lambda fold: fold >= F.col("own_month"))))
     label = F.when(F.col("own_month") < F.col("month_start"), TRAIN).otherwise(TEST)
     return copies.select("month_start", label.alias("split"), *rows.columns)
+
+
+def _label(position: Column, train_end: Column, valid_end: Column) -> Column:
+    return F.when(position <= train_end, TRAIN).when(position <= valid_end, VALID).otherwise(TEST)

@@ -36,13 +36,16 @@ class ProductDays:
     def initialize(self, raw: DataFrame) -> None:
         """Start from the sheets. Their floor price is kept, so that no delivery reprices what is stored."""
         floor = raw.agg(F.min(positive_price())).first()[0]
-        self._table.replace(_product_days(raw.withColumn("received_at", F.lit(None).cast("timestamp_ntz")), floor))
+        sales = serving_sales(raw, F.lit(floor)).withColumn("last_received_at", F.lit(None).cast("timestamp_ntz"))
+        self._table.replace(_product_days(sales))
         files.write_json(self.spark, self._settings, {"floor_price": floor})
 
     def add_delivery(self, delivery: str, messages: DataFrame) -> None:
         """Add each message once. A delivery that was added before, under the same name, is skipped."""
         floor = files.read_json(self.spark, self._settings)["floor_price"]
-        changes = _product_days(messages.distinct(), floor)
+        sales = serving_sales(messages, F.lit(floor)).withColumnRenamed("received_at", "last_received_at")
+        once_each = sales.select("message_id", "stock_code", "event_date", "revenue", "last_received_at").distinct()
+        changes = _product_days(once_each)
         self._table.upsert(delivery, changes, lambda stored, new: _sum_per_product_day(stored.unionByName(new)))
 
     def add_feed(self, feed: DataFrame) -> None:
@@ -91,8 +94,7 @@ class LatestPredictions:
         return day_table(self.spark, f"{self.folder}/latest_predictions", _LATEST_PREDICTION)
 
 
-def _product_days(raw: DataFrame, floor: float | None) -> DataFrame:
-    sales = serving_sales(raw, F.lit(floor)).withColumnRenamed("received_at", "last_received_at")
+def _product_days(sales: DataFrame) -> DataFrame:
     return _sum_per_product_day(sales.withColumn("line_count", F.lit(1))).dropna(subset="stock_code")
 
 

@@ -6,19 +6,19 @@ from tillcast.operators import cleaning, quality
 from tillcast.operators.series import reconcile_recipes, serving_series, silver_series
 from tillcast.plans.silver import build_silver
 from tillcast.queries.common import silver_of
-from tillcast.sources.bronze import SHEETS, read_bronze
+from tillcast.sources.bronze import SHEETS, read_bronze, read_bronze_by_sheet
 from tillcast.sources.scratch import scratch_folder
 from tillcast.sources.silver import SilverLayer
 
 
 def normalize_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines of both sheets, with every spelling of a missing value turned into null."""
-    return cleaning.normalize_missing(read_bronze(spark, data_dir).drop("sheet"))
+    return cleaning.normalize_missing(read_bronze(spark, data_dir))
 
 
 def serving_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines repaired by the serving recipe; none is dropped."""
-    return cleaning.repair(read_bronze(spark, data_dir).drop("sheet"))
+    return cleaning.repair(read_bronze(spark, data_dir))
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def cleaning_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that deduplication collapses; copies per sheet tell double entries from the sheets' overlap."""
-    return quality.repeated_lines(read_bronze(spark, data_dir), SHEETS)
+    return quality.repeated_lines(read_bronze_by_sheet(spark, data_dir), SHEETS)
 
 
 def head_tail_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators.evaluation import baseline_errors
 from tillcast.operators.features import TRAINING_FRAMES, build_features, drift_statistics
-from tillcast.operators.series import fill_calendar, serving_series
-from tillcast.operators.splits import split_by_time, split_sizes
-from tillcast.queries.common import serving_features_of, training_features_of
+from tillcast.operators.series import fill_calendar, serving_series, silver_series
+from tillcast.operators.splits import modelling_rows, split_by_time, split_sizes
+from tillcast.queries.common import serving_features_of, silver_of, training_features_of
 from tillcast.runtime import report
 from tillcast.sources.bronze import read_bronze
 from tillcast.sources.layout import Layout
@@ -41,6 +41,12 @@ def naive_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline_errors(split_by_time(training_features(spark, data_dir)))
 
 
+def product_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same errors for every product's series: the bar for the models that are fitted per product."""
+    keys = ["stock_code"]
+    return baseline_errors(modelling_rows(silver_series(silver_of(spark, data_dir), keys), keys, require=()), keys)
+
+
 def drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the serving features, with an alert if yesterday's revenue varies too much."""
     return drift_statistics(serving_features_of(spark, data_dir))

@@ -37,11 +37,40 @@ def features(days: str, short: int, long: int, key: str | None = None) -> str:
     """
 
 
+def split(rows: str, key: str | None = None) -> str:
+    """Each series' rows with their number and their split."""
+    per_series = f"PARTITION BY {key}" if key else ""
+    return f"""
+    SELECT row_num,
+        CASE WHEN row_num <= floor(n * 0.70e0) THEN 'train' WHEN row_num <= floor(n * 0.85e0) THEN 'valid'
+            ELSE 'test' END AS split,
+        * EXCLUDE (row_num, n)
+    FROM (
+        SELECT *, row_number() OVER ({per_series} ORDER BY event_date) AS row_num, count(*) OVER ({per_series}) AS n
+        FROM ({rows})
+    )
+    """
+
+
+def baseline_errors(rows: str, groups: str = "baseline, split") -> str:
+    """The errors on held-out rows of taking a single feature as the prediction."""
+    return f"""
+    SELECT {groups}, count(*) AS row_count, {error_metrics("target")}
+    FROM (
+        SELECT *, unnest(['lag_1', 'lag_7', 'rolling_mean_7', 'rolling_mean_28']) AS baseline,
+            unnest([lag_1, lag_7, rolling_mean_7, rolling_mean_28]) AS prediction
+        FROM ({rows}) WHERE split <> 'train'
+    ) GROUP BY {groups}
+    """
+
+
 DAILY_REVENUE = series(SERVING_SALES)
 PRODUCT_REVENUE = series(SERVING_SALES, "stock_code")
 SERVING_FEATURES = features(DAILY_REVENUE, 6, 27)
 TRAINING_FEATURES = features(series(SILVER_SALES), 7, 28)
 PRODUCT_FEATURES = features(PRODUCT_REVENUE, 6, 27, "stock_code")
+PRODUCT_SILVER_REVENUE = series(SILVER_SALES, "stock_code")
+PRODUCT_TRAINING_FEATURES = features(PRODUCT_SILVER_REVENUE, 7, 28, "stock_code")
 
 _FILLED_COUNTRY_REVENUE = f"""
 WITH days AS ({series(SERVING_SALES, "country")}), calendar AS (
@@ -53,22 +82,9 @@ FROM calendar LEFT JOIN days USING (country, event_date)
 """
 COUNTRY_CALENDAR_FEATURES = features(_FILLED_COUNTRY_REVENUE, 7, 28, "country")
 
-CHRONOLOGICAL_SPLIT = f"""
-SELECT row_num,
-    CASE WHEN row_num <= floor(n * 0.70e0) THEN 'train' WHEN row_num <= floor(n * 0.85e0) THEN 'valid' ELSE 'test' END
-        AS split,
-    * EXCLUDE (row_num, n)
-FROM (SELECT *, row_number() OVER (ORDER BY event_date) AS row_num, count(*) OVER () AS n FROM ({TRAINING_FEATURES}))
-"""
-
-BASELINE_ERRORS = f"""
-SELECT baseline, split, count(*) AS row_count, {error_metrics("target")}
-FROM (
-    SELECT split, target, unnest(['lag_1', 'lag_7', 'rolling_mean_7', 'rolling_mean_28']) AS baseline,
-        unnest([lag_1, lag_7, rolling_mean_7, rolling_mean_28]) AS prediction
-    FROM ({CHRONOLOGICAL_SPLIT}) WHERE split <> 'train'
-) GROUP BY 1, 2
-"""
+CHRONOLOGICAL_SPLIT = split(TRAINING_FEATURES)
+BASELINE_ERRORS = baseline_errors(CHRONOLOGICAL_SPLIT)
+PRODUCT_BASELINE_ERRORS = baseline_errors(split(PRODUCT_TRAINING_FEATURES, "stock_code"), "stock_code, baseline, split")
 
 DRIFT = f"SELECT count(*) AS feature_rows, {DRIFT_STATISTICS} FROM ({SERVING_FEATURES})"
 PRODUCT_DRIFT = f"SELECT stock_code, count(*) AS feature_rows, {DRIFT_STATISTICS} FROM ({PRODUCT_FEATURES}) GROUP BY 1"

@@ -48,6 +48,11 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_ahead(series, load_model(spark, production_forest(data_dir)), keys)
 
 
+def shop_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole shop's next 14 days, without anyone having to supply their features."""
+    return forecast_ahead(serving_series(read_bronze(spark, data_dir)), load_model(spark, production_forest(data_dir)))
+
+
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the different cleaning and frames of training and serving change each day's features and prediction."""
     serving = serving_features_of(spark, data_dir).withColumn("side", F.lit("serving"))

@@ -89,6 +89,11 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.backtest(silver_of(spark, data_dir))
 
 
+def country_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same replay for every country, to see where and since when a model beats repeating the last day."""
+    return segments.backtest(silver_of(spark, data_dir), ["country"])
+
+
 def _shop_series(spark: SparkSession, data_dir: str, require: Sequence[str] = SPLITS) -> SplitSeries:
     return SplitSeries.of(modelling_rows(silver_series(silver_of(spark, data_dir)), require=require))
 

@@ -4,8 +4,6 @@ from tillcast.queries.cleaning_sql import SILVER_SALES, floor_price, normalized,
 from tillcast.queries.features_sql import features, series
 from tillcast.queries.ingest_sql import BRONZE_LINES
 
-PRODUCT_SILVER_REVENUE = series(SILVER_SALES, "stock_code")
-PRODUCT_TRAINING_FEATURES = features(PRODUCT_SILVER_REVENUE, 7, 28, "stock_code")
 COUNTRY_TRAINING_FEATURES = features(series(SILVER_SALES, "country"), 7, 28, "country")
 
 _EXPORTED = normalized(BRONZE_LINES)

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.schemas import RAW_LINE
+from tillcast.schemas import RAW_LINE, ddl
 from tillcast.sources import files
 from tillcast.sources.inputs import input_path
 from tillcast.sources.tables import check_schema, read_table
@@ -31,19 +31,25 @@ def ingested_path(folder: str) -> str:
 
 
 def read_bronze(spark: SparkSession, folder: str, check: bool = False) -> DataFrame:
-    """All lines of all sheets, with a `sheet` column. With `check`, the stored schemas are verified first."""
-    delivered = {sheet: input_path(folder, f"invoice_{sheet}") for sheet in SHEETS}
-    is_delivered = any(files.exists(spark, path) for path in delivered.values())
-    is_ingested = files.exists(spark, ingested_path(folder))
-    if is_delivered and is_ingested:
-        raise ValueError(f"{folder} holds both delivered and ingested sheets; keep them in separate folders")
-    if is_delivered:
-        sheets = [_read_delivered(spark, sheet, path, check) for sheet, path in delivered.items()]
-        return reduce(DataFrame.unionByName, sheets)
-    if not (filled_by_batch(spark, folder) or files.exists(spark, f"{ingested_path(folder)}/_spark_metadata")):
-        raise FileNotFoundError(f"No bronze sheets in {folder}, or their ingest did not finish")
+    """All lines of all sheets. With `check`, the stored schemas are verified first."""
+    if delivered := _delivered_sheets(spark, folder):
+        if check:
+            for path in delivered.values():
+                check_schema(spark, path, RAW_LINE)
+        # Spark can read several tables in one scan only if they have no partition folders.
+        if any(files.count_matches(spark, f"{path}/*=*") for path in delivered.values()):
+            return read_bronze_by_sheet(spark, folder).drop("sheet")
+        return spark.read.schema(ddl(RAW_LINE)).parquet(*delivered.values())
     if check and files.exists(spark, f"{ingested_path(folder)}/status={ACCEPTED}"):
         check_schema(spark, ingested_path(folder), RAW_LINE)
+    return read_ingested(spark, folder).select(*RAW_LINE)
+
+
+def read_bronze_by_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """The same lines, each with the `sheet` that holds it."""
+    if delivered := _delivered_sheets(spark, folder):
+        sheets = [read_table(spark, delivered[name], RAW_LINE).withColumn("sheet", F.lit(name)) for name in SHEETS]
+        return reduce(DataFrame.unionByName, sheets)
     return read_ingested(spark, folder).select(*RAW_LINE, "sheet")
 
 
@@ -62,10 +68,16 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return _with_status(spark, folder, REJECTED).select(*_ORIGIN, *_REJECTION)
 
 
-def _read_delivered(spark: SparkSession, sheet: str, path: str, check: bool) -> DataFrame:
-    if check:
-        check_schema(spark, path, RAW_LINE)
-    return read_table(spark, path, RAW_LINE).withColumn("sheet", F.lit(sheet))
+def _delivered_sheets(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of each delivered sheet; none if the folder holds the result of an ingest instead."""
+    paths = {sheet: input_path(folder, f"invoice_{sheet}") for sheet in SHEETS}
+    if any(files.exists(spark, path) for path in paths.values()):
+        if files.exists(spark, ingested_path(folder)):
+            raise ValueError(f"{folder} holds both delivered and ingested sheets; keep them in separate folders")
+        return paths
+    if filled_by_batch(spark, folder) or files.exists(spark, f"{ingested_path(folder)}/_spark_metadata"):
+        return {}
+    raise FileNotFoundError(f"No bronze sheets in {folder}, or their ingest did not finish")
 
 
 def _with_status(spark: SparkSession, folder: str, status: str) -> DataFrame:

@@ -5,8 +5,11 @@ evenly by id. Where the feed promises a `redelivery_limit`, such as "7 days", a
 other state is one row per day.
 """
 
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -28,6 +31,7 @@ WAITING_TIME = timedelta(hours=48)
 
 _REVENUE_DAY = {"event_date": "date", "line_count": "bigint", "target": "double"}
 _CLOSED_DAY = {"event_date": "date", "on_time_lines": "bigint", "late_lines": "bigint", "target": "double"}
+_LEDGER_INPUTS = ("message_id", "invoice_date", "quantity", "price")
 _BY_DAY = replacing_by(["event_date"])
 
 
@@ -60,7 +64,7 @@ def start_daily_revenue(
     def publish(ledger: DataFrame, batch_id: int) -> None:
         days.upsert(f"batch-{batch_id}", _changed(settle(materialize(ledger)), days), _BY_DAY)
 
-    ledger = day_ledger(_distinct_messages(spark, feed, pace, redelivery_limit))
+    ledger = day_ledger(_distinct_messages(spark, feed, _LEDGER_INPUTS, pace, redelivery_limit))
     return _start(spark, ledger.writeStream.outputMode("complete").foreachBatch(publish), folder, pace)
 
 
@@ -96,7 +100,7 @@ def start_features(
         publish(feed_ledger.unionByName(opening), f"batch-{batch_id}")
 
     publish(opening, "sheets")
-    ledger = day_ledger(_distinct_messages(spark, feed, pace, redelivery_limit))
+    ledger = day_ledger(_distinct_messages(spark, feed, _LEDGER_INPUTS, pace, redelivery_limit))
     return _start(spark, ledger.writeStream.outputMode("complete").foreachBatch(publish_batch), folder, pace)
 
 
@@ -129,7 +133,7 @@ def start_daily_close(
 
     closes_at = F.date_add("event_date", 1).cast("timestamp_ntz") + F.lit(waiting_time)
     sales = (
-        _distinct_messages(spark, feed, pace, redelivery_limit)
+        _distinct_messages(spark, feed, FEED_MESSAGE, pace, redelivery_limit)
         .withColumns({"event_date": day_of("invoice_date"), "revenue": units() * unit_price(F.lit(0.0))})
         .dropna(subset=["event_date", "revenue"])
         .withColumn("is_late", F.col("received_at") >= closes_at)
@@ -137,13 +141,23 @@ def start_daily_close(
     return _start(spark, sales.writeStream.foreachBatch(close), folder, pace)
 
 
-def _distinct_messages(spark: SparkSession, feed: str, pace: Pace, redelivery_limit: str | None) -> DataFrame:
+def _distinct_messages(
+    spark: SparkSession, feed: str, columns: Iterable[str], pace: Pace, redelivery_limit: str | None
+) -> DataFrame:
     """The limit runs on the arrival time of the files, so that a line's own age never causes it to be dropped."""
-    messages = pace.reader(spark).schema(ddl(FEED_MESSAGE)).parquet(feed)
+    arrived_at = F.col("_metadata.file_modification_time").alias("arrived_at")
+    messages = pace.reader(spark).schema(ddl(FEED_MESSAGE)).parquet(feed).select(*columns, arrived_at)
+    thinned = messages.mapInArrow(_first_copies, ddl(dict(messages.dtypes)))
     if redelivery_limit is None:
-        return messages.dropDuplicates(["message_id"])
-    timed = messages.withColumn("arrived_at", F.col("_metadata.file_modification_time"))
-    return timed.withWatermark("arrived_at", redelivery_limit).dropDuplicatesWithinWatermark(["message_id"])
+        return thinned.dropDuplicates(["message_id"])
+    return thinned.withWatermark("arrived_at", redelivery_limit).dropDuplicatesWithinWatermark(["message_id"])
+
+
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's deduplication shuffles every copy. Thinning them first keeps one message from flooding a task."""
+    for batch in batches:
+        ids = batch["message_id"]
+        yield batch.take(pc.index_in(ids.unique(), ids))
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
