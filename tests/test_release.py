@@ -5,7 +5,7 @@ from random import Random
 
 from tests.awkward_tables import registry_events
 from tests.brute_force import replay_registry
-from tests.support import SMALL_FORESTS, assert_same_rows, stopped_at, stump, trade, tuples, write_export
+from tests.support import SMALL_FORESTS, assert_same_rows, settings, stopped_at, stump, trade, tuples, write_export
 from tillcast.models.candidates import FOREST
 from tillcast.models.forest import forest_from_table
 from tillcast.models.store import load_model, save_model
@@ -42,7 +42,14 @@ def test_stages_equal_a_replay_of_many_tangled_histories(spark):
         for seed in range(40)
         for event_id, name, *rest in registry_events(Random(seed), 20 + 5 * seed)
     ]
-    assert_same_rows(version_stages(constant_rows(spark, REGISTRY_EVENT, events)), replay_registry(events))
+    # One name has a third of all events, within three instants, and archives too rarely for every range to have it.
+    events += [
+        (number, "shop 1 burst", number, "Production", number in (300, 2100), None, datetime(2013, 1, 1, number // 900))
+        for number in range(len(events) // 2)
+    ]
+    many_ranges = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_ranges):
+        assert_same_rows(version_stages(constant_rows(spark, REGISTRY_EVENT, events)), replay_registry(events))
 
 
 def test_new_events_follow_the_history_and_a_stopped_promotion_is_not_doubled(spark, tmp_path):

@@ -34,19 +34,23 @@ def top_k_per_group(rows: DataFrame, k: int, groups: Sequence[str], order: Seque
     return with_place(rows, groups, order).where(F.col("place") <= k)
 
 
-def rank_all(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Give every row of a table of any size its `place`.
+def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut the ordered rows into ranges of about equal size, adding `range_no` and a `serial` that counts within it.
 
-    Ranges of the order are sorted in parallel. A row's place is its position in its range plus the sizes of the
-    ranges before it. Spark samples the range bounds, so the ranges are checkpointed before they are counted.
+    A running value over all rows then takes two steps: one within each range, in parallel, and one over a summary
+    with a row per range. There are no more ranges than shuffle partitions, so that summary can be broadcast. Spark
+    samples the bounds, and the result is checkpointed so that both steps see the same ones.
     """
-    ranges = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-    sizes = ranges.groupBy("_range").agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
-    last_place = F.sum("size").over(Window.orderBy("_range"))
-    # One row per shuffle partition, whatever the size of the table.
-    shifts = F.broadcast(sizes.select("_range", (last_place - F.col("last_serial")).alias("_shift")))
-    return ranges.join(shifts, "_range").select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias("place"))
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    labels = {"range_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(labels))
+
+
+def rank_all(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Give every row of a table of any size its `place`: its position in its range plus the ranges before it."""
+    ranges = in_ranges(rows, order)
+    sizes = ranges.groupBy("range_no").agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
+    last_place = F.sum("size").over(Window.orderBy("range_no"))
+    shifts = sizes.select("range_no", (last_place - F.col("last_serial")).alias("shift"))
+    place = F.col("serial") + F.col("shift")
+    return ranges.join(F.broadcast(shifts), "range_no").select(*rows.columns, place.alias("place"))

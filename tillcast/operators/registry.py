@@ -4,7 +4,7 @@ Events apply per name in the order of event_at, then event_id. Each sets its ver
 archive_existing also archives the name's other versions that are in Production at that moment.
 
 No name's history is replayed in one task. A version ends in the stage of its own last event, unless that stage is
-Production and an archiving promotion follows; both facts are aggregates.
+Production and an archiving promotion follows. The first is an aggregate and the second a search in sorted ranges.
 """
 
 from datetime import datetime
@@ -12,32 +12,33 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.calendar import day_of, time_literal
+from tillcast.functions.calendar import time_literal
+from tillcast.operators.ranking import in_ranges
 from tillcast.schemas import REGISTRY_EVENT
 
-UNSTAGED, PRODUCTION, ARCHIVED = "None", "Production", "Archived"
+UNSTAGED = "None"
+PRODUCTION = "Production"
+ARCHIVED = "Archived"
 
 _NAME = "registered_name"
 
 
 def version_stages(events: DataFrame) -> DataFrame:
     """Every version's current stage, when it was set, when the version was registered and from which run."""
+    is_promotion = F.col("stage") == PRODUCTION
+    promotions = _with_archived_at(events.where(is_promotion))
+    history = promotions.unionByName(events.where(~is_promotion), allowMissingColumns=True)
     order = F.struct("event_at", "event_id")
-    versions = events.groupBy(_NAME, "version_no").agg(
-        F.max(F.struct("event_at", "event_id", "stage")).alias("last"),
+    versions = history.groupBy(_NAME, "version_no").agg(
+        F.max(F.struct("event_at", "event_id", "stage", "archived_at")).alias("last"),
         F.min("event_at").alias("registered_at"),
         F.min_by("run_id", F.when(F.col("run_id").isNotNull(), order)).alias("run_id"),
     )
-    followed = versions.select("*", "last.*").join(_archiving_timeline(events), [_NAME, "event_at"], "left")
-    at_once = F.col("last_archiving_id") > F.col("event_id")
-    archived_at = F.when(
-        F.col("stage") == PRODUCTION, F.when(at_once, F.col("event_at")).otherwise(F.col("next_archiving_at"))
-    )
-    return followed.select(
+    return versions.select(
         _NAME,
         "version_no",
-        F.when(archived_at.isNotNull(), ARCHIVED).otherwise(F.col("stage")).alias("stage"),
-        F.coalesce(archived_at, "event_at").alias("stage_set_at"),
+        F.when(F.col("last.archived_at").isNotNull(), ARCHIVED).otherwise(F.col("last.stage")).alias("stage"),
+        F.coalesce("last.archived_at", "last.event_at").alias("stage_set_at"),
         "registered_at",
         "run_id",
     )
@@ -76,26 +77,18 @@ def _event(event_id: Column, stage: str, archive_existing: bool, run_id: Column)
     )
 
 
-def _archiving_timeline(events: DataFrame) -> DataFrame:
-    """Per name and moment with a promotion: the last archiving event then, and the next moment that has one.
-
-    The next moment is looked for within the day, and otherwise in a summary of one row per day. That spreads a
-    name with very many events over as many tasks as it has days.
-    """
-    archives = F.col("archive_existing")
-    promotions = events.where(F.col("stage") == PRODUCTION).withColumn("day", day_of("event_at"))
-    first_archiving = F.min(F.when(archives, F.col("event_at"))).alias("archiving_at")
+def _with_archived_at(promotions: DataFrame) -> DataFrame:
+    """Add the time of the name's next archiving promotion: in the event's own range, or else in a later one."""
+    ranges = in_ranges(promotions, [_NAME, "event_at", "event_id"])
+    ranges = ranges.withColumn("archiving", F.when(F.col("archive_existing"), F.struct(_NAME, "event_at")))
 
-    def earliest_after(position: str, *groups: str) -> Column:
+    def first_after(position: str, *groups: str) -> Column:
         later = Window.partitionBy(*groups).orderBy(F.desc(position)).rowsBetween(Window.unboundedPreceding, -1)
-        return F.min("archiving_at").over(later)
-
-    days = promotions.groupBy(_NAME, "day").agg(first_archiving)
-    days = days.select(_NAME, "day", earliest_after("day", _NAME).alias("on_later_day"))
-    moments = promotions.groupBy(_NAME, "day", "event_at").agg(
-        first_archiving, F.max(F.when(archives, F.col("event_id"))).alias("last_archiving_id")
-    )
-    moments = moments.withColumn("later_that_day", earliest_after("event_at", _NAME, "day"))
-    return moments.join(days, [_NAME, "day"]).select(
-        _NAME, "event_at", "last_archiving_id", F.coalesce("later_that_day", "on_later_day").alias("next_archiving_at")
-    )
+        return F.min("archiving").over(later)
+
+    firsts = ranges.groupBy("range_no").agg(F.min("archiving").alias("archiving"))
+    beyond = firsts.select("range_no", first_after("range_no").alias("beyond_range"))
+    within = ranges.withColumn("within_range", first_after("serial", "range_no", _NAME))
+    following = F.coalesce("within_range", "beyond_range")
+    archived_at = F.when(following[_NAME] == F.col(_NAME), following["event_at"])
+    return within.join(F.broadcast(beyond), "range_no").select(*promotions.columns, archived_at.alias("archived_at"))
