@@ -1,6 +1,7 @@
 """The command line hands its options to the right jobs and reports missing inputs."""
 
 import json
+from itertools import batched
 from unittest.mock import create_autospec
 
 import pytest
@@ -27,12 +28,21 @@ def test_a_day_of_service(spark, tmp_path, capsys):
     ):
         assert cli.main(command.split()) == 0
     cells = [row.replace(" ", "").split("|")[1:-1] for row in capsys.readouterr().out.splitlines() if "|" in row]
-    summary, recent = dict(zip(*cells[:2], strict=True)), dict(zip(*cells[2:], strict=True))
+    answer, summary, recent = (dict(zip(*table, strict=True)) for table in batched(cells, 2))
+    assert (answer["event_date"], answer["prediction"]) == ("2010-02-10", "10.0")
     assert (summary["total_predictions"], summary["n_compared"]) == ("3", "2")
     assert (recent["event_date"], recent["prediction"]) == ("2010-02-10", "10.0")
 
 
-@pytest.mark.parametrize("command", ["monitor --log {}", "silver --bronze {0} --silver {0}", "backtest --base {}"])
+@pytest.mark.parametrize(
+    "command",
+    [
+        "monitor --log {0}",
+        "silver --bronze {0} --silver {0}",
+        "backtest --base {0}",
+        "merge-feed --feed {0} --silver {0}",
+    ],
+)
 def test_a_missing_input_gives_status_one(spark, tmp_path, caplog, command):
     assert cli.main(command.format(tmp_path / "absent").split()) == 1
     assert str(tmp_path / "absent") in caplog.text

@@ -5,6 +5,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +24,7 @@ from tillcast.schemas import FEED_MESSAGE
 from tillcast.session import build_session
 from tillcast.sources.bronze import read_bronze
 from tillcast.sources.exports import read_exports
+from tillcast.sources.files import plain_name
 from tillcast.sources.layout import Layout
 from tillcast.sources.silver import SilverLayer
 from tillcast.sources.tables import SchemaMismatchError, read_table
@@ -59,20 +61,26 @@ _PATHS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if an input is missing or has the wrong columns."""
+    """Run one job. The exit status is 1 if a path does not hold what the job expects."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(f"tillcast {options.command}", options.master)
     try:
         result = options.job(spark, options)
-    except (FileNotFoundError, SchemaMismatchError) as error:
+    except (FileNotFoundError, FileExistsError, SchemaMismatchError) as error:
+        log.error("%s", error)
+        return 1
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         log.error("%s", error)
         return 1
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif options.prints and isinstance(result, DataFrame):
         result.show(getattr(options, "n", SHOWN_ROWS), truncate=False)
+    log.info("Finished %s", options.command)
     return 0
 
 
@@ -89,6 +97,8 @@ def build_parser() -> ArgumentParser:
 
 
 class _Commands:
+    """Declares sub-commands. Their path options are given as names from _PATHS, separated by spaces."""
+
     def __init__(self, parser: ArgumentParser):
         self._parsers = parser.add_subparsers(dest="command", required=True, metavar="command")
 
@@ -125,13 +135,7 @@ def _add_data_jobs(commands: _Commands) -> None:
         lambda spark, args: ingest.import_sheets(spark, dict(args.sheets), args.bronze),
         "bronze",
     ).add_argument("sheets", nargs="+", type=_named_path, metavar="SHEET=PATH")
-    commands.add(
-        "audit",
-        "show the exports with the most broken lines",
-        _audit,
-        "landing",
-        prints=True,
-    )
+    commands.add("audit", "show the exports with the most broken lines", _audit, "landing", prints=True)
     commands.add(
         "silver",
         "clean and deduplicate bronze into the silver tables, with quality reports",
@@ -168,7 +172,7 @@ def _add_model_jobs(commands: _Commands) -> None:
         lambda spark, args: bootstrap.bootstrap(spark, args.landing, args.base),
         "landing base",
     )
-    train = commands.add("train", "tune, compare and log the four model families", _train, "base", "bronze", True)
+    train = commands.add("train", "tune, compare and log all model families", _train, "base", "bronze", prints=True)
     train.add_argument("--experiment", default=EXPERIMENT)
     train.add_argument("--spark-ml-boosting", action="store_true", help="boost with Spark ML, which takes minutes")
 
@@ -184,7 +188,7 @@ def _add_model_jobs(commands: _Commands) -> None:
         prints=True,
     )
     publish = commands.add("release", "register, promote and publish the best logged run", _release, "base")
-    publish.add_argument("name", help="names this release; repeating it registers no further version")
+    publish.add_argument("name", type=plain_name, help="repeating a release by name registers no further version")
     publish.add_argument("--family", choices=MODEL_NAMES, default=FOREST)
     publish.add_argument("--experiment", default=EXPERIMENT)
 
@@ -212,8 +216,14 @@ def _add_service_jobs(commands: _Commands) -> None:
         prints=True,
     ).add_argument("--days", type=int, default=HORIZON_DAYS, help="how many, by default %(default)s")
 
-    score = commands.add("score", "score stored requests into the log", _score, "requests model log quarantine")
-    score.add_argument("--segment", help="names this run; repeating it replaces its own lines in the log")
+    score = commands.add(
+        "score",
+        "score stored requests into the log and show the first answers",
+        _score,
+        "requests model log quarantine",
+        prints=True,
+    )
+    score.add_argument("--segment", type=plain_name, help="repeating a run by name replaces its own lines in the log")
     score.add_argument("--json-files", action="store_true", help="each *.json file is the body of one request")
 
     commands.add(
@@ -328,8 +338,11 @@ def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     return forecast_ahead(series, model, horizon=args.days).orderBy("step")
 
 
-def _score(spark: SparkSession, args: Namespace) -> None:
-    serving.score_requests(spark, args.requests, args.model, args.log, args.quarantine, args.segment, args.json_files)
+def _score(spark: SparkSession, args: Namespace) -> DataFrame:
+    answers = serving.score_requests(
+        spark, args.requests, args.model, args.log, args.quarantine, args.segment, args.json_files
+    )
+    return answers.orderBy("request_id", "record_no")
 
 
 def _silver_lines(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -42,6 +42,8 @@ class ProductDays:
 
     def add_delivery(self, delivery: str, messages: DataFrame) -> None:
         """Add each message once. A delivery that was added before, under the same name, is skipped."""
+        if not files.exists(self.spark, self._settings):
+            raise FileNotFoundError(f"No product days in {self.folder}; start them from the sheets first")
         floor = files.read_json(self.spark, self._settings)["floor_price"]
         sales = serving_sales(messages, F.lit(floor)).withColumnRenamed("received_at", "last_received_at")
         once_each = sales.select("message_id", "stock_code", "event_date", "revenue", "last_received_at").distinct()

@@ -9,7 +9,7 @@ from tillcast.functions.calendar import day_of
 from tillcast.functions.lines import positive_price
 from tillcast.operators.cleaning import known_customers, merchandise, silver_lines
 from tillcast.operators.quality import census, null_report, step_report
-from tillcast.runtime import report, side_by_side
+from tillcast.runtime import log, report, side_by_side
 from tillcast.schemas import CLEAN_LINE
 from tillcast.sources.bronze import read_bronze
 from tillcast.sources.feed import monthly_deliveries
@@ -68,6 +68,7 @@ def merge_delivery(raw: DataFrame, layer: SilverLayer, month: date) -> None:
     _insert_missing(lines, layer.lines, days, month)
     if layer.known_customers.exists():
         _insert_missing(known_customers(lines), layer.known_customers, days, month)
+    log.info("Merged the delivery of %s, with lines of %d days, into %s", month, len(days), layer.folder)
 
 
 def _write_lines(raw: DataFrame, layer: SilverLayer, floor: float | None) -> DataFrame:

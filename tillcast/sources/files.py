@@ -40,7 +40,7 @@ def read_text(spark: SparkSession, path: str) -> str:
     """Read one small file."""
     system, location = _locate(spark, path)
     if not system.exists(location):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"No file at {path}")
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.runtime import log
 from tillcast.schemas import Columns
 from tillcast.sources import files
 from tillcast.sources.scratch import materialize
@@ -53,6 +54,7 @@ class UpsertTable:
         """Set the touched partitions to `combine(stored rows, changes)`, unless the delivery was applied before."""
         self.finish_staged()
         if self._is_applied(files.plain_name(delivery)):
+            log.info("%s already holds delivery %s", self.path, delivery)
             return
         changes = materialize(changes)
         touched = changes.agg(F.collect_set(self.partition_value)).first()[0]
@@ -89,6 +91,7 @@ class UpsertTable:
 
     def _mark_applied(self, delivery: str) -> None:
         files.write_text(self.spark, f"{self.path}/_applied/{delivery}")
+        log.info("Applied delivery %s to %s", delivery, self.path)
 
     def _partitioned_rows(self) -> DataFrame:
         return read_if_present(self.spark, self.path, self._stored_columns)
