@@ -51,10 +51,11 @@ def remembered_ids(query):
     return state
 
 
-def test_each_export_is_ingested_once(spark, tmp_path):
+def test_each_export_is_ingested_once_however_old_its_file(spark, tmp_path):
     bronze = str(tmp_path / "bronze")
-    for number in range(2):
+    for number, modified_at in enumerate([datetime(2012, 1, 1), datetime(2010, 1, 1)]):
         landing = write_export(tmp_path / "landing", "sheet1", f"{number}.csv", [line(number), "too,short"])
+        os.utime(f"{landing}/sheet=sheet1/{number}.csv", (0, modified_at.timestamp()))
         start_ingest(spark, landing, bronze).awaitTermination()
     assert_same_rows(read_bronze(spark, bronze, check=True), [line(0), line(1)])
     assert_same_rows(read_quarantine(spark, bronze).select("file_name"), [("0.csv",), ("1.csv",)])
@@ -81,17 +82,17 @@ def test_endless_redeliveries_of_one_message_are_thinned_before_the_shuffle(spar
     assert remembered_ids(query).customMetrics["numDroppedDuplicateRows"] < 10
 
 
-def test_a_redelivery_limit_bounds_the_state_without_dropping_old_lines(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("limit", "redelivered", "remembered"), [("1 day", {1: line()}, 2), ("1 millisecond", {}, 1)], ids=["long", "short"]
+)
+def test_a_redelivery_limit_bounds_the_state_and_drops_no_old_line(spark, tmp_path, limit, redelivered, remembered):
     folder = str(tmp_path / "out")
-    deliveries = {0: {1: line()}, 1: {1: line()}, 50: {2: line(-400)}, 100: {3: line()}}
-    for hours, lines in deliveries.items():
-        feed = deliver(tmp_path, str(hours), lines)
-        arrival = (datetime(2012, 1, 1) + timedelta(hours=hours)).timestamp()
-        os.utime(f"{feed}/{hours}.parquet", (arrival, arrival))
-    query = revenue.start_daily_revenue(spark, feed, folder, Pace(files_per_batch=1), redelivery_limit="2 hours")
+    deliver(tmp_path, "first", {1: line()})
+    feed = deliver(tmp_path, "second", {2: line(-400)} | redelivered)
+    query = revenue.start_daily_revenue(spark, feed, folder, Pace(files_per_batch=1), redelivery_limit=limit)
     query.awaitTermination()
-    assert_same_rows(revenue.revenue_table(spark, folder).read(), [(day(-400), 1, 3.0), (day(0), 2, 6.0)])
-    assert remembered_ids(query).numRowsTotal == 1
+    assert_same_rows(revenue.revenue_table(spark, folder).read(), [(day(-400), 1, 3.0), (day(0), 1, 3.0)])
+    assert remembered_ids(query).numRowsTotal == remembered
 
 
 def test_a_batch_that_is_closed_twice_counts_once(spark, tmp_path):

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, SparkContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.schemas import FEATURES, TREE_NODE
@@ -29,6 +30,7 @@ class Forest:
 
     def __init__(self, trees: pa.ListArray):
         self.trees = trees
+        self._broadcasts: dict[SparkContext, Broadcast] = {}
         nodes = {name: trees.flatten().field(name).to_numpy() for name in TREE_NODE}
         if not np.isin(nodes["feature_index"], range(LEAF, len(FEATURES))).all():
             raise ValueError("The nodes refer to unknown features")
@@ -62,9 +64,16 @@ class Forest:
             predictions[start : start + step] = _take(self._value, node.T).mean(axis=1)
         return predictions
 
+    def broadcast(self, spark: SparkSession) -> Broadcast:
+        """The trees on the executors. They are sent once, however many batches of a stream use them."""
+        context = spark.sparkContext
+        if context not in self._broadcasts:
+            self._broadcasts[context] = context.broadcast(self.trees)
+        return self._broadcasts[context]
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the `prediction` column to a batch or a stream."""
-        trees = rows.sparkSession.sparkContext.broadcast(self.trees)
+        trees = self.broadcast(rows.sparkSession)
 
         @F.arrow_udf("double")
         def forest_prediction(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -58,7 +58,7 @@ def _extend_step_by_step(tails: DataFrame, model: Model, horizon: int, frames: F
 
 def _extend_within_tasks(tails: DataFrame, forest: Forest, horizon: int, frames: Frames) -> DataFrame:
     """A broadcast forest can take all steps in one pass, for a whole batch of series at a time."""
-    trees = tails.sparkSession.sparkContext.broadcast(forest.trees)
+    trees = forest.broadcast(tails.sparkSession)
 
     @F.arrow_udf("array<double>")
     def extended(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

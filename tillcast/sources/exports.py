@@ -14,9 +14,10 @@ from tillcast.sources.tables import constant_rows
 
 
 def lay_out_exports(export_lines: DataFrame, landing: str) -> None:
-    """Restore archived export lines to a landing folder, without a shuffle: each task writes its own parts."""
-    ordered = export_lines.sortWithinPartitions("sheet", "file_name", "line_no")
-    ordered.select("sheet", "file_name", "csv_text").write.partitionBy("sheet", "file_name").text(landing)
+    """Restore archived export lines to a landing folder: one file per export, or several for a very large one."""
+    export = ["sheet", "file_name"]
+    ordered = export_lines.hint("rebalance", *export).sortWithinPartitions(*export, "line_no")
+    ordered.select(*export, "csv_text").write.partitionBy(*export).text(landing)
 
 
 def read_exports(spark: SparkSession, landing: str) -> DataFrame:

@@ -144,13 +144,13 @@ def start_daily_close(
 def _distinct_messages(
     spark: SparkSession, feed: str, columns: Iterable[str], pace: Pace, redelivery_limit: str | None
 ) -> DataFrame:
-    """The limit runs on the arrival time of the files, so that a line's own age never causes it to be dropped."""
-    arrived_at = F.col("_metadata.file_modification_time").alias("arrived_at")
-    messages = pace.reader(spark).schema(ddl(FEED_MESSAGE)).parquet(feed).select(*columns, arrived_at)
-    thinned = messages.mapInArrow(_first_copies, ddl(dict(messages.dtypes)))
+    """The limit runs on the time of processing, so that no line is ever dropped for its own or its file's age."""
+    messages = pace.reader(spark).schema(ddl(FEED_MESSAGE)).parquet(feed).select(*columns)
+    thinned = messages.mapInArrow(_first_copies, messages.schema)
     if redelivery_limit is None:
         return thinned.dropDuplicates(["message_id"])
-    return thinned.withWatermark("arrived_at", redelivery_limit).dropDuplicatesWithinWatermark(["message_id"])
+    timed = thinned.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", redelivery_limit)
+    return timed.dropDuplicatesWithinWatermark(["message_id"])
 
 
 def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,8 @@ from tillcast.sources import files
 
 REPLAY_BATCHES = 3
 
+# By default Spark ignores a new file that is dated a week before the newest, as a moved or restored one can be.
+_ANY_AGE = "36500d"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # With changelogs, a batch uploads only its own changes to the state instead of a snapshot.
 _STATE_ON_DISK = {
@@ -30,7 +32,7 @@ class Pace:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A reader that takes no more files per batch than allowed."""
-        reader = spark.readStream
+        reader = spark.readStream.option("maxFileAge", _ANY_AGE)
         return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
 
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
