@@ -53,8 +53,8 @@ def test_a_missing_input_gives_status_one(spark, tmp_path, caplog, command):
     [
         ("import-sheets --bronze B one=P", cli.ingest, "import_sheets", ({"one": "P"}, "B")),
         ("bootstrap --base B --landing L", cli.bootstrap, "bootstrap", ("L", "B")),
-        ("analyse --base B --bronze R", cli.analysis, "analyse_sales", ("B", "R")),
-        ("train --base B --experiment E", cli, "train_models", ("B", None, cli.ALL_CANDIDATES, "E")),
+        ("analyse --base B --bronze R", cli.analysis, "analyse_sales", ("B", "R", False)),
+        ("train --base B --keep-silver", cli, "train_models", ("B", None, cli.ALL_CANDIDATES, "shop_revenue", True)),
         ("release N --base B", cli.release, "release_best_run", ("B", "N", "Random Forest", "shop_revenue")),
         ("score-products --base B --model M", cli.nightly, "score_products", ("B", None, "M", None)),
         ("load-log --log L --out O", cli.monitoring, "load_log", ("L", "O")),

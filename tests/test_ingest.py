@@ -18,10 +18,12 @@ from tests.support import (
     write_inputs,
 )
 from tillcast.operators.exports import HEADER
+from tillcast.plans.analysis import analyse_sales
 from tillcast.plans.ingest import import_sheets, ingest_exports
-from tillcast.plans.silver import build_silver, merge_feed
+from tillcast.plans.silver import build_silver, merge_feed, refresh_silver
 from tillcast.queries import cleaning
 from tillcast.schemas import FEED_MESSAGE, RAW_LINE
+from tillcast.sources import files
 from tillcast.sources.bronze import read_bronze, read_bronze_by_sheet, read_quarantine
 from tillcast.sources.silver import SilverTable
 from tillcast.sources.tables import SchemaMismatchError, constant_rows
@@ -97,6 +99,19 @@ def test_the_silver_build_stores_the_customer_table_and_both_reports(spark, awkw
         assert_same_rows(spark.read.parquet(str(tmp_path / table)), query(spark, awkward_dir))
 
 
+def test_reports_can_keep_merged_lines_but_refuse_an_unfinished_silver_table(spark, tmp_path):
+    data_dir = write_inputs(tmp_path / "data", invoice_sheet1=[line()])
+    layer = refresh_silver(spark, data_dir, str(tmp_path / "silver"))
+    merge_feed(constant_rows(spark, FEED_MESSAGE, [(1, datetime(2012, 1, 9), *line(1))]), layer)
+    reports = analyse_sales(spark, str(tmp_path), keep_silver=True)
+    assert tuples(reports.where("report = 'revenue_by_year'")) == [("revenue_by_year", 1, "2010", 6.0)]
+
+    with stopped_at(files, "write_json"):
+        refresh_silver(spark, data_dir, layer.folder)
+    with pytest.raises(FileNotFoundError, match="did not finish"):
+        analyse_sales(spark, str(tmp_path), keep_silver=True)
+
+
 def test_a_merge_that_stops_between_its_tables_is_finished_by_repeating_it(spark, tmp_path):
     stored = [line(price=0.5), line(invoice_date=None, country=None)]
     layer = build_silver(spark, write_inputs(tmp_path, invoice_sheet1=stored), str(tmp_path / "silver"))

@@ -80,6 +80,9 @@ def test_the_production_path_follows_the_registry_through_stops_and_repeats(spar
     assert release.release_best_run(spark, layout.base, "monday") == (EXPERIMENT, 1, "fair")
     assert published_rmse(spark, layout) == 5.0
 
+    with stopped_at(files, "write_json"):
+        release.release_best_run(spark, layout.base, "tuesday")
+    assert published_rmse(spark, layout) == 5.0
     release.release_best_run(spark, layout.base, "tuesday")
     release.release_best_run(spark, layout.base, "monday")
     assert stages(spark, layout) == [(1, "Archived", "fair"), (2, "Production", "good")]

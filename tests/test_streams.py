@@ -21,13 +21,14 @@ from tests.support import (
     write_inputs,
     write_parquet,
 )
-from tillcast.plans import serving
 from tillcast.queries.common import production_forest
 from tillcast.schemas import ACTUAL, FEED_MESSAGE, SCORE_REQUEST, TREE
-from tillcast.sources import upserts
+from tillcast.sources import files, upserts
 from tillcast.sources.bronze import read_bronze, read_quarantine
-from tillcast.sources.prediction_log import read_responses
-from tillcast.streaming import revenue
+from tillcast.sources.layout import Layout
+from tillcast.sources.prediction_log import read_responses, restart_log
+from tillcast.sources.tables import constant_rows
+from tillcast.streaming import revenue, serving
 from tillcast.streaming.ingest import start_ingest
 from tillcast.streaming.running import Pace
 from tillcast.streaming.serving import read_log_metrics, start_monitoring, start_scoring
@@ -134,9 +135,13 @@ def test_a_request_is_logged_once_even_if_its_batch_is_retried(spark, tmp_path):
         write_parquet(Path(inbox, f"{request_id}.parquet"), SCORE_REQUEST, requests)
         start_scoring(spark, inbox, model, log, quarantine, checkpoint).awaitTermination()
 
-    with stopped_at(serving, "write_table"):
+    with stopped_at(files, "write_text"):
+        send(1)
+    with stopped_at(type(spark.range(1)), "unpersist"):
         send(1)
+    logged_before_the_stop = set(Path(log).rglob("*.json"))
     send(2)
+    assert logged_before_the_stop and logged_before_the_stop < set(Path(log).rglob("*.json"))
     assert_same_rows(read_responses(spark, log).select("request_id", "prediction"), [(1, 10.0), (2, 10.0)])
     assert_same_rows(spark.read.parquet(quarantine).select("request_id"), [(-1,), (-2,)])
 
@@ -150,3 +155,14 @@ def test_monitoring_continues_its_statistics_after_a_restart(spark, tmp_path):
         start_monitoring(spark, str(log), actuals, folder).awaitTermination()
     expected = (date(2013, 1, 1), 3, 20.0, 10.0, 30.0, 10.0, 3, 20 / 3, (200 / 3) ** 0.5)
     assert_same_rows(read_log_metrics(spark, folder), [expected])
+
+
+def test_monitoring_goes_on_if_the_nightly_job_replaced_the_files_of_its_open_batch(spark, tmp_path):
+    layout, folder = Layout(str(tmp_path)), str(tmp_path / "out")
+    entry = {"logged_at": "timestamp_ntz", "event_date": "date", "prediction": "double"}
+    restart_log(constant_rows(spark, entry, [(FIRST_SALE, day(0), 10.0)]), layout)
+    with stopped_at(serving, "write_table"):
+        start_monitoring(spark, layout.prediction_log, None, folder).awaitTermination()
+    restart_log(constant_rows(spark, entry, [(FIRST_SALE, day(0), 20.0)]), layout)
+    start_monitoring(spark, layout.prediction_log, None, folder).awaitTermination()
+    assert_same_rows(read_log_metrics(spark, folder).select("total_predictions", "mean_prediction"), [(1, 20.0)])

@@ -58,6 +58,8 @@ _PATHS = {
     "requests": "Parquet table of requests, or a folder of request bodies with --json-files",
     "silver": "folder of the silver tables",
 }
+_KEEP_SILVER = "use the stored silver lines, with merged deliveries, instead of rebuilding them"
+_JSON_FILES = "each *.json file is the body of one request"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -158,11 +160,11 @@ def _add_data_jobs(commands: _Commands) -> None:
     commands.add(
         "analyse",
         "write every product, country, calendar and customer report",
-        lambda spark, args: analysis.analyse_sales(spark, args.base, args.bronze).orderBy("report", "place"),
+        _analyse,
         "base",
         "bronze",
         prints=True,
-    )
+    ).add_argument("--keep-silver", action="store_true", help=_KEEP_SILVER)
 
 
 def _add_model_jobs(commands: _Commands) -> None:
@@ -174,6 +176,7 @@ def _add_model_jobs(commands: _Commands) -> None:
     )
     train = commands.add("train", "tune, compare and log all model families", _train, "base", "bronze", prints=True)
     train.add_argument("--experiment", default=EXPERIMENT)
+    train.add_argument("--keep-silver", action="store_true", help=_KEEP_SILVER)
     train.add_argument("--spark-ml-boosting", action="store_true", help="boost with Spark ML, which takes minutes")
 
     per_series = commands.add("train-segments", "train on every product's or country's series", _segments, "base")
@@ -224,7 +227,7 @@ def _add_service_jobs(commands: _Commands) -> None:
         prints=True,
     )
     score.add_argument("--segment", type=plain_name, help="repeating a run by name replaces its own lines in the log")
-    score.add_argument("--json-files", action="store_true", help="each *.json file is the body of one request")
+    score.add_argument("--json-files", action="store_true", help=_JSON_FILES)
 
     commands.add(
         "monitor",
@@ -263,7 +266,7 @@ def _add_streams(commands: _Commands) -> None:
             spark, args.requests, args.model, args.log, args.quarantine, args.checkpoint, _pace(args), args.json_files
         ),
         "requests model log quarantine checkpoint",
-    ).add_argument("--json-files", action="store_true", help="each *.json file is the body of one request")
+    ).add_argument("--json-files", action="store_true", help=_JSON_FILES)
     commands.add_stream(
         "stream-monitor",
         "keep the log's statistics per day of logging current",
@@ -309,9 +312,13 @@ def _product_days(spark: SparkSession, args: Namespace) -> None:
         table.add_feed(feed.where(feed["received_at"] < time_literal(as_utc().date().replace(day=1))))
 
 
+def _analyse(spark: SparkSession, args: Namespace) -> DataFrame:
+    return analysis.analyse_sales(spark, args.base, args.bronze, args.keep_silver).orderBy("report", "place")
+
+
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     candidates = with_spark_ml_boosting(ALL_CANDIDATES) if args.spark_ml_boosting else ALL_CANDIDATES
-    return train_models(spark, args.base, args.bronze, candidates, args.experiment).orderBy("place")
+    return train_models(spark, args.base, args.bronze, candidates, args.experiment, args.keep_silver).orderBy("place")
 
 
 def _segments(spark: SparkSession, args: Namespace) -> None:
@@ -346,10 +353,7 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _silver_lines(spark: SparkSession, args: Namespace) -> DataFrame:
-    lines = SilverLayer(spark, Layout(args.base).silver).lines
-    if not lines.exists():
-        raise FileNotFoundError(f"No silver lines at {lines.path}; build them first")
-    return lines.read()
+    return SilverLayer(spark, Layout(args.base).silver).read_lines()
 
 
 def _pace(args: Namespace) -> Pace:

@@ -8,7 +8,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SUNDAY, SATURDAY = 1, 7
+SUNDAY = 1
+SATURDAY = 7
 
 
 def as_utc(moment: datetime | None = None) -> datetime:

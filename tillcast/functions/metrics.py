@@ -1,4 +1,4 @@
-"""Aggregate expressions that judge forecasts. All combine map-side and ignore rows with a null input."""
+"""Aggregate expressions that measure forecast errors. All combine map-side and ignore rows with a null input."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -51,7 +51,8 @@ def parse_clock_time(text: Column) -> Column:
 def parse_iso_timestamp(text: Column) -> Column:
     """An ISO 8601 date and time, converted to UTC. A time without offset is taken to be UTC already."""
     checked = _shaped(text, f"{_DAY}[T ]{_ISO_TIME}(?:{_OFFSET})?")
-    minute, rest = F.substring(checked, 1, 16), F.substr(text, F.lit(17))
+    minute = F.substring(checked, 1, 16)
+    rest = F.substr(text, F.lit(17))
     seconds = F.when(rest.startswith(":"), "").otherwise(":00")
     zone = F.when(rest.rlike("[Z+-]"), "").otherwise("Z")
     return instant_in_utc(F.concat(minute, seconds, rest, zone).try_cast("timestamp"))

@@ -1,4 +1,7 @@
-"""Saving and loading models. A model's folder holds its data and a `metadata.json` that says how to read it."""
+"""Saving and loading models.
+
+A model's folder has two slots, `a` and `b`, and a `metadata.json` that names the current one and what it holds.
+"""
 
 from dataclasses import asdict
 from typing import Protocol
@@ -26,30 +29,18 @@ class Model(Protocol):
 
 
 def save_model(spark: SparkSession, model: Model, folder: str, model_name: str) -> None:
-    """Save a model in place of the folder's earlier one. The metadata is written last."""
-    if isinstance(model, PipelineModel):
-        content = _PIPELINE
-        model.write().overwrite().save(f"{folder}/{content}")
-    elif isinstance(model, Forest):
-        content = _TREES
-        trees = pa.table({"tree_id": pa.array(range(len(model.trees)), pa.int64()), "nodes": model.trees})
-        write_table(spark.createDataFrame(trees), f"{folder}/{content}")
-    elif isinstance(model, ShardedForest):
-        content = _TREES
-        write_table(model.trees, f"{folder}/{content}")
-    elif isinstance(model, SeasonalModel):
-        content = _SEASONAL
-        files.write_json(spark, f"{folder}/{content}", asdict(model))
-    else:
-        raise TypeError(f"Cannot save a {type(model).__name__}")
-    files.write_json(spark, f"{folder}/{_METADATA}", {"model_type": model_name, "path": folder, "content": content})
+    """Save a model in place of the folder's earlier one, which stays loadable until the new one is complete."""
+    slot = "b" if _metadata(spark, folder).get("slot") == "a" else "a"
+    content = _write_content(spark, model, f"{folder}/{slot}")
+    metadata = {"model_type": model_name, "path": f"{folder}/{slot}/{content}", "slot": slot, "content": content}
+    files.write_json(spark, f"{folder}/{_METADATA}", metadata)
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
     """Load what `save_model` saved, a Spark ML pipeline saved by other means, or a bare table of trees."""
-    if files.exists(spark, f"{path}/{_METADATA}"):
-        content = files.read_json(spark, f"{path}/{_METADATA}")["content"]
-        path = f"{path}/{content}"
+    if metadata := _metadata(spark, path):
+        content = metadata["content"]
+        path = f"{path}/{metadata['slot']}/{content}"
     elif files.exists(spark, path):
         content = _PIPELINE if files.exists(spark, f"{path}/stages") else _TREES
     else:
@@ -59,3 +50,25 @@ def load_model(spark: SparkSession, path: str) -> Model:
     if content == _TREES:
         return forest_from_table(read_table(spark, path, TREE))
     return SeasonalModel(**files.read_json(spark, path))
+
+
+def _metadata(spark: SparkSession, folder: str) -> dict[str, str]:
+    path = f"{folder}/{_METADATA}"
+    return files.read_json(spark, path) if files.exists(spark, path) else {}
+
+
+def _write_content(spark: SparkSession, model: Model, slot: str) -> str:
+    if isinstance(model, PipelineModel):
+        model.write().overwrite().save(f"{slot}/{_PIPELINE}")
+        return _PIPELINE
+    if isinstance(model, SeasonalModel):
+        files.write_json(spark, f"{slot}/{_SEASONAL}", asdict(model))
+        return _SEASONAL
+    if isinstance(model, Forest):
+        trees = pa.table({"tree_id": pa.array(range(len(model.trees)), pa.int64()), "nodes": model.trees})
+        write_table(spark.createDataFrame(trees), f"{slot}/{_TREES}")
+        return _TREES
+    if isinstance(model, ShardedForest):
+        write_table(model.trees, f"{slot}/{_TREES}")
+        return _TREES
+    raise TypeError(f"Cannot save a {type(model).__name__}")

@@ -1,4 +1,4 @@
-"""Judging held-out forecasts: error metrics, the choice among candidates and comparisons of models."""
+"""Evaluating held-out forecasts: error metrics, the choice among candidates and comparisons of models."""
 
 from collections.abc import Sequence
 

@@ -8,7 +8,9 @@ from tillcast.functions.parsing import evaluated_once, is_finite, parse_day, par
 from tillcast.operators.features import drift_statistics
 from tillcast.schemas import FEATURES, REQUEST_RECORD, SCORE_REQUEST, struct_of
 
-OK, BAD_PAYLOAD, BAD_RECORD = "ok", "bad_payload", "bad_record"
+OK = "ok"
+BAD_PAYLOAD = "bad_payload"
+BAD_RECORD = "bad_record"
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tillcast.functions.calendar import month_start
 from tillcast.operators.features import TRAINING_FRAMES, build_features
 
-TRAIN, VALID, TEST = SPLITS = ("train", "valid", "test")
+TRAIN = "train"
+VALID = "valid"
+TEST = "test"
+SPLITS = (TRAIN, VALID, TEST)
 # The shares of a series at which training and validation end.
 TRAIN_END = 0.70
 VALID_END = 0.85
@@ -37,7 +40,8 @@ def split_by_time(
         {"row_num": F.row_number().over(by_day).cast("bigint"), "series_rows": F.count("*").over(whole)}
     )
     position, total = F.col("row_num"), F.col("series_rows")
-    train_end, valid_end = F.floor(total * TRAIN_END), F.floor(total * VALID_END)
+    train_end = F.floor(total * TRAIN_END)
+    valid_end = F.floor(total * VALID_END)
     sizes = {TRAIN: train_end, VALID: valid_end - train_end, TEST: total - valid_end}
     for split in require:
         numbered = numbered.where(sizes[split] > 0)

@@ -11,6 +11,7 @@ from tillcast.operators.ranking import with_place
 from tillcast.plans.silver import refresh_silver
 from tillcast.runtime import side_by_side
 from tillcast.sources.layout import Layout
+from tillcast.sources.silver import SilverLayer
 from tillcast.sources.tables import write_table
 
 
@@ -22,13 +23,16 @@ class Report(NamedTuple):
     amount: str
 
 
-def analyse_sales(spark: SparkSession, base: str, bronze: str | None = None) -> DataFrame:
+def analyse_sales(spark: SparkSession, base: str, bronze: str | None = None, keep_silver: bool = False) -> DataFrame:
     """Rebuild silver, write each report as a table and return all their rows as report, place, label and amount.
 
     Lines are cleaned and deduplicated once. Ten of the eleven reports then read one of two rollups instead of them.
+    With `keep_silver`, the stored silver lines are used as they are, with any deliveries that were merged into them.
     """
     layout = Layout(base)
-    lines = refresh_silver(spark, bronze or layout.bronze, layout.silver).lines.read()
+    if not keep_silver:
+        refresh_silver(spark, bronze or layout.bronze, layout.silver)
+    lines = SilverLayer(spark, layout.silver).read_lines()
     amounts = sales.with_amounts(lines)
     orders, products = side_by_side(
         spark,

@@ -45,7 +45,7 @@ def bootstrap(
             files.write_text(spark, layout.stage_marker(stage))
 
     def train() -> None:
-        lines = SilverLayer(spark, layout.silver).lines.read()
+        lines = SilverLayer(spark, layout.silver).read_lines()
         record_runs(tune(SplitSeries.of(modelling_rows(silver_series(lines))), forests), layout)
 
     started = f"{base}/bootstrap.json"

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.exports import bronze_rows, conform_sheet
 from tillcast.runtime import log
-from tillcast.sources.bronze import ACCEPTED, PARTITIONS, ingested_path, read_ingested, read_quarantine
+from tillcast.sources.bronze import ACCEPTED, read_ingested, read_quarantine, replace_bronze
 from tillcast.sources.exports import read_exports
-from tillcast.sources.tables import write_table
 
 
 def ingest_exports(spark: SparkSession, landing: str, bronze: str) -> DataFrame:
     """Replace the bronze sheets and the quarantine with the landing folder's exports; return the accepted lines."""
-    write_table(bronze_rows(read_exports(spark, landing)), ingested_path(bronze), PARTITIONS)
+    replace_bronze(bronze_rows(read_exports(spark, landing)), bronze)
     if rejected := read_quarantine(spark, bronze).count():
         log.warning("Quarantined %d broken lines in %s", rejected, bronze)
     return read_ingested(spark, bronze)
@@ -29,5 +28,5 @@ def import_sheets(spark: SparkSession, sheets: Mapping[str, str], bronze: str) -
         )
         for sheet, path in sheets.items()
     ]
-    write_table(reduce(DataFrame.unionByName, tables), ingested_path(bronze), PARTITIONS)
+    replace_bronze(reduce(DataFrame.unionByName, tables), bronze)
     return read_ingested(spark, bronze)

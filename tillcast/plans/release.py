@@ -86,7 +86,7 @@ def release_best_run(
 
 
 def production_rmse(base: str, rows: DataFrame) -> float:
-    """Load the published model and judge it on the rows, with an evaluator that training has no part in."""
+    """Load the published model and measure it on the rows, with an evaluator that training has no part in."""
     scored = load_model(rows.sparkSession, Layout(base).production_model).transform(rows)
     return RegressionEvaluator(labelCol="target", metricName="rmse").evaluate(scored)
 

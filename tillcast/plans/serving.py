@@ -34,11 +34,11 @@ def score_requests(
 
 
 def score_and_log(requests: DataFrame, model: Model, log: str, quarantine: str, segment: str) -> None:
-    """Parse each payload once; log the predictions of accepted requests and quarantine the others."""
+    """Parse each payload once; quarantine the rejected requests and then log the predictions of the others."""
     rejected_path = f"{quarantine}/segment={files.plain_name(segment)}"
     # Only the quarantine needs the text, which is most of a request's bytes.
     rejected_payload = F.when(F.col("outcome") != OK, F.col("payload"))
     with cached(validate_requests(requests).withColumn("payload", rejected_payload)) as validated:
+        write_table(rejected_requests(validated), rejected_path)
         scored = model.transform(accepted_records(validated)).withColumnRenamed("received_at", "logged_at")
         append_responses(scored.select(*RESPONSE_COLUMNS), log, segment)
-        write_table(rejected_requests(validated), rejected_path)

@@ -72,9 +72,7 @@ def merge_delivery(raw: DataFrame, layer: SilverLayer, month: date) -> None:
 
 
 def _write_lines(raw: DataFrame, layer: SilverLayer, floor: float | None) -> DataFrame:
-    lines = layer.lines.replace(silver_lines(raw, F.lit(floor)))
-    layer.save_floor_price(floor)
-    return lines
+    return layer.replace_lines(silver_lines(raw, F.lit(floor)), floor)
 
 
 def _insert_missing(lines: DataFrame, table: SilverTable, days: list[date | None], month: date) -> None:

@@ -19,6 +19,7 @@ from tillcast.plans.silver import refresh_silver
 from tillcast.runtime import report, side_by_side
 from tillcast.schemas import PREDICTION, RUN
 from tillcast.sources.layout import Layout
+from tillcast.sources.silver import SilverLayer
 from tillcast.sources.tables import constant_rows, write_table
 from tillcast.sources.tracking import run_table
 
@@ -33,13 +34,17 @@ def train_models(
     bronze: str | None = None,
     candidates: Sequence[Candidate] = ALL_CANDIDATES,
     experiment: str = EXPERIMENT,
+    keep_silver: bool = False,
 ) -> DataFrame:
     """Rebuild silver, tune every family, store and log each winner, and return their comparison on the test days.
 
     The gold layer also gets two tables for charts: the metrics in long form and the forecasts side by side.
+    With `keep_silver`, the stored silver lines are used as they are, with any deliveries that were merged into them.
     """
     layout = Layout(base)
-    lines = refresh_silver(spark, bronze or layout.bronze, layout.silver, with_customers=False).lines.read()
+    if not keep_silver:
+        refresh_silver(spark, bronze or layout.bronze, layout.silver, with_customers=False)
+    lines = SilverLayer(spark, layout.silver).read_lines()
     best = tune(SplitSeries.of(modelling_rows(silver_series(lines))), candidates)
 
     predictions = best.forecasts(TEST).select("model_name", *PREDICTION, "candidate")

@@ -18,7 +18,8 @@ def monitoring_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same row over each day's latest prediction only, so that a much-requested day cannot dominate it."""
-    log, actuals = input_path(data_dir, "prediction_log"), input_path(data_dir, "revenue_actuals")
+    log = input_path(data_dir, "prediction_log")
+    actuals = input_path(data_dir, "revenue_actuals")
     return summarize_log(spark, log, actuals, latest_only=True)
 
 

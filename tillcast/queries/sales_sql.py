@@ -2,7 +2,8 @@
 
 from tillcast.queries.cleaning_sql import KNOWN_CUSTOMER_LINES, SILVER_LINES, SILVER_SALES
 
-_REVENUE, _INVOICES = "sum(quantity * price)", "count(DISTINCT invoice)"
+_REVENUE = "sum(quantity * price)"
+_INVOICES = "count(DISTINCT invoice)"
 
 PRODUCT_LOOKUP = f"""
 SELECT stock_code, min(description) AS description, count(DISTINCT description) AS description_count

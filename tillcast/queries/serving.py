@@ -59,5 +59,5 @@ def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    requests, model = input_path(data_dir, "score_requests"), production_forest(data_dir)
-    return score_requests(spark, requests, model, layout.prediction_log, layout.rejected_requests)
+    requests = input_path(data_dir, "score_requests")
+    return score_requests(spark, requests, production_forest(data_dir), layout.prediction_log, layout.rejected_requests)

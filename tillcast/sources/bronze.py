@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillcast.schemas import RAW_LINE, ddl
 from tillcast.sources import files
 from tillcast.sources.inputs import input_path
-from tillcast.sources.tables import check_schema, read_table
+from tillcast.sources.tables import check_schema, read_table, write_table
 
 SHEETS = ("sheet1", "sheet2")
 ACCEPTED = "accepted"
@@ -23,6 +23,7 @@ PARTITIONS = ("status", "sheet")
 _ORIGIN = {"file_name": "string", "sheet": "string"}
 _REJECTION = {"reason": "string", "csv_text": "string"}
 _STORED = _ORIGIN | RAW_LINE | _REJECTION | {"status": "string"}
+_FINISHED = "_finished"
 
 
 def ingested_path(folder: str) -> str:
@@ -53,9 +54,15 @@ def read_bronze_by_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return read_ingested(spark, folder).select(*RAW_LINE, "sheet")
 
 
+def replace_bronze(rows: DataFrame, folder: str) -> None:
+    """Replace all sheets and the quarantine by rows that have a `status` and a `sheet`."""
+    write_table(rows, ingested_path(folder), PARTITIONS)
+    files.write_text(rows.sparkSession, f"{ingested_path(folder)}/{_FINISHED}")
+
+
 def filled_by_batch(spark: SparkSession, folder: str) -> bool:
-    """Whether a batch ingest has finished writing the folder."""
-    return files.exists(spark, f"{ingested_path(folder)}/_SUCCESS")
+    """Whether `replace_bronze` has finished writing the folder."""
+    return files.exists(spark, f"{ingested_path(folder)}/{_FINISHED}")
 
 
 def read_ingested(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ BATCH_ORIGIN = "batch"
 REQUEST_ORIGIN = "request"
 RESPONSE_COLUMNS = ("request_id", "record_no", "logged_at", "event_date", "prediction")
 
+_FINISHED = "_finished"
 _ISO_IN_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
 
 
@@ -50,6 +51,12 @@ def restart_log(predictions: DataFrame, layout: Layout) -> None:
 def append_responses(responses: DataFrame, path: str, segment: str) -> None:
     """Add the answers to requests as a named segment, keeping all others. Writing it again does not double it."""
     _write_documents(responses, _segment_path(path, segment), REQUEST_ORIGIN)
+    files.write_text(responses.sparkSession, f"{_segment_path(path, segment)}/{_FINISHED}")
+
+
+def has_segment(spark: SparkSession, path: str, segment: str) -> bool:
+    """Whether `append_responses` has finished writing the segment."""
+    return files.exists(spark, f"{_segment_path(path, segment)}/{_FINISHED}")
 
 
 def read_responses(spark: SparkSession, path: str, segment: str | None = None) -> DataFrame:

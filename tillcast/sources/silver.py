@@ -24,6 +24,7 @@ class SilverTable:
     path: str
 
     def exists(self) -> bool:
+        """Whether the table has ever been written."""
         return files.exists(self.spark, self.path)
 
     def read(self, with_merged_month: bool = False) -> DataFrame:
@@ -63,17 +64,37 @@ class SilverLayer:
 
     @property
     def lines(self) -> SilverTable:
+        """All lines, including those of guests."""
         return SilverTable(self.spark, f"{self.folder}/lines")
 
     @property
     def known_customers(self) -> SilverTable:
+        """The lines of registered customers."""
         return SilverTable(self.spark, f"{self.folder}/known_customers")
 
-    def save_floor_price(self, price: float | None) -> None:
-        files.write_json(self.spark, f"{self.folder}/cleaning.json", {"floor_price": price})
+    def replace_lines(self, lines: DataFrame, floor_price: float | None) -> DataFrame:
+        """Replace the lines and return them as read back. Their floor price is saved last and marks them complete."""
+        written = self.lines.replace(lines)
+        files.write_json(self.spark, self._settings, {"floor_price": floor_price})
+        return written
+
+    def read_lines(self) -> DataFrame:
+        """The lines, if their build has finished; half a table would pass unnoticed for a whole one."""
+        self._require_built()
+        return self.lines.read()
 
     def floor_price(self) -> float | None:
-        return files.read_json(self.spark, f"{self.folder}/cleaning.json")["floor_price"]
+        """What later deliveries have to use in place of a zero price."""
+        self._require_built()
+        return files.read_json(self.spark, self._settings)["floor_price"]
+
+    @property
+    def _settings(self) -> str:
+        return f"{self.lines.path}/_cleaning.json"
+
+    def _require_built(self) -> None:
+        if not files.exists(self.spark, self._settings):
+            raise FileNotFoundError(f"No silver lines in {self.folder}, or their build did not finish")
 
 
 def _arranged(lines: DataFrame, merged_month: date | None = None) -> DataFrame:

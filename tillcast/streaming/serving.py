@@ -9,7 +9,7 @@ from tillcast.models.store import load_model
 from tillcast.operators.monitoring import log_entries, summary_by_log_date
 from tillcast.plans.monitoring import read_actuals
 from tillcast.plans.serving import score_and_log
-from tillcast.sources.prediction_log import unnumbered
+from tillcast.sources.prediction_log import has_segment, unnumbered
 from tillcast.sources.requests import read_requests
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import read_if_present, write_table
@@ -38,12 +38,17 @@ def start_scoring(
     pace: Pace = ALL_AVAILABLE,
     json_files: bool = False,
 ) -> StreamingQuery:
-    """Score arriving requests into the log. Each batch is a segment of its own, which a retry replaces."""
+    """Score arriving requests into the log, each batch as a segment of its own.
+
+    A retry replaces an unfinished segment but leaves a finished one alone, for a monitor may have counted its files.
+    """
     model = load_model(spark, model_path)
     stream_name = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint.rstrip("/")).hex
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        score_and_log(batch, model, log, quarantine, f"stream-{stream_name}-{batch_id}")
+        segment = f"stream-{stream_name}-{batch_id}"
+        if not has_segment(spark, log, segment):
+            score_and_log(batch, model, log, quarantine, segment)
 
     arriving = read_requests(pace.reader(spark), requests, json_files)
     return pace.start(arriving.writeStream.foreachBatch(score_batch), checkpoint)
@@ -54,13 +59,14 @@ def start_monitoring(
 ) -> StreamingQuery:
     """Keep a table of statistics and errors per day of logging current. The state is one row per such day.
 
-    Entries are compared with the actuals as they were when the query started.
+    Entries are compared with the actuals as they were when the query started. When the nightly job starts the log
+    afresh, entries that were already counted stay counted, and files that it removed first do not stop the stream.
     """
 
     def publish(metrics: DataFrame, _: int) -> None:
         write_table(metrics.hint("rebalance"), f"{folder}/log_metrics")
 
-    lines = unnumbered(pace.reader(spark).text(log, recursiveFileLookup=True))
+    lines = unnumbered(pace.reader(spark).option("ignoreMissingFiles", True).text(log, recursiveFileLookup=True))
     metrics = summary_by_log_date(log_entries(lines), materialize(read_actuals(spark, actuals)))
     return pace.start(metrics.writeStream.outputMode("complete").foreachBatch(publish), f"{folder}/checkpoint")
 
