@@ -51,6 +51,17 @@ def known_customers(lines: DataFrame) -> DataFrame:
     return lines.where(rules.is_known_customer())
 
 
+def new_lines(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The delivered lines that equal no stored line in all eight columns, with nulls equal to nulls.
+
+    An anti join alone would always shuffle the stored lines. Reducing them to the matches first lets Spark
+    broadcast the delivery instead, if it finds it small enough.
+    """
+    same_line = [F.col(f"delivered.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in CLEAN_LINE]
+    matches = stored.alias("stored").join(delivered.alias("delivered"), same_line, "left_semi")
+    return delivered.alias("delivered").join(matches, same_line, "left_anti")
+
+
 def _clean_fields(raw: DataFrame, floor: Column | None) -> DataFrame:
     return raw.withColumns(
         {

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import day_of
 from tillcast.functions.lines import positive_price
-from tillcast.operators.cleaning import known_customers, merchandise, silver_lines
+from tillcast.operators.cleaning import known_customers, merchandise, new_lines, silver_lines
 from tillcast.operators.quality import census, null_report, step_report
 from tillcast.runtime import log, report, side_by_side
-from tillcast.schemas import CLEAN_LINE
 from tillcast.sources.bronze import read_bronze
 from tillcast.sources.feed import monthly_deliveries
 from tillcast.sources.scratch import materialize
-from tillcast.sources.silver import SilverLayer, SilverTable
+from tillcast.sources.silver import SilverLayer
 from tillcast.sources.tables import write_table
 
 
@@ -64,19 +63,13 @@ def merge_delivery(raw: DataFrame, layer: SilverLayer, month: date) -> None:
     Only missing lines are ever appended, so a merge that stopped or is repeated loses and doubles nothing.
     """
     lines = materialize(silver_lines(raw, F.lit(layer.floor_price())))
+    # Equal lines share their day, so only the stored lines of the delivery's days are read.
     days = [day for (day,) in lines.select(day_of("invoice_date")).distinct().collect()]
-    _insert_missing(lines, layer.lines, days, month)
+    layer.lines.append(new_lines(lines, layer.lines.read_days(days)), month)
     if layer.known_customers.exists():
-        _insert_missing(known_customers(lines), layer.known_customers, days, month)
+        layer.known_customers.append(new_lines(known_customers(lines), layer.known_customers.read_days(days)), month)
     log.info("Merged the delivery of %s, with lines of %d days, into %s", month, len(days), layer.folder)
 
 
 def _write_lines(raw: DataFrame, layer: SilverLayer, floor: float | None) -> DataFrame:
     return layer.replace_lines(silver_lines(raw, F.lit(floor)), floor)
-
-
-def _insert_missing(lines: DataFrame, table: SilverTable, days: list[date | None], month: date) -> None:
-    """Equal lines share their day, so only the stored lines of the delivery's days take part in the join."""
-    stored = table.read_days(days)
-    same_line = [lines[name].eqNullSafe(stored[name]) for name in CLEAN_LINE]
-    table.append(lines.join(stored, same_line, "left_anti"), month)
