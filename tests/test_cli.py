@@ -7,7 +7,7 @@ from unittest.mock import create_autospec
 import pytest
 
 from tests.awkward_tables import record
-from tests.support import stump, trade, write_export, write_parquet
+from tests.support import day, line, stump, trade, tuples, write_export, write_inputs, write_parquet
 from tillcast import cli
 from tillcast.schemas import TREE
 from tillcast.streaming.running import Pace
@@ -34,6 +34,14 @@ def test_a_day_of_service(spark, tmp_path, capsys):
     assert (recent["event_date"], recent["prediction"]) == ("2010-02-10", "10.0")
 
 
+def test_a_query_can_be_saved_but_never_over_an_existing_table(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, invoice_sheet1=[line(), line()])
+    command = f"query daily_revenue --data {data_dir} --save-to {tmp_path}/saved".split()
+    assert cli.main(command) == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/saved")) == [(day(0), 6.0)]
+    assert cli.main(command) == 1
+
+
 @pytest.mark.parametrize(
     "command",
     [

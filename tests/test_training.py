@@ -3,10 +3,12 @@
 import json
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from tests.brute_force import column, feature_matrix, least_squares
+from tests.awkward_tables import ODD_FIELDS
+from tests.brute_force import column, feature_matrix, least_squares, rmse, series_by, split
 from tests.support import (
     SMALL_BOOSTING,
     SMALL_FORESTS,
@@ -14,6 +16,7 @@ from tests.support import (
     assert_same_rows,
     daily,
     line,
+    run_sql,
     settings,
     trade,
     tuples,
@@ -28,7 +31,7 @@ from tillcast.operators.series import silver_series
 from tillcast.operators.splits import TEST, TRAIN, VALID, modelling_rows
 from tillcast.plans import segments
 from tillcast.plans.training import train_models
-from tillcast.queries import training
+from tillcast.queries import all_queries, features_sql, training
 from tillcast.schemas import DAILY_REVENUE, FEATURES, RAW_LINE
 from tillcast.sources.layout import Layout
 from tillcast.sources.tables import constant_rows
@@ -75,9 +78,9 @@ def test_the_training_job_stores_what_it_compares(spark, tmp_path, series):
     runs = {run["model_name"]: run for run in run_table(spark, layout).read().collect()}
     assert sorted(runs) == sorted(MODEL_NAMES)
     assert runs[FOREST]["params"] == {"trees": "6", "depth": "3", "min_leaf": "1"}
-    for model_name, rmse in tuples(comparison.select("model_name", "rmse")):
+    for model_name, test_rmse in tuples(comparison.select("model_name", "rmse")):
         path = runs[model_name]["tags"]["model_path"]
-        assert runs[model_name]["metrics"]["RMSE"] == pytest.approx(rmse, abs=1e-4)
+        assert runs[model_name]["metrics"]["RMSE"] == pytest.approx(test_rmse, abs=1e-4)
         assert json.loads(Path(path, "metadata.json").read_text())["model_type"] == model_name
         rescored = load_model(spark, path).transform(series.part(TEST)).select("event_date", "prediction")
         assert_same_rows(rescored, predictions.where(predictions["model_name"] == model_name).select(*rescored.columns))
@@ -136,14 +139,38 @@ def test_a_history_without_valid_days_gives_only_a_linear_forecast(spark, tmp_pa
 
 
 def test_without_lines_no_training_query_has_rows(spark, empty_dir, pool):
-    queries = [
-        query
-        for name, query in vars(training).items()
-        if getattr(query, "__module__", None) == training.__name__ and not name.startswith("_")
-    ]
+    queries = [query for query in all_queries().values() if query.__module__ == training.__name__]
     assert list(pool.map(lambda query: query(spark, empty_dir).collect(), queries)) == [[]] * 15
 
 
+def test_every_family_copes_with_odd_lines_and_a_day_of_billions(spark, tmp_path, pool):
+    odd_fields = [{name: value} for name, values in ODD_FIELDS.items() for value in values]
+    odd_lines = [line(5 * number, **field) for number, field in enumerate(odd_fields)]
+    data_dir = write_inputs(tmp_path, invoice_sheet1=trade(330) + odd_lines, invoice_sheet2=odd_lines)
+    queries = [training.linear_forecast, training.model_reload_check, training.model_choice_by_country]
+    linear, reloaded, choice = pool.map(lambda query: query(spark, data_dir).toArrow().to_pylist(), queries)
+
+    train, valid, test = series_by("split", run_sql(features_sql.CHRONOLOGICAL_SPLIT, data_dir).to_pylist()).values()
+    assert column(train).max() > 1e9
+    expected = least_squares(feature_matrix(train), column(train), feature_matrix(valid + test))
+    assert column(sorted(linear, key=lambda row: row["event_date"]), "prediction") == pytest.approx(expected, rel=1e-6)
+
+    assert len(reloaded) == len(MODEL_NAMES) * len(test) and np.isfinite(column(reloaded, "prediction")).all()
+    assert column(reloaded, "reloaded_prediction") == pytest.approx(column(reloaded, "prediction"))
+    assert sorted(column(choice, "model_name")) == sorted(MODEL_NAMES)
+    assert column(choice, "train_rmse").max() <= column(train).std()
+
+
+def test_a_pooled_linear_model_is_least_squares_over_all_series(spark, tmp_path):
+    raw_lines = trade(200) + trade(200, seed=1, stock_code="10002", quantity=9)
+    rows = run_sql(features_sql.PRODUCT_TRAINING_FEATURES, write_inputs(tmp_path, invoice_sheet1=raw_lines))
+    parts = [split(days) for days in series_by("stock_code", rows.to_pylist()).values()]
+    train, _, test = (first + second for first, second in zip(*parts, strict=True))
+    predictions = segments.pool_series(silver(spark, raw_lines), "stock_code", str(tmp_path), GRIDS[LINEAR][0])
+    expected = rmse(least_squares(feature_matrix(train), column(train), feature_matrix(test)), column(test))
+    assert predictions.agg(*error_metrics()).first()["rmse"] == pytest.approx(expected)
+
+
 def test_a_series_depends_on_neither_its_test_targets_nor_other_series(spark, tmp_path):
     def forecast(raw_lines):
         predictions = segments.seasonal_per_series(silver(spark, raw_lines), "stock_code", str(tmp_path))

@@ -1,7 +1,7 @@
 """The command line: one sub-command per job, for people and for schedulers."""
 
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
@@ -19,6 +19,7 @@ from tillcast.operators.series import serving_series
 from tillcast.plans import analysis, bootstrap, ingest, maintenance, monitoring, nightly, release, segments, serving
 from tillcast.plans.silver import build_silver, merge_feed
 from tillcast.plans.training import EXPERIMENT, train_models
+from tillcast.queries import all_queries
 from tillcast.runtime import log
 from tillcast.schemas import FEED_MESSAGE
 from tillcast.session import build_session
@@ -49,6 +50,7 @@ _PATHS = {
     "base": "folder of the installation",
     "bronze": "folder of the bronze sheets",
     "checkpoint": "folder in which the stream records its progress",
+    "data": "folder of input tables; a bronze folder will do for queries that read only the sheets",
     "feed": "folder of Parquet files with later invoice lines",
     "landing": "folder with CSV exports in sheet=<sheet>/",
     "log": "the prediction log",
@@ -74,7 +76,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s", error)
         return 1
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
             raise
         log.error("%s", error)
         return 1
@@ -95,6 +97,7 @@ def build_parser() -> ArgumentParser:
     _add_model_jobs(commands)
     _add_service_jobs(commands)
     _add_streams(commands)
+    _add_queries(commands)
     return parser
 
 
@@ -298,6 +301,23 @@ def _add_streams(commands: _Commands) -> None:
     )
 
 
+def _add_queries(commands: _Commands) -> None:
+    queries = all_queries()
+
+    def run(spark: SparkSession, args: Namespace) -> DataFrame | None:
+        result = queries[args.name](spark, args.data)
+        if not args.save_to:
+            return result
+        result.write.parquet(args.save_to)
+        return None
+
+    query = commands.add("query", "show the first rows of a ready-made query, or save all", run, "data", prints=True)
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    query.add_argument("--save-to", help="write the result as a Parquet table, which must not exist yet")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in queries.items())
+
+
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     exports = audit_exports(read_exports(spark, args.landing))
     return exports.orderBy((exports["wrong_width_lines"] + exports["bad_value_lines"]).desc(), "file_name", "sheet")

@@ -1,8 +1,12 @@
-"""Ordinary least squares for one of many series, within its task."""
+"""Ordinary least squares for one series, within its task. It stays accurate for nearly dependent features."""
 
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillcast.schemas import FEATURES
 
 # Variation below this share of a feature's size is rounding noise, not information.
 _NOISE = 1e-11
@@ -19,13 +23,27 @@ class LinearModel:
         """Predictions for a matrix with one column per feature."""
         return self.intercept + features @ self.coefficients
 
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the `prediction` column, as a plain expression of the features."""
+        terms = (F.col(name) * weight for name, weight in zip(FEATURES, self.coefficients, strict=True))
+        return rows.withColumn("prediction", sum(terms, F.lit(self.intercept)))
+
 
 def fit_linear(features: np.ndarray, targets: np.ndarray) -> LinearModel:
     """Fit without penalty. Constant or dependent features are no obstacle: the smallest solution is taken."""
     centre = features.mean(axis=0)
     spread = features.std(axis=0)
     varies = spread > _NOISE * np.abs(features).max(axis=0)
-    standardized = (features[:, varies] - centre[varies]) / spread[varies]
+    standardized = (features[:, varies].astype(np.longdouble) - centre[varies]) / spread[varies]
     weights = np.zeros(features.shape[1])
-    weights[varies] = np.linalg.lstsq(standardized, targets - targets.mean(), rcond=_NOISE)[0] / spread[varies]
+    weights[varies] = _solve(standardized, targets - targets.mean()) / spread[varies]
     return LinearModel(float(targets.mean() - centre @ weights), weights.tolist())
+
+
+def _solve(design: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Least squares along the design's principal axes. Turning it in extended precision keeps the shortest intact."""
+    _, lengths, axes = np.linalg.svd(design.astype(float), full_matrices=False)
+    kept = lengths > _NOISE * lengths.max(initial=0.0)
+    basis = axes[kept].T / lengths[kept]
+    turned = (design @ basis).astype(float)
+    return basis @ np.linalg.solve(turned.T @ turned, turned.T @ targets)

@@ -25,6 +25,8 @@ from tillcast.schemas import FEATURES, TREE, ddl
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import arrow_schema
 
+SeriesModel = LinearModel | Forest | SeasonalModel
+
 _LEARNERS = {LINEAR: fit_linear, FOREST: fit_forest, BOOSTING: fit_boosting, SEASONAL: fit_seasonal}
 # What a learner raises for data or settings that it cannot use. Anything else is a fault and fails the job.
 _FIT_ERRORS = (ValueError, ArithmeticError)
@@ -104,10 +106,8 @@ def fit_each_series(
     return SeriesFits(materialize(groups.applyInArrow(fit_group, ddl(columns))), tuple(keys))
 
 
-def fit_in_tasks(train: DataFrame, candidates: Sequence[Candidate]) -> dict[Candidate, Forest | SeasonalModel]:
-    """Fit tree or seasonal candidates to all rows of a single series, a task for each; failures are left out."""
-    if any(candidate.model_name == LINEAR for candidate in candidates):
-        raise ValueError("The linear model of a single series is fitted by Spark ML")
+def fit_in_tasks(train: DataFrame, candidates: Sequence[Candidate]) -> dict[Candidate, SeriesModel]:
+    """Fit the candidates to all rows of a single series, a task for each; failures are left out."""
     if not candidates:
         return {}
 
@@ -137,7 +137,8 @@ def fit_in_tasks(train: DataFrame, candidates: Sequence[Candidate]) -> dict[Cand
         elif trees.is_valid:
             models[candidate] = Forest(trees.values)
         else:
-            models[candidate] = SeasonalModel(**json.loads(fit["parameters"]))
+            model_type = LinearModel if candidate.model_name == LINEAR else SeasonalModel
+            models[candidate] = model_type(**json.loads(fit["parameters"]))
     return models
 
 
@@ -160,14 +161,14 @@ class _Series:
         has_features = "features" in group.column_names
         self.features = as_matrix(group["features"].combine_chunks(), len(FEATURES)) if has_features else None
 
-    def learn(self, candidate: Candidate, *splits: str) -> LinearModel | Forest | SeasonalModel:
+    def learn(self, candidate: Candidate, *splits: str) -> SeriesModel:
         known = np.any([self.rows_in[split] for split in splits], axis=0)
         inputs, targets = self._inputs(candidate)[known], self.targets[known]
         if not (known.any() and np.isfinite(inputs).all() and np.isfinite(targets).all()):
             raise ValueError("The train rows are absent or not finite")
         return _LEARNERS[candidate.model_name](inputs, targets, **candidate.settings)
 
-    def learn_and_predict(self, candidate: Candidate, *splits: str) -> tuple[object, np.ndarray]:
+    def learn_and_predict(self, candidate: Candidate, *splits: str) -> tuple[SeriesModel, np.ndarray]:
         model = self.learn(candidate, *splits)
         predictions = model.predict(self._inputs(candidate))
         if not np.isfinite(predictions).all():

@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 from math import ceil
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tillcast.sources.scratch import materialize
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 500_000
 PREFERRED_TASKS = 64
+# Least squares in Spark ML loses as many digits as the condition number of the features' correlations has.
+MAX_CONDITION = 1e6
 
 # Per family, the estimator and its fixed parameters. Least squares iterates only if its features are dependent.
 # Caching each row's node spares sending the whole growing forest to the executors at every level.
@@ -40,8 +44,18 @@ def build_pipeline(candidate: Candidate) -> Pipeline:
         raise ValueError(f"Spark ML has no estimator for {candidate.model_name}")
     estimator, fixed = _ESTIMATORS[candidate.model_name]
     parameters = {_PARAMETER_NAMES[name]: value for name, value in candidate.settings.items()}
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return Pipeline(stages=[assembler, estimator(labelCol="target", **fixed, **parameters)])
+    return Pipeline(stages=[_assembler(), estimator(labelCol="target", **fixed, **parameters)])
+
+
+def is_well_conditioned(train: DataFrame, row_count: int) -> bool:
+    """Whether the features are independent enough for `LinearRegression`.
+
+    One extreme day can spoil that: it makes the rolling mean and the rolling deviation all but proportional.
+    """
+    if row_count <= len(FEATURES):
+        return False
+    correlations = Correlation.corr(_assembler().transform(train), "features").first()[0].toArray()
+    return bool(np.isfinite(correlations).all() and np.linalg.cond(correlations) <= MAX_CONDITION)
 
 
 def lay_out_for_fitting(train: DataFrame, row_count: int, keys: Sequence[str] = ()) -> DataFrame:
@@ -59,6 +73,10 @@ def lay_out_for_fitting(train: DataFrame, row_count: int, keys: Sequence[str] =
     return materialize(arranged.select("target", *FEATURES))
 
 
+def _assembler() -> VectorAssembler:
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+
+
 def _task_count(row_count: int) -> int:
     """A power of two where there is a choice, which divides evenly among the usual numbers of cores."""
     tasks = 1

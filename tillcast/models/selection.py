@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.metrics import error_metrics
-from tillcast.models.candidates import SEASONAL, Candidate
+from tillcast.models.candidates import LINEAR, SEASONAL, Candidate
 from tillcast.models.per_series import fit_in_tasks
-from tillcast.models.pipelines import build_pipeline, lay_out_for_fitting
+from tillcast.models.pipelines import build_pipeline, is_well_conditioned, lay_out_for_fitting
 from tillcast.models.store import Model
 from tillcast.operators.evaluation import mark_lowest
 from tillcast.operators.splits import TEST, TRAIN, VALID, in_split, split_sizes
@@ -103,13 +103,16 @@ def _fit_all(series: SplitSeries, candidates: Sequence[Candidate]) -> dict[Candi
     steps = [partial(fit_in_tasks, train, [candidate for candidate in candidates if not candidate.spark_ml])]
     if pipelines := [candidate for candidate in candidates if candidate.spark_ml]:
         laid_out = lay_out_for_fitting(train, series.sizes["train_rows"])
-        steps += [partial(_fit_pipeline, laid_out, candidate) for candidate in pipelines]
+        steps += [partial(_fit_pipeline, series, laid_out, candidate) for candidate in pipelines]
     return reduce(or_, side_by_side(train.sparkSession, steps))
 
 
-def _fit_pipeline(train: DataFrame, candidate: Candidate) -> dict[Candidate, Model]:
+def _fit_pipeline(series: SplitSeries, laid_out: DataFrame, candidate: Candidate) -> dict[Candidate, Model]:
+    if candidate.model_name == LINEAR and not is_well_conditioned(laid_out, series.sizes["train_rows"]):
+        log.warning("The features are nearly dependent; least squares is solved by singular value decomposition")
+        return fit_in_tasks(series.part(TRAIN), [candidate])
     try:
-        return {candidate: build_pipeline(candidate).fit(train)}
+        return {candidate: build_pipeline(candidate).fit(laid_out)}
     except IllegalArgumentException as error:
         log.warning("%s candidate %d failed: %s", candidate.model_name, candidate.number, error)
         return {}

@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.models.forest import Forest, ShardedForest, forest_from_table
+from tillcast.models.linear import LinearModel
 from tillcast.models.seasonal import SeasonalModel
 from tillcast.schemas import TREE
 from tillcast.sources import files
@@ -19,7 +20,7 @@ from tillcast.sources.tables import read_table, write_table
 _METADATA = "metadata.json"
 _PIPELINE = "pipeline"
 _TREES = "trees"
-_SEASONAL = "seasonal.json"
+_DOCUMENTS = {"linear.json": LinearModel, "seasonal.json": SeasonalModel}
 
 
 class Model(Protocol):
@@ -49,7 +50,7 @@ def load_model(spark: SparkSession, path: str) -> Model:
         return PipelineModel.load(path)
     if content == _TREES:
         return forest_from_table(read_table(spark, path, TREE))
-    return SeasonalModel(**files.read_json(spark, path))
+    return _DOCUMENTS[content](**files.read_json(spark, path))
 
 
 def _metadata(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -61,9 +62,10 @@ def _write_content(spark: SparkSession, model: Model, slot: str) -> str:
     if isinstance(model, PipelineModel):
         model.write().overwrite().save(f"{slot}/{_PIPELINE}")
         return _PIPELINE
-    if isinstance(model, SeasonalModel):
-        files.write_json(spark, f"{slot}/{_SEASONAL}", asdict(model))
-        return _SEASONAL
+    for document, model_type in _DOCUMENTS.items():
+        if isinstance(model, model_type):
+            files.write_json(spark, f"{slot}/{document}", asdict(model))
+            return document
     if isinstance(model, Forest):
         trees = pa.table({"tree_id": pa.array(range(len(model.trees)), pa.int64()), "nodes": model.trees})
         write_table(spark.createDataFrame(trees), f"{slot}/{_TREES}")

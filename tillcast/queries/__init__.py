@@ -3,3 +3,37 @@
 The data folder is only read. Jobs write to a new folder beneath `spark.checkpoint.dir` and return what they wrote.
 Beside each module, a `*_sql` module states the same results in DuckDB's SQL, for the tests to compare with.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "ingest",
+    "cleaning",
+    "sales",
+    "estimates",
+    "features",
+    "forecasting",
+    "training",
+    "evaluation",
+    "tracking",
+    "serving",
+    "monitoring",
+    "feed",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of the topic modules, by name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
