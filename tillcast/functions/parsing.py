@@ -61,11 +61,17 @@ def parse_iso_timestamp(text: Column) -> Column:
 def parse_json(text: Column, schema: str) -> Column:
     """The text as exactly one standard JSON document of the given type.
 
-    `from_json` stops at the end of the first value and so accepts torn lines that were glued together. Parsing
-    the text as the first of two list elements makes it read on to the end.
+    `from_json` stops at the end of the first value and so accepts torn lines that were glued together. The text is
+    therefore put in an envelope that ends with its checksum, which only a parse of all of the text can reach.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STANDARD_JSON)
-    return with_value(pair, lambda parsed: F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), parsed[0]))
+    checksum = F.xxhash64(text)
+    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"checksum":'), checksum.cast("string"), F.lit("}"))
+
+    def only_document(parsed: Column) -> Column:
+        return F.when((parsed["checksum"] == checksum) & (F.size(parsed["documents"]) == 1), parsed["documents"][0])
+
+    parsed = F.from_json(envelope, f"documents array<{schema}>, checksum bigint", _STANDARD_JSON)
+    return with_value(parsed, only_document)
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:

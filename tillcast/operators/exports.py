@@ -22,8 +22,14 @@ _CONVERSIONS = {
 }
 # All fields are read as text, so the reader reports a line as corrupt only for its number of fields.
 _FIELDS = ddl(dict.fromkeys([*RAW_LINE, "corrupt"], "string"))
-# Quotes are escaped by doubling. Beyond maxColumns the reader fails the task instead of reporting the line.
-_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "corrupt", "maxColumns": "1000000"}
+_DIALECT = {
+    # Quotes are escaped by doubling and by nothing else; by default the reader would swallow NUL characters.
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "columnNameOfCorruptRecord": "corrupt",
+    # Beyond this many fields the reader fails the task instead of reporting the line.
+    "maxColumns": "1000000",
+}
 
 
 def parse_exports(lines: DataFrame) -> DataFrame:

@@ -26,12 +26,15 @@ def parse_log(lines: DataFrame) -> DataFrame:
     document = F.col("document")
     parsed = lines.withColumn("document", evaluated_once(parse_json(F.col("json_text"), struct_of(LOG_DOCUMENT))))
     timed = parsed.withColumn("logged_at", evaluated_once(parse_iso_timestamp(document["timestamp"])))
+    # The typed parse can step over a broken string and leave its field null. Only such lines need a second look.
+    is_json = document["event_date"].isNotNull() | F.json_object_keys("json_text").isNotNull()
+    is_entry = F.col("logged_at").isNotNull() & is_finite(document["prediction"]).eqNullSafe(True) & is_json
     return timed.select(
         *LOG_LINE,
         "logged_at",
         parse_day(F.substring(document["event_date"], 1, 10)).alias("event_date"),
         *[f"document.{name}" for name in ("prediction", "origin", "request_id", "record_no")],
-        (F.col("logged_at").isNotNull() & is_finite(document["prediction"]).eqNullSafe(True)).alias("is_entry"),
+        is_entry.alias("is_entry"),
     )
 
 

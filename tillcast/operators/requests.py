@@ -17,7 +17,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     """Add the parsed `records`, their `record_count`, the number of `bad_records` and the `outcome`.
 
     A payload that is no non-empty JSON list is a bad_payload and has no counts. One bad record rejects the whole
-    request.
+    request. JSON leaves the meaning of a repeated field open; here the last number given for a feature counts.
     """
     records = F.col("records")
     parsed = requests.select("*", evaluated_once(_records(F.col("payload"))).alias("records"))
@@ -60,11 +60,20 @@ def _records(payload: Column) -> Column:
     """The payload's elements as records; a field of the wrong JSON type is null.
 
     An element that is no object fails the typed parse of the whole list. Only then is the payload read again, as
-    a list of anything, to tell a list with bad elements from text that is no list.
+    a list of variants, to tell a list with bad elements from text that is no list. Variants in turn refuse an
+    object that repeats a field, so the last and slowest resort looks up each element by its position.
     """
     record = struct_of(REQUEST_RECORD)
-    one_by_one = F.transform(parse_json(payload, "array<variant>"), lambda item: parse_json(F.to_json(item), record))
-    return F.coalesce(parse_json(payload, f"array<{record}>"), one_by_one)
+
+    def if_object(item: Column, position: Column) -> Column:
+        day = F.call_function("get_json_object", payload, F.format_string("$[%d].event_date", position))
+        return F.when(day.isNotNull(), parse_json(item, record))
+
+    return F.coalesce(
+        parse_json(payload, f"array<{record}>"),
+        F.transform(parse_json(payload, "array<variant>"), lambda item: parse_json(F.to_json(item), record)),
+        F.transform(parse_json(payload, "array<string>"), if_object),
+    )
 
 
 def _is_sound(record: Column) -> Column:
