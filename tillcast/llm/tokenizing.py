@@ -6,12 +6,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillcast.llm.arrays import binary_array, bounds_of, flat_bytes, ragged_range, text_portions
 
 TEXT_BYTES_AT_ONCE = 1 << 23
-FRAGMENT_BYTES_PER_CALL = 1 << 11
+FRAGMENT_BYTES_PER_CALL = 1 << 12
 MAX_REMEMBERED_FRAGMENTS = 1 << 20
 MAX_REMEMBERED_IDS = 1 << 24
 
@@ -29,6 +30,11 @@ SEPARABLE = (
 )
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# The UTF-8 bytes of one word of Latin-1 letters, which both kinds hand to their model in one piece.
+PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"
+# Byte-level vocabularies spell the bytes that do not print with the characters from 256 on.
+UNPRINTABLE = [*range(33), *range(127, 161), 173]
+BYTE_SPELLING = np.array([256 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte for byte in range(256)], "<u2")
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -50,6 +56,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._folds = definition["normalizer"] is not None
         self._end_id = end_id
         self._forget()
 
@@ -62,29 +69,47 @@ class Encoder:
         is_start[text_bounds] = True
         cuts = np.flatnonzero(is_start)
         entries = self._look_up(binary_array(data, cuts))
-        lengths = np.diff(self._bounds)[entries]
-        ids = self._ids[ragged_range(self._bounds[entries], lengths)]
+        starts, lengths = self._extents.take(entries, axis=0).T
+        ids = self._ids.take(ragged_range(starts, lengths))
         bounds = bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     def _forget(self) -> None:
         self._fragments = pa.array([], pa.binary())
-        self._ids, self._bounds = np.empty(0, "<u4"), np.zeros(1, np.int64)
+        self._ids, self._extents = np.empty(0, "<u4"), np.empty((0, 2), np.int32)
 
     def _look_up(self, fragments: pa.Array) -> np.ndarray:
+        """The row of `_extents` that tells where each fragment's ids start and how many they are."""
         known = len(self._fragments)
         coded = pa.concat_arrays([self._fragments, fragments]).dictionary_encode()
         new = coded.dictionary[known:]
-        ids, lengths = [self._ids], [np.diff(self._bounds)]
-        for portion in text_portions(new, FRAGMENT_BYTES_PER_CALL):
-            words = [word.decode(errors="replace") for word in new[portion].to_numpy(zero_copy_only=False)]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
-        self._fragments = coded.dictionary
-        self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(lengths))
+        is_plain = pc.match_substring_regex(new, PLAIN_WORD).to_numpy(zero_copy_only=False) & self._separable
+        ids, extents, end = [self._ids], np.empty((len(new), 2), np.int32), len(self._ids)
+        for chosen, tokenize in ((is_plain, self._tokenize_plain), (~is_plain, self._tokenize_any)):
+            rows, texts = np.flatnonzero(chosen), new.filter(chosen)
+            for portion in text_portions(texts, FRAGMENT_BYTES_PER_CALL):
+                found, lengths = tokenize(texts[portion].to_numpy(zero_copy_only=False))
+                extents[rows[portion]] = np.column_stack([end + bounds_of(lengths)[:-1], lengths])
+                ids.append(np.array(found, "<u4"))
+                end += len(found)
+        self._fragments, self._ids = coded.dictionary, np.concatenate(ids)
+        self._extents = np.concatenate([self._extents, extents])
         return coded.indices.to_numpy()[known:]
 
+    def _tokenize_any(self, fragments: np.ndarray) -> tuple[list[int], np.ndarray]:
+        texts = [fragment.decode(errors="replace") for fragment in fragments]
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        return encoding.ids, np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
+
+    def _tokenize_plain(self, words: np.ndarray) -> tuple[list[int], np.ndarray]:
+        """Plain words go straight to the library's model, which spares its tracking of offsets: most of its time."""
+        text = b"|".join(words)
+        if self._folds:
+            text = text.decode().lower().replace(" ", "").encode()
+        spelled = BYTE_SPELLING.take(np.frombuffer(text, np.uint8)).tobytes().decode("utf-16-le").split("|")
+        tokens = list(map(self._tokenizer.model.tokenize, spelled))
+        return [token.id for word in tokens for token in word], np.fromiter(map(len, tokens), np.int64)
+
 
 def _fragment_starts(data: np.ndarray) -> np.ndarray:
     """Where text may be cut: before the space that leads a word, after a letter, and around a lone line break."""
