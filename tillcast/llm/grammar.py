@@ -103,11 +103,17 @@ def _replace_pairs(sequence: np.ndarray, first_symbol: int, room: int) -> tuple[
 
 
 def _most_frequent(pairs: np.ndarray, room: int) -> np.ndarray:
+    """Ties go by hash, so that the pairs of a repeated passage do not each wait for their neighbour."""
     ordered = np.sort(pairs)
     bounds = run_bounds(ordered)
     frequent = np.flatnonzero(np.diff(bounds) >= MIN_USES)
-    by_count = np.argsort(bounds[frequent] - bounds[frequent + 1], kind="stable")
-    return ordered[bounds[frequent[by_count[:room]]]]
+    values, counts = ordered[bounds[frequent]], bounds[frequent + 1] - bounds[frequent]
+    return values[np.lexsort((_slots(values ^ values >> 7), -counts))[:room]]
+
+
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    bits = 8 * pairs.itemsize
+    return pairs * pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits)) >> (bits - TABLE_BITS)
 
 
 def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,11 +124,9 @@ def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.
     """
     if not len(chosen):
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    bits = 8 * pairs.itemsize
-    factor, shift = pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits)), bits - TABLE_BITS
     table = np.zeros(1 << TABLE_BITS, np.uint16)
-    np.maximum.at(table, chosen * factor >> shift, np.arange(len(chosen), 0, -1, dtype=np.uint16))
-    priority = table.take(pairs * factor >> shift)
+    np.maximum.at(table, _slots(chosen), np.arange(len(chosen), 0, -1, dtype=np.uint16))
+    priority = table.take(_slots(pairs))
     priority *= np.append(chosen, chosen[:1])[::-1].take(priority) == pairs
     strength = np.pad(2 * priority, 1)
     strength[1::2] += 1
