@@ -5,7 +5,7 @@ by length so that each finds its own place in them. One plan covers the whole co
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import binary_array, bounds_of, ragged_range, small_batches
-from tillcast.llm.packing_plan import Layouts, plan_layouts
+from tillcast.llm.packing_plan import Layouts, best_layouts
 from tillcast.llm.rows import columns_of
 from tillcast.llm.tokenizing import TEXT_BYTES_AT_ONCE, Encoder
 from tillcast.operators.ranking import rank_all
@@ -33,12 +33,14 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int)
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256, large_share: float = 0.3) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, groups: int = 256, large_shares: Sequence[float] = (0.45, 0.25)
+) -> DataFrame:
     """Add or replace each piece's `sequence_id` and its `offset` there, both gapless from 0.
 
-    Every `length` must lie between 1 and the capacity. Pieces above `large_share` of it are rounded up within `groups`
-    groups and packed by the best configurations; the others fill the gaps. Pieces of equal length are dealt by a hash
-    of their values, so reruns agree.
+    Every `length` must lie between 1 and the capacity. Pieces above one of the `large_shares` of it are rounded up
+    within `groups` groups and packed by the best configurations; the others fill the gaps. Pieces of equal length are
+    dealt by a hash of their values, so reruns agree.
     """
     carried = columns_of(pieces, ["sequence_id", "offset"])
     rows = pieces.select(
@@ -51,7 +53,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256, large_share
     histogram = dict(rows.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
-    runs = _runs(plan_layouts(histogram, capacity, groups, large_share))
+    runs = _runs(best_layouts(histogram, capacity, groups, large_shares))
 
     @F.arrow_udf("struct<sequence_id: long, offset: long>")
     def locate(places: pa.Array) -> pa.Array:

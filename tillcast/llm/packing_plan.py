@@ -5,7 +5,7 @@ the capacity, not on the number of pieces.
 """
 
 from collections import Counter, deque
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 
@@ -14,6 +14,21 @@ Layouts = Counter[tuple[int, ...]]
 
 TOLERANCE = 1e-9
 PIVOTS_PER_SIZE = 40
+NEGLIGIBLE_WASTE = 0.0005
+
+
+def best_layouts(histogram: Mapping[int, int], capacity: int, groups: int, large_shares: Sequence[float]) -> Layouts:
+    """The plan with the fewest sequences among those for several meanings of large, tried until one wastes nothing.
+
+    Rounding costs less the fewer pieces are large, but leaves more to best fit; which is better depends on the lengths.
+    """
+    fewest_possible = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    plans = []
+    for share in large_shares:
+        plans.append(plan_layouts(histogram, capacity, groups, share))
+        if plans[-1].total() <= (1 + NEGLIGIBLE_WASTE) * fewest_possible:
+            break
+    return min(plans, key=Counter.total)
 
 
 def plan_layouts(histogram: Mapping[int, int], capacity: int, groups: int, large_share: float) -> Layouts:
