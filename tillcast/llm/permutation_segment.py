@@ -8,6 +8,8 @@ from tillcast.llm.arrays import bounds_of
 
 CELLS_AT_ONCE = 1 << 21
 FIRST_DEPTH_PER_NEIGHBOUR = 8
+# Closeness is raised by this many deviations before it is scaled, so that a long vector of middling closeness is tried.
+BENEFIT_OF_DOUBT = 1.5
 
 
 def directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -35,7 +37,7 @@ def inverted_files(orders: np.ndarray, pivots: int) -> tuple[np.ndarray, np.ndar
 
 @dataclass(frozen=True)
 class Segment:
-    """Vectors by ascending id, their `lengths` as seen from the centre, and per pivot its vectors and their positions."""
+    """Vectors by ascending id, their `lengths` from the centre, and per pivot its vectors and their positions."""
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -68,7 +70,7 @@ class Segment:
         its depth doubles until a doubling no longer changes the best k, if need be to the whole segment.
         """
         closeness = self.closeness(order)
-        ranking = np.argsort((closeness.mean() - closeness) * self.lengths)
+        ranking = np.argsort((closeness.mean() - BENEFIT_OF_DOUBT * closeness.std() - closeness) * self.lengths)
         ranking = ranking[self.ids[ranking] != query_id]
         best, scores = ranking[:0], np.empty(0)
         done, depth = 0, FIRST_DEPTH_PER_NEIGHBOUR * k
