@@ -124,10 +124,11 @@ def _inherit_marks(blocks: list[Block], elements: list[Element]) -> None:
 
 
 def _main_container(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """The main container and everything in it."""
-    container = {}
+    """The main container and everything in it. A table cell that holds further blocks is one of a page's columns."""
+    container, columns = {}, {element.parent for element in elements[1:] if element.parent.tag == "td"}
     for element in elements:
-        container[element] = container[element.parent] if element.tag in GROUPING else element
+        only_groups = element.tag in GROUPING and element not in columns
+        container[element] = container[element.parent] if only_groups else element
     weights = Counter()
     for block in blocks:
         alone = block.element.parent and block.element.words == block.plain_words
