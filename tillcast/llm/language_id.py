@@ -138,7 +138,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     counts = defaultdict(lambda: np.zeros(BUCKETS + SCRIPT_COUNT, np.int64))
     for batch in small_batches(batches, "text", SCORES_AT_ONCE // 8):
         for lang in batch["lang"].unique():
-            words, features = Words.of(batch["text"].filter(pc.equal(batch["lang"], lang)), script_of), counts[str(lang)]
+            words = Words.of(batch["text"].filter(pc.equal(batch["lang"], lang)), script_of)
+            features = counts[lang.as_py()]
             features[BUCKETS:] += np.bincount(words.scripts, words.lengths, SCRIPT_COUNT).astype(np.int64)
             for portion in portions(words.lengths, LETTERS_AT_ONCE):
                 features[:BUCKETS] += np.bincount(words.grams(portion)[0].ravel(), minlength=BUCKETS)

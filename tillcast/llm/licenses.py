@@ -38,7 +38,7 @@ def scan_licenses(
     exactly, and every such place is reported, overlapping or not. Longer ones must reach `min_similarity`.
 
     A null or empty text has no words and no matches. Ids are only passed on, and repeated rows are each answered.
-    Matches at one place go by template. Other columns are ignored, and an empty table gives no rows.
+    Of matches at one place the shorter leads. Other columns are ignored, and an empty table gives no rows.
     """
     patterns = _patterns(docs.sparkSession, templates, min_similarity)
     gram_sizes = sorted({min(len(_words(template.text)), GRAM_WORDS) for template in templates})
