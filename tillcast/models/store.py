@@ -1,23 +1,19 @@
-"""Saving and loading models.
-
-A model's folder has two slots, `a` and `b`, and a `metadata.json` that names the current one and what it holds.
-"""
+"""Saving and loading models. A model's folder is kept by `snapshots`, whose pointer tells what the slot holds."""
 
 from dataclasses import asdict
 from typing import Protocol
 
-import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.models.forest import Forest, ShardedForest, forest_from_table
+from tillcast.models.forest import StoredForest, forest_from_table
 from tillcast.models.linear import LinearModel
 from tillcast.models.seasonal import SeasonalModel
 from tillcast.schemas import TREE
 from tillcast.sources import files
+from tillcast.sources.snapshots import commit_pointer, current_pointer, next_pointer
 from tillcast.sources.tables import read_table, write_table
 
-_METADATA = "metadata.json"
 _PIPELINE = "pipeline"
 _TREES = "trees"
 _DOCUMENTS = {"linear.json": LinearModel, "seasonal.json": SeasonalModel}
@@ -31,18 +27,18 @@ class Model(Protocol):
 
 def save_model(spark: SparkSession, model: Model, folder: str, model_name: str) -> None:
     """Save a model in place of the folder's earlier one, which stays loadable until the new one is complete."""
-    slot = "b" if _metadata(spark, folder).get("slot") == "a" else "a"
-    content = _write_content(spark, model, f"{folder}/{slot}")
-    metadata = {"model_type": model_name, "path": f"{folder}/{slot}/{content}", "slot": slot, "content": content}
-    files.write_json(spark, f"{folder}/{_METADATA}", metadata)
+    pointer = next_pointer(spark, folder)
+    slot = f"{folder}/{pointer['slot']}"
+    content = _write_content(spark, model, slot)
+    commit_pointer(spark, folder, pointer | {"model_type": model_name, "path": f"{slot}/{content}", "content": content})
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
     """Load what `save_model` saved, a Spark ML pipeline saved by other means, or a bare table of trees."""
-    if metadata := _metadata(spark, path):
+    if metadata := current_pointer(spark, path):
         content = metadata["content"]
         path = f"{path}/{metadata['slot']}/{content}"
-    elif files.exists(spark, path):
+    elif files.exists(spark, path) and not files.exists(spark, f"{path}/{next_pointer(spark, path)['slot']}"):
         content = _PIPELINE if files.exists(spark, f"{path}/stages") else _TREES
     else:
         raise FileNotFoundError(f"No model at {path}")
@@ -53,11 +49,6 @@ def load_model(spark: SparkSession, path: str) -> Model:
     return _DOCUMENTS[content](**files.read_json(spark, path))
 
 
-def _metadata(spark: SparkSession, folder: str) -> dict[str, str]:
-    path = f"{folder}/{_METADATA}"
-    return files.read_json(spark, path) if files.exists(spark, path) else {}
-
-
 def _write_content(spark: SparkSession, model: Model, slot: str) -> str:
     if isinstance(model, PipelineModel):
         model.write().overwrite().save(f"{slot}/{_PIPELINE}")
@@ -66,11 +57,7 @@ def _write_content(spark: SparkSession, model: Model, slot: str) -> str:
         if isinstance(model, model_type):
             files.write_json(spark, f"{slot}/{document}", asdict(model))
             return document
-    if isinstance(model, Forest):
-        trees = pa.table({"tree_id": pa.array(range(len(model.trees)), pa.int64()), "nodes": model.trees})
-        write_table(spark.createDataFrame(trees), f"{slot}/{_TREES}")
-        return _TREES
-    if isinstance(model, ShardedForest):
+    if isinstance(model, StoredForest):
         write_table(model.trees, f"{slot}/{_TREES}")
         return _TREES
     raise TypeError(f"Cannot save a {type(model).__name__}")

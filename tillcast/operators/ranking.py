@@ -3,7 +3,7 @@
 Every `order` must be total, that is end in a key, for places to be repeatable.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(ordered.withColumns(labels))
 
 
-def rank_all(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+def rank_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Give every row of a table of any size its `place`: its position in its range plus the ranges before it."""
     ranges = in_ranges(rows, order)
     sizes = ranges.groupBy("range_no").agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
@@ -54,3 +54,13 @@ def rank_all(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     shifts = sizes.select("range_no", (last_place - F.col("last_serial")).alias("shift"))
     place = F.col("serial") + F.col("shift")
     return ranges.join(F.broadcast(shifts), "range_no").select(*rows.columns, place.alias("place"))
+
+
+def equal_ranges(rows: DataFrame, column: str, count: int) -> Iterator[tuple[int, int, DataFrame]]:
+    """Cut the span of an integer column into up to `count` equal ranges: each one's first and last value, and rows."""
+    first, last = rows.agg(F.min(column), F.max(column)).first()
+    if first is not None:
+        width = (last - first) // count + 1
+        for start in range(first, last + 1, width):
+            end = min(start + width - 1, last)
+            yield start, end, rows.where(F.col(column).between(start, end))

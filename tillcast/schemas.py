@@ -47,12 +47,14 @@ FEATURES = {
 DAILY_REVENUE = {"event_date": "date", "target": "double"}
 FEATURE_ROW = DAILY_REVENUE | FEATURES
 PREDICTION = DAILY_REVENUE | {"prediction": "double"}
+EXPLANATION = dict.fromkeys(["prediction", "base_value", *(f"effect_{name}" for name in FEATURES)], "double")
 ACTUAL = {"event_date": "date", "actual": "double"}
 
 SCORE_REQUEST = {"request_id": "bigint", "received_at": "timestamp_ntz", "payload": "string"}
 REQUEST_RECORD = {"event_date": "string"} | dict.fromkeys(FEATURES, "double")
 
 LOG_LINE = {"entry_no": "bigint", "json_text": "string"}
+LOG_ENTRY = {"entry_no": "bigint", "logged_at": "timestamp_ntz", "event_date": "date", "prediction": "double"}
 LOG_DOCUMENT = {
     "timestamp": "string",
     "event_date": "string",

@@ -2,10 +2,19 @@
 
 import json
 import re
+from collections.abc import Iterator
 from typing import Any
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class DamagedFileError(OSError):
+    """A file does not match its checksum, as when its writer was stopped."""
+
 
 def plain_name(name: str) -> str:
     """The name, if it is safe as part of a path: it can neither leave its folder nor act as a pattern."""
@@ -26,6 +35,35 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or ())
 
 
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder that Spark does not hide; none if it is absent. The listing goes only as far as is read."""
+    system, location = _locate(spark, folder)
+    if system.exists(location):
+        entries = system.listStatusIterator(location)
+        while entries.hasNext():
+            if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+                yield name
+
+
+def partition_folder(column: str, value: str) -> str:
+    """The name of the folder that Spark reads as this partition value. It cannot lead out of its table."""
+    escaped = re.sub(r"[^\w.\x80-\U0010FFFF-]", lambda match: f"%{ord(match[0]):02X}", value)
+    return f"{column}={escaped or _EMPTY_PARTITION}"
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of a column for which a folder has partitions."""
+    values = (name.partition("=")[2] for name in names_in(spark, folder) if name.startswith(f"{column}="))
+    return sorted({"" if value == _EMPTY_PARTITION else unquote(value, "latin-1") for value in values})
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a finished folder its final name, which must be free."""
+    (system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise FileExistsError(f"Could not publish {new_path}; is another writer at work?")
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write one small file, replacing an earlier one. An empty file serves as a marker."""
     system, location = _locate(spark, path)
@@ -44,6 +82,10 @@ def read_text(spark: SparkSession, path: str) -> str:
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        raise DamagedFileError(f"{path} is damaged") from error
     finally:
         stream.close()
 

@@ -34,17 +34,21 @@ class Layout:
     def test_predictions(self) -> str:
         return self.gold("test_predictions")
 
+    @property
+    def monitoring(self) -> str:
+        return f"{self.base}/monitoring"
+
     @property
     def actuals(self) -> str:
-        return f"{self.base}/monitoring/actuals"
+        return f"{self.monitoring}/actuals"
 
     @property
     def prediction_log(self) -> str:
-        return f"{self.base}/monitoring/prediction_log"
+        return f"{self.monitoring}/prediction_log"
 
     @property
     def rejected_requests(self) -> str:
-        return f"{self.base}/monitoring/rejected_requests"
+        return f"{self.monitoring}/rejected_requests"
 
     @property
     def runs(self) -> str:
