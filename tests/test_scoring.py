@@ -1,15 +1,17 @@
 """Scoring with a table of trees, one day or several days ahead."""
 
+from types import SimpleNamespace
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, daily, day, run_sql, stump, tuples
-from tillcast.models.forest import Forest, ShardedForest, forest_from_table
+from tests.support import assert_same_rows, daily, day, run_sql, stump, tuples, write_parquet
+from tillcast.models.forest import forest_from_table
 from tillcast.models.recursive import forecast_ahead
 from tillcast.models.store import load_model, save_model
 from tillcast.queries import features_sql, forecasting
-from tillcast.schemas import DAILY_REVENUE, FEATURES, TREE, TREE_NODE
+from tillcast.schemas import DAILY_REVENUE, FEATURES, TREE, TREE_NODE, ddl
 from tillcast.sources.inputs import input_path
 from tillcast.sources.tables import constant_rows
 
@@ -21,23 +23,33 @@ def trees(spark):
     return constant_rows(spark, TREE, TREES)
 
 
-@pytest.mark.parametrize(("limit", "kind"), [(7, Forest), (4, ShardedForest)])
-def test_rows_go_left_up_to_the_threshold_whether_or_not_the_forest_fits_a_broadcast(spark, trees, limit, kind):
+@pytest.mark.parametrize("limit", [7, 4, 2])
+def test_rows_of_a_batch_or_stream_go_left_up_to_the_threshold_in_any_number_of_shards(spark, trees, tmp_path, limit):
     forest = forest_from_table(trees, max_broadcast_nodes=limit)
-    assert isinstance(forest, kind)
-    rows = constant_rows(spark, FEATURES, [(lag, *[1] * 11) for lag in (3.0, 3.0, 3.000001, None)])
-    scored = forest.transform(rows)
+    rows = [(lag, *[1] * 11) for lag in (3.0, 3.0, 3.000001, None)]
+    scored = forest.transform(constant_rows(spark, FEATURES, rows))
     assert scored.columns == [*FEATURES, "prediction"]
     assert_same_rows(scored.select("lag_1", "prediction"), [(3.0, 5.0), (3.0, 5.0), (3.000001, 15.0), (None, None)])
 
+    write_parquet(tmp_path / "in" / "rows.parquet", FEATURES, rows)
+    stream = forest.transform(spark.readStream.schema(ddl(FEATURES)).parquet(str(tmp_path / "in"))).writeStream
+    stream.trigger(availableNow=True).start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/c").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), scored)
 
-def test_no_shard_exceeds_the_broadcast_limit(spark, trees, tmp_path):
-    sharded = forest_from_table(trees, max_broadcast_nodes=4)
-    assert sharded.shards == [(-2, -2), (7, 90)]
+
+def test_a_shard_exceeds_the_broadcast_limit_only_for_a_single_tree(spark, trees, tmp_path):
+    for limit, expected in {4: [[3], [3, 1]], 2: [[3], [3], [1]]}.items():
+        sharded = forest_from_table(trees, max_broadcast_nodes=limit)
+        assert [shard.value.value_lengths().to_pylist() for shard in sharded.shards] == expected
     save_model(spark, sharded, str(tmp_path), "Random Forest")
-    assert len(load_model(spark, str(tmp_path)).trees) == 3
-    with pytest.raises(ValueError, match="at most 2 can be broadcast"):
-        forest_from_table(trees, max_broadcast_nodes=2)
+    assert load_model(spark, str(tmp_path)).trees.count() == 3
+
+
+@pytest.mark.parametrize("limit", [7, 2])
+def test_each_move_is_credited_to_the_feature_of_its_split(spark, trees, limit):
+    rows = constant_rows(spark, FEATURES, [(9.0, *[1] * 11), (None, *[1] * 11)])
+    explained = forest_from_table(trees, max_broadcast_nodes=limit).explain(rows).drop(*FEATURES)
+    assert_same_rows(explained, [(15.0, 1.0, 40 / 3, *[0.0] * 4, 2 / 3, *[0.0] * 6), (None,) * 14])
 
 
 def test_a_missing_or_empty_model_is_an_error(spark, tmp_path):
@@ -69,7 +81,7 @@ def test_any_model_can_forecast_ahead(spark, trees):
     values = [float(value % 5) for value in range(33)]
     series = constant_rows(spark, {"series": "int"} | DAILY_REVENUE, daily(values, 1) + daily(values[:27], 2))
     forest = [[dict(zip(TREE_NODE, node, strict=True)) for node in nodes] for _, nodes in TREES]
-    assert_same_rows(
-        forecast_ahead(series, ShardedForest(trees, 3, [(-2, 90)]), ["series"], horizon=4),
-        [(1, *step) for step in brute_force.forecast_ahead(forest, values, day(32), 4)],
-    )
+    expected = [(1, *step) for step in brute_force.forecast_ahead(forest, values, day(32), 4)]
+    sharded = forest_from_table(trees, max_broadcast_nodes=4)
+    for model in (sharded, SimpleNamespace(transform=sharded.transform)):
+        assert_same_rows(forecast_ahead(series, model, ["series"], horizon=4), expected)

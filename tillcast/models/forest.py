@@ -4,21 +4,21 @@ Node 0 is a tree's root and a leaf has feature_index -1. A row goes left if its
 The prediction is the mean, over all trees, of the leaves reached; it is null if a feature is missing.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.schemas import FEATURES, TREE_NODE
-from tillcast.sources.scratch import materialize
+from tillcast.schemas import EXPLANATION, FEATURES, TREE_NODE, struct_of
 
 LEAF = -1
 NODE_TYPE = pa.struct([(name, pa.int32() if kind == "int" else pa.float64()) for name, kind in TREE_NODE.items()])
-# A node takes 28 bytes, so a broadcast forest stays below 60 MB.
+# A node takes 28 bytes, so a shard of several trees stays below 60 MB.
 MAX_BROADCAST_NODES = 2_000_000
 
 # Pairs of row and tree that descend together; few enough to stay in the processor's cache.
@@ -26,11 +26,10 @@ _BLOCK_CELLS = 16_384
 
 
 class Forest:
-    """Trees that are small enough to be held in memory and broadcast. Scoring with them needs no shuffle."""
+    """Trees in the memory of a task."""
 
     def __init__(self, trees: pa.ListArray):
         self.trees = trees
-        self._broadcasts: dict[SparkContext, Broadcast] = {}
         nodes = {name: trees.flatten().field(name).to_numpy() for name in TREE_NODE}
         if not np.isin(nodes["feature_index"], range(LEAF, len(FEATURES))).all():
             raise ValueError("The nodes refer to unknown features")
@@ -51,67 +50,97 @@ class Forest:
         self._value = nodes["prediction"].repeat(2)
 
     def predict(self, features: np.ndarray) -> np.ndarray:
-        """Predictions for a matrix with one column per feature. All trees descend a level at a time."""
+        """Predictions for a matrix with one column per feature."""
         predictions = np.empty(len(features))
-        step = max(_BLOCK_CELLS // len(self._roots), 1)
-        for start in range(0, len(features), step):
-            block = np.ascontiguousarray(features[start : start + step])
-            row_starts = np.arange(len(block)) * block.shape[1]
-            node = self._roots[:, None].repeat(len(block), axis=1)
-            for _ in range(self._depth):
-                goes_right = _take(block, row_starts + _take(self._feature, node)) > _take(self._threshold, node)
-                node = _take(self._children, node + goes_right)
-            predictions[start : start + step] = _take(self._value, node.T).mean(axis=1)
+        for rows in self._blocks(len(features)):
+            *_, leaves = self._descend(features[rows])
+            predictions[rows] = _take(self._value, leaves.T).mean(axis=1)
         return predictions
 
-    def broadcast(self, spark: SparkSession) -> Broadcast:
-        """The trees on the executors. They are sent once, however many batches of a stream use them."""
-        context = spark.sparkContext
-        if context not in self._broadcasts:
-            self._broadcasts[context] = context.broadcast(self.trees)
-        return self._broadcasts[context]
+    def explain(self, features: np.ndarray) -> np.ndarray:
+        """Per row: the prediction, the mean of the roots, and what the splits on each feature have added to that."""
+        explained = np.zeros((len(features), 2 + features.shape[1]))
+        explained[:, 1] = self._value[self._roots].mean()
+        for rows in self._blocks(len(features)):
+            levels, effects = list(self._descend(features[rows])), explained[rows, 2:]
+            row_starts = np.arange(len(effects)) * effects.shape[1]
+            for parents, children in pairwise(levels):
+                cells = row_starts + _take(self._feature, parents)
+                credits = (_take(self._value, children) - _take(self._value, parents)) / len(self._roots)
+                effects += np.bincount(cells.ravel(), credits.ravel(), effects.size).reshape(effects.shape)
+            explained[rows, 0] = _take(self._value, levels[-1].T).mean(axis=1)
+        return explained
+
+    def _blocks(self, rows: int) -> Iterator[slice]:
+        step = max(_BLOCK_CELLS // len(self._roots), 1)
+        return (slice(start, start + step) for start in range(0, rows, step))
+
+    def _descend(self, features: np.ndarray) -> Iterator[np.ndarray]:
+        """The node of every tree and row at each level, from the roots to the leaves."""
+        block = np.ascontiguousarray(features)
+        row_starts = np.arange(len(block)) * block.shape[1]
+        yield (node := self._roots[:, None].repeat(len(block), axis=1))
+        for _ in range(self._depth):
+            goes_right = _take(block, row_starts + _take(self._feature, node)) > _take(self._threshold, node)
+            yield (node := _take(self._children, node + goes_right))
+
+
+@dataclass(frozen=True, eq=False)
+class StoredForest:
+    """A table of trees, broadcast in `shards` of checked size. Scoring is one lazy pass over a batch or a stream."""
+
+    trees: DataFrame
+    shards: Sequence[Broadcast]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the `prediction` column to a batch or a stream."""
-        trees = self.broadcast(rows.sparkSession)
+        """Add the `prediction` column."""
+        shards = self.shards
 
         @F.arrow_udf("double")
         def forest_prediction(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            forest = Forest(trees.value)
+            predict = across_shards(shards, Forest.predict)
             for batch in batches:
                 features = as_matrix(batch, len(FEATURES))
-                yield pa.array(forest.predict(features), mask=np.isnan(features).any(axis=1))
+                yield pa.array(predict(features), mask=np.isnan(features).any(axis=1))
 
         return rows.withColumn("prediction", forest_prediction(feature_array()))
 
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Add the `EXPLANATION`: the base value and the twelve effects sum to the prediction."""
+        shards = self.shards
 
-@dataclass(frozen=True, eq=False)
-class ShardedForest:
-    """Trees too large to broadcast at once. `shards` are ranges of tree_id, each of which is small enough."""
+        @F.arrow_udf(struct_of(EXPLANATION))
+        def forest_explanation(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            explain = across_shards(shards, Forest.explain)
+            for batch in batches:
+                features = as_matrix(batch, len(FEATURES))
+                is_missing = pa.array(np.isnan(features).any(axis=1))
+                yield pa.StructArray.from_arrays(list(explain(features).T), list(EXPLANATION), mask=is_missing)
 
-    trees: DataFrame
-    tree_count: int
-    shards: Sequence[tuple[int, int]]
+        return rows.withColumn("explained", forest_explanation(feature_array())).select(*rows.columns, "explained.*")
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the `prediction` column in one checkpointed pass per shard, with one shard in memory at a time."""
-        rows = rows.withColumn("_leaf_sum", F.lit(0.0))
-        for first_id, last_id in self.shards:
-            shard = _in_memory(self.trees.where(F.col("tree_id").between(first_id, last_id)))
-            leaf_sum = F.col("_leaf_sum") + F.col("prediction") * len(shard.trees)
-            rows = materialize(shard.transform(rows).withColumn("_leaf_sum", leaf_sum).drop("prediction"))
-        return rows.withColumn("prediction", F.col("_leaf_sum") / self.tree_count).drop("_leaf_sum")
-
-
-def forest_from_table(trees: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST_NODES) -> Forest | ShardedForest:
-    """The forest that a table of trees describes. It is taken into memory only after its size has been checked."""
-    sizes = trees.select("tree_id", F.size("nodes.feature_index").alias("size"))
-    tree_count, node_count = sizes.agg(F.count("*"), F.sum("size")).first()
-    if not tree_count:
+
+def forest_from_table(trees: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST_NODES) -> StoredForest:
+    """The forest that a table of trees describes. Nodes are counted first, and then fetched a shard at a time.
+
+    A tree that exceeds the limit on its own gets a shard to itself.
+    """
+    context, shards = trees.sparkSession.sparkContext, []
+    for first_id, last_id in _id_ranges(trees, max_broadcast_nodes):
+        shard = trees.where(F.col("tree_id").between(first_id, last_id)).toArrow().sort_by("tree_id")
+        shards.append(context.broadcast(Forest(shard["nodes"].combine_chunks()).trees))
+    if not shards:
         raise ValueError("The forest has no trees")
-    if node_count <= max_broadcast_nodes:
-        return _in_memory(trees)
-    return ShardedForest(trees, tree_count, _shards(sizes, max_broadcast_nodes))
+    return StoredForest(trees, shards)
+
+
+def across_shards(
+    shards: Sequence[Broadcast], measure: Callable[[Forest, np.ndarray], np.ndarray]
+) -> Callable[[np.ndarray], np.ndarray]:
+    """Within a task: a mean over the trees of one forest, extended to the trees of all shards."""
+    forests = [Forest(shard.value) for shard in shards]
+    trees = sum(len(forest.trees) for forest in forests)
+    return lambda features: sum(measure(forest, features) * (len(forest.trees) / trees) for forest in forests)
 
 
 def feature_array() -> Column:
@@ -142,20 +171,14 @@ def _depth(roots: np.ndarray, children: np.ndarray, is_leaf: np.ndarray) -> int:
     return depth
 
 
-def _in_memory(trees: DataFrame) -> Forest:
-    return Forest(trees.toArrow().sort_by("tree_id")["nodes"].combine_chunks())
-
-
-def _shards(sizes: DataFrame, max_nodes: int) -> list[tuple[int, int]]:
-    shards = []
-    room = 0
-    for tree_id, size in sizes.orderBy("tree_id").toLocalIterator():
-        if size > max_nodes:
-            raise ValueError(f"Tree {tree_id} has {size} nodes; at most {max_nodes} can be broadcast")
+def _id_ranges(trees: DataFrame, max_nodes: int) -> list[tuple[int, int]]:
+    ranges = []
+    room = -1
+    for tree_id, size in sorted(trees.select("tree_id", F.size("nodes.feature_index")).collect()):
         if size > room:
             first_id, room = tree_id, max_nodes
         else:
-            first_id, _ = shards.pop()
-        shards.append((first_id, tree_id))
+            first_id, _ = ranges.pop()
+        ranges.append((first_id, tree_id))
         room -= size
-    return shards
+    return ranges

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import calendar_features
-from tillcast.models.forest import Forest, as_matrix
+from tillcast.models.forest import Forest, StoredForest, across_shards, as_matrix
 from tillcast.models.store import Model
 from tillcast.operators.features import HISTORY_ROWS, LAGS, SERVING_FRAMES, Frames, features_after
 from tillcast.operators.ranking import top_k_per_group
@@ -36,7 +36,7 @@ def forecast_ahead(
         F.max("event_date").alias("last_day"),
         F.sort_array(F.collect_list(F.struct("event_date", "target")))["target"].alias("history"),
     )
-    extend = _extend_within_tasks if isinstance(model, Forest) else _extend_step_by_step
+    extend = _extend_within_tasks if isinstance(model, StoredForest) else _extend_step_by_step
     extended = extend(tails.where(F.size("history") == HISTORY_ROWS), model, horizon, frames)
 
     predictions = F.posexplode(F.slice("history", HISTORY_ROWS + 1, horizon)).alias("position", "prediction")
@@ -56,13 +56,13 @@ def _extend_step_by_step(tails: DataFrame, model: Model, horizon: int, frames: F
     return tails
 
 
-def _extend_within_tasks(tails: DataFrame, forest: Forest, horizon: int, frames: Frames) -> DataFrame:
-    """A broadcast forest can take all steps in one pass, for a whole batch of series at a time."""
-    trees = forest.broadcast(tails.sparkSession)
+def _extend_within_tasks(tails: DataFrame, forest: StoredForest, horizon: int, frames: Frames) -> DataFrame:
+    """A table of trees of any size can take all steps in one pass, for a whole batch of series at a time."""
+    shards = forest.shards
 
     @F.arrow_udf("array<double>")
     def extended(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        model = Forest(trees.value)
+        predict = across_shards(shards, Forest.predict)
         for history, calendar in batches:
             values = as_matrix(history, HISTORY_ROWS)
             dates = calendar.flatten().to_numpy().reshape(len(values), horizon, -1)
@@ -70,7 +70,7 @@ def _extend_within_tasks(tails: DataFrame, forest: Forest, horizon: int, frames:
                 short, long = values[:, -frames.short :], values[:, -frames.long :]
                 rolling = [short.mean(axis=1), short.std(axis=1, ddof=1), long.mean(axis=1)]
                 features = np.column_stack([*(values[:, -lag] for lag in LAGS), *rolling, dates[:, step]])
-                values = np.column_stack([values, model.predict(features)])
+                values = np.column_stack([values, predict(features)])
             offsets = pa.array(np.arange(len(values) + 1) * values.shape[1], pa.int32())
             yield pa.ListArray.from_arrays(offsets, values.ravel())
 
