@@ -1,8 +1,5 @@
 """What training stores, what it must not learn from, and how it treats failed fits and short histories."""
 
-import json
-from pathlib import Path
-
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -23,7 +20,9 @@ from tests.support import (
     write_inputs,
 )
 from tillcast.functions.metrics import error_metrics
-from tillcast.models.candidates import FOREST, GRIDS, LINEAR, MODEL_NAMES, SEASONAL, grid, with_spark_ml_boosting
+from tillcast.models.candidates import FOREST, GRIDS, LINEAR, MODEL_NAMES, SEASONAL, grid
+from tillcast.models.linear import fit_linear_table
+from tillcast.models.seasonal import fit_seasonal, fit_seasonal_table
 from tillcast.models.selection import SplitSeries, try_candidates, tune
 from tillcast.models.store import load_model
 from tillcast.operators.cleaning import silver_lines
@@ -34,6 +33,7 @@ from tillcast.plans.training import train_models
 from tillcast.queries import all_queries, features_sql, training
 from tillcast.schemas import DAILY_REVENUE, FEATURES, RAW_LINE
 from tillcast.sources.layout import Layout
+from tillcast.sources.snapshots import current_pointer
 from tillcast.sources.tables import constant_rows
 from tillcast.sources.tracking import run_table
 
@@ -81,7 +81,7 @@ def test_the_training_job_stores_what_it_compares(spark, tmp_path, series):
     for model_name, test_rmse in tuples(comparison.select("model_name", "rmse")):
         path = runs[model_name]["tags"]["model_path"]
         assert runs[model_name]["metrics"]["RMSE"] == pytest.approx(test_rmse, abs=1e-4)
-        assert json.loads(Path(path, "metadata.json").read_text())["model_type"] == model_name
+        assert current_pointer(spark, path)["model_type"] == model_name
         rescored = load_model(spark, path).transform(series.part(TEST)).select("event_date", "prediction")
         assert_same_rows(rescored, predictions.where(predictions["model_name"] == model_name).select(*rescored.columns))
 
@@ -115,13 +115,31 @@ def test_a_failed_candidate_is_reported_and_the_others_go_on(series, caplog):
     assert "Seasonal Trend candidate 1 failed" in caplog.text and "Random Forest candidate 1 failed" in caplog.text
 
 
-def test_boosting_can_be_left_to_spark_ml(series):
-    trial = try_candidates(series, with_spark_ml_boosting(SMALL_BOOSTING))
+def test_boosting_is_a_seeded_spark_ml_pipeline(series):
+    trial = try_candidates(series, SMALL_BOOSTING)
     (model,) = trial.models.values()
     assert isinstance(model, PipelineModel) and model.stages[-1].getNumTrees == 3
+    assert model.stages[-1].getSeed() == 42
     assert trial.errors(TEST).first()["rmse"] < 0.5 * series.rows.agg({"target": "std"}).first()[0]
 
 
+@pytest.mark.parametrize("candidate", GRIDS[SEASONAL][2:], ids=["additive", "multiplicative"])
+def test_normal_equations_summed_over_partitions_give_the_seasonal_model_of_one_task(series, candidate):
+    train = series.part(TRAIN).repartition(5)
+    days, targets = np.array(train.selectExpr("unix_date(event_date)", "target").collect()).T
+    across, within = fit_seasonal_table(train, **candidate.settings), fit_seasonal(days, targets, **candidate.settings)
+    assert across.predict(days + 30) == pytest.approx(within.predict(days + 30), rel=1e-6)
+
+
+@pytest.mark.parametrize("rows", [1, 2, 13, 100])
+def test_one_solver_fits_any_number_of_rows_over_partitions_despite_an_extreme_day(spark, rows):
+    values = 100 + np.random.default_rng(1).normal(0, 10, DAYS) + 3e9 * (np.arange(DAYS) == 60)
+    train = modelling_rows(constant_rows(spark, DAILY_REVENUE, daily(values))).orderBy("event_date").limit(rows)
+    fitted = fit_linear_table(train.repartition(4)).transform(train).toArrow().to_pylist()
+    exact = least_squares(feature_matrix(fitted), column(fitted), feature_matrix(fitted)) if rows > 2 else column(fitted)
+    assert column(fitted, "prediction") == pytest.approx(exact, rel=1e-6, abs=1e-7 * column(fitted).max())
+
+
 def test_dependent_features_still_give_a_least_squares_fit(spark):
     """All train days lie in one quarter, so that feature is constant."""
     short = shop(spark, trade(90))
@@ -140,7 +158,7 @@ def test_a_history_without_valid_days_gives_only_a_linear_forecast(spark, tmp_pa
 
 def test_without_lines_no_training_query_has_rows(spark, empty_dir, pool):
     queries = [query for query in all_queries().values() if query.__module__ == training.__name__]
-    assert list(pool.map(lambda query: query(spark, empty_dir).collect(), queries)) == [[]] * 15
+    assert list(pool.map(lambda query: query(spark, empty_dir).collect(), queries)) == [[]] * 16
 
 
 def test_every_family_copes_with_odd_lines_and_a_day_of_billions(spark, tmp_path, pool):

@@ -1,6 +1,6 @@
 """Revenue forecasters: fitting, choosing, saving and applying them.
 
 `selection` fits candidates to the shop's series and picks the best. `per_series` does so for every product or
-country, one series per group. `pipelines` holds the Spark ML estimators, which also fit one model to all series
+country, one series per group. `pipelines` fits a single model as a Spark job, to the shop's series or to all series
 together. Whatever can be saved has a `transform` method that adds a `prediction` column.
 """

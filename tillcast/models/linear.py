@@ -1,4 +1,8 @@
-"""Ordinary least squares for one series, within its task. It stays accurate for nearly dependent features."""
+"""Ordinary least squares by QR decomposition, which stays accurate for nearly dependent features.
+
+Any number of rows of intercept, features and target reduce to one triangular factor, and factors merge by being
+stacked and reduced again. The same solver therefore serves a series within its task and a table across a cluster.
+"""
 
 from dataclasses import dataclass
 
@@ -6,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.models.partial_fits import summarize
 from tillcast.schemas import FEATURES
 
 # Variation below this share of a feature's size is rounding noise, not information.
@@ -31,13 +36,41 @@ class LinearModel:
 
 def fit_linear(features: np.ndarray, targets: np.ndarray) -> LinearModel:
     """Fit without penalty. Constant or dependent features are no obstacle: the smallest solution is taken."""
-    centre = features.mean(axis=0)
-    spread = features.std(axis=0)
-    varies = spread > _NOISE * np.abs(features).max(axis=0)
-    standardized = (features[:, varies].astype(np.longdouble) - centre[varies]) / spread[varies]
-    weights = np.zeros(features.shape[1])
-    weights[varies] = _solve(standardized, targets - targets.mean()) / spread[varies]
-    return LinearModel(float(targets.mean() - centre @ weights), weights.tolist())
+    return _model_of(_factor_with_intercept(np.column_stack([features, targets])))
+
+
+def fit_linear_table(train: DataFrame) -> LinearModel:
+    """The same for rows with the features and a target, from one factor per task."""
+    factor = summarize(train, [*FEATURES, "target"], _factor_with_intercept, lambda *both: _factor(np.vstack(both)))
+    if not (factor[0, 0] and np.isfinite(factor).all()):
+        raise ValueError("The train rows are absent or not finite")
+    return _model_of(factor)
+
+
+def _factor_with_intercept(rows: np.ndarray) -> np.ndarray:
+    return _factor(np.column_stack([np.ones(len(rows)), rows]))
+
+
+def _factor(rows: np.ndarray) -> np.ndarray:
+    """The R of a QR decomposition, by modified Gram-Schmidt steps in extended precision."""
+    columns = np.array(rows.T, np.longdouble, order="C")
+    factor = np.zeros((len(columns), len(columns)), np.longdouble)
+    for number, column in enumerate(columns):
+        if length := np.sqrt(column @ column):
+            direction = column / length
+            factor[number, number:] = columns[number:] @ direction
+            columns[number:] -= np.outer(factor[number, number:], direction)
+    return factor
+
+
+def _model_of(factor: np.ndarray) -> LinearModel:
+    """The factor's first row holds the columns' means, and the others stand for the centred rows."""
+    means, centred = factor[0, 1:] / factor[0, 0], factor[1:, 1:] / factor[0, 0]
+    centre, spread = means[:-1], np.sqrt((centred[:, :-1] ** 2).sum(axis=0))
+    varies = np.flatnonzero(spread > _NOISE * np.abs(centre))
+    weights = np.zeros(len(centre))
+    weights[varies] = _solve(centred[:, varies] / spread[varies], centred[:, -1].astype(float)) / spread[varies]
+    return LinearModel(float(means[-1] - centre @ weights), weights.tolist())
 
 
 def _solve(design: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -5,31 +5,27 @@ series and each group is fitted within its task. The rows are daily totals, so a
 calendar day, even for a product or country with most of the trade.
 """
 
-import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models.candidates import BOOSTING, FOREST, LINEAR, SEASONAL, Candidate
-from tillcast.models.forest import NODE_TYPE, Forest, as_matrix, feature_array
+from tillcast.models.candidates import BOOSTING, FIT_ERRORS, FOREST, LINEAR, SEASONAL, Candidate
+from tillcast.models.forest import Forest, as_matrix, feature_array
 from tillcast.models.linear import LinearModel, fit_linear
 from tillcast.models.seasonal import SeasonalModel, fit_seasonal
 from tillcast.models.trees import fit_boosting, fit_forest
 from tillcast.operators.splits import SPLITS, TEST, TRAIN, VALID
-from tillcast.runtime import log
-from tillcast.schemas import FEATURES, TREE, ddl
+from tillcast.schemas import FEATURES, ddl
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import arrow_schema
 
 SeriesModel = LinearModel | Forest | SeasonalModel
 
 _LEARNERS = {LINEAR: fit_linear, FOREST: fit_forest, BOOSTING: fit_boosting, SEASONAL: fit_seasonal}
-# What a learner raises for data or settings that it cannot use. Anything else is a fault and fails the job.
-_FIT_ERRORS = (ValueError, ArithmeticError)
 
 _SCORE = {
     "model_name": "string",
@@ -46,7 +42,6 @@ _OF_CHOSEN_FIT = {
     "intercept": "double",
     "coefficients": "array<double>",
 }
-_MODEL = {"position": "int", "failure": "string", "parameters": "string", "trees": f"array<{TREE['nodes']}>"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -106,42 +101,6 @@ def fit_each_series(
     return SeriesFits(materialize(groups.applyInArrow(fit_group, ddl(columns))), tuple(keys))
 
 
-def fit_in_tasks(train: DataFrame, candidates: Sequence[Candidate]) -> dict[Candidate, SeriesModel]:
-    """Fit the candidates to all rows of a single series, a task for each; failures are left out."""
-    if not candidates:
-        return {}
-
-    def fit_group(group: pa.Table) -> pa.Table:
-        failure = parameters = None
-        trees = pa.nulls(1, pa.list_(pa.list_(NODE_TYPE)))
-        try:
-            model = _Series(group).learn(candidates[group["position"][0].as_py()], *SPLITS)
-        except _FIT_ERRORS as error:
-            failure = str(error)
-        else:
-            if isinstance(model, Forest):
-                trees = pa.ListArray.from_arrays([0, len(model.trees)], model.trees)
-            else:
-                parameters = json.dumps(asdict(model))
-        texts = [pa.array([text], pa.string()) for text in (failure, parameters)]
-        return pa.table([group["position"][:1], *texts, trees], names=list(_MODEL))
-
-    position = F.explode(F.sequence(F.lit(0), F.lit(len(candidates) - 1))).alias("position")
-    copies = train.select(position, *_series_columns(candidates)).repartitionById(len(candidates), "position")
-    fits = copies.groupBy("position").applyInArrow(fit_group, ddl(_MODEL)).toArrow()
-    models = {}
-    for fit, trees in zip(fits.drop_columns("trees").to_pylist(), fits["trees"], strict=True):
-        candidate = candidates[fit["position"]]
-        if fit["failure"] is not None:
-            log.warning("%s candidate %d failed: %s", candidate.model_name, candidate.number, fit["failure"])
-        elif trees.is_valid:
-            models[candidate] = Forest(trees.values)
-        else:
-            model_type = LinearModel if candidate.model_name == LINEAR else SeasonalModel
-            models[candidate] = model_type(**json.loads(fit["parameters"]))
-    return models
-
-
 def _series_columns(candidates: Sequence[Candidate]) -> list[Column | str]:
     columns = [F.unix_date("event_date").alias("day"), "split", "target"]
     if any(candidate.model_name != SEASONAL for candidate in candidates):
@@ -191,7 +150,7 @@ def _compete(series: _Series, family: Sequence[Candidate], refit: bool) -> list[
     for candidate, fit in fits.items():
         try:
             model, predictions = series.learn_and_predict(candidate, TRAIN)
-        except _FIT_ERRORS as error:
+        except FIT_ERRORS as error:
             fit["failure"] = str(error)
         else:
             results[candidate] = model, predictions
@@ -204,7 +163,7 @@ def _compete(series: _Series, family: Sequence[Candidate], refit: bool) -> list[
     if refit:
         try:
             model, predictions = series.learn_and_predict(best, TRAIN, VALID)
-        except _FIT_ERRORS as error:
+        except FIT_ERRORS as error:
             fits[best]["failure"] = f"Kept the fit to the train rows: {error}"
     is_test = series.rows_in[TEST]
     fits[best].update(

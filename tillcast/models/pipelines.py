@@ -1,17 +1,18 @@
-"""Spark ML pipelines from the twelve feature columns to a prediction, for training rows of any number."""
+"""Fitting one model to training rows of any number, as a Spark job. Forests and boosting are Spark ML pipelines."""
 
 from collections.abc import Sequence
 from math import ceil
 
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.ml.stat import Correlation
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models.candidates import BOOSTING, FOREST, LINEAR, SEED, SIGNIFICANT_DIGITS, Candidate
+from tillcast.models.candidates import BOOSTING, FOREST, LINEAR, SEASONAL, SEED, SIGNIFICANT_DIGITS, Candidate
+from tillcast.models.linear import fit_linear_table
+from tillcast.models.seasonal import fit_seasonal_table
+from tillcast.models.store import Model
 from tillcast.schemas import FEATURE_ROW, FEATURES
 from tillcast.sources.scratch import materialize
 
@@ -19,14 +20,12 @@ from tillcast.sources.scratch import materialize
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 500_000
 PREFERRED_TASKS = 64
-# Least squares in Spark ML loses as many digits as the condition number of the features' correlations has.
-MAX_CONDITION = 1e6
 
-# Per family, the estimator and its fixed parameters. Least squares iterates only if its features are dependent.
-# Caching each row's node spares sending the whole growing forest to the executors at every level.
+# Per family, the estimator and its fixed parameters.
+# Caching each row's node spares sending the whole growing forest to the executors at every level. That lineage is
+# as short as a tree is deep and starts from checkpointed rows, so it needs no checkpoints of its own.
 _ESTIMATORS = {
-    LINEAR: (LinearRegression, {"maxIter": 1000, "tol": 1e-14}),
-    FOREST: (RandomForestRegressor, {"seed": SEED, "cacheNodeIds": True}),
+    FOREST: (RandomForestRegressor, {"seed": SEED, "cacheNodeIds": True, "checkpointInterval": -1}),
     BOOSTING: (GBTRegressor, {"seed": SEED}),
 }
 _PARAMETER_NAMES = {
@@ -38,24 +37,21 @@ _PARAMETER_NAMES = {
 }
 
 
+def fit_candidate(candidate: Candidate, train: DataFrame, row_count: int, keys: Sequence[str] = ()) -> Model:
+    """Fit one model to all of the rows, which may belong to several series that `keys` tell apart."""
+    if candidate.model_name == LINEAR:
+        return fit_linear_table(train)
+    if candidate.model_name == SEASONAL:
+        return fit_seasonal_table(train, **candidate.settings)
+    return build_pipeline(candidate).fit(lay_out_for_fitting(train, row_count, keys))
+
+
 def build_pipeline(candidate: Candidate) -> Pipeline:
-    """The candidate as a pipeline that is yet to be fitted."""
-    if candidate.model_name not in _ESTIMATORS:
-        raise ValueError(f"Spark ML has no estimator for {candidate.model_name}")
+    """A forest or boosting candidate as a seeded pipeline that is yet to be fitted."""
     estimator, fixed = _ESTIMATORS[candidate.model_name]
     parameters = {_PARAMETER_NAMES[name]: value for name, value in candidate.settings.items()}
-    return Pipeline(stages=[_assembler(), estimator(labelCol="target", **fixed, **parameters)])
-
-
-def is_well_conditioned(train: DataFrame, row_count: int) -> bool:
-    """Whether the features are independent enough for `LinearRegression`.
-
-    One extreme day can spoil that: it makes the rolling mean and the rolling deviation all but proportional.
-    """
-    if row_count <= len(FEATURES):
-        return False
-    correlations = Correlation.corr(_assembler().transform(train), "features").first()[0].toArray()
-    return bool(np.isfinite(correlations).all() and np.linalg.cond(correlations) <= MAX_CONDITION)
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    return Pipeline(stages=[assembler, estimator(labelCol="target", **fixed, **parameters)])
 
 
 def lay_out_for_fitting(train: DataFrame, row_count: int, keys: Sequence[str] = ()) -> DataFrame:
@@ -73,10 +69,6 @@ def lay_out_for_fitting(train: DataFrame, row_count: int, keys: Sequence[str] =
     return materialize(arranged.select("target", *FEATURES))
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-
-
 def _task_count(row_count: int) -> int:
     """A power of two where there is a choice, which divides evenly among the usual numbers of cores."""
     tasks = 1

@@ -1,25 +1,32 @@
 """Forecasts from the date alone: a piecewise-linear trend with weekly and yearly seasonality.
 
-The model is that of Taylor and Letham, "Forecasting at Scale" (2018), fitted by penalised least squares.
+The model is that of Taylor and Letham, "Forecasting at Scale" (2018), fitted by penalised least squares. The solver
+sees only normal equations, which are summed within a task for one of many series, or by Spark for a whole table.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from math import tau
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.models.partial_fits import summarize
+
 # The trend may bend at this many evenly spaced rows in this first share of the history.
 BENDS = 25
 BEND_RANGE = 0.8
 # Per cycle: its length in days, its number of harmonics, and the expected size of its first harmonic.
 CYCLES = ((7.0, 3, 1.0), (365.25, 10, 0.1))
 
+_BEND_SHARES = np.linspace(0, BEND_RANGE, BENDS + 1)[1:]
 _FREQUENCIES = np.array([tau * k / days for days, harmonics, _ in CYCLES for k in range(1, harmonics + 1)])
 _WAVE_PRIOR = np.tile([size / k for _, harmonics, size in CYCLES for k in range(1, harmonics + 1)], 2)
 _MAX_STEPS = 50
-_CONVERGED = 1e-4
+_CONVERGED = 5e-5
 _LEAST_VARIANCE = 1e-8
 _LEAST_BEND = 1e-5
 
@@ -58,57 +65,115 @@ class SeasonalModel:
         return rows.withColumn("prediction", trend * (1 + season) if self.multiplicative else trend + season)
 
 
+class _Outline(NamedTuple):
+    """What has to be known of a series before its terms can be laid out and scaled."""
+
+    rows: int
+    first_day: float
+    last_day: float
+    bend_days: list[float]
+    largest: float
+    mean: float
+    mean_size: float
+
+
+# Sums a function of a matrix of days and targets over all rows of the series.
+_Total = Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
+
+
 def fit_seasonal(days: np.ndarray, targets: np.ndarray, flexibility: float, seasonality: str) -> SeasonalModel:
-    """Fit to one series in date order. `flexibility` is the scale of the Laplace prior on slope changes."""
-    if len(days) < 2:
-        raise ValueError("A trend needs at least two days")
+    """Fit to one series within its task. `flexibility` is the scale of the Laplace prior on slope changes."""
+    sizes, bend_days = np.abs(targets), np.quantile(days, _BEND_SHARES).tolist()
+    outline = _Outline(len(days), days.min(), days.max(), bend_days, sizes.max(), targets.mean(), sizes.mean())
+    return _fit(outline, lambda summary_of: summary_of(np.column_stack([days, targets])), flexibility, seasonality)
+
+
+def fit_seasonal_table(train: DataFrame, flexibility: float, seasonality: str) -> SeasonalModel:
+    """The same for rows with event_date and target, whose normal equations Spark sums across its partitions."""
+    day, size = F.unix_date("event_date"), F.abs("target")
+    extent = [F.count("*"), F.min(day), F.max(day), F.percentile(day, _BEND_SHARES.tolist())]
+    outline = _Outline(*train.agg(*extent, F.max(size), F.avg("target"), F.avg(size)).first())
+    return _fit(outline, partial(summarize, train, [day, "target"], merge=np.add), flexibility, seasonality)
+
+
+def _fit(outline: _Outline, total: _Total, flexibility: float, seasonality: str) -> SeasonalModel:
+    """The priors are meant for a series whose largest value and whose time span are both 1, so it is scaled to that.
+
+    A product of trend and season is linearised around the last solution until that stops moving. A step that
+    overshoots is halved.
+    """
+    if outline.first_day == outline.last_day or not np.isfinite(outline.mean):
+        raise ValueError("A trend needs at least two days, and finite targets")
     if flexibility <= 0 or seasonality not in ("additive", "multiplicative"):
         raise ValueError(f"Unusable settings: flexibility {flexibility}, {seasonality} seasonality")
     multiplicative = seasonality == "multiplicative"
-    last_bend_row = max(int(len(days) * BEND_RANGE) - 1, 0)
-    bend_days = days[np.unique(np.linspace(0, last_bend_row, BENDS + 1).round().astype(int))[1:]]
+    first_day, bend_days, size = float(outline.first_day), np.unique(outline.bend_days), outline.largest or 1.0
+    time_units = np.r_[1.0, np.full(len(bend_days) + 1, outline.last_day - first_day)]
 
-    # The priors are meant for a series whose largest value and whose time span are both 1.
-    size = np.abs(targets).max() or 1.0
-    time_units = np.r_[1.0, np.full(len(bend_days) + 1, days[-1] - days[0])]
-    trend_terms = _trend_terms(days, days[0], bend_days) / time_units
-    wave_terms = _wave_terms(days, _FREQUENCIES)
-    trend_weights, waves = _solve(trend_terms, wave_terms, targets / size, flexibility, multiplicative)
+    def normal_equations(around: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        trend_terms = _trend_terms(rows[:, 0], first_day, bend_days) / time_units
+        wave_terms, targets = _wave_terms(rows[:, 0], _FREQUENCIES), rows[:, 1:] / size
+        if multiplicative:
+            trend, season = trend_terms @ around[: len(time_units), None], wave_terms @ around[len(time_units) :, None]
+            trend_terms, wave_terms, targets = trend_terms * (1 + season), wave_terms * trend, targets + trend * season
+        terms = np.hstack([trend_terms, wave_terms, targets])
+        return terms.T @ terms
+
+    wave_penalty = (_WAVE_PRIOR * (1.0 if multiplicative else outline.mean_size / size or 1.0)) ** -2.0
+    weights = np.r_[outline.mean / size, np.zeros(len(bend_days) + 1 + len(wave_penalty))]
+    bend_sizes = np.full(len(bend_days), flexibility)
+    best, lowest_cost = weights, np.inf
+    for _ in range(_MAX_STEPS):
+        products = total(partial(normal_equations, weights)) / outline.rows
+        _, bends, waves = np.split(weights, [2, len(time_units)])
+        prior_cost = 2 * np.abs(bends).sum() / flexibility + wave_penalty @ waves**2
+        if (cost := outline.rows * np.log(_variance(products, weights)) + prior_cost) < lowest_cost:
+            best, lowest_cost = weights, cost
+            weights, bend_sizes = _solve(products, outline.rows, weights, bend_sizes, flexibility, wave_penalty)
+        else:
+            weights = (weights + best) / 2
+        if not multiplicative or _has_settled(products, weights - best):
+            break
 
+    trend_weights, waves = np.split(weights, [len(time_units)])
     level, slope, *bends = (trend_weights / time_units * size).tolist()
     waves = waves if multiplicative else waves * size
     return SeasonalModel(
-        float(days[0]), level, slope, bend_days.tolist(), bends, _FREQUENCIES.tolist(), waves.tolist(), multiplicative
+        first_day, level, slope, bend_days.tolist(), bends, _FREQUENCIES.tolist(), waves.tolist(), multiplicative
     )
 
 
 def _solve(
-    trend_terms: np.ndarray, wave_terms: np.ndarray, targets: np.ndarray, flexibility: float, multiplicative: bool
+    products: np.ndarray,
+    rows: int,
+    weights: np.ndarray,
+    bend_sizes: np.ndarray,
+    flexibility: float,
+    wave_penalty: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights of the trend terms and of the waves.
+    """The weights and the sizes of the bends, from the mean products of all terms and the target.
 
-    Each step solves a ridge problem. Reweighting the bends turns the ridge into the Laplace penalty, and
-    linearising around the last step handles the product of trend and season. Level and slope are not penalised.
+    Each step solves a ridge problem, and reweighting the bends turns the ridge into the Laplace penalty. Level and
+    slope are not penalised.
     """
-    design = np.hstack([trend_terms, wave_terms * (targets.mean() if multiplicative else 1.0)])
-    gram, moments = design.T @ design, design.T @ targets
-    wave_penalty = (_WAVE_PRIOR * (1.0 if multiplicative else np.abs(targets).mean() or 1.0)) ** -2.0
-    bend_sizes = np.full(trend_terms.shape[1] - 2, flexibility)
-    fitted = np.full(len(targets), targets.mean())
     for _ in range(_MAX_STEPS):
-        variance = max(np.mean((targets - fitted) ** 2), _LEAST_VARIANCE)
-        penalty = variance * np.concatenate([[0.0, 0.0], 1 / (flexibility * bend_sizes), wave_penalty])
-        trend_weights, waves = np.split(np.linalg.solve(gram + np.diag(penalty), moments), [trend_terms.shape[1]])
-        trend, season = trend_terms @ trend_weights, wave_terms @ waves
-        previous = fitted
-        fitted = trend * (1 + season) if multiplicative else trend + season
-        if np.abs(fitted - previous).max() < _CONVERGED:
+        variance, before = _variance(products, weights), weights
+        penalty = variance / rows * np.concatenate([[0.0, 0.0], 1 / (flexibility * bend_sizes), wave_penalty])
+        weights = np.linalg.solve(products[:-1, :-1] + np.diag(penalty), products[:-1, -1])
+        bend_sizes = np.abs(weights[2 : 2 + len(bend_sizes)]) + _LEAST_BEND
+        if _has_settled(products, weights - before):
             break
-        bend_sizes = np.abs(trend_weights[2:]) + _LEAST_BEND
-        if multiplicative:
-            design = np.hstack([trend_terms * (1 + season)[:, None], wave_terms * trend[:, None]])
-            gram, moments = design.T @ design, design.T @ (targets + trend * season)
-    return trend_weights, waves
+    return weights, bend_sizes
+
+
+def _variance(products: np.ndarray, weights: np.ndarray) -> float:
+    residual = np.append(weights, -1.0)
+    return max(residual @ products @ residual, _LEAST_VARIANCE)
+
+
+def _has_settled(products: np.ndarray, change: np.ndarray) -> bool:
+    """Whether a change of the weights hardly moves the fitted values."""
+    return change @ products[:-1, :-1] @ change < _CONVERGED**2
 
 
 def _trend_terms(days: np.ndarray, first_day: float, bend_days: np.ndarray) -> np.ndarray:

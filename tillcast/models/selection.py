@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.metrics import error_metrics
-from tillcast.models.candidates import LINEAR, SEASONAL, Candidate
-from tillcast.models.per_series import fit_in_tasks
-from tillcast.models.pipelines import build_pipeline, is_well_conditioned, lay_out_for_fitting
+from tillcast.models.candidates import FIT_ERRORS, SEASONAL, Candidate
+from tillcast.models.pipelines import fit_candidate
 from tillcast.models.store import Model
 from tillcast.operators.evaluation import mark_lowest
 from tillcast.operators.splits import TEST, TRAIN, VALID, in_split, split_sizes
@@ -64,7 +63,7 @@ class Trial:
 
 def try_candidates(series: SplitSeries, candidates: Sequence[Candidate]) -> Trial:
     """Fit every candidate to the train rows and predict the valid and test rows with it."""
-    models = _fit_all(series, candidates) if series.sizes["train_rows"] else {}
+    models = _fit_all(series, candidates, TRAIN) if series.sizes["train_rows"] else {}
     forecasts = [forecasts_by(candidate, models.get(candidate), series.part(VALID, TEST)) for candidate in candidates]
     return Trial(series, models, materialize(reduce(DataFrame.unionByName, forecasts)))
 
@@ -84,7 +83,7 @@ def tune(series: SplitSeries, candidates: Sequence[Candidate]) -> Trial:
     held_out = trial.held_out.where(reduce(or_, map(_made_by, winners), F.lit(False)))
 
     seasonal = [candidate for candidate in winners if candidate.model_name == SEASONAL]
-    for candidate, model in fit_in_tasks(series.part(TRAIN, VALID), seasonal).items():
+    for candidate, model in _fit_all(series, seasonal, TRAIN, VALID).items():
         winners[candidate] = model
         outdated = _made_by(candidate) & in_split(TEST)
         held_out = materialize(held_out.where(~outdated).unionByName(forecasts_by(candidate, model, series.part(TEST))))
@@ -98,24 +97,17 @@ def forecasts_by(candidate: Candidate, model: Model | None, rows: DataFrame) ->
     return scored.select(*labels, "split", *PREDICTION)
 
 
-def _fit_all(series: SplitSeries, candidates: Sequence[Candidate]) -> dict[Candidate, Model]:
-    train = series.part(TRAIN)
-    steps = [partial(fit_in_tasks, train, [candidate for candidate in candidates if not candidate.spark_ml])]
-    if pipelines := [candidate for candidate in candidates if candidate.spark_ml]:
-        laid_out = lay_out_for_fitting(train, series.sizes["train_rows"])
-        steps += [partial(_fit_pipeline, series, laid_out, candidate) for candidate in pipelines]
-    return reduce(or_, side_by_side(train.sparkSession, steps))
-
-
-def _fit_pipeline(series: SplitSeries, laid_out: DataFrame, candidate: Candidate) -> dict[Candidate, Model]:
-    if candidate.model_name == LINEAR and not is_well_conditioned(laid_out, series.sizes["train_rows"]):
-        log.warning("The features are nearly dependent; least squares is solved by singular value decomposition")
-        return fit_in_tasks(series.part(TRAIN), [candidate])
-    try:
-        return {candidate: build_pipeline(candidate).fit(laid_out)}
-    except IllegalArgumentException as error:
-        log.warning("%s candidate %d failed: %s", candidate.model_name, candidate.number, error)
-        return {}
+def _fit_all(series: SplitSeries, candidates: Sequence[Candidate], *splits: str) -> dict[Candidate, Model]:
+    row_count = sum(series.sizes[f"{split}_rows"] for split in splits)
+
+    def fit(candidate: Candidate) -> dict[Candidate, Model]:
+        try:
+            return {candidate: fit_candidate(candidate, series.part(*splits), row_count)}
+        except (*FIT_ERRORS, IllegalArgumentException) as error:
+            log.warning("%s candidate %d failed: %s", candidate.model_name, candidate.number, error)
+            return {}
+
+    return reduce(or_, side_by_side(series.rows.sparkSession, [partial(fit, each) for each in candidates]), {})
 
 
 def _made_by(candidate: Candidate) -> Column:

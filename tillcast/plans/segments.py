@@ -12,7 +12,7 @@ from tillcast.functions.calendar import month_start
 from tillcast.functions.metrics import error_metrics, mae, rmse
 from tillcast.models.candidates import FIRST_CANDIDATES, FOREST, GRIDS, LINEAR, SEASONAL, Candidate
 from tillcast.models.per_series import SeriesFits, fit_each_series, spread_series
-from tillcast.models.pipelines import build_pipeline, lay_out_for_fitting
+from tillcast.models.pipelines import fit_candidate
 from tillcast.models.store import save_model
 from tillcast.operators.evaluation import mark_lowest
 from tillcast.operators.features import TRAINING_FRAMES, build_features
@@ -81,7 +81,7 @@ def pool_series(lines: DataFrame, key: str, base: str, candidate: Candidate = GR
     train_rows = train.count()
     if not train_rows:
         return train.withColumn("prediction", F.lit(None).cast("double")).select(key, *PREDICTION)
-    model = build_pipeline(candidate).fit(lay_out_for_fitting(train, train_rows, [key]))
+    model = fit_candidate(candidate, train, train_rows, [key])
 
     def evaluate() -> DataFrame:
         held_out = materialize(model.transform(rows.where(in_split(VALID, TEST))).select(key, "split", *PREDICTION))
