@@ -15,6 +15,8 @@ _ISO_TIME = r"[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
 _OFFSET = r"Z|[+-][0-9]{2}(?::?[0-9]{2})?"
 _INTEGER = r"[+-]?[0-9]+"
 _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+# In valid JSON, only the name of a field that is not its object's first and whose value is no number can match.
+_FIELD_WITHOUT_NUMBER = r',[ \t\r\n]*+("(?:\w++|\\u)++")(?=[ \t\r\n]*+:[ \t\r\n]*+["\[{tf])'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -62,16 +64,26 @@ def parse_json(text: Column, schema: str) -> Column:
     """The text as exactly one standard JSON document of the given type.
 
     `from_json` stops at the end of the first value and so accepts torn lines that were glued together. The text is
-    therefore put in an envelope that ends with its checksum, which only a parse of all of the text can reach.
+    therefore read as the first of exactly two entries of a map, and the second key is the text's own SHA-256. A text
+    that goes on after its value adds an entry, or closes the map before that key, which it cannot contain itself.
     """
-    checksum = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"checksum":'), checksum.cast("string"), F.lit("}"))
 
-    def only_document(parsed: Column) -> Column:
-        return F.when((parsed["checksum"] == checksum) & (F.size(parsed["documents"]) == 1), parsed["documents"][0])
+    def sealed_with(seal: Column) -> Column:
+        def only_document(entries: Column) -> Column:
+            return F.when(F.map_keys(entries) == F.array(F.lit("document"), seal), F.map_values(entries)[0])
 
-    parsed = F.from_json(envelope, f"documents array<{schema}>, checksum bigint", _STANDARD_JSON)
-    return with_value(parsed, only_document)
+        envelope = F.concat(F.lit('{"document":'), text, F.lit(',"'), seal, F.lit('":null}'))
+        return with_value(F.from_json(envelope, f"map<string, {schema}>", _STANDARD_JSON), only_document)
+
+    return with_value(F.sha2(text, 256), sealed_with)
+
+
+def parse_json_fields(text: Column, schema: str) -> Column:
+    """The same for records with numeric fields. Of a repeated field the last value counts, and is null if no number.
+
+    `from_json` would keep an earlier number, so every later value that is no number is preceded by a null.
+    """
+    return with_value(F.regexp_replace(text, _FIELD_WITHOUT_NUMBER, ",$1:null,$1"), lambda it: parse_json(it, schema))
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:

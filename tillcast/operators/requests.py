@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import week_start
-from tillcast.functions.parsing import evaluated_once, is_finite, parse_day, parse_json
+from tillcast.functions.parsing import evaluated_once, is_finite, parse_day, parse_json, parse_json_fields
 from tillcast.operators.features import drift_statistics
 from tillcast.schemas import FEATURES, REQUEST_RECORD, SCORE_REQUEST, struct_of
 
@@ -17,7 +17,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     """Add the parsed `records`, their `record_count`, the number of `bad_records` and the `outcome`.
 
     A payload that is no non-empty JSON list is a bad_payload and has no counts. One bad record rejects the whole
-    request. JSON leaves the meaning of a repeated field open; here the last number given for a feature counts.
+    request. JSON leaves the meaning of a repeated field open; here its last value counts.
     """
     records = F.col("records")
     parsed = requests.select("*", evaluated_once(_records(F.col("payload"))).alias("records"))
@@ -67,10 +67,10 @@ def _records(payload: Column) -> Column:
 
     def if_object(item: Column, position: Column) -> Column:
         day = F.call_function("get_json_object", payload, F.format_string("$[%d].event_date", position))
-        return F.when(day.isNotNull(), parse_json(item, record))
+        return F.when(day.isNotNull(), parse_json_fields(item, record))
 
     return F.coalesce(
-        parse_json(payload, f"array<{record}>"),
+        parse_json_fields(payload, f"array<{record}>"),
         F.transform(parse_json(payload, "array<variant>"), lambda item: parse_json(F.to_json(item), record)),
         F.transform(parse_json(payload, "array<string>"), if_object),
     )
