@@ -57,6 +57,26 @@ def test_ingest_quarantines_broken_lines_and_a_rerun_replaces_everything(spark,
         start_ingest(spark, landing, str(bronze))
 
 
+def test_a_delivery_replaces_only_the_sheets_that_it_has_a_line_for(spark, tmp_path):
+    bronze = str(tmp_path / "bronze")
+    for sheet in ("sheet1", "sheet2", "a%2Fb é"):
+        landing = write_export(tmp_path / "all", sheet, "a.csv", [line(), TOO_SHORT])
+    ingest_exports(spark, landing, bronze)
+    untouched = sorted((tmp_path / "bronze" / "lines" / "sheet=sheet2").rglob("*"))
+
+    header_only = write_export(tmp_path / "correction", "sheet1", "b.csv", [])
+    (tmp_path / "correction" / "sheet=sheet2").mkdir()
+    with stopped_at(files, "write_text"):
+        ingest_exports(spark, header_only, bronze)
+    with pytest.raises(FileNotFoundError, match="did not finish"):
+        read_bronze(spark, bronze)
+    ingest_exports(spark, header_only, bronze)
+
+    assert_same_rows(read_bronze_by_sheet(spark, bronze), [(*line(), "sheet2"), (*line(), "a/b é")])
+    assert_same_rows(read_quarantine(spark, bronze).select("sheet"), [("sheet2",), ("a/b é",)])
+    assert sorted((tmp_path / "bronze" / "lines" / "sheet=sheet2").rglob("*")) == untouched
+
+
 def test_a_wrong_folder_is_an_error_rather_than_an_empty_layer(spark, tmp_path):
     (tmp_path / "loose.csv").write_text(HEADER)
     with pytest.raises(FileNotFoundError, match="sheet=<sheet>"):

@@ -1,6 +1,6 @@
 """Filling the bronze layer, from CSV exports or from sheets that were converted to Parquet elsewhere."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,25 +8,42 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.exports import bronze_rows, conform_sheet
 from tillcast.runtime import log
-from tillcast.sources.bronze import ACCEPTED, read_ingested, read_quarantine, replace_bronze
-from tillcast.sources.exports import read_exports
+from tillcast.schemas import RAW_LINE
+from tillcast.sources.bronze import ACCEPTED, read_ingested, read_quarantine, replace_sheets, sheet_deliveries
+from tillcast.sources.exports import exports_by_sheet
+from tillcast.sources.scratch import materialize
+from tillcast.sources.tables import constant_rows
 
 
 def ingest_exports(spark: SparkSession, landing: str, bronze: str) -> DataFrame:
-    """Replace the bronze sheets and the quarantine with the landing folder's exports; return the accepted lines."""
-    replace_bronze(bronze_rows(read_exports(spark, landing)), bronze)
+    """Replace each sheet for which the landing folder has any line, with its quarantine; return all accepted lines."""
+    sheets = {sheet: bronze_rows(lines) for sheet, lines in exports_by_sheet(spark, landing).items()}
+    replace_sheets(spark, sheets, bronze, delivery=landing)
     if rejected := read_quarantine(spark, bronze).count():
-        log.warning("Quarantined %d broken lines in %s", rejected, bronze)
+        log.warning("%d broken lines are in the quarantine of %s", rejected, bronze)
     return read_ingested(spark, bronze)
 
 
+def ingest_in_turn(spark: SparkSession, landings: Sequence[str], bronze: str) -> DataFrame:
+    """Ingest deliveries in order, and return the lines that bronze holds after each.
+
+    `after_delivery` and `loaded_by`, the delivery that last wrote the line's sheet, count these deliveries from 1.
+    """
+    numbers, states = {}, []
+    for number, landing in enumerate(landings, start=1):
+        numbers[landing] = number
+        lines = ingest_exports(spark, landing, bronze)
+        writers = [(sheet, numbers.get(delivery)) for sheet, delivery in sheet_deliveries(spark, bronze).items()]
+        lines = lines.join(constant_rows(spark, {"sheet": "string", "loaded_by": "int"}, writers), "sheet")
+        states.append(materialize(lines.select(F.lit(number).alias("after_delivery"), "sheet", "loaded_by", *RAW_LINE)))
+    return reduce(DataFrame.unionByName, states)
+
+
 def import_sheets(spark: SparkSession, sheets: Mapping[str, str], bronze: str) -> DataFrame:
-    """Replace the bronze sheets with Parquet tables that still have the exports' column names and guessed types."""
-    tables = [
-        conform_sheet(spark.read.parquet(path)).withColumns(
-            {"file_name": F.lit(path), "status": F.lit(ACCEPTED), "sheet": F.lit(sheet)}
-        )
+    """Replace the named sheets with Parquet tables that still have the exports' column names and guessed types."""
+    tables = {
+        sheet: conform_sheet(spark.read.parquet(path)).withColumns({"file_name": F.lit(path), "status": F.lit(ACCEPTED)})
         for sheet, path in sheets.items()
-    ]
-    replace_bronze(reduce(DataFrame.unionByName, tables), bronze)
+    }
+    replace_sheets(spark, tables, bronze, delivery=", ".join(sheets.values()))
     return read_ingested(spark, bronze)

@@ -1,15 +1,17 @@
 """The bronze layer: invoice lines as delivered, typed but not cleaned, in one Parquet table per sheet.
 
-Beneath `lines/`, ingest writes `status=accepted/sheet=<sheet>` for the sheets and `status=rejected` for the
-quarantine, both in one pass over the CSV text. Sheets that were delivered as Parquet tables with the standard
-columns are read in place, from `invoice_<sheet>.parquet`.
+Beneath `lines/sheet=<sheet>`, ingest writes `status=accepted` for the sheet and `status=rejected` for its quarantine,
+both in one pass over the CSV text. Sheets that were delivered as Parquet tables with the standard columns are read in
+place, from `invoice_<sheet>.parquet`.
 """
 
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.runtime import side_by_side
 from tillcast.schemas import RAW_LINE, ddl
 from tillcast.sources import files
 from tillcast.sources.inputs import input_path
@@ -18,7 +20,7 @@ from tillcast.sources.tables import check_schema, read_table, write_table
 SHEETS = ("sheet1", "sheet2")
 ACCEPTED = "accepted"
 REJECTED = "rejected"
-PARTITIONS = ("status", "sheet")
+PARTITIONS = ("sheet", "status")
 
 _ORIGIN = {"file_name": "string", "sheet": "string"}
 _REJECTION = {"reason": "string", "csv_text": "string"}
@@ -38,10 +40,10 @@ def read_bronze(spark: SparkSession, folder: str, check: bool = False) -> DataFr
             for path in delivered.values():
                 check_schema(spark, path, RAW_LINE)
         # Spark can read several tables in one scan only if they have no partition folders.
-        if any(files.count_matches(spark, f"{path}/*=*") for path in delivered.values()):
+        if any("=" in next(files.names_in(spark, path), "") for path in delivered.values()):
             return read_bronze_by_sheet(spark, folder).drop("sheet")
         return spark.read.schema(ddl(RAW_LINE)).parquet(*delivered.values())
-    if check and files.exists(spark, f"{ingested_path(folder)}/status={ACCEPTED}"):
+    if check and files.count_matches(spark, f"{ingested_path(folder)}/sheet=*/status={ACCEPTED}"):
         check_schema(spark, ingested_path(folder), RAW_LINE)
     return read_ingested(spark, folder).select(*RAW_LINE)
 
@@ -54,14 +56,33 @@ def read_bronze_by_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return read_ingested(spark, folder).select(*RAW_LINE, "sheet")
 
 
-def replace_bronze(rows: DataFrame, folder: str) -> None:
-    """Replace all sheets and the quarantine by rows that have a `status` and a `sheet`."""
-    write_table(rows, ingested_path(folder), PARTITIONS)
-    files.write_text(rows.sparkSession, f"{ingested_path(folder)}/{_FINISHED}")
+def replace_sheets(spark: SparkSession, sheets: Mapping[str, DataFrame], folder: str, delivery: str) -> None:
+    """Wholly replace the given sheets and their quarantines by rows that have a `status`. Other sheets stay as they are.
+
+    A sheet's marker, which names the delivery, is written last. Until then the layer cannot be read.
+    """
+    if _filled_by_stream(spark, folder):
+        raise FileExistsError(f"{folder} is filled by a stream; ingest into a folder of its own")
+
+    def replace(sheet: str) -> None:
+        write_table(sheets[sheet].drop("sheet"), _sheet_path(folder, sheet), ["status"])
+        files.write_text(spark, f"{_sheet_path(folder, sheet)}/{_FINISHED}", delivery)
+
+    side_by_side(spark, [partial(replace, sheet) for sheet in sheets])
+    files.write_text(spark, f"{ingested_path(folder)}/{_FINISHED}")
+
+
+def sheet_deliveries(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The delivery that last replaced each sheet."""
+    sheets = files.partition_values(spark, ingested_path(folder), "sheet")
+    try:
+        return {sheet: files.read_text(spark, f"{_sheet_path(folder, sheet)}/{_FINISHED}") for sheet in sheets}
+    except FileNotFoundError as error:
+        raise FileNotFoundError(f"The ingest of a sheet in {folder} did not finish") from error
 
 
 def filled_by_batch(spark: SparkSession, folder: str) -> bool:
-    """Whether `replace_bronze` has finished writing the folder."""
+    """Whether `replace_sheets` has written the folder."""
     return files.exists(spark, f"{ingested_path(folder)}/{_FINISHED}")
 
 
@@ -82,10 +103,22 @@ def _delivered_sheets(spark: SparkSession, folder: str) -> dict[str, str]:
         if files.exists(spark, ingested_path(folder)):
             raise ValueError(f"{folder} holds both delivered and ingested sheets; keep them in separate folders")
         return paths
-    if filled_by_batch(spark, folder) or files.exists(spark, f"{ingested_path(folder)}/_spark_metadata"):
+    if filled_by_batch(spark, folder):
+        sheet_deliveries(spark, folder)
+        return {}
+    if _filled_by_stream(spark, folder):
         return {}
     raise FileNotFoundError(f"No bronze sheets in {folder}, or their ingest did not finish")
 
 
+def _filled_by_stream(spark: SparkSession, folder: str) -> bool:
+    return files.exists(spark, f"{ingested_path(folder)}/_spark_metadata")
+
+
+def _sheet_path(folder: str, sheet: str) -> str:
+    return f"{ingested_path(folder)}/{files.partition_folder('sheet', sheet)}"
+
+
 def _with_status(spark: SparkSession, folder: str, status: str) -> DataFrame:
-    return read_table(spark, ingested_path(folder), _STORED).where(F.col("status") == status)
+    # Spark reads an empty partition value as null.
+    return read_table(spark, ingested_path(folder), _STORED).where(F.col("status") == status).fillna("", ["sheet"])

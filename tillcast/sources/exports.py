@@ -25,20 +25,33 @@ def read_exports(spark: SparkSession, landing: str) -> DataFrame:
 
     Lines are split into fields later, so that a broken one can be quarantined exactly as it was written.
     """
-    if files.count_matches(spark, f"{landing}/sheet=*/*"):
+    if _first_export(spark, landing):
         return _export_lines(spark, spark.read, landing)
-    if not files.exists(spark, landing) or files.count_matches(spark, f"{landing}/[!_.]*"):
+    if not files.exists(spark, landing) or any(files.names_in(spark, landing)):
         raise FileNotFoundError(f"Expected exports in {landing}/sheet=<sheet>/")
     return constant_rows(spark, EXPORT_LINE).drop("line_no")
 
 
+def exports_by_sheet(spark: SparkSession, landing: str) -> dict[str, DataFrame]:
+    """The same lines for each sheet that has any, be it only a header."""
+    lines = read_exports(spark, landing)
+    sheets = {name: lines.where(F.col("sheet") == name) for name in files.partition_values(spark, landing, "sheet")}
+    return {name: sheet for name, sheet in sheets.items() if not sheet.isEmpty()}
+
+
 def stream_exports(spark: SparkSession, reader: DataStreamReader, landing: str) -> DataFrame:
     """The same lines as a stream. A landing folder that is still empty is expected to receive plain files."""
     return _export_lines(spark, reader, landing)
 
 
+def _first_export(spark: SparkSession, landing: str) -> str:
+    """The name of any one export, found without listing the others; empty if there is none."""
+    sheets = (name for name in files.names_in(spark, landing) if name.startswith("sheet="))
+    return next((name for sheet in sheets for name in files.names_in(spark, f"{landing}/{sheet}")), "")
+
+
 def _export_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
-    if files.count_matches(spark, f"{landing}/sheet=*/file_name=*"):
+    if _first_export(spark, landing).startswith("file_name="):
         lines = reader.schema("value string, sheet string, file_name string").text(landing)
         file_name = F.col("file_name")
     else:
