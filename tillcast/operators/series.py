@@ -13,6 +13,16 @@ from tillcast.functions import lines as rules
 from tillcast.functions.calendar import day_of
 from tillcast.operators.cleaning import floor_price
 
+LEDGER = {
+    "event_date": "date",
+    "raw_lines": "bigint",
+    "priced_lines": "bigint",
+    "priced_revenue": "double",
+    "free_lines": "bigint",
+    "free_units": "double",
+    "lowest_price": "double",
+}
+
 
 def serving_sales(raw: DataFrame, floor: Column | None = None) -> DataFrame:
     """Raw lines that have a day and an amount under the serving recipe, with `event_date` and `revenue`."""
@@ -50,11 +60,17 @@ def day_ledger(raw: DataFrame) -> DataFrame:
         F.count(revenue).alias("priced_lines"),
         F.sum(revenue).alias("priced_revenue"),
         F.count(free_units).alias("free_lines"),
-        F.sum(free_units).alias("free_units"),
+        F.sum(free_units).cast("double").alias("free_units"),
         F.min(rules.positive_price()).alias("lowest_price"),
     )
 
 
+def add_ledgers(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The `day_ledger` of the lines of both."""
+    sums = [F.sum(name).alias(name) for name in LEDGER if name not in ("event_date", "lowest_price")]
+    return first.unionByName(second).groupBy("event_date").agg(*sums, F.min("lowest_price").alias("lowest_price"))
+
+
 def settle(ledger: DataFrame) -> DataFrame:
     """The shop's daily series under the serving recipe, from one `day_ledger` or the union of several."""
     free_revenue = F.col("free_units") * F.min("lowest_price").over(Window.partitionBy())

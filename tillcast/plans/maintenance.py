@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.lines import positive_price
-from tillcast.operators.monitoring import latest_per_day, log_entries, with_actuals
+from tillcast.operators.monitoring import latest_per_day, log_entries, with_errors
+from tillcast.operators.ranking import equal_ranges
 from tillcast.operators.series import serving_sales
 from tillcast.sources import files
-from tillcast.sources.feed import monthly_deliveries
+from tillcast.sources.feed import first_receipts, monthly_deliveries
 from tillcast.sources.upserts import UpsertTable, day_table
 
 _PRODUCT_DAY = {
@@ -40,20 +41,23 @@ class ProductDays:
         self._table.replace(_product_days(sales))
         files.write_json(self.spark, self._settings, {"floor_price": floor})
 
-    def add_delivery(self, delivery: str, messages: DataFrame) -> None:
-        """Add each message once. A delivery that was added before, under the same name, is skipped."""
+    def add_delivery(self, messages: DataFrame) -> None:
+        """Add the messages whose ids no earlier delivery has brought, so that repeats and overlaps change nothing.
+
+        A delivery's ids count as seen only once its upsert is applied. Until then the next one takes its number.
+        """
         if not files.exists(self.spark, self._settings):
             raise FileNotFoundError(f"No product days in {self.folder}; start them from the sheets first")
         floor = files.read_json(self.spark, self._settings)["floor_price"]
-        sales = serving_sales(messages, F.lit(floor)).withColumnRenamed("received_at", "last_received_at")
-        once_each = sales.select("message_id", "stock_code", "event_date", "revenue", "last_received_at").distinct()
-        changes = _product_days(once_each)
-        self._table.upsert(delivery, changes, lambda stored, new: _sum_per_product_day(stored.unionByName(new)))
+        number = self._table.applied_deliveries()
+        new = first_receipts(messages, f"{self.folder}/product_day_messages", number)
+        sales = serving_sales(new, F.lit(floor)).withColumnRenamed("received_at", "last_received_at")
+        self._table.upsert(f"delivery-{number}", _product_days(sales), _add_product_days)
 
     def add_feed(self, feed: DataFrame) -> None:
-        """Add the feed one month of receipt at a time. Its months must be complete, for each is added only once."""
-        for month, messages in monthly_deliveries(feed):
-            self.add_delivery(month.isoformat(), messages)
+        """Add the feed one month of receipt at a time. A month may be incomplete, and be added again later."""
+        for _, messages in monthly_deliveries(feed):
+            self.add_delivery(messages)
 
     @property
     def _table(self) -> UpsertTable:
@@ -74,7 +78,12 @@ class LatestPredictions:
 
     def read(self, actuals: DataFrame) -> DataFrame:
         """The current predictions with the day's actual and their error, where there is an actual."""
-        return with_actuals(self._table.read(), actuals).withColumn("error", F.col("prediction") - F.col("actual"))
+        return with_errors(self._table.read(), actuals)
+
+    def refill(self, lines: DataFrame) -> DataFrame:
+        """Start afresh from a whole log, as after a nightly run has replaced it, and return the stored rows."""
+        self._table.replace(latest_per_day(log_entries(lines)))
+        return self._table.read()
 
     def apply(self, batch: str, lines: DataFrame) -> None:
         """Apply a named batch of log lines."""
@@ -83,13 +92,8 @@ class LatestPredictions:
 
     def catch_up(self, lines: DataFrame, batches: int = 3) -> None:
         """Apply a numbered log in equal ranges of entry_no, so that a stop costs at most one range's work."""
-        first, last = lines.agg(F.min("entry_no"), F.max("entry_no")).first()
-        if first is None:
-            return
-        width = (last - first) // batches + 1
-        for start in range(first, last + 1, width):
-            end = min(start + width - 1, last)
-            self.apply(f"entries_{start}_to_{end}", lines.where(F.col("entry_no").between(start, end)))
+        for first, last, portion in equal_ranges(lines, "entry_no", batches):
+            self.apply(f"entries_{first}_to_{last}", portion)
 
     @property
     def _table(self) -> UpsertTable:
@@ -100,6 +104,10 @@ def _product_days(sales: DataFrame) -> DataFrame:
     return _sum_per_product_day(sales.withColumn("line_count", F.lit(1))).dropna(subset="stock_code")
 
 
+def _add_product_days(stored: DataFrame, added: DataFrame) -> DataFrame:
+    return _sum_per_product_day(stored.unionByName(added))
+
+
 def _sum_per_product_day(rows: DataFrame) -> DataFrame:
     return rows.groupBy("stock_code", "event_date").agg(
         F.sum("line_count").alias("line_count"),

@@ -6,7 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.calendar import in_months, month_start
+from tillcast.functions.calendar import day_of, in_months, month_start
+from tillcast.sources.tables import read_if_present, write_table
+
+_SEEN = {"message_id": "bigint", "received_day": "date", "delivery": "bigint", "received_month": "date"}
 
 
 def monthly_deliveries(feed: DataFrame) -> Iterator[tuple[date, DataFrame]]:
@@ -14,3 +17,21 @@ def monthly_deliveries(feed: DataFrame) -> Iterator[tuple[date, DataFrame]]:
     months = feed.agg(F.collect_set(month_start("received_at"))).first()[0]
     for month in sorted(months):
         yield month, feed.where(in_months("received_at", month))
+
+
+def first_receipts(messages: DataFrame, folder: str, delivery: int) -> DataFrame:
+    """One copy of each message that no delivery with a lower number has brought, as recorded in the folder.
+
+    Copies are combined within each task before the shuffle. They carry the time of their first receipt, so only the
+    records of those days are searched, however long ago they are. Repeating a number replaces its record.
+    """
+    day = {"received_day": day_of("received_at"), "received_month": month_start("received_at")}
+    new = messages.dropDuplicates(["message_id"]).withColumns(day)
+    if delivery:
+        days = messages.agg(F.collect_set(day["received_day"])).first()[0]
+        on_days = F.col("received_month").isin(list({each.replace(day=1) for each in days}))
+        on_days &= F.col("received_day").isin(days)
+        seen = read_if_present(messages.sparkSession, folder, _SEEN).where(F.col("delivery") < delivery)
+        new = new.join(seen.where(on_days | F.col("received_month").isNull()), "message_id", "left_anti")
+    arranged = new.sortWithinPartitions("received_month", "received_day")
+    return write_table(arranged, f"{folder}/delivery={delivery}", ["received_month"]).select(*messages.columns)

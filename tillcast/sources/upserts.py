@@ -74,6 +74,11 @@ class UpsertTable:
             replace_partitions(staged, self.path, [self.partition_name])
             self._mark_applied(delivery)
 
+    def applied_deliveries(self) -> int:
+        """How many deliveries the table holds, once a staged one has been published."""
+        self.finish_staged()
+        return files.count_matches(self.spark, f"{self.path}/_applied/[^.]*")
+
     @property
     def _stored_columns(self) -> Columns:
         return {**self.columns, self.partition_name: "int"}

@@ -1,37 +1,36 @@
 """Daily revenue, features and predictions from the live feed of invoice lines.
 
-Messages can be delivered again at any later time, so the ids of all of them are remembered: in RocksDB, spread
-evenly by id. Where the feed promises a `redelivery_limit`, such as "7 days", a watermark lets older ids go. All
-other state is one row per day.
+Messages can be delivered again at any later time. Each batch therefore keeps only its `first_receipts`, which are
+recorded in a table by day of receipt. All other state is one row per day, and nothing is held in a state store.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable
 from datetime import timedelta
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.functions.calendar import day_of
 from tillcast.functions.lines import unit_price, units
 from tillcast.models.store import load_model
 from tillcast.operators.features import SERVING_FRAMES, build_features
-from tillcast.operators.series import day_ledger, settle
+from tillcast.operators.series import LEDGER, add_ledgers, day_ledger, settle
 from tillcast.runtime import side_by_side
 from tillcast.schemas import FEATURE_ROW, FEED_MESSAGE, ddl
 from tillcast.sources.bronze import read_bronze
-from tillcast.sources.scratch import cached, materialize
+from tillcast.sources.feed import first_receipts
+from tillcast.sources.scratch import materialize
+from tillcast.sources.snapshots import Snapshot
 from tillcast.sources.tables import read_if_present, write_table
 from tillcast.sources.upserts import UpsertTable, day_table, replacing_by
-from tillcast.streaming.running import ALL_AVAILABLE, Pace, with_state_on_disk
+from tillcast.streaming.running import ALL_AVAILABLE, Pace
 
 WAITING_TIME = timedelta(hours=48)
 
 _REVENUE_DAY = {"event_date": "date", "line_count": "bigint", "target": "double"}
 _CLOSED_DAY = {"event_date": "date", "on_time_lines": "bigint", "late_lines": "bigint", "target": "double"}
-_LEDGER_INPUTS = ("message_id", "invoice_date", "quantity", "price")
+_LEDGER_INPUTS = ("message_id", "received_at", "invoice_date", "quantity", "price")
 _BY_DAY = replacing_by(["event_date"])
 
 
@@ -55,27 +54,18 @@ def read_late_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_if_present(spark, f"{folder}/late_lines", FEED_MESSAGE)
 
 
-def start_daily_revenue(
-    spark: SparkSession, feed: str, folder: str, pace: Pace = ALL_AVAILABLE, redelivery_limit: str | None = None
-) -> StreamingQuery:
+def start_daily_revenue(spark: SparkSession, feed: str, folder: str, pace: Pace = ALL_AVAILABLE) -> StreamingQuery:
     """Keep daily revenue current. No line is too late, and a new floor price also corrects earlier days."""
     days = revenue_table(spark, folder)
 
-    def publish(ledger: DataFrame, batch_id: int) -> None:
-        days.upsert(f"batch-{batch_id}", _changed(settle(materialize(ledger)), days), _BY_DAY)
+    def publish(messages: DataFrame, batch_id: int) -> None:
+        days.upsert(f"batch-{batch_id}", _changed(settle(_ledger_with(messages, folder, batch_id)), days), _BY_DAY)
 
-    ledger = day_ledger(_distinct_messages(spark, feed, _LEDGER_INPUTS, pace, redelivery_limit))
-    return _start(spark, ledger.writeStream.outputMode("complete").foreachBatch(publish), folder, pace)
+    return _start(spark, feed, _LEDGER_INPUTS, publish, folder, pace)
 
 
 def start_features(
-    spark: SparkSession,
-    bronze: str,
-    feed: str,
-    model_path: str,
-    folder: str,
-    pace: Pace = ALL_AVAILABLE,
-    redelivery_limit: str | None = None,
+    spark: SparkSession, bronze: str, feed: str, model_path: str, folder: str, pace: Pace = ALL_AVAILABLE
 ) -> StreamingQuery:
     """Keep revenue, serving features and predictions current for the bronze sheets and the feed together.
 
@@ -96,21 +86,15 @@ def start_features(
 
         side_by_side(spark, [rescore, lambda: days.upsert(delivery, _changed(series, days), _BY_DAY)])
 
-    def publish_batch(feed_ledger: DataFrame, batch_id: int) -> None:
-        publish(feed_ledger.unionByName(opening), f"batch-{batch_id}")
+    def publish_batch(messages: DataFrame, batch_id: int) -> None:
+        publish(_ledger_with(messages, folder, batch_id).unionByName(opening), f"batch-{batch_id}")
 
     publish(opening, "sheets")
-    ledger = day_ledger(_distinct_messages(spark, feed, _LEDGER_INPUTS, pace, redelivery_limit))
-    return _start(spark, ledger.writeStream.outputMode("complete").foreachBatch(publish_batch), folder, pace)
+    return _start(spark, feed, _LEDGER_INPUTS, publish_batch, folder, pace)
 
 
 def start_daily_close(
-    spark: SparkSession,
-    feed: str,
-    folder: str,
-    pace: Pace = ALL_AVAILABLE,
-    redelivery_limit: str | None = None,
-    waiting_time: timedelta = WAITING_TIME,
+    spark: SparkSession, feed: str, folder: str, pace: Pace = ALL_AVAILABLE, waiting_time: timedelta = WAITING_TIME
 ) -> StreamingQuery:
     """Total each day's lines that were received within the waiting time after its end, and set later ones aside.
 
@@ -118,51 +102,45 @@ def start_daily_close(
     totals. Zero prices stay zero: a floor price found later would reopen closed days.
     """
     totals = closing_table(spark, folder)
-    is_late = F.col("is_late")
-
-    def close(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            write_table(batch.where(is_late).select(*FEED_MESSAGE), f"{folder}/late_lines/batch={batch_id}")
-            lines = batch.select(
-                "event_date",
-                (~is_late).cast("int").alias("on_time_lines"),
-                is_late.cast("int").alias("late_lines"),
-                F.when(is_late, 0.0).otherwise(F.col("revenue")).alias("target"),
-            )
-            totals.upsert(f"batch-{batch_id}", _add_up(lines), lambda stored, new: _add_up(stored.unionByName(new)))
-
-    closes_at = F.date_add("event_date", 1).cast("timestamp_ntz") + F.lit(waiting_time)
-    sales = (
-        _distinct_messages(spark, feed, FEED_MESSAGE, pace, redelivery_limit)
-        .withColumns({"event_date": day_of("invoice_date"), "revenue": units() * unit_price(F.lit(0.0))})
-        .dropna(subset=["event_date", "revenue"])
-        .withColumn("is_late", F.col("received_at") >= closes_at)
-    )
-    return _start(spark, sales.writeStream.foreachBatch(close), folder, pace)
+    is_late = F.col("received_at") >= F.date_add("event_date", 1).cast("timestamp_ntz") + F.lit(waiting_time)
 
+    def close(messages: DataFrame, batch_id: int) -> None:
+        amounts = {"event_date": day_of("invoice_date"), "revenue": units() * unit_price(F.lit(0.0))}
+        sales = messages.withColumns(amounts).dropna(subset=list(amounts))
+        write_table(sales.where(is_late).select(*FEED_MESSAGE), f"{folder}/late_lines/batch={batch_id}")
+        lines = sales.select(
+            "event_date",
+            (~is_late).cast("int").alias("on_time_lines"),
+            is_late.cast("int").alias("late_lines"),
+            F.when(is_late, 0.0).otherwise(F.col("revenue")).alias("target"),
+        )
+        totals.upsert(f"batch-{batch_id}", _add_up(lines), lambda stored, new: _add_up(stored.unionByName(new)))
 
-def _distinct_messages(
-    spark: SparkSession, feed: str, columns: Iterable[str], pace: Pace, redelivery_limit: str | None
-) -> DataFrame:
-    """The limit runs on the time of processing, so that no line is ever dropped for its own or its file's age."""
-    messages = pace.reader(spark).schema(ddl(FEED_MESSAGE)).parquet(feed).select(*columns)
-    thinned = messages.mapInArrow(_first_copies, messages.schema)
-    if redelivery_limit is None:
-        return thinned.dropDuplicates(["message_id"])
-    timed = thinned.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", redelivery_limit)
-    return timed.dropDuplicatesWithinWatermark(["message_id"])
+    return _start(spark, feed, FEED_MESSAGE, close, folder, pace)
 
 
-def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's deduplication shuffles every copy. Thinning them first keeps one message from flooding a task."""
-    for batch in batches:
-        ids = batch["message_id"]
-        yield batch.take(pc.index_in(ids.unique(), ids))
+def _start(
+    spark: SparkSession,
+    feed: str,
+    columns: Iterable[str],
+    add: Callable[[DataFrame, int], None],
+    folder: str,
+    pace: Pace,
+) -> StreamingQuery:
+    """The checkpoint lies beside the tables, because they remember which of its batches they hold."""
 
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        add(first_receipts(batch, f"{folder}/messages", batch_id), batch_id)
 
-def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
-    """The checkpoint lies beside the tables, because they remember which of its batches they hold."""
-    return with_state_on_disk(spark, lambda: pace.start(writer, f"{folder}/checkpoint"))
+    messages = pace.reader(spark).schema(ddl(FEED_MESSAGE)).parquet(feed).select(*columns)
+    return pace.start(messages.writeStream.foreachBatch(add_new), f"{folder}/checkpoint")
+
+
+def _ledger_with(messages: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """The ledger of the whole feed so far, to which a batch is added only once."""
+    snapshot = Snapshot(messages.sparkSession, f"{folder}/ledger", LEDGER)
+    ledger, last_batch = snapshot.read()
+    return ledger if batch_id <= last_batch else snapshot.replace(add_ledgers(ledger, day_ledger(messages)), batch_id)
 
 
 def _changed(current: DataFrame, table: UpsertTable) -> DataFrame:

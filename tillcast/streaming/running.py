@@ -1,9 +1,7 @@
 """Reading, starting and replaying streams."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -14,13 +12,6 @@ REPLAY_BATCHES = 3
 
 # By default Spark ignores a new file that is dated a week before the newest, as a moved or restored one can be.
 _ANY_AGE = "36500d"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-# With changelogs, a batch uploads only its own changes to the state instead of a snapshot.
-_STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_SETTINGS_LOCK = Lock()
 
 
 @dataclass(frozen=True)
@@ -44,24 +35,6 @@ class Pace:
 ALL_AVAILABLE = Pace()
 
 
-def with_state_on_disk(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
-    """Start a query whose state grows with its input in RocksDB, unless the session names a store of its own.
-
-    A query copies the session's settings when it starts, so they are changed for that moment only.
-    """
-    with _SETTINGS_LOCK:
-        if spark.conf.get(_STATE_STORE, None):
-            return start()
-        added = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
-        for name, value in added.items():
-            spark.conf.set(name, value)
-        try:
-            return start()
-        finally:
-            for name in added:
-                spark.conf.unset(name)
-
-
 def replay(rows: DataFrame, folder: str, file_format: str = "parquet", batches: int = REPLAY_BATCHES) -> Pace:
     """Lay a stored table out as files for a stream to read; return the pace that takes them in several batches."""
     rows.write.option("maxRecordsPerFile", max(ceil(rows.count() / batches), 1)).format(file_format).save(folder)
