@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, line, stopped_at
+from tillcast.operators.tracking import holdout_runs
 from tillcast.plans.maintenance import ProductDays
-from tillcast.schemas import DAILY_REVENUE, FEED_MESSAGE, RAW_LINE
+from tillcast.schemas import DAILY_REVENUE, FEED_MESSAGE, HOLDOUT_FORECAST, RAW_LINE
 from tillcast.sources import files, upserts
+from tillcast.sources.layout import Layout
 from tillcast.sources.scratch import CHECKPOINT_SETTING, scratch_folder
 from tillcast.sources.tables import constant_rows
+from tillcast.sources.tracking import log_runs, run_table
 
 OLD, RECENT, NEW = date(2010, 5, 1), date(2011, 5, 1), date(2012, 5, 1)
 
@@ -55,6 +58,39 @@ def test_adding_the_feed_again_changes_no_product_day(spark, tmp_path):
     assert_same_rows(table.read(), [(10001, day(0), 3, 6.5, received)])
 
 
+@pytest.mark.parametrize("stop", [(upserts.UpsertTable, "upsert"), (upserts, "replace_partitions")])
+def test_a_late_message_of_an_applied_month_counts_once_despite_a_stop(spark, tmp_path, stop):
+    received = datetime(2012, 1, 9)
+    table = ProductDays(spark, str(tmp_path))
+
+    def add(*ids: int) -> None:
+        table.add_feed(constant_rows(spark, FEED_MESSAGE, [(number, received, *line()) for number in ids]))
+
+    table.initialize(constant_rows(spark, RAW_LINE, [line()]))
+    add(1)
+    with stopped_at(*stop):
+        add(1, 2)
+    add(3)
+    add(1, 2, 3)
+    assert_same_rows(table.read(), [(10001, day(0), 4, 12.0, received)])
+
+
+def test_new_runs_rewrite_no_stored_file_and_logging_twice_changes_nothing(spark, tmp_path):
+    table = run_table(spark, Layout(str(tmp_path)))
+
+    def log(delivery: str, errors: dict[int, float]) -> set:
+        rows = [(session, "Forest", "test", None, day(0), 10.0, 10.0 + error) for session, error in errors.items()]
+        log_runs(table, delivery, holdout_runs(constant_rows(spark, HOLDOUT_FORECAST, rows), datetime(2013, 1, 1)))
+        return set(tmp_path.glob("tracking/runs/run_bucket=*/*.parquet"))
+
+    first = log("first", dict.fromkeys(range(20), 1.0))
+    second = log("second", dict.fromkeys(range(20, 40), 1.0))
+    assert first < second == log("second", dict.fromkeys(range(20, 40), 1.0))
+    assert len({path.parent for path in second - log("third", {7: 3.0})}) == 1
+    expected = [(f"{session}:Forest", 3.0 if session == 7 else 1.0) for session in range(40)]
+    assert_same_rows(table.read().selectExpr("run_id", "metrics.RMSE"), expected)
+
+
 @pytest.mark.parametrize("name", ["", "..", "../other", "a/b", "_hidden", "*", "a b"])
 def test_names_that_could_leave_their_folder_are_refused(name):
     with pytest.raises(ValueError):

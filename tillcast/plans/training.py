@@ -1,7 +1,7 @@
 """Training on the shop's daily revenue: tuning each model family, comparing the winners and logging them."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from tillcast.schemas import PREDICTION, RUN
 from tillcast.sources.layout import Layout
 from tillcast.sources.silver import SilverLayer
 from tillcast.sources.tables import constant_rows, write_table
-from tillcast.sources.tracking import run_table
+from tillcast.sources.tracking import log_runs, run_table
 
 EXPERIMENT = "shop_revenue"
 
@@ -80,10 +80,15 @@ def forecast_family(series: SplitSeries, family: Sequence[Candidate], base: str)
     return best
 
 
-def record_runs(trial: Trial, layout: Layout, experiment: str = EXPERIMENT) -> list[str]:
-    """Save each fitted model under a new run id, then log its run with settings, test errors and model path."""
+def record_runs(
+    trial: Trial,
+    layout: Layout,
+    experiment: str = EXPERIMENT,
+    run_id_of: Callable[[Candidate], str] = lambda _: uuid.uuid4().hex,
+) -> list[str]:
+    """Save each fitted model under its run id, by default a new one, then log its settings, test errors and path."""
     spark = trial.held_out.sparkSession
-    run_ids = {candidate: uuid.uuid4().hex for candidate in trial.models}
+    run_ids = {candidate: run_id_of(candidate) for candidate in trial.models}
 
     def save(candidate: Candidate, run_id: str) -> tuple:
         save_model(spark, trial.models[candidate], layout.model(run_id), candidate.model_name)
@@ -92,7 +97,7 @@ def record_runs(trial: Trial, layout: Layout, experiment: str = EXPERIMENT) -> l
 
     if details := side_by_side(spark, [partial(save, candidate, run_id) for candidate, run_id in run_ids.items()]):
         results = trial.errors(TEST).join(constant_rows(spark, _RUN_DETAILS, details), ["model_name", "candidate"])
-        run_table(spark, layout).append(as_runs(results, experiment, as_utc()))
+        log_runs(run_table(spark, layout), uuid.uuid4().hex, as_runs(results, experiment, as_utc()))
     return list(run_ids.values())
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.schemas import REGISTRY_EVENT, RUN
 from tillcast.sources import files
 from tillcast.sources.layout import Layout
+from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import read_if_present, write_table
 from tillcast.sources.upserts import UpsertTable, replacing_by
 
@@ -20,8 +21,12 @@ def run_table(spark: SparkSession, layout: Layout) -> UpsertTable:
 
 
 def log_runs(table: UpsertTable, delivery: str, runs: DataFrame) -> None:
-    """Record runs, each replacing an earlier run with the same id."""
-    table.upsert(delivery, runs, replacing_by(["run_id"]))
+    """Record runs. New ones are appended; only the partitions that hold a run with the same id are rewritten."""
+    table.finish_staged()
+    stored = table.read().select("run_id", F.lit(True).alias("is_stored"))
+    runs = materialize(runs.join(stored, "run_id", "left"))
+    table.upsert(delivery, runs.where("is_stored").select(*RUN), replacing_by(["run_id"]))
+    table.append(runs.where("is_stored IS NULL"))
 
 
 @dataclass(frozen=True)
