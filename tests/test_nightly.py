@@ -10,6 +10,7 @@ from tillcast.plans import nightly
 from tillcast.plans.nightly import NightlyForecast
 from tillcast.queries.common import production_forest
 from tillcast.sources.layout import Layout
+from tillcast.sources.prediction_log import read_log_lines
 
 
 def job_for(spark, folder: Path, lines: list[tuple]) -> NightlyForecast:
@@ -33,6 +34,7 @@ def test_a_run_publishes_under_its_utc_date_and_reports_each_stage(spark, tmp_pa
     assert_same_rows(spark.read.parquet(layout.actuals), [(day(28), 58.0), (day(29), 60.0)])
     assert spark.read.parquet(layout.features).count() == 2
     assert min(log_documents(layout.prediction_log), key=json.dumps) == {
+        "entry_no": 1,
         "timestamp": "2013-05-02T01:30:00.000000+00:00",
         "event_date": "2010-02-01",
         "prediction": 1.0,
@@ -58,4 +60,4 @@ def test_a_run_stopped_half_way_is_finished_without_touching_other_dates(spark,
 
     assert sorted(tuples(job.all_predictions().groupBy("run_date").count())) == [(day(28), 1), (day(29), 2)]
     assert sorted(first_folder.iterdir()) == first_files
-    assert len(log_documents(Layout(job.base).prediction_log)) == 2
+    assert read_log_lines(spark, Layout(job.base).prediction_log).count() == 2

@@ -6,12 +6,18 @@ from datetime import date, datetime
 import pytest
 
 from tests.awkward_tables import record
-from tests.support import assert_same_rows, log_documents, log_line, stump, tuples, write_parquet
+from tests.support import assert_same_rows, log_documents, log_line, stump, trade, tuples, write_inputs, write_parquet
 from tillcast.plans.maintenance import LatestPredictions
-from tillcast.plans.monitoring import NoLogError, load_log, recent_log_entries, summarize_log
+from tillcast.plans.monitoring import NoLogError, load_log, recent_log_entries, summarize_log, summarize_origins
+from tillcast.plans.service import review_log, serve_day
 from tillcast.plans.serving import score_requests
+from tillcast.queries.common import production_forest
 from tillcast.schemas import ACTUAL, LOG_LINE, SCORE_REQUEST, TREE
-from tillcast.sources.tables import constant_rows
+from tillcast.sources.actuals import checked_actuals
+from tillcast.sources.inputs import input_path
+from tillcast.sources.layout import Layout
+from tillcast.sources.prediction_log import read_log_lines
+from tillcast.sources.tables import SchemaMismatchError, constant_rows
 
 RECEIVED = datetime(2013, 3, 10, 2, 30)
 
@@ -85,3 +91,46 @@ def test_a_late_entry_never_replaces_a_newer_prediction(spark, tmp_path):
     table.apply("late", constant_rows(spark, LOG_LINE, [(3, log_line(30.0, hour=8))]))
     current = table.read(constant_rows(spark, ACTUAL, [(date(2013, 2, 1), 25.0)]))
     assert tuples(current.select("entry_no", "prediction", "error")) == [(2, 20.0, -5.0)]
+
+
+def test_the_written_log_keeps_its_append_order_whatever_the_times_and_a_repeated_day_is_the_same(spark, tmp_path):
+    night, asked = datetime(2013, 1, 1, 2), date(2010, 2, 10)
+    payloads = {1: [record(lag_1=9), record()], 2: [record(lag_1=9)]}
+    requests = [(number, datetime(2013, 3, 9 - number), json.dumps(records)) for number, records in payloads.items()]
+    forest = [(0, stump(0, 3.0, 10.0, 50.0))]
+    data = write_inputs(tmp_path / "data", invoice_sheet1=trade(30), score_requests=requests, production_forest=forest)
+    layout = Layout(str(tmp_path / "base"))
+    for _ in range(2):
+        serve_day(spark, layout.base, input_path(data, "score_requests"), data, production_forest(data), night, 2)
+        assert sorted(tuples(review_log(spark, layout.base, recent=2))) == [
+            (1, night, date(2010, 2, 1), 50.0, False, True),
+            (2, night, date(2010, 2, 2), 50.0, False, True),
+            (3, datetime(2013, 3, 8), asked, 50.0, False, False),
+            (4, datetime(2013, 3, 8), asked, 10.0, True, True),
+            (5, datetime(2013, 3, 7), asked, 50.0, True, False),
+        ]
+        summary = summarize_origins(spark, layout.prediction_log, layout.actuals)
+        expected = [("batch", 2, 50.0, 2), ("request", 3, 110 / 3, 0), ("all", 5, 42.0, 2)]
+        assert_same_rows([row[:4] for row in summary.collect()], expected)
+
+    assert_same_rows(load_log(spark, layout.prediction_log, str(tmp_path)).select("entry_no"), zip(range(6, 11)))
+    latest = LatestPredictions(spark, str(tmp_path))
+    latest.catch_up(read_log_lines(spark, layout.prediction_log), batches=2)
+    assert_same_rows(latest.read(constant_rows(spark, ACTUAL)).select("entry_no"), [(6,), (7,), (9,)])
+
+
+def test_the_log_of_another_program_is_numbered_by_its_lines_but_not_appended_to(spark, tmp_path, score):
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log" / "old.jsonl").write_text("\n".join([log_line(10.0, hour=9), "{torn", log_line(20.0, hour=8)]))
+    assert tuples(recent_log_entries(spark, str(tmp_path / "log"), n=1).select("entry_no", "prediction")) == [(3, 20.0)]
+    with pytest.raises(FileExistsError, match="another program"):
+        score(write_parquet(tmp_path / "requests", SCORE_REQUEST, []))
+
+
+def test_actuals_are_checked_for_their_key_and_their_size_before_a_broadcast(spark, capsys):
+    days = [(date(2013, 2, 1), 20.0), (date(2013, 2, 2), 30.0)]
+    with pytest.raises(SchemaMismatchError, match="3 for 2 days"):
+        checked_actuals(constant_rows(spark, ACTUAL, [*days, days[0]]))
+    for limit in (1, 2):
+        checked_actuals(constant_rows(spark, ACTUAL, days), limit).explain(extended=True)
+        assert ("strategy=broadcast" in capsys.readouterr().out) == (limit == 2)

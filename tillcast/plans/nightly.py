@@ -61,15 +61,16 @@ class NightlyForecast:
     def publish(self, features: DataFrame, run_at: datetime) -> DataFrame:
         """The second half: check drift, score, and replace the date's predictions, the actuals and the log."""
 
-        def score_and_log() -> DataFrame:
+        def score() -> DataFrame:
             folder = run_date_folder(self._layout.predictions, run_at.date())
-            predictions = write_table(self._model.transform(features).select(*PREDICTION), folder)
-            restart_log(predictions.withColumn("logged_at", time_literal(run_at)), self._layout)
-            return predictions
+            return write_table(self._model.transform(features).select(*PREDICTION), folder)
 
         actuals = features.select("event_date", F.col("target").alias("actual"))
-        steps = [score_and_log, lambda: write_table(actuals, self._layout.actuals), lambda: check_drift(features)]
-        return side_by_side(self.spark, steps)[0]
+        steps = [score, lambda: write_table(actuals, self._layout.actuals), lambda: check_drift(features)]
+        predictions = side_by_side(self.spark, steps)[0]
+        # The log comes last: its new lines make a monitoring stream read the actuals.
+        restart_log(predictions.withColumn("logged_at", time_literal(run_at)), self._layout)
+        return predictions
 
     def latest_days(self, n: int) -> list[date]:
         """The last n days on which bronze has lines, oldest first."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.models.store import Model, load_model
 from tillcast.operators.requests import OK, accepted_records, rejected_requests, validate_requests
 from tillcast.sources import files
-from tillcast.sources.prediction_log import RESPONSE_COLUMNS, append_responses, read_responses
+from tillcast.sources.prediction_log import RESPONSE_COLUMNS, append_responses, has_segment, read_responses
 from tillcast.sources.requests import read_requests
 from tillcast.sources.scratch import cached
 from tillcast.sources.tables import write_table
@@ -25,11 +25,12 @@ def score_requests(
 ) -> DataFrame:
     """Score stored requests, append the predictions to the log and return them as logged.
 
-    Give the run a `segment` name to make it repeatable: it then replaces its own earlier lines and no others.
+    Give the run a `segment` name to make it repeatable: once the log has that segment, nothing is added again.
     """
     segment = segment or uuid.uuid4().hex
-    model = load_model(spark, model_path)
-    score_and_log(read_requests(spark.read, requests, json_files), model, log, quarantine, segment)
+    if not has_segment(spark, log, segment):
+        model = load_model(spark, model_path)
+        score_and_log(read_requests(spark.read, requests, json_files), model, log, quarantine, segment)
     return read_responses(spark, log, segment)
 
 

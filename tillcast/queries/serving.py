@@ -1,12 +1,17 @@
 """Requests to the scoring service."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.models.forest import forest_from_table
+from tillcast.operators.monitoring import RECENT_ENTRIES
 from tillcast.operators.requests import accepted_records, validate_requests, weekly_drift
 from tillcast.plans.monitoring import summarize_origins
-from tillcast.plans.nightly import NightlyForecast
+from tillcast.plans.service import review_log, serve_day
 from tillcast.plans.serving import score_requests
 from tillcast.queries.common import production_forest
+from tillcast.schemas import EXPLANATION
 from tillcast.sources.inputs import input_path, read_input
 from tillcast.sources.layout import Layout
 from tillcast.sources.prediction_log import read_responses
@@ -14,6 +19,9 @@ from tillcast.sources.scratch import scratch_folder
 from tillcast.streaming.running import replay
 from tillcast.streaming.serving import start_scoring
 
+FIRST_NIGHT_OF_SERVICE = datetime(2013, 1, 1, 2)
+SCORING_RUNS = 3
+
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request can be scored, and if not, why."""
@@ -27,7 +35,16 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction for every record of every accepted request, as logged."""
-    return _score(spark, data_dir, Layout(scratch_folder(spark, "serving"))).drop("logged_at")
+    layout, model = Layout(scratch_folder(spark, "serving")), production_forest(data_dir)
+    answers = score_requests(spark, _requests(data_dir), model, layout.prediction_log, layout.rejected_requests)
+    return answers.drop("logged_at")
+
+
+def prediction_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature moved the prediction for every record of every accepted request."""
+    forest = forest_from_table(read_input(spark, data_dir, "production_forest"))
+    explained = forest.explain(accepted_records(_validated(spark, data_dir)))
+    return explained.select("request_id", "record_no", "event_date", *EXPLANATION)
 
 
 def request_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,15 +66,20 @@ def request_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_service_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """What monitoring sees after a day of service: the nightly run, then the requests, in one shared log."""
     layout = Layout(scratch_folder(spark, "service"))
-    NightlyForecast(spark, layout.base, data_dir, production_forest(data_dir)).run()
-    _score(spark, data_dir, layout)
+    serve_day(spark, layout.base, _requests(data_dir), data_dir, production_forest(data_dir))
     return summarize_origins(spark, layout.prediction_log, layout.actuals)
 
 
+def service_log_job(spark: SparkSession, data_dir: str, recent: int = RECENT_ENTRIES) -> DataFrame:
+    """The log in append order after a nightly run and several scoring runs, with its recent and current entries."""
+    base, model = scratch_folder(spark, "service"), production_forest(data_dir)
+    serve_day(spark, base, _requests(data_dir), data_dir, model, FIRST_NIGHT_OF_SERVICE, SCORING_RUNS)
+    return review_log(spark, base, recent)
+
+
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_requests(read_input(spark, data_dir, "score_requests"))
 
 
-def _score(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    requests = input_path(data_dir, "score_requests")
-    return score_requests(spark, requests, production_forest(data_dir), layout.prediction_log, layout.rejected_requests)
+def _requests(data_dir: str) -> str:
+    return input_path(data_dir, "score_requests")

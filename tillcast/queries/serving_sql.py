@@ -53,3 +53,44 @@ LEFT JOIN entries USING (source)
 LEFT JOIN (SELECT event_date, target AS actual FROM nightly) USING (event_date)
 GROUP BY origin
 """
+
+SERVICE_LOG = f"""
+WITH entries AS (
+    SELECT row_number() OVER (ORDER BY request_id NULLS FIRST, record_no, event_date) AS log_position,
+        logged_at, event_date, prediction
+    FROM (
+        SELECT TIMESTAMP '2013-01-01 02:00:00' AS logged_at, event_date, prediction FROM ({DAILY_PREDICTIONS})
+        UNION ALL BY NAME FROM ({LOGGED_RESPONSES})
+    )
+)
+SELECT *, log_position > count(*) OVER () - 50 AS is_recent,
+    row_number() OVER (PARTITION BY event_date ORDER BY logged_at DESC, log_position DESC) = 1 AS is_current
+FROM entries
+"""
+
+_EFFECTS = [
+    f"coalesce(sum(credit) FILTER (credited = {index}), 0) / count(DISTINCT tree_id) AS effect_{name}"
+    for index, name in enumerate(FEATURES)
+]
+FEATURE_EFFECTS = f"""
+WITH RECURSIVE inputs AS MATERIALIZED (SELECT *, [{", ".join(FEATURES)}]::DOUBLE[] AS x FROM ({_ACCEPTED_RECORDS})),
+tree_nodes AS MATERIALIZED (
+    SELECT tree_id, generate_subscripts(nodes, 1) - 1 AS node_no, unnest(nodes, recursive := true)
+    FROM production_forest
+), starts AS (
+    SELECT x, unnest((SELECT list(tree_id) FROM production_forest)) AS tree_id FROM (SELECT DISTINCT x FROM inputs)
+), walk AS (
+    SELECT x, tree_nodes.*, -1 AS credited, prediction AS credit
+    FROM starts JOIN tree_nodes USING (tree_id) WHERE node_no = 0
+    UNION ALL
+    SELECT x, child.*, walk.feature_index, child.prediction - walk.prediction
+    FROM walk JOIN tree_nodes AS child ON child.tree_id = walk.tree_id
+        AND child.node_no = if(x[walk.feature_index + 1] <= walk.threshold, walk.left_child, walk.right_child)
+    WHERE walk.feature_index >= 0
+), effects AS (
+    SELECT x, avg(prediction) FILTER (feature_index = -1) AS prediction,
+        avg(credit) FILTER (credited = -1) AS base_value, {", ".join(_EFFECTS)}
+    FROM walk GROUP BY x
+)
+SELECT request_id, record_no, event_date, effects.* EXCLUDE (x) FROM inputs JOIN effects USING (x)
+"""

@@ -1,36 +1,68 @@
 """The prediction log: JSON lines in a folder that the nightly job, request scoring and their streams share.
 
-The nightly job starts the log afresh. Each scoring run or batch then adds a sub-folder of its own, a *segment*.
+Every run adds a *segment*, a sub-folder whose lines carry their `entry_no`: unique, and rising without gaps in append
+order. A segment is written out of sight and then renamed, so it appears whole and never changes afterwards.
+
+The nightly job starts a new *generation* of segments, and the log is the newest generation. Earlier ones are left in
+place, so that a monitoring stream that lags behind still finds them. The log expects one writer at a time.
 """
 
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillcast.functions.parsing import parse_iso_timestamp
+from tillcast.operators.ranking import rank_all
 from tillcast.schemas import LOG_DOCUMENT, LOG_LINE, ddl
 from tillcast.sources import files
 from tillcast.sources.layout import Layout
+from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import constant_rows, read_table
 
 BATCH_ORIGIN = "batch"
 REQUEST_ORIGIN = "request"
 RESPONSE_COLUMNS = ("request_id", "record_no", "logged_at", "event_date", "prediction")
 
-_FINISHED = "_finished"
+_GENERATION = "generation-"
 _ISO_IN_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
 
 
+class _End(NamedTuple):
+    """The newest generation's number (0 for none), how many segments it has, and the last entry_no given out."""
+
+    generation: int
+    segments: int
+    entry_no: int
+
+
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """The log's lines as entry_no and json_text; none if there is no log.
 
-    A path ending in `.parquet` is an archived log, whose lines are numbered in append order. Any other path holds
-    JSON-lines files. Many tasks write those side by side, so their lines have no number.
+    The path may also end in `.parquet` and name an archive of numbered lines, or hold JSON-lines files that another
+    program wrote. Their lines are numbered in the order in which they stand, taking the files by name.
     """
     if not files.exists(spark, path):
         return constant_rows(spark, LOG_LINE)
     if is_archive(path):
         return read_table(spark, path, LOG_LINE)
-    return unnumbered(spark.read.text(path, recursiveFileLookup=True))
+    if generation := _end_of(spark, path).generation:
+        return _with_own_numbers(spark.read.text(_generation_path(path, generation), recursiveFileLookup=True))
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row_no")
+    )
+    numbered = rank_all(lines, ["file_path", "file_block_start", "row_no"])
+    return numbered.select(F.col("place").alias("entry_no"), F.col("value").alias("json_text"))
+
+
+def stream_log_lines(reader: DataStreamReader, path: str) -> DataFrame:
+    """The lines of all generations, or of an archive, as a stream. Lines of another program have no number here."""
+    if is_archive(path):
+        return reader.schema(ddl(LOG_LINE)).parquet(path, recursiveFileLookup=True)
+    return _with_own_numbers(reader.schema("value string").text(path, recursiveFileLookup=True))
 
 
 def is_archive(path: str) -> bool:
@@ -38,43 +70,70 @@ def is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def unnumbered(text_lines: DataFrame) -> DataFrame:
-    """Give lines from Spark's text source the columns of log lines."""
-    return text_lines.select(F.lit(None).cast("bigint").alias("entry_no"), F.col("value").alias("json_text"))
-
-
 def restart_log(predictions: DataFrame, layout: Layout) -> None:
-    """Replace an installation's log by a nightly run's logged_at, event_date and prediction."""
-    _write_documents(predictions, layout.prediction_log, BATCH_ORIGIN)
+    """Replace an installation's log by a nightly run's logged_at, event_date and prediction, in date order."""
+    spark, path = predictions.sparkSession, layout.prediction_log
+    end = _end_of(spark, path)._replace(segments=0)
+    staged, _ = _stage(predictions, ["event_date"], path, end, BATCH_ORIGIN, "nightly")
+    files.rename(spark, staged, _generation_path(path, end.generation + 1))
 
 
 def append_responses(responses: DataFrame, path: str, segment: str) -> None:
-    """Add the answers to requests as a named segment, keeping all others. Writing it again does not double it."""
-    _write_documents(responses, _segment_path(path, segment), REQUEST_ORIGIN)
-    files.write_text(responses.sparkSession, f"{_segment_path(path, segment)}/{_FINISHED}")
+    """Add the answers to requests as a named segment, by request and then by record."""
+    spark, end = responses.sparkSession, _end_of(responses.sparkSession, path)
+    if not end.generation and any(files.names_in(spark, path)):
+        raise FileExistsError(f"{path} holds a log that another program wrote; append to a folder of its own")
+    staged, name = _stage(responses, ["request_id", "record_no"], path, end, REQUEST_ORIGIN, segment)
+    if end.generation:
+        files.rename(spark, f"{staged}/{name}", f"{_generation_path(path, end.generation)}/{name}")
+    else:
+        files.rename(spark, staged, _generation_path(path, 1))
 
 
-def has_segment(spark: SparkSession, path: str, segment: str) -> bool:
-    """Whether `append_responses` has finished writing the segment."""
-    return files.exists(spark, f"{_segment_path(path, segment)}/{_FINISHED}")
+def has_segment(spark: SparkSession, path: str, segment: str, ever: bool = False) -> bool:
+    """Whether the log has the segment of answers, or with `ever`, whether any generation has."""
+    generation = f"{path}/{_GENERATION}*" if ever else _generation_path(path, _end_of(spark, path).generation)
+    return files.count_matches(spark, f"{generation}/{_segment_pattern(segment)}") > 0
 
 
 def read_responses(spark: SparkSession, path: str, segment: str | None = None) -> DataFrame:
-    """What `append_responses` wrote, in one segment or in all."""
-    path = path if segment is None else _segment_path(path, segment)
-    if files.exists(spark, path):
-        documents = spark.read.json(path, ddl(LOG_DOCUMENT), recursiveFileLookup=True)
+    """What `append_responses` added to the log, in one segment or in all."""
+    if generation := _end_of(spark, path).generation:
+        folder = f"{_generation_path(path, generation)}/{_segment_pattern(segment) if segment else ''}"
+        documents = spark.read.json(folder, ddl(LOG_DOCUMENT), recursiveFileLookup=True)
     else:
         documents = constant_rows(spark, LOG_DOCUMENT)
     typed = {"logged_at": parse_iso_timestamp(F.col("timestamp")), "event_date": F.col("event_date").try_cast("date")}
     return documents.where(F.col("origin") == REQUEST_ORIGIN).withColumns(typed).select(*RESPONSE_COLUMNS)
 
 
-def _segment_path(path: str, segment: str) -> str:
-    return f"{path}/requests-{files.plain_name(segment)}"
+def _generation_path(path: str, generation: int) -> str:
+    return f"{path}/{_GENERATION}{generation:06}"
+
+
+def _segment_pattern(segment: str) -> str:
+    return f"*~{REQUEST_ORIGIN}~{files.plain_name(segment)}"
+
+
+def _end_of(spark: SparkSession, path: str) -> _End:
+    generations = (name.removeprefix(_GENERATION) for name in files.names_in(spark, path) if _GENERATION in name)
+    generation = max((int(number) for number in generations if number.isdigit()), default=0)
+    segments = list(files.names_in(spark, _generation_path(path, generation))) if generation else []
+    return _End(generation, len(segments), max((int(name.split("~")[1]) for name in segments), default=0))
+
+
+def _with_own_numbers(text_lines: DataFrame) -> DataFrame:
+    number = F.regexp_extract("value", r'\A\{"entry_no":([0-9]+),', 1).try_cast("bigint")
+    return text_lines.select(number.alias("entry_no"), F.col("value").alias("json_text"))
 
 
-def _write_documents(entries: DataFrame, path: str, origin: str) -> None:
-    documents = entries.withColumnRenamed("logged_at", "timestamp").withColumn("origin", F.lit(origin))
-    fields = [name for name in LOG_DOCUMENT if name in documents.columns]
-    documents.select(*fields).write.option("timestampNTZFormat", _ISO_IN_UTC).json(path, "overwrite")
+def _stage(entries: DataFrame, order: Sequence[str], path: str, end: _End, origin: str, label: str) -> tuple[str, str]:
+    """Write numbered entries as a segment within a new hidden folder; return that folder and the segment's name."""
+    entries = materialize(entries)
+    name = f"{end.segments + 1:06}~{end.entry_no + entries.count()}~{origin}~{files.plain_name(label)}"
+    documents = rank_all(entries, order).withColumnRenamed("logged_at", "timestamp").withColumn("origin", F.lit(origin))
+    fields = [field for field in LOG_DOCUMENT if field in documents.columns]
+    documents = documents.select((F.col("place") + end.entry_no).alias("entry_no"), *fields)
+    staged = f"{path}/_staged/{uuid.uuid4().hex}"
+    documents.write.option("timestampNTZFormat", _ISO_IN_UTC).json(f"{staged}/{name}")
+    return staged, name

@@ -1,4 +1,4 @@
-"""Scoring requests as they arrive, and monitoring the log as it grows."""
+"""Scoring requests as they arrive."""
 
 import uuid
 
@@ -6,27 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.models.store import load_model
-from tillcast.operators.monitoring import log_entries, summary_by_log_date
-from tillcast.plans.monitoring import read_actuals
 from tillcast.plans.serving import score_and_log
-from tillcast.sources.prediction_log import has_segment, unnumbered
+from tillcast.sources.prediction_log import has_segment
 from tillcast.sources.requests import read_requests
-from tillcast.sources.scratch import materialize
-from tillcast.sources.tables import read_if_present, write_table
 from tillcast.streaming.running import ALL_AVAILABLE, Pace
 
-_LOG_METRICS = {
-    "log_date": "date",
-    "total_predictions": "bigint",
-    "mean_prediction": "double",
-    "min_prediction": "double",
-    "max_prediction": "double",
-    "std_prediction": "double",
-    "n_compared": "bigint",
-    "mae": "double",
-    "rmse": "double",
-}
-
 
 def start_scoring(
     spark: SparkSession,
@@ -40,37 +24,15 @@ def start_scoring(
 ) -> StreamingQuery:
     """Score arriving requests into the log, each batch as a segment of its own.
 
-    A retry replaces an unfinished segment but leaves a finished one alone, for a monitor may have counted its files.
+    A retried batch whose segment is complete adds nothing, even if the nightly job has restarted the log since.
     """
     model = load_model(spark, model_path)
     stream_name = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint.rstrip("/")).hex
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         segment = f"stream-{stream_name}-{batch_id}"
-        if not has_segment(spark, log, segment):
+        if not has_segment(spark, log, segment, ever=True):
             score_and_log(batch, model, log, quarantine, segment)
 
     arriving = read_requests(pace.reader(spark), requests, json_files)
     return pace.start(arriving.writeStream.foreachBatch(score_batch), checkpoint)
-
-
-def start_monitoring(
-    spark: SparkSession, log: str, actuals: str | None, folder: str, pace: Pace = ALL_AVAILABLE
-) -> StreamingQuery:
-    """Keep a table of statistics and errors per day of logging current. The state is one row per such day.
-
-    Entries are compared with the actuals as they were when the query started. When the nightly job starts the log
-    afresh, entries that were already counted stay counted, and files that it removed first do not stop the stream.
-    """
-
-    def publish(metrics: DataFrame, _: int) -> None:
-        write_table(metrics.hint("rebalance"), f"{folder}/log_metrics")
-
-    lines = unnumbered(pace.reader(spark).option("ignoreMissingFiles", True).text(log, recursiveFileLookup=True))
-    metrics = summary_by_log_date(log_entries(lines), materialize(read_actuals(spark, actuals)))
-    return pace.start(metrics.writeStream.outputMode("complete").foreachBatch(publish), f"{folder}/checkpoint")
-
-
-def read_log_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The table that `start_monitoring` keeps in a folder."""
-    return read_if_present(spark, f"{folder}/log_metrics", _LOG_METRICS)
