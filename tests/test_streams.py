@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -14,30 +15,28 @@ from tests.support import (
     day,
     line,
     log_line,
-    settings,
     stopped_at,
     stump,
     write_export,
     write_inputs,
     write_parquet,
 )
+from tillcast.plans.monitoring import summarize_log
 from tillcast.queries.common import production_forest
-from tillcast.schemas import ACTUAL, FEED_MESSAGE, SCORE_REQUEST, TREE
-from tillcast.sources import files, upserts
+from tillcast.schemas import ACTUAL, FEED_MESSAGE, LOG_LINE, SCORE_REQUEST, TREE
+from tillcast.sources import feed as feed_source
+from tillcast.sources import files, snapshots, upserts
 from tillcast.sources.bronze import read_bronze, read_quarantine
 from tillcast.sources.layout import Layout
 from tillcast.sources.prediction_log import read_responses, restart_log
-from tillcast.sources.tables import constant_rows
-from tillcast.streaming import revenue, serving
+from tillcast.sources.tables import constant_rows, write_table
+from tillcast.streaming import monitoring, revenue
 from tillcast.streaming.ingest import start_ingest
+from tillcast.streaming.monitoring import Monitor, start_matching, start_monitoring
 from tillcast.streaming.running import Pace
-from tillcast.streaming.serving import read_log_metrics, start_monitoring, start_scoring
+from tillcast.streaming.serving import start_scoring
 
-
-@pytest.fixture(autouse=True)
-def few_state_stores(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield
+NIGHTLY_ENTRY = {"logged_at": "timestamp_ntz", "event_date": "date", "prediction": "double"}
 
 
 def deliver(folder: Path, name: str, lines: dict[int, tuple], received: datetime = FIRST_SALE) -> str:
@@ -47,11 +46,6 @@ def deliver(folder: Path, name: str, lines: dict[int, tuple], received: datetime
     return str(folder / "feed")
 
 
-def remembered_ids(query):
-    (state,) = [state for state in query.lastProgress.stateOperators if state.operatorName.startswith("dedupe")]
-    return state
-
-
 def test_each_export_is_ingested_once_however_old_its_file(spark, tmp_path):
     bronze = str(tmp_path / "bronze")
     for number, modified_at in enumerate([datetime(2012, 1, 1), datetime(2010, 1, 1)]):
@@ -70,30 +64,36 @@ def test_a_later_floor_price_corrects_earlier_days_and_redeliveries_do_not_count
     deliver(tmp_path, "second", {2: line(1), 3: line(1), 4: line(invoice_date=None, price=-0.25)})
     revenue.start_daily_revenue(spark, feed, folder).awaitTermination()
     assert_same_rows(revenue.revenue_table(spark, folder).read(), [(day(0), 1, 0.5), (day(1), 2, 6.0)])
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_endless_redeliveries_of_one_message_are_thinned_before_the_shuffle(spark, tmp_path):
+def test_endless_redeliveries_of_one_message_are_combined_in_the_jvm_before_the_shuffle(
+    spark, tmp_path, monkeypatch, capsys
+):
+    def explained_write(rows, *args):
+        rows.explain()
+        return write_table(rows, *args)
+
+    monkeypatch.setattr(feed_source, "write_table", explained_write)
     folder = str(tmp_path / "out")
     messages = [(number if number % 3 else 0, FIRST_SALE, *line()) for number in range(30_000)]
     write_parquet(tmp_path / "feed" / "storm.parquet", FEED_MESSAGE, messages)
     query = revenue.start_daily_revenue(spark, str(tmp_path / "feed"), folder)
     query.awaitTermination()
     assert_same_rows(revenue.revenue_table(spark, folder).read(), [(day(0), 20_001, 60_003.0)])
-    assert remembered_ids(query).customMetrics["numDroppedDuplicateRows"] < 10
+    plan = capsys.readouterr().out
+    assert re.search(r"Exchange hashpartitioning\(message_id.*\n.*HashAggregate", plan)
+    assert not re.search("Python|Arrow", plan) and not query.lastProgress.stateOperators
 
 
-@pytest.mark.parametrize(
-    ("limit", "redelivered", "remembered"), [("1 day", {1: line()}, 2), ("1 millisecond", {}, 1)], ids=["long", "short"]
-)
-def test_a_redelivery_limit_bounds_the_state_and_drops_no_old_line(spark, tmp_path, limit, redelivered, remembered):
+def test_a_copy_counts_once_after_any_delay_and_no_line_is_too_old(spark, tmp_path):
     folder = str(tmp_path / "out")
     deliver(tmp_path, "first", {1: line()})
-    feed = deliver(tmp_path, "second", {2: line(-400)} | redelivered)
-    query = revenue.start_daily_revenue(spark, feed, folder, Pace(files_per_batch=1), redelivery_limit=limit)
-    query.awaitTermination()
+    feed = deliver(tmp_path, "years later", {2: line(-400)}, datetime(2030, 1, 1))
+    with stopped_at(snapshots, "commit_pointer", call=2):
+        revenue.start_daily_revenue(spark, feed, folder, Pace(files_per_batch=1)).awaitTermination()
+    deliver(tmp_path, "first again", {1: line()})
+    revenue.start_daily_revenue(spark, feed, folder).awaitTermination()
     assert_same_rows(revenue.revenue_table(spark, folder).read(), [(day(-400), 1, 3.0), (day(0), 1, 3.0)])
-    assert remembered_ids(query).numRowsTotal == remembered
 
 
 def test_a_batch_that_is_closed_twice_counts_once(spark, tmp_path):
@@ -135,13 +135,13 @@ def test_a_request_is_logged_once_even_if_its_batch_is_retried(spark, tmp_path):
         write_parquet(Path(inbox, f"{request_id}.parquet"), SCORE_REQUEST, requests)
         start_scoring(spark, inbox, model, log, quarantine, checkpoint).awaitTermination()
 
-    with stopped_at(files, "write_text"):
+    with stopped_at(files, "rename"):
         send(1)
     with stopped_at(type(spark.range(1)), "unpersist"):
         send(1)
-    logged_before_the_stop = set(Path(log).rglob("*.json"))
+    logged_before_the_stop = set(Path(log).glob("generation-*/*/*.json"))
     send(2)
-    assert logged_before_the_stop and logged_before_the_stop < set(Path(log).rglob("*.json"))
+    assert logged_before_the_stop and logged_before_the_stop < set(Path(log).glob("generation-*/*/*.json"))
     assert_same_rows(read_responses(spark, log).select("request_id", "prediction"), [(1, 10.0), (2, 10.0)])
     assert_same_rows(spark.read.parquet(quarantine).select("request_id"), [(-1,), (-2,)])
 
@@ -154,15 +154,47 @@ def test_monitoring_continues_its_statistics_after_a_restart(spark, tmp_path):
         (log / str(segment) / "part.json").write_text("\n".join(map(log_line, predictions)))
         start_monitoring(spark, str(log), actuals, folder).awaitTermination()
     expected = (date(2013, 1, 1), 3, 20.0, 10.0, 30.0, 10.0, 3, 20 / 3, (200 / 3) ** 0.5)
-    assert_same_rows(read_log_metrics(spark, folder), [expected])
+    assert_same_rows(Monitor(spark, folder).metrics(), [expected])
 
 
-def test_monitoring_goes_on_if_the_nightly_job_replaced_the_files_of_its_open_batch(spark, tmp_path):
+@pytest.mark.parametrize("stop", [(monitoring, "write_table", 3), (snapshots, "commit_pointer", 1)])
+def test_monitoring_loses_no_entry_if_the_nightly_job_replaces_the_log_during_a_batch(spark, tmp_path, stop):
     layout, folder = Layout(str(tmp_path)), str(tmp_path / "out")
-    entry = {"logged_at": "timestamp_ntz", "event_date": "date", "prediction": "double"}
-    restart_log(constant_rows(spark, entry, [(FIRST_SALE, day(0), 10.0)]), layout)
-    with stopped_at(serving, "write_table"):
+    restart_log(constant_rows(spark, NIGHTLY_ENTRY, [(FIRST_SALE, day(0), 10.0)]), layout)
+    with stopped_at(*stop):
         start_monitoring(spark, layout.prediction_log, None, folder).awaitTermination()
-    restart_log(constant_rows(spark, entry, [(FIRST_SALE, day(0), 20.0)]), layout)
-    start_monitoring(spark, layout.prediction_log, None, folder).awaitTermination()
-    assert_same_rows(read_log_metrics(spark, folder).select("total_predictions", "mean_prediction"), [(1, 20.0)])
+    restart_log(constant_rows(spark, NIGHTLY_ENTRY, [(FIRST_SALE, day(0), 20.0)]), layout)
+    actuals = write_parquet(tmp_path / "actuals", ACTUAL, [(day(0), 40.0)])
+    start_monitoring(spark, layout.prediction_log, actuals, folder).awaitTermination()
+    metrics = Monitor(spark, folder).metrics().select("total_predictions", "mean_prediction", "n_compared", "mae")
+    assert_same_rows(metrics, [(2, 15.0, 2, 25.0)])
+
+
+def test_monitoring_equals_the_batch_job_after_actuals_are_booked_changed_or_withdrawn(spark, tmp_path):
+    layout, folder = Layout(str(tmp_path)), str(tmp_path / "out")
+    entries = [(FIRST_SALE, day(0), 10.0), (FIRST_SALE, day(40), 20.0), (FIRST_SALE, None, 30.0)]
+    restart_log(constant_rows(spark, NIGHTLY_ENTRY, entries), layout)
+    for booked, mae in (([(day(0), 40.0)], 30.0), ([(day(0), 40.0), (day(40), 30.0)], 20.0), ([(day(40), 0.0)], 20.0)):
+        actuals = write_parquet(tmp_path / "actuals", ACTUAL, booked)
+        start_monitoring(spark, layout.prediction_log, actuals, folder).awaitTermination()
+        monitor = Monitor(spark, folder)
+        assert_same_rows(monitor.metrics().select("total_predictions", "n_compared", "mae"), [(3, len(booked), mae)])
+        batch = summarize_log(spark, layout.prediction_log, actuals).select(*monitor.errors().columns)
+        assert_same_rows(monitor.errors(), batch, tolerance=0.005)
+
+
+def test_an_actual_that_arrives_after_the_log_and_a_stop_still_finds_its_entries(spark, tmp_path):
+    log, actuals, folder = (str(tmp_path / name) for name in ("log.parquet", "actuals", "out"))
+    monitor = Monitor(spark, folder)
+    write_parquet(Path(log, "lines.parquet"), LOG_LINE, [(1, log_line(10.0)), (2, "{torn"), (3, log_line(50.0))])
+    write_parquet(Path(actuals, "other day.parquet"), ACTUAL, [(day(0), 1.0)])
+    start_matching(spark, log, actuals, folder).awaitTermination()
+    assert_same_rows(monitor.matched_entries().select("entry_no", "error"), [(1, None), (3, None)])
+    assert_same_rows(monitor.errors(), [(0, None, None, None)])
+
+    write_parquet(Path(actuals, "late.parquet"), ACTUAL, [(date(2013, 2, 1), 20.0)])
+    with stopped_at(snapshots, "commit_pointer", call=2):
+        start_matching(spark, log, actuals, folder).awaitTermination()
+    start_matching(spark, log, actuals, folder).awaitTermination()
+    assert_same_rows(monitor.matched_entries().select("entry_no", "error"), [(1, -10.0), (3, 30.0)])
+    assert_same_rows(monitor.errors(), [(2, 20.0, 500**0.5, 100.0)])

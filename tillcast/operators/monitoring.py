@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.calendar import day_of
-from tillcast.functions.metrics import error_metrics, mae, prediction_statistics, rmse
-from tillcast.functions.parsing import evaluated_once, is_finite, parse_day, parse_iso_timestamp, parse_json
-from tillcast.schemas import LOG_DOCUMENT, LOG_LINE, struct_of
+from tillcast.functions.metrics import error_metrics, prediction_statistics
+from tillcast.functions.parsing import evaluated_once, is_finite, parse_day, parse_iso_timestamp, parse_json_fields
+from tillcast.schemas import LOG_DOCUMENT, LOG_ENTRY, LOG_LINE, struct_of
 
-ENTRY_COLUMNS = ("entry_no", "logged_at", "event_date", "prediction")
 ALL_ORIGINS = "all"
 SUMMARY_DIGITS = 2
 RECENT_ENTRIES = 50
@@ -24,7 +22,8 @@ def parse_log(lines: DataFrame) -> DataFrame:
     `event_date` is the day that the logged text starts with, or null; an entry does not need one.
     """
     document = F.col("document")
-    parsed = lines.withColumn("document", evaluated_once(parse_json(F.col("json_text"), struct_of(LOG_DOCUMENT))))
+    fields = parse_json_fields(F.col("json_text"), struct_of(LOG_DOCUMENT))
+    parsed = lines.withColumn("document", evaluated_once(fields))
     timed = parsed.withColumn("logged_at", evaluated_once(parse_iso_timestamp(document["timestamp"])))
     # The typed parse can step over a broken string and leave its field null. Only such lines need a second look.
     is_json = document["event_date"].isNotNull() | F.json_object_keys("json_text").isNotNull()
@@ -44,12 +43,13 @@ def log_entries(lines: DataFrame) -> DataFrame:
 
 
 def with_actuals(entries: DataFrame, actuals: DataFrame, how: str = "left") -> DataFrame:
-    """Attach each day's booked revenue.
+    """Attach each day's booked revenue. The actuals hold one row per day, as `checked_actuals` makes sure."""
+    return entries.join(actuals.select("event_date", "actual"), "event_date", how).select(*entries.columns, "actual")
 
-    Actuals hold at most one date and one number per calendar day. Broadcasting them leaves the log unshuffled,
-    however often one day is asked for.
-    """
-    return entries.join(F.broadcast(actuals.select("event_date", "actual")), "event_date", how)
+
+def with_errors(entries: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Attach each day's booked revenue and the prediction's `error`; both are null for a day that is not booked."""
+    return with_actuals(entries, actuals).withColumn("error", F.col("prediction") - F.col("actual"))
 
 
 def log_summary(entries: DataFrame, actuals: DataFrame) -> DataFrame:
@@ -82,18 +82,6 @@ def summary_by_origin(entries: DataFrame, actuals: DataFrame, origins: Sequence[
     )
 
 
-def summary_by_log_date(entries: DataFrame, actuals: DataFrame) -> DataFrame:
-    """Volume, distribution and errors per day of logging. Works on batches and streams alike."""
-    days = with_actuals(entries, actuals).groupBy(day_of("logged_at").alias("log_date"))
-    return days.agg(
-        F.count("*").alias("total_predictions"),
-        *prediction_statistics(),
-        _compared(),
-        mae("actual").alias("mae"),
-        rmse("actual").alias("rmse"),
-    )
-
-
 def errors_by_day(entries: DataFrame, actuals: DataFrame) -> DataFrame:
     """Predictions against booked revenue, for every day that has both."""
     days = with_actuals(entries, actuals, "inner").groupBy("event_date", "actual")
@@ -119,11 +107,10 @@ def end_of_log(lines: DataFrame, n: int) -> DataFrame:
 
 
 def recent_entries(entries: DataFrame, n: int = RECENT_ENTRIES) -> DataFrame:
-    """The n entries appended last, with their `chart_position` by day. Unnumbered entries go by their time."""
-    appended = ["entry_no", "logged_at", "request_id", "record_no", "event_date", "prediction"]
-    recent = entries.orderBy(*[F.desc(name) for name in appended]).limit(n)
-    by_day = Window.orderBy(F.asc_nulls_last("event_date"), *appended)
-    return recent.select(*ENTRY_COLUMNS, F.row_number().over(by_day).alias("chart_position"))
+    """The n entries appended last, whatever their timestamps, with their `chart_position` by day."""
+    recent = entries.orderBy(F.desc("entry_no")).limit(n)
+    by_day = Window.orderBy(F.asc_nulls_last("event_date"), "entry_no")
+    return recent.select(*LOG_ENTRY, F.row_number().over(by_day).alias("chart_position"))
 
 
 def _compared() -> Column:

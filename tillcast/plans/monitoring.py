@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators import monitoring
-from tillcast.schemas import ACTUAL
+from tillcast.schemas import LOG_ENTRY
 from tillcast.sources import files
-from tillcast.sources.prediction_log import BATCH_ORIGIN, REQUEST_ORIGIN, is_archive, read_log_lines
-from tillcast.sources.tables import constant_rows, read_if_present, write_table
+from tillcast.sources.actuals import read_actuals
+from tillcast.sources.prediction_log import BATCH_ORIGIN, REQUEST_ORIGIN, read_log_lines
+from tillcast.sources.tables import write_table
 
 
 class NoLogError(FileNotFoundError):
@@ -32,9 +33,7 @@ def summarize_origins(spark: SparkSession, log: str, actuals: str | None = None)
 
 def recent_log_entries(spark: SparkSession, log: str, n: int = monitoring.RECENT_ENTRIES) -> DataFrame:
     """The last n entries; none if the log is absent or empty."""
-    lines = read_log_lines(spark, log)
-    if is_archive(log):
-        lines = monitoring.end_of_log(lines, n)
+    lines = monitoring.end_of_log(read_log_lines(spark, log), n)
     return monitoring.recent_entries(monitoring.log_entries(lines), n)
 
 
@@ -51,12 +50,7 @@ def load_log(spark: SparkSession, log: str, folder: str) -> DataFrame:
         F.when(is_entry, "entry").otherwise("skipped").alias("status"),
     )
     written = write_table(rows, f"{folder}/log_lines", ["status"])
-    return written.where(F.col("status") == "entry").select(*monitoring.ENTRY_COLUMNS)
-
-
-def read_actuals(spark: SparkSession, path: str | None) -> DataFrame:
-    """The booked revenue per day; no rows if there is none yet."""
-    return read_if_present(spark, path, ACTUAL) if path else constant_rows(spark, ACTUAL)
+    return written.where(F.col("status") == "entry").select(*LOG_ENTRY)
 
 
 def _entries(spark: SparkSession, log: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """The prediction log and its accuracy against booked revenue."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.operators.monitoring import RECENT_ENTRIES, errors_by_day, log_entries
 from tillcast.plans.maintenance import LatestPredictions
 from tillcast.plans.monitoring import load_log, recent_log_entries, summarize_log
+from tillcast.sources import files
+from tillcast.sources.actuals import read_actuals
 from tillcast.sources.inputs import input_path, read_input
 from tillcast.sources.scratch import scratch_folder
+from tillcast.streaming.monitoring import Monitor, start_matching, start_monitoring
 from tillcast.streaming.running import replay
-from tillcast.streaming.serving import read_log_metrics, start_monitoring
 
 
 def monitoring_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +39,14 @@ def prediction_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged predictions against booked revenue, day by day."""
     entries = log_entries(read_input(spark, data_dir, "prediction_log"))
-    return errors_by_day(entries, read_input(spark, data_dir, "revenue_actuals"))
+    return errors_by_day(entries, _actuals(spark, data_dir))
 
 
 def latest_prediction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's current prediction and its error, after upserting the log in several batches."""
     table = LatestPredictions(spark, scratch_folder(spark, "latest-predictions"))
     table.catch_up(read_input(spark, data_dir, "prediction_log"))
-    return table.read(read_input(spark, data_dir, "revenue_actuals"))
+    return table.read(_actuals(spark, data_dir))
 
 
 def monitoring_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +55,28 @@ def monitoring_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     log = f"{folder}/log"
     pace = replay(read_input(spark, data_dir, "prediction_log").select("json_text"), log, "text")
     start_monitoring(spark, log, input_path(data_dir, "revenue_actuals"), folder, pace).awaitTermination()
-    return read_log_metrics(spark, folder)
+    return Monitor(spark, folder).metrics()
+
+
+def late_actuals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged prediction with its day's revenue, after both were streamed with two restarts.
+
+    The earlier days are booked before any log line arrives, and the later ones only after the whole log.
+    """
+    folder = scratch_folder(spark, "matching-stream")
+    log, bookings = f"{folder}/log.parquet", f"{folder}/bookings"
+    actuals = read_input(spark, data_dir, "revenue_actuals")
+    is_early = F.unix_date("event_date") <= F.lit(actuals.agg(F.avg(F.unix_date("event_date"))).first()[0])
+    files.write_text(spark, f"{log}/_opened")
+    arrivals = {
+        f"{bookings}/early": actuals.where(is_early),
+        f"{log}/lines": read_input(spark, data_dir, "prediction_log"),
+        f"{bookings}/late": actuals.where(~is_early),
+    }
+    for path, rows in arrivals.items():
+        start_matching(spark, log, bookings, folder, replay(rows, path, batches=2)).awaitTermination()
+    return Monitor(spark, folder).matched_entries()
+
+
+def _actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_actuals(spark, input_path(data_dir, "revenue_actuals"))

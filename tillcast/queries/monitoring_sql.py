@@ -73,3 +73,8 @@ SELECT logged_at::DATE AS log_date, count(*) AS total_predictions, avg(predictio
     count(actual) AS n_compared, avg(abs(prediction - actual)) AS mae, sqrt(avg((prediction - actual) ** 2)) AS rmse
 FROM ({LOG_ENTRIES}) LEFT JOIN revenue_actuals USING (event_date) GROUP BY 1
 """
+
+MATCHED_ENTRIES = f"""
+SELECT entry_no, logged_at, event_date, prediction, actual, prediction - actual AS error
+FROM ({LOG_ENTRIES}) LEFT JOIN revenue_actuals USING (event_date)
+"""
