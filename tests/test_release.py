@@ -1,18 +1,34 @@
 """The model registry, releases, and the set-up of a whole installation."""
 
 from datetime import datetime
+from pathlib import Path
 from random import Random
 
+import pytest
+
 from tests.awkward_tables import registry_events
 from tests.brute_force import replay_registry
-from tests.support import SMALL_FORESTS, assert_same_rows, settings, stopped_at, stump, trade, tuples, write_export
+from tests.support import (
+    FIRST_SALE,
+    SMALL_FORESTS,
+    assert_same_rows,
+    settings,
+    stopped_at,
+    stump,
+    trade,
+    tuples,
+    write_export,
+    write_inputs,
+)
 from tillcast.models.candidates import FOREST
 from tillcast.models.forest import forest_from_table
 from tillcast.models.store import load_model, save_model
 from tillcast.operators.registry import version_stages
-from tillcast.plans import bootstrap, release
+from tillcast.plans import bootstrap, refresh, release
+from tillcast.plans.silver import refresh_silver
 from tillcast.plans.training import EXPERIMENT
-from tillcast.schemas import REGISTRY_EVENT, RUN, TREE
+from tillcast.queries.common import production_forest
+from tillcast.schemas import FEED_MESSAGE, REGISTRY_EVENT, RUN, TREE
 from tillcast.sources import files
 from tillcast.sources.layout import Layout
 from tillcast.sources.tables import constant_rows
@@ -28,7 +44,7 @@ def log_run(spark, layout: Layout, run_id: str, rmse: float) -> None:
 
 
 def published_rmse(spark, layout: Layout) -> float:
-    return load_model(spark, layout.production_model).trees.to_pylist()[0][0]["threshold"]
+    return load_model(spark, layout.production_model).trees.first()["nodes"][0]["threshold"]
 
 
 def stages(spark, layout: Layout) -> list[tuple]:
@@ -89,6 +105,36 @@ def test_the_production_path_follows_the_registry_through_stops_and_repeats(spar
     assert published_rmse(spark, layout) == 2.0
 
 
+@pytest.mark.parametrize("remains", ["", '{"slot": "b", "vers'])
+def test_a_torn_pointer_leaves_the_old_model_in_service_and_a_rerun_repairs_it(spark, tmp_path, remains):
+    """The remains of the pointer file are made up."""
+    layout = Layout(str(tmp_path))
+    for rmse in (5.0, 2.0):
+        log_run(spark, layout, "production", rmse)
+    Path(layout.production_model, "metadata-b.json").write_text(remains)
+    assert published_rmse(spark, layout) == 5.0
+    log_run(spark, layout, "production", 2.0)
+    assert published_rmse(spark, layout) == 2.0
+
+
+@pytest.mark.parametrize("new_is_better", [True, False], ids=["better", "only as good"])
+def test_a_stopped_refresh_registers_one_version_and_serves_the_better_model(spark, tmp_path, new_is_better):
+    """Every day has revenue 0, which the new forest predicts exactly."""
+    lines, old = trade(68, quantity=0), float(new_is_better)
+    data_dir = write_inputs(tmp_path / "data", invoice_sheet1=lines[:20], production_forest=[(0, stump(0, 1, old, old))])
+    feed = constant_rows(spark, FEED_MESSAGE, [(number, FIRST_SALE, *row) for number, row in enumerate(lines[20:])])
+    layout = Layout(str(tmp_path / "base"))
+    refresh_silver(spark, data_dir, layout.silver, with_customers=False)
+    refresh.adopt_model(spark, layout.base, production_forest(data_dir))
+    with stopped_at(refresh, "materialize"):
+        refresh.refresh_model(spark, layout.base, "spring", feed, SMALL_FORESTS[1:])
+    days = refresh.refresh_model(spark, layout.base, "spring", feed, SMALL_FORESTS[1:])
+
+    assert_same_rows(days.drop("event_date"), [(0.0, old, 0.0, 1 + new_is_better, 0.0)] * 6)
+    first, second = ("Archived", "Production") if new_is_better else ("Production", "None")
+    assert stages(spark, layout) == [(1, first, None), (2, second, "refresh-spring")]
+
+
 def test_a_stopped_bootstrap_resumes_with_the_same_result(spark, tmp_path):
     landing = write_export(tmp_path / "landing", "sheet1", "all.csv", trade(70))
 

@@ -1,7 +1,8 @@
 """Setting up a whole installation from CSV exports, up to its first nightly forecast."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from tillcast.plans.ingest import ingest_exports
 from tillcast.plans.nightly import NightlyForecast
 from tillcast.plans.release import release_best_run
 from tillcast.plans.silver import refresh_silver
+from tillcast.plans.stages import once
 from tillcast.plans.training import record_runs
-from tillcast.runtime import log
 from tillcast.sources import files
 from tillcast.sources.layout import Layout
 from tillcast.sources.silver import SilverLayer
@@ -36,25 +37,19 @@ def bootstrap(
     """
     layout = Layout(base)
     nightly = NightlyForecast(spark, base)
-
-    def once(stage: str, work: Callable[[], object]) -> None:
-        if files.exists(spark, layout.stage_marker(stage)):
-            log.info("Stage %s is already finished", stage)
-        else:
-            work()
-            files.write_text(spark, layout.stage_marker(stage))
+    stage = partial(once, spark, layout)
 
     def train() -> None:
         lines = SilverLayer(spark, layout.silver).read_lines()
         record_runs(tune(SplitSeries.of(modelling_rows(silver_series(lines))), forests), layout)
 
     started = f"{base}/bootstrap.json"
-    once("start", lambda: files.write_json(spark, started, {"run_at": as_utc(run_at).isoformat()}))
+    stage("start", lambda: files.write_json(spark, started, {"run_at": as_utc(run_at).isoformat()}))
     first_run_at = datetime.fromisoformat(files.read_json(spark, started)["run_at"])
-    once("bronze", lambda: ingest_exports(spark, landing, layout.bronze))
-    once("silver", lambda: refresh_silver(spark, layout.bronze, layout.silver))
-    once("training", train)
-    once("release", lambda: release_best_run(spark, base, "bootstrap"))
+    stage("bronze", lambda: ingest_exports(spark, landing, layout.bronze))
+    stage("silver", lambda: refresh_silver(spark, layout.bronze, layout.silver))
+    stage("training", train)
+    stage("release", lambda: release_best_run(spark, base, "bootstrap"))
     if files.exists(spark, layout.production_model):
-        once("forecast", lambda: nightly.run(first_run_at))
+        stage("forecast", lambda: nightly.run(first_run_at))
     return nightly.all_predictions().where(F.col("run_date") == first_run_at.date()).drop("run_date")

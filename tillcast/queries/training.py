@@ -10,10 +10,14 @@ from tillcast.operators.series import silver_series
 from tillcast.operators.splits import SPLITS, TEST, TRAIN, VALID, modelling_rows
 from tillcast.plans import segments
 from tillcast.plans.bootstrap import bootstrap
+from tillcast.plans.refresh import adopt_model, refresh_model
 from tillcast.plans.release import release_in_turn
+from tillcast.plans.silver import refresh_silver
 from tillcast.plans.training import check_reload, forecast_family, train_models
-from tillcast.queries.common import land_exports, silver_of
+from tillcast.queries.common import land_exports, production_forest, silver_of
 from tillcast.schemas import PREDICTION
+from tillcast.sources.inputs import read_input
+from tillcast.sources.layout import Layout
 from tillcast.sources.scratch import scratch_folder
 
 
@@ -59,6 +63,14 @@ def model_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return release_in_turn(_shop_series(spark, data_dir), scratch_folder(spark, "release"))
 
 
+def model_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model in service against a forest retrained with the feed's lines, and what is served after their contest."""
+    layout = Layout(scratch_folder(spark, "refresh"))
+    refresh_silver(spark, data_dir, layout.silver, with_customers=False)
+    adopt_model(spark, layout.base, production_forest(data_dir))
+    return refresh_model(spark, layout.base, "feed", read_input(spark, data_dir, "invoice_feed"))
+
+
 def csv_to_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first nightly predictions of an installation that is set up from the CSV exports alone."""
     return bootstrap(spark, land_exports(spark, data_dir), scratch_folder(spark, "bootstrap"))
