@@ -74,6 +74,7 @@ STATEMENTS = {
     evaluation.model_comparison: evaluation_sql.MODEL_RANKING,
     evaluation.model_metrics_long: evaluation_sql.METRIC_RANKING,
     evaluation.forecast_comparison: evaluation_sql.FORECASTS_SIDE_BY_SIDE,
+    evaluation.forecast_intervals: evaluation_sql.FORECAST_RANGES,
     tracking.run_logging: tracking_sql.LOGGED_RUNS,
     tracking.best_run: tracking_sql.BEST_RUNS,
     tracking.current_model_stages: tracking_sql.VERSION_STAGES,
@@ -81,8 +82,10 @@ STATEMENTS = {
     serving.request_validation: serving_sql.REQUEST_OUTCOMES,
     serving.request_feature_drift: serving_sql.WEEKLY_REQUEST_DRIFT,
     serving.request_scoring_job: serving_sql.RESPONSES,
+    serving.prediction_explanation: serving_sql.FEATURE_EFFECTS,
     serving.request_scoring_stream: serving_sql.LOGGED_RESPONSES,
     serving.forecast_service_cycle: serving_sql.SERVICE_SUMMARY,
+    serving.service_log_job: serving_sql.SERVICE_LOG,
     monitoring.monitoring_metrics_job: monitoring_sql.LOG_SUMMARY,
     monitoring.latest_prediction_metrics: monitoring_sql.LATEST_PREDICTION_SUMMARY,
     monitoring.recent_predictions: monitoring_sql.RECENT_ENTRIES,
@@ -90,6 +93,7 @@ STATEMENTS = {
     monitoring.daily_forecast_errors: monitoring_sql.ERRORS_BY_DAY,
     monitoring.latest_prediction_upsert: monitoring_sql.LATEST_PREDICTIONS,
     monitoring.monitoring_metrics_stream: monitoring_sql.SUMMARY_BY_LOG_DATE,
+    monitoring.late_actuals_stream: monitoring_sql.MATCHED_ENTRIES,
     feed.daily_revenue_stream: feed_sql.FEED_REVENUE,
     feed.daily_close_stream: feed_sql.CLOSED_DAYS,
     feed.features_stream: feed_sql.CURRENT_FEATURES,

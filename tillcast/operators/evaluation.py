@@ -1,19 +1,22 @@
 """Evaluating held-out forecasts: error metrics, the choice among candidates and comparisons of models."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.metrics import error_metrics, rmse
 from tillcast.functions.parsing import is_finite
-from tillcast.operators.ranking import with_place
+from tillcast.operators.ranking import rank_all, with_place
 from tillcast.operators.splits import TEST, VALID, in_split
+from tillcast.sources.scratch import materialize
 
 # Errors are compared and published to this many decimals.
 METRIC_DIGITS = 4
 # Features that are forecasts in their own right.
 BASELINES = ("lag_1", "lag_7", "rolling_mean_7", "rolling_mean_28")
+INTERVAL_PERCENT = 80
 
 _MODEL = ("session_id", "model_name")
 
@@ -43,6 +46,33 @@ def best_candidates(holdout: DataFrame) -> DataFrame:
     return best.select(*_MODEL, "best.candidate", "best.valid_rmse", "best.valid_rows", "candidates_compared")
 
 
+def with_intervals(holdout: DataFrame, level: float = INTERVAL_PERCENT) -> DataFrame:
+    """Each test forecast with a range that should hold the actual `level` percent of the time, and whether it does.
+
+    The margin is the k-th smallest of the n absolute validation errors of the model's best candidate, where k is
+    (n + 1) * level / 100, rounded up (split conformal prediction). With too few errors for that there is no range.
+    """
+    if not 0 < level <= 100:
+        raise ValueError("The level is a percentage above 0")
+    share = Fraction(str(level)) / 100
+    error = F.abs(F.col("prediction") - F.col("actual"))
+    needed = f"(CAST(valid_rows AS decimal(18)) + 1) * {share.numerator}BD + {share.denominator - 1}BD"
+    best = best_candidates(holdout).selectExpr(*_MODEL, "candidate", f"({needed}) DIV {share.denominator}BD AS k")
+    chosen = usable_forecasts(holdout, VALID).join(best, [*_MODEL, "candidate"])
+    errors = chosen.select(*_MODEL, "k", error.alias("margin"), F.monotonically_increasing_id().alias("row_no"))
+    # One ranking of all errors serves every model, so that no model's errors have to fit a task.
+    ranked = rank_all(materialize(errors), [*_MODEL, "margin", "row_no"])
+    wanted = ranked.groupBy(*_MODEL).agg((F.min("place") + F.min("k") - 1).alias("place"))
+    margins = ranked.join(wanted, [*_MODEL, "place"]).select(*_MODEL, "margin")
+    forecasts = usable_forecasts(holdout, TEST).join(margins, list(_MODEL), "left")
+    return forecasts.select(
+        *(*_MODEL, "event_date", "actual", "prediction"),
+        (F.col("prediction") - F.col("margin")).alias("lower_bound"),
+        (F.col("prediction") + F.col("margin")).alias("upper_bound"),
+        (error <= F.col("margin")).alias("is_covered"),
+    )
+
+
 def mark_lowest(scores: DataFrame, error: str, rivals: Sequence[str], tie_breaker: str) -> DataFrame:
     """Set `chosen`: true for the lowest error within each handful of rivals, and never for a null one."""
     order = Window.partitionBy(*rivals).orderBy(F.asc_nulls_last(error), tie_breaker)

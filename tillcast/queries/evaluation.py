@@ -40,5 +40,10 @@ def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.forecasts_side_by_side(forecasts, MODEL_NAMES, ["session_id"])
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str, level: float = evaluation.INTERVAL_PERCENT) -> DataFrame:
+    """A likely range around every test forecast, sized from validation errors, and whether the revenue fell inside."""
+    return evaluation.with_intervals(_holdout(spark, data_dir), level)
+
+
 def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "holdout_forecasts")

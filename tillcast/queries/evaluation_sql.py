@@ -57,3 +57,15 @@ JOIN (FROM days WHERE model_name = 'Random Forest') AS forest USING (session_id,
 JOIN (FROM days WHERE model_name = 'Gradient Boosting') AS boosting USING (session_id, event_date)
 JOIN (FROM days WHERE model_name = 'Seasonal Trend') AS seasonal USING (session_id, event_date)
 """
+
+FORECAST_RANGES = f"""
+WITH margins AS (
+    SELECT session_id, model_name,
+        list_sort(list(abs(prediction - actual)))[((count(*) + 1) * 80 + 99) // 100] AS margin
+    FROM ({_USABLE} AND phase = 'valid') JOIN ({BEST_CANDIDATES}) USING (session_id, model_name, candidate)
+    GROUP BY 1, 2
+)
+SELECT session_id, model_name, event_date, actual, prediction, prediction - margin AS lower_bound,
+    prediction + margin AS upper_bound, abs(prediction - actual) <= margin AS is_covered
+FROM ({TEST_FORECASTS}) LEFT JOIN margins USING (session_id, model_name)
+"""
