@@ -68,18 +68,21 @@ def test_a_missing_input_gives_status_one(spark, tmp_path, caplog, command):
         ("load-log --log L --out O", cli.monitoring, "load_log", ("L", "O")),
         ("stream-ingest --landing L --bronze B --files-per-batch 5", cli, "start_ingest", ("L", "B", Pace(5))),
         ("stream-monitor --log L --out O --interval I", cli, "start_monitoring", ("L", None, "O", Pace(None, "I"))),
-        ("stream-revenue --feed F --out O", cli.revenue, "start_daily_revenue", ("F", "O", Pace(), None)),
+        ("stream-match --log L --actuals A --out O", cli, "start_matching", ("L", "A", "O", Pace())),
+        ("adopt --base B --model M", cli, "adopt_model", ("B", "M")),
+        ("refresh N --base B", cli, "refresh_model", ("B", "N", None)),
+        ("stream-revenue --feed F --out O", cli.revenue, "start_daily_revenue", ("F", "O", Pace())),
         (
-            "stream-close --feed F --out O --redelivery-limit D",
+            "stream-close --feed F --out O",
             cli.revenue,
             "start_daily_close",
-            ("F", "O", Pace(), "D", cli.revenue.WAITING_TIME),
+            ("F", "O", Pace(), cli.revenue.WAITING_TIME),
         ),
         (
             "stream-features --bronze B --feed F --model M --out O",
             cli.revenue,
             "start_features",
-            ("B", "F", "M", "O", Pace(), None),
+            ("B", "F", "M", "O", Pace()),
         ),
         (
             "stream-score --requests R --model M --log L --quarantine Q --checkpoint C",

@@ -9,14 +9,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.functions.calendar import as_utc, time_literal
-from tillcast.models.candidates import ALL_CANDIDATES, FOREST, MODEL_NAMES, with_spark_ml_boosting
+from tillcast.models.candidates import ALL_CANDIDATES, FOREST, MODEL_NAMES
 from tillcast.models.recursive import HORIZON_DAYS, forecast_ahead
 from tillcast.models.store import load_model
 from tillcast.operators.exports import audit_exports
 from tillcast.operators.monitoring import RECENT_ENTRIES
 from tillcast.operators.series import serving_series
 from tillcast.plans import analysis, bootstrap, ingest, maintenance, monitoring, nightly, release, segments, serving
+from tillcast.plans.refresh import adopt_model, refresh_model
+from tillcast.plans.service import review_log, serve_day
 from tillcast.plans.silver import build_silver, merge_feed
 from tillcast.plans.training import EXPERIMENT, train_models
 from tillcast.queries import all_queries
@@ -31,8 +32,9 @@ from tillcast.sources.silver import SilverLayer
 from tillcast.sources.tables import SchemaMismatchError, read_table
 from tillcast.streaming import revenue
 from tillcast.streaming.ingest import start_ingest
+from tillcast.streaming.monitoring import start_matching, start_monitoring
 from tillcast.streaming.running import Pace
-from tillcast.streaming.serving import start_monitoring, start_scoring
+from tillcast.streaming.serving import start_scoring
 
 # A job returns a table to print, a stream to wait for, or anything else if its log says it all.
 Job = Callable[[SparkSession, Namespace], object]
@@ -122,15 +124,13 @@ class _Commands:
         command = self.add(name, summary, job, paths, optional_paths)
         command.add_argument("--interval", help="keep running with this trigger, such as '1 minute'")
         command.add_argument("--files-per-batch", type=int, help="take at most this many files at a time")
-        if "feed" in paths.split():
-            command.add_argument("--redelivery-limit", help="forget message ids after this time, such as '7 days'")
         return command
 
 
 def _add_data_jobs(commands: _Commands) -> None:
     commands.add(
         "ingest",
-        "load CSV exports into bronze and quarantine broken lines",
+        "replace the bronze sheets for which there are CSV exports, and quarantine broken lines",
         lambda spark, args: ingest.ingest_exports(spark, args.landing, args.bronze),
         "landing bronze",
     )
@@ -155,7 +155,7 @@ def _add_data_jobs(commands: _Commands) -> None:
     )
     commands.add(
         "product-days",
-        "keep daily revenue per product: start afresh from --bronze, add the finished months of --feed",
+        "keep daily revenue per product: start afresh from --bronze, add the new messages of --feed",
         _product_days,
         "out",
         "bronze feed",
@@ -180,7 +180,6 @@ def _add_model_jobs(commands: _Commands) -> None:
     train = commands.add("train", "tune, compare and log all model families", _train, "base", "bronze", prints=True)
     train.add_argument("--experiment", default=EXPERIMENT)
     train.add_argument("--keep-silver", action="store_true", help=_KEEP_SILVER)
-    train.add_argument("--spark-ml-boosting", action="store_true", help="boost with Spark ML, which takes minutes")
 
     per_series = commands.add("train-segments", "train on every product's or country's series", _segments, "base")
     per_series.add_argument("method", choices=_SEGMENT_JOBS)
@@ -197,6 +196,14 @@ def _add_model_jobs(commands: _Commands) -> None:
     publish.add_argument("name", type=plain_name, help="repeating a release by name registers no further version")
     publish.add_argument("--family", choices=MODEL_NAMES, default=FOREST)
     publish.add_argument("--experiment", default=EXPERIMENT)
+    commands.add(
+        "adopt",
+        "put a forest that was trained elsewhere into service",
+        lambda spark, args: adopt_model(spark, args.base, args.model),
+        "base model",
+    )
+    refresh = commands.add("refresh", "retrain the forest, and publish it if it is better", _refresh, "base", "feed")
+    refresh.add_argument("name", type=plain_name, help="repeating a refresh by name registers no further version")
 
 
 def _add_service_jobs(commands: _Commands) -> None:
@@ -229,7 +236,7 @@ def _add_service_jobs(commands: _Commands) -> None:
         "requests model log quarantine",
         prints=True,
     )
-    score.add_argument("--segment", type=plain_name, help="repeating a run by name replaces its own lines in the log")
+    score.add_argument("--segment", type=plain_name, help="repeating a run by name adds nothing to the log")
     score.add_argument("--json-files", action="store_true", help=_JSON_FILES)
 
     commands.add(
@@ -247,6 +254,14 @@ def _add_service_jobs(commands: _Commands) -> None:
         "log",
         prints=True,
     ).add_argument("-n", type=int, default=RECENT_ENTRIES, help="how many, by default %(default)s")
+    commands.add(
+        "serve-day",
+        "run the nightly job, score stored requests, refill the current predictions and show the last entries",
+        _serve_day,
+        "base requests",
+        "bronze model",
+        prints=True,
+    ).add_argument("-n", type=int, default=RECENT_ENTRIES, help="how many, by default %(default)s")
     commands.add(
         "load-log",
         "turn the log into a typed table and set unreadable lines aside",
@@ -277,17 +292,23 @@ def _add_streams(commands: _Commands) -> None:
         "log out",
         "actuals",
     )
+    commands.add_stream(
+        "stream-match",
+        "match logged predictions with actuals that arrive as files, however late",
+        lambda spark, args: start_matching(spark, args.log, args.actuals, args.out, _pace(args)),
+        "log actuals out",
+    )
     commands.add_stream(
         "stream-revenue",
         "keep the feed's daily revenue current",
-        lambda spark, args: revenue.start_daily_revenue(spark, args.feed, args.out, _pace(args), args.redelivery_limit),
+        lambda spark, args: revenue.start_daily_revenue(spark, args.feed, args.out, _pace(args)),
         "feed out",
     )
     commands.add_stream(
         "stream-close",
         "close each day after a waiting time and set later lines aside",
         lambda spark, args: revenue.start_daily_close(
-            spark, args.feed, args.out, _pace(args), args.redelivery_limit, timedelta(hours=args.waiting_hours)
+            spark, args.feed, args.out, _pace(args), timedelta(hours=args.waiting_hours)
         ),
         "feed out",
     ).add_argument("--waiting-hours", type=float, default=revenue.WAITING_TIME / timedelta(hours=1))
@@ -295,7 +316,7 @@ def _add_streams(commands: _Commands) -> None:
         "stream-features",
         "keep features and predictions current for the sheets and the feed together",
         lambda spark, args: revenue.start_features(
-            spark, args.bronze, args.feed, args.model, args.out, _pace(args), args.redelivery_limit
+            spark, args.bronze, args.feed, args.model, args.out, _pace(args)
         ),
         "bronze feed model out",
     )
@@ -328,8 +349,7 @@ def _product_days(spark: SparkSession, args: Namespace) -> None:
     if args.bronze:
         table.initialize(read_bronze(spark, args.bronze, check=True))
     if args.feed:
-        feed = read_table(spark, args.feed, FEED_MESSAGE)
-        table.add_feed(feed.where(feed["received_at"] < time_literal(as_utc().date().replace(day=1))))
+        table.add_feed(read_table(spark, args.feed, FEED_MESSAGE))
 
 
 def _analyse(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -337,8 +357,18 @@ def _analyse(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
-    candidates = with_spark_ml_boosting(ALL_CANDIDATES) if args.spark_ml_boosting else ALL_CANDIDATES
-    return train_models(spark, args.base, args.bronze, candidates, args.experiment, args.keep_silver).orderBy("place")
+    comparison = train_models(spark, args.base, args.bronze, ALL_CANDIDATES, args.experiment, args.keep_silver)
+    return comparison.orderBy("place")
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    feed = read_table(spark, args.feed, FEED_MESSAGE) if args.feed else None
+    refresh_model(spark, args.base, args.name, feed)
+
+
+def _serve_day(spark: SparkSession, args: Namespace) -> DataFrame:
+    serve_day(spark, args.base, args.requests, args.bronze, args.model)
+    return review_log(spark, args.base, args.n).where("is_recent").orderBy("log_position")
 
 
 def _segments(spark: SparkSession, args: Namespace) -> None:
