@@ -26,6 +26,8 @@ LAYOUTS = {
     "classes": f"<div class=cookie-bar>{OTHER}</div><div id=topNav>{MENU}</div><div class='post has-sidebar'>{STORY}"
     f"<div class=ad-slot>{OTHER}</div></div><div class=reader-comments><p>{OTHER}</div>",
     "bare": f"<div>{MENU}</div><div><p>{OTHER}</div><div>{STORY}</div><div><p>{OTHER}</p>{MENU}</div>",
+    "teasers": f"<article><h2>Next</h2><p>{OTHER}</article><article>{STORY}</article><article>{OTHER * 9}</article>",
+    "long bare comments": f"<div>{STORY}</div><div><h3>Two replies</h3><p>{OTHER * 3}<p>{OTHER * 3}</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{OTHER}<tr><td>{OTHER}</table>",
     "wrapped in a form": f"<form><div class=menu>{MENU}</div><div>{STORY}</div><div id=footer>Imprint</div></form>",
     "furniture inside": f"<article>{STORY}<form><label>Mail</label><button>Go</button></form>{MENU}<p hidden>{OTHER}"
@@ -69,9 +71,11 @@ def test_blocks_of_unseen_pages_are_labelled_correctly(tree, style):
         ("<p> a&amp;b &lt;i&gt; &#233;&#xE9;&eacute; &amp;amp;\n\t c&nbsp;d </p>", "a&b <i> ééé &amp; c d"),
         ("<p>un<b>bro</B>ken<br>line<br> <br>next<P>last", "unbroken line\nnext\nlast"),
         ("<p>1 < 2</i></div> and<![if x]> so<script>no</script> on<a href='cut off", "1 < 2 and so on"),
+        ("<p>a <span hidden>b <span>c</span> d</span><ins class=adsbygoogle>e</ins><span class=comment>f", "a f"),
+        ("<h2><a href=#one>One</a></h2><p>See <a href=/>the long list</a> here", "One\nSee the long list here"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=["references", "inline and unclosed tags", "broken markup", "deep nesting"],
+    ids=["references", "inline and unclosed tags", "broken markup", "unseen spans", "links", "deep nesting"],
 )
 def test_text_is_decoded_and_normalised(tree, inside, text):
     assert main_text(tree, f"<article>{inside}") == text

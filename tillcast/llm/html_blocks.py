@@ -31,16 +31,17 @@ IMPLIED_ENDS = {
 ARTICLE_TAGS = frozenset({"article", "main"})
 ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer gdpr "
-    "header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar "
-    "topbar widget".split()
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog disclaimer discussion disqus foot footer gdpr header legal login masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup related replies reply search share sharing side sidebar signup social "
+    "subscribe tags toolbar topbar widget".split()
 )
 # A class that begins with one of these describes the element's state or subject, not its part in the page.
 QUALIFIERS = frozenset("category has no tag with without".split())
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+TITLE_WEIGHT = 4
 
 FEATURES = (
     "words",
@@ -50,6 +51,7 @@ FEATURES = (
     "words_after",
     "link_density_after",
     "is_prose",
+    "is_heading",
     "is_title",
     "in_furniture",
     "in_article",
@@ -89,7 +91,7 @@ def page_blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
     """The text and the `FEATURES` of each block, in page order.
 
     `in_article` is 1 within what the page marks as its article, -1 outside, and 0 if it marks none. The main container
-    is the element whose own paragraphs hold the most unlinked words.
+    is the element whose own paragraphs hold the most unlinked words, which count several times under a title.
     """
     flattener = _Flattener()
     flattener.feed(html or "")
@@ -103,14 +105,19 @@ def page_blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
 
     def features(number: int, element: Element) -> tuple[float, ...]:
         in_article = (1 if element.article == article else -1) if article else 0
-        shape = (element.tag in PROSE, element.tag == "h1", element.furniture, in_article, element in main)
-        return (*counts[number + 1], *counts[number], *counts[number + 2], *shape)
+        kind = (element.tag in PROSE, element.tag in HEADINGS, element.tag == "h1")
+        place = (element.furniture, in_article, element in main)
+        return (*counts[number + 1], *counts[number], *counts[number + 2], *kind, *place)
 
     return [(block.text, features(number, block.element)) for number, block in enumerate(blocks)]
 
 
 def _inherit_marks(blocks: list[Block], elements: list[Element]) -> None:
-    """Hand marks down the tree. What holds the title and most of the text is a wrapper, whatever it is called."""
+    """Hand marks down the tree.
+
+    What holds the title and most of the text is a wrapper, whatever it is called. Of several `article` elements only
+    the weightiest is the article; the others are teasers or comments.
+    """
     for block in blocks:
         block.element.words += block.plain_words * (block.element.tag != "h1")
         block.element.has_title |= block.element.tag == "h1"
@@ -120,7 +127,11 @@ def _inherit_marks(blocks: list[Block], elements: list[Element]) -> None:
     for element in elements[1:]:
         wraps = element.has_title and element.tag != "header" and 2 * element.words > elements[0].words
         element.furniture = element.parent.furniture or element.furniture and not wraps
-        element.article = max(element.parent.article, 0 if element.furniture else element.article)
+    articles = (element for element in elements if element.tag == "article" and not element.furniture)
+    chief = max(articles, key=lambda element: (element.has_title, element.words), default=None)
+    for element in elements[1:]:
+        is_void = element.furniture or element.tag == "article" and element is not chief
+        element.article = max(element.parent.article, 0 if is_void else element.article)
 
 
 def _main_container(blocks: list[Block], elements: list[Element]) -> set[Element]:
@@ -129,29 +140,41 @@ def _main_container(blocks: list[Block], elements: list[Element]) -> set[Element
     for element in elements:
         only_groups = element.tag in GROUPING and element not in columns
         container[element] = container[element.parent] if only_groups else element
-    weights = Counter()
+    weights, titled = Counter(), set()
     for block in blocks:
-        alone = block.element.parent and block.element.words == block.plain_words
-        weights[container[block.element.parent if alone else block.element]] += block.plain_words
-    inside = {element for element, _ in weights.most_common(1)}
+        alone = block.element.parent and block.element.words <= block.plain_words
+        holder = container[block.element.parent if alone else block.element]
+        weights[holder] += block.plain_words
+        if block.element.tag == "h1":
+            titled.add(holder)
+    inside = set(sorted(weights, key=lambda holder: -weights[holder] * (TITLE_WEIGHT if holder in titled else 1))[:1])
     inside.update(element for element in elements if element.parent in inside)
     return inside
 
 
-def _marked_element(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
-    words = set()
-    if attributes and tag not in ("html", "body"):
-        for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop")).split():
+def _marks(attrs: list[tuple[str, str | None]]) -> tuple[set[str], bool]:
+    """The words by which a tag's attributes name it, and whether they hide it."""
+    words, hidden = set(), False
+    for key, value in attrs:
+        hidden |= key == "hidden" or key == "style" and bool(HIDING_STYLE.search(value or ""))
+        for name in (value or "").split() if key in ("class", "id", "role", "itemprop") else ():
             parts = [part.lower() for part in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
             if QUALIFIERS.isdisjoint(parts[:-1]):
                 words.update(parts)
-    hidden = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
+    return words, hidden
+
+
+def _marked_element(tag: str, attrs: list[tuple[str, str | None]], parent: Element) -> Element:
+    words, hidden = _marks([] if tag in ("html", "body") else attrs)
+    unseen = parent.unseen or hidden or tag in UNSEEN or tag in INLINE
     article = 3 if tag == "article" else 2 if tag in ARTICLE_TAGS else int(not ARTICLE_WORDS.isdisjoint(words))
     furniture = tag in FURNITURE_TAGS or tag not in HEADINGS and not FURNITURE_WORDS.isdisjoint(words)
-    return Element(tag, parent, parent.unseen or hidden or tag in UNSEEN, article * (tag not in PROSE), furniture)
+    return Element(tag, parent, unseen, article * (tag not in PROSE), furniture)
 
 
 class _Flattener(HTMLParser):
+    """An inline tag becomes an element only if it is hidden or an advert, or lies within such a one."""
+
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
@@ -168,6 +191,9 @@ class _Flattener(HTMLParser):
             self._after_break = True
         elif tag in INLINE:
             self._in_link |= tag == "a" and "href" in dict(attrs)
+            words, hidden = _marks(attrs)
+            if hidden or self._open[tag] or not ADVERT_WORDS.isdisjoint(words):
+                self._enter(tag, attrs)
         elif tag in UNSEEN or self._current.unseen:
             self._enter(tag, attrs)
         else:
@@ -179,7 +205,7 @@ class _Flattener(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
-        elif self._open[tag]:
+        if self._open[tag]:
             while self._leave() != tag:
                 pass
 
@@ -202,7 +228,7 @@ class _Flattener(HTMLParser):
 
     def _enter(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in VOID:
-            self._current = _marked_element(tag, dict(attrs), self._current)
+            self._current = _marked_element(tag, attrs, self._current)
             self.elements.append(self._current)
             self._open[tag] += 1
 
@@ -216,6 +242,7 @@ class _Flattener(HTMLParser):
 
     def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
-            density = min(self._linked_words / len(words), 1.0)
+            separators = sum(len(word) == 1 and not word.isalnum() for word in words) if self._linked_words else 0
+            density = min(self._linked_words / max(len(words) - separators, 1), 1.0)
             self.blocks.append(Block(" ".join(words), len(words), density, self._current))
         self._pieces, self._linked_words, self._after_break = [], 0, False

@@ -44,11 +44,14 @@ def example_page(chance: random.Random, style: str) -> str:
         listed = "<ul><li>" + "<li>".join(anchors) + "</ul>"
         return chance.choice([listed, listed, f"<div>{' | '.join(anchors)}</div>", f"<p>{' '.join(anchors)}</p>"])
 
+    def heading() -> str:
+        return chance.choice(["{}", "{}", '<a href="#">{}</a>']).format(text(KEEP, 1, 14))
+
     def passage() -> str:
-        cited = f'{text(KEEP, 3, 30)} <a href="/">{text(KEEP, 1, 4)}</a> {text(KEEP, 1, 8)}'
+        cited = f'{text(KEEP, 1, 12)} <a href="/">{text(KEEP, 1, 12)}</a> {text(KEEP, 1, 4)}'
         prose = [f"<{paragraph}>{words}</{paragraph}>" for words in (text(KEEP, 20, 150), text(KEEP, 1, 20), cited)]
         other = [
-            f"<h2>{text(KEEP, 1, 8)}</h2>",
+            f"<h2>{heading()}</h2>",
             f"<ul><li>{text(KEEP, 1, 12)}<li>{text(KEEP, 1, 12)}</ul>",
             f"<blockquote>{text(KEEP, 5, 40)}</blockquote>",
             f"<table><tr><td>{text(KEEP, 1, 3)}<td>{text(KEEP, 1, 3)}</table>",
@@ -59,7 +62,7 @@ def example_page(chance: random.Random, style: str) -> str:
         return chance.choice(["<p>{}</p>", "<div>{}</div>"]).format(text(DROP, 2, most_words))
 
     paragraph, marked = chance.choice(["p", "p", "p", "div"]), style != "bare"
-    title = f"<h1>{text(KEEP, 1, 14)}</h1>"
+    title = f"<h1>{heading()}</h1>"
     story = [part("header", title) if marked and chance.random() < 0.3 else title]
     story.append(f"<{paragraph}>{text(KEEP, 1 if marked else 70, 120)}</{paragraph}>")
     story += [passage() + maybe(part("advert", remark(25)), 0.1 * marked) for _ in range(chance.randint(0, 9))]
