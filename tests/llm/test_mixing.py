@@ -79,7 +79,8 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 def test_every_block_is_dealt_once_to_shards_of_equal_size_and_similar_mixture(spark):
     quotas = [3000, 0, 1, 1000]
     dealt = tuples(deal_blocks(constant_rows(spark, {"source_no": "int", "blocks": "bigint"}, enumerate(quotas)), 7, 1))
-    assert sorted(row[:2] for row in dealt) == [(no, block) for no, quota in enumerate(quotas) for block in range(quota)]
+    blocks = [(source_no, block) for source_no, quota in enumerate(quotas) for block in range(quota)]
+    assert sorted(row[:2] for row in dealt) == blocks
     assert sorted(Counter(shard for *_, shard in dealt).values()) == [571] * 3 + [572] * 4
     shares = Counter(shard for source_no, _, shard in dealt if source_no == 3)
     assert all(100 < share < 186 for share in shares.values()) and len(set(shares.values())) > 2

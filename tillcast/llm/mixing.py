@@ -3,6 +3,8 @@
 Each source's documents are laid end to end in a seeded order, again and again until the source's target is reached.
 That stream is cut into blocks, whose number is the source's exact quota. `splitting_tree` divides the quotas among
 the shards and lets each shard draw its own permuted blocks; each shard then shuffles only what it has drawn.
+
+A source may be of any size. The list of sources is taken to be configuration, and has to fit a task.
 """
 
 import math
@@ -12,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.rows import ROW_KEY, broadcast_if_few, fill_in, stand_ins, with_start
+from tillcast.llm.rows import ROW_KEY, broadcast_if_few, fill_in, lot_of, stand_ins, with_start
 from tillcast.llm.splitting_tree import deal_blocks
 from tillcast.sources.scratch import materialize
 
@@ -93,7 +95,8 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = DEFAU
     The plan depends on the rows' values and the seed, not on their order. An empty table gives an empty mix.
     """
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = stand_ins(docs, {"doc_id": F.col("doc_id"), "source": F.col("source").cast("string"), "size": size})
+    labels = {"doc_id": F.col("doc_id"), "source": F.col("source").cast("string")}
+    sizes = stand_ins(docs, labels | {"size": size, "lot": lot_of(settings.seed)})
     sources = materialize(_targets(sizes, weights, settings))
     count, words = sources.agg(F.count("*"), F.sum("quota")).first()
     sources = broadcast_if_few(sources, count)
@@ -136,8 +139,8 @@ def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _uses(sizes: DataFrame, sources: DataFrame, settings: MixSettings) -> DataFrame:
     """Every use of a document, with its `position` in the source's stream, its `block` and the words `taken`."""
-    lottery = sizes.where("size > 0").drop("doc_id").withColumn("lot", F.xxhash64(F.lit(settings.seed), *ROW_KEY))
-    laid_out = with_start(lottery, [F.col("source").asc_nulls_last(), "lot", *ROW_KEY, "row_no"], "size")
+    order = [F.col("source").asc_nulls_last(), "lot", *ROW_KEY, "row_no"]
+    laid_out = with_start(sizes.where("size > 0").drop("doc_id"), order, "size")
     epochs = F.explode(F.sequence(F.lit(0), F.lit(settings.max_epochs - 1)))
     uses = _with_source(laid_out, sources).withColumn("epoch", epochs)
     uses = uses.withColumn("position", F.expr("start - source_start + epoch * source_size")).where("position < quota")

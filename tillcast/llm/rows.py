@@ -34,6 +34,11 @@ def keyed(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     return rows.select(*key, *(value.alias(name) for name, value in values.items()))
 
 
+def lot_of(seed: int) -> Column:
+    """A document's place in a seeded shuffle, which depends on nothing but its id and text."""
+    return F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), F.col("text").cast("string"))
+
+
 def stand_ins(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """Checkpoint one narrow row per row: its `ROW_KEY`, the values, and a `row_no` that tells equal rows apart."""
     return materialize(keyed(rows, {**values, "row_no": F.monotonically_increasing_id()}))

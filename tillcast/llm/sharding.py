@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.rows import ROW_KEY, broadcast_if_few, fill_in, stand_ins
+from tillcast.llm.rows import ROW_KEY, broadcast_if_few, fill_in, lot_of, stand_ins
 from tillcast.operators.ranking import rank_all
 from tillcast.sources.scratch import materialize
 
@@ -15,15 +15,14 @@ def shard_documents(docs: DataFrame, shards: int, stratum: str = "source", seed:
     the order of these fractions, any stretch holds the sources in proportion; the shards are equal stretches. Both
     rankings run over sorted ranges, so neither a source nor a shard has to fit a task.
 
-    A null source is a source of its own, and other values, null or not, only feed the shuffle. Equal fractions go in
+    A null source is a source of its own, and ids and texts, null or not, only feed the shuffle. Equal fractions go in
     the order of their sources. Repeated rows and equal texts each take a slot of their own, wherever the shuffle puts
     them. Columns named `shard` or `slot` are replaced. With fewer rows than shards, or none, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    narrow = stand_ins(docs, {"stratum": F.array(F.col(stratum).cast("string"))})
-    lottery = narrow.withColumn("lot", F.xxhash64(F.lit(seed), *ROW_KEY))
-    shuffled = rank_all(lottery, ["stratum", "lot", *ROW_KEY, "row_no"])
+    narrow = stand_ins(docs, {"stratum": F.array(F.col(stratum).cast("string")), "lot": lot_of(seed)})
+    shuffled = rank_all(narrow, ["stratum", "lot", *ROW_KEY, "row_no"])
     strata = materialize(shuffled.groupBy("stratum").agg(F.min("place").alias("first"), F.count("*").alias("rows")))
     count, total = strata.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(1))).first()
     fraction = (F.col("place") - F.col("first") + 0.5) / F.col("rows")
