@@ -72,7 +72,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """The ids from `start` to before `stop`, as a row with `start` and `ids` per shard. No others are decoded."""
+    """The ids from `start` to before `stop`, as a row with `start` and `ids` per shard. No other part is read."""
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, grammar in _grammars(batches):
@@ -81,7 +81,10 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
             yield pa.record_batch({"start": [first], "ids": [ids.tobytes()]})
 
     touched = F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
-    return _shards(spark, path).where(touched).mapInArrow(cut_out, "start long, ids binary")
+    ends = (F.max(F.when(F.col("part_start") <= end, F.col("part"))) for end in (start, stop))
+    first_part, last_part = (part or 0 for part in read_table(spark, f"{path}/parts", PART).agg(*ends).first())
+    shards = _shards(spark, path).where(F.col("part").between(first_part, last_part) & touched)
+    return shards.mapInArrow(cut_out, "start long, ids binary")
 
 
 def _shards(spark: SparkSession, path: str) -> DataFrame:
