@@ -57,7 +57,8 @@ def test_an_edited_notice_is_found_across_neighbouring_diagonals(spark):
     rows = [(no, f"{prose(1, 9)} {' '.join(text)} {prose(2, 9)}") for no, (text, _) in enumerate(versions.values())]
     rows.append((len(rows), " ".join(notice[2:-1])))
     expected = [spans for _, spans in versions.values()] + [[(0, size - 3, 3)]]
-    for (_, _, found), spans in zip(sorted(scan_licenses(documents(spark, rows), [MIT]).collect()), expected, strict=True):
+    scanned = sorted(scan_licenses(documents(spark, rows), [MIT]).collect())
+    for (_, _, found), spans in zip(scanned, expected, strict=True):
         assert [(match["start"], match["stop"], round((1 - match["score"]) * size)) for match in found] == spans
 
 

@@ -31,7 +31,7 @@ EXCLUDED = -1e4
 # A text in two languages has about half of its letters in the larger one, and still counts as identified.
 MIN_SCORE = 1 / 3
 
-SCORES_AT_ONCE = 1 << 25
+SCORES_AT_ONCE = 1 << 24
 LETTERS_AT_ONCE = 1 << 16
 
 

@@ -8,7 +8,6 @@ much-copied vector overloads a task. Queries visit the segments in blocks.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from tillcast.operators.ranking import top_k_per_group
 from tillcast.sources.scratch import materialize
 
 SEGMENT = "segment long, ids binary, vectors binary, postings binary, bounds binary"
+FOUND = "query_id long, vec_id long, score double"
 SEGMENT_CELLS = 1 << 20
 BLOCK_CELLS = 1 << 18
 SEGMENTS_PER_TASK = 4
@@ -96,10 +96,10 @@ def nearest_neighbours(index: PermutationIndex, queries: DataFrame, k: int) -> D
     asked = asked.withColumn("tile", F.explode(F.sequence(block * lanes, block * lanes + lanes - 1)))
     lane = F.col("segment") % lanes
     segments = index.segments.withColumn("tile", F.explode(F.sequence(lane, F.lit(blocks * lanes - 1), F.lit(lanes))))
-    sides = [side.repartitionById(blocks * lanes, F.col("tile").cast("int")) for side in (asked, segments)]
-    tiles = sides[0].groupBy("tile").cogroup(sides[1].groupBy("tile"))
-    search = partial(_search_tile, index.pivots, k)
-    found = tiles.applyInArrow(lambda left, right: search(left, right), "query_id long, vec_id long, score double")
+    sides = (side.withColumn("tile", F.col("tile").cast("int")) for side in (asked, segments))
+    asked, segments = (side.repartitionById(blocks * lanes, "tile").groupBy("tile") for side in sides)
+    pivots = index.pivots
+    found = asked.cogroup(segments).applyInArrow(lambda left, right: _search_tile(pivots, k, left, right), FOUND)
     best = top_k_per_group(found, k, ["query_id"], [F.desc("score"), F.asc("vec_id")])
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
