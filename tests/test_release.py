@@ -121,7 +121,8 @@ def test_a_torn_pointer_leaves_the_old_model_in_service_and_a_rerun_repairs_it(s
 def test_a_stopped_refresh_registers_one_version_and_serves_the_better_model(spark, tmp_path, new_is_better):
     """Every day has revenue 0, which the new forest predicts exactly."""
     lines, old = trade(68, quantity=0), float(new_is_better)
-    data_dir = write_inputs(tmp_path / "data", invoice_sheet1=lines[:20], production_forest=[(0, stump(0, 1, old, old))])
+    forest = [(0, stump(0, 1, old, old))]
+    data_dir = write_inputs(tmp_path / "data", invoice_sheet1=lines[:20], production_forest=forest)
     feed = constant_rows(spark, FEED_MESSAGE, [(number, FIRST_SALE, *row) for number, row in enumerate(lines[20:])])
     layout = Layout(str(tmp_path / "base"))
     refresh_silver(spark, data_dir, layout.silver, with_customers=False)

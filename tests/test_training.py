@@ -136,7 +136,8 @@ def test_one_solver_fits_any_number_of_rows_over_partitions_despite_an_extreme_d
     values = 100 + np.random.default_rng(1).normal(0, 10, DAYS) + 3e9 * (np.arange(DAYS) == 60)
     train = modelling_rows(constant_rows(spark, DAILY_REVENUE, daily(values))).orderBy("event_date").limit(rows)
     fitted = fit_linear_table(train.repartition(4)).transform(train).toArrow().to_pylist()
-    exact = least_squares(feature_matrix(fitted), column(fitted), feature_matrix(fitted)) if rows > 2 else column(fitted)
+    features = feature_matrix(fitted)
+    exact = least_squares(features, column(fitted), features) if rows > 2 else column(fitted)
     assert column(fitted, "prediction") == pytest.approx(exact, rel=1e-6, abs=1e-7 * column(fitted).max())
 
 

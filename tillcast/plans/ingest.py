@@ -41,9 +41,9 @@ def ingest_in_turn(spark: SparkSession, landings: Sequence[str], bronze: str) ->
 
 def import_sheets(spark: SparkSession, sheets: Mapping[str, str], bronze: str) -> DataFrame:
     """Replace the named sheets with Parquet tables that still have the exports' column names and guessed types."""
-    tables = {
-        sheet: conform_sheet(spark.read.parquet(path)).withColumns({"file_name": F.lit(path), "status": F.lit(ACCEPTED)})
-        for sheet, path in sheets.items()
-    }
+    tables = {}
+    for sheet, path in sheets.items():
+        labels = {"file_name": F.lit(path), "status": F.lit(ACCEPTED)}
+        tables[sheet] = conform_sheet(spark.read.parquet(path)).withColumns(labels)
     replace_sheets(spark, tables, bronze, delivery=", ".join(sheets.values()))
     return read_ingested(spark, bronze)

@@ -38,7 +38,7 @@ def serve_day(
 def review_log(spark: SparkSession, base: str, recent: int = RECENT_ENTRIES) -> DataFrame:
     """Refill the table of each day's current prediction from the written log, and return every entry of that log.
 
-    `log_position` counts from 1 in append order. `is_recent` marks the last entries and `is_current` those in the table.
+    `log_position` counts from 1 in append order. `is_recent` marks the last entries, `is_current` those in the table.
     """
     layout = Layout(base)
     lines = read_log_lines(spark, layout.prediction_log)

@@ -57,7 +57,7 @@ def read_bronze_by_sheet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replace_sheets(spark: SparkSession, sheets: Mapping[str, DataFrame], folder: str, delivery: str) -> None:
-    """Wholly replace the given sheets and their quarantines by rows that have a `status`. Other sheets stay as they are.
+    """Wholly replace the given sheets and their quarantines by rows that have a `status`. Others stay as they are.
 
     A sheet's marker, which names the delivery, is written last. Until then the layer cannot be read.
     """
