@@ -14,6 +14,7 @@ from tillcast.llm.near_duplicates import near_duplicate_groups
 from tillcast.llm.neighbours import build_index, nearest_neighbours
 from tillcast.llm.packing import cut_pieces, pack_pieces
 from tillcast.llm.sharding import shard_documents
+from tillcast.llm.simhash import fingerprints, with_near_counts
 from tillcast.llm.token_files import read_token_files, write_token_files
 from tillcast.llm.tokenizing import read_tokenizer
 from tillcast.sources.scratch import scratch_folder
@@ -99,6 +100,11 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and how many other documents lie within three bits of it."""
+    return with_near_counts(fingerprints(read_documents(spark, data_dir))).select("doc_id", "fingerprint", "n_near")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     return packing_list(read_documents(spark, data_dir))
@@ -108,3 +114,17 @@ def packing_list(docs: DataFrame) -> DataFrame:
     """The packed pieces of these documents, with a checksum in place of their ids."""
     pieces = cut_pieces(docs, read_tokenizer(TRAINING_TOKENIZER), TRAINING_END_ID, SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+QUERIES = (
+    duplicate_groups,
+    document_languages,
+    source_mix,
+    stored_tokens,
+    license_labels,
+    page_texts,
+    similar_vectors,
+    stratified_shards,
+    document_fingerprints,
+    packed_sequences,
+)
