@@ -8,7 +8,6 @@ place, so that a monitoring stream that lags behind still finds them. The log ex
 """
 
 import uuid
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillcast.functions.parsing import parse_iso_timestamp
-from tillcast.operators.ranking import rank_all
+from tillcast.operators.ranking import rank_all, with_place
 from tillcast.schemas import LOG_DOCUMENT, LOG_LINE, ddl
 from tillcast.sources import files
 from tillcast.sources.layout import Layout
@@ -74,16 +73,19 @@ def restart_log(predictions: DataFrame, layout: Layout) -> None:
     """Replace an installation's log by a nightly run's logged_at, event_date and prediction, in date order."""
     spark, path = predictions.sparkSession, layout.prediction_log
     end = _end_of(spark, path)._replace(segments=0)
-    staged, _ = _stage(predictions, ["event_date"], path, end, BATCH_ORIGIN, "nightly")
+    days = with_place(predictions, [], ["event_date"])
+    staged, _ = _stage(days, predictions.count(), path, end, BATCH_ORIGIN, "nightly")
     files.rename(spark, staged, _generation_path(path, end.generation + 1))
 
 
 def append_responses(responses: DataFrame, path: str, segment: str) -> None:
-    """Add the answers to requests as a named segment, by request and then by record."""
+    """Add the answers to requests as a named segment, numbered by request and record within sorted ranges."""
     spark, end = responses.sparkSession, _end_of(responses.sparkSession, path)
     if not end.generation and any(files.names_in(spark, path)):
         raise FileExistsError(f"{path} holds a log that another program wrote; append to a folder of its own")
-    staged, name = _stage(responses, ["request_id", "record_no"], path, end, REQUEST_ORIGIN, segment)
+    responses = materialize(responses)
+    ranked = rank_all(responses, ["request_id", "record_no"])
+    staged, name = _stage(ranked, responses.count(), path, end, REQUEST_ORIGIN, segment)
     if end.generation:
         files.rename(spark, f"{staged}/{name}", f"{_generation_path(path, end.generation)}/{name}")
     else:
@@ -127,11 +129,10 @@ def _with_own_numbers(text_lines: DataFrame) -> DataFrame:
     return text_lines.select(number.alias("entry_no"), F.col("value").alias("json_text"))
 
 
-def _stage(entries: DataFrame, order: Sequence[str], path: str, end: _End, origin: str, label: str) -> tuple[str, str]:
-    """Write numbered entries as a segment within a new hidden folder; return that folder and the segment's name."""
-    entries = materialize(entries)
-    name = f"{end.segments + 1:06}~{end.entry_no + entries.count()}~{origin}~{files.plain_name(label)}"
-    documents = rank_all(entries, order).withColumnRenamed("logged_at", "timestamp").withColumn("origin", F.lit(origin))
+def _stage(entries: DataFrame, count: int, path: str, end: _End, origin: str, label: str) -> tuple[str, str]:
+    """Write entries with their `place` as a segment in a new hidden folder; return that and the segment's name."""
+    name = f"{end.segments + 1:06}~{end.entry_no + count}~{origin}~{files.plain_name(label)}"
+    documents = entries.withColumnRenamed("logged_at", "timestamp").withColumn("origin", F.lit(origin))
     fields = [field for field in LOG_DOCUMENT if field in documents.columns]
     documents = documents.select((F.col("place") + end.entry_no).alias("entry_no"), *fields)
     staged = f"{path}/_staged/{uuid.uuid4().hex}"
