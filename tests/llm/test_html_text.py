@@ -73,7 +73,7 @@ def test_blocks_of_unseen_pages_are_labelled_correctly(tree, style):
         ("<p>1 < 2</i></div> and<![if x]> so<script>no</script> on<a href='cut off", "1 < 2 and so on"),
         ("<p>a <span hidden>b <span>c</span> d</span><ins class=adsbygoogle>e</ins><span class=comment>f", "a f"),
         ("<h2><a href=#one>One</a></h2><p>See <a href=/>the long list</a> here", "One\nSee the long list here"),
-        ("<div>" * 5000 + "deep", "deep"),
+        (f"{'<div>' * 5000}deep &#{'0' * 5000}65; &#{'9' * 5000};", "deep A \ufffd"),
     ],
     ids=["references", "inline and unclosed tags", "broken markup", "unseen spans", "links", "deep nesting"],
 )

@@ -41,6 +41,8 @@ FURNITURE_WORDS = ADVERT_WORDS | frozenset(
 # A class that begins with one of these describes the element's state or subject, not its part in the page.
 QUALIFIERS = frozenset("category has no tag with without".split())
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses numbers of thousands of digits. Eight are already beyond every code point.
+LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 TITLE_WEIGHT = 4
 
 FEATURES = (
@@ -94,7 +96,7 @@ def page_blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
     is the element whose own paragraphs hold the most unlinked words, which count several times under a title.
     """
     flattener = _Flattener()
-    flattener.feed(html or "")
+    flattener.feed(LONG_NUMBER.sub(r"&#\1", html or ""))
     flattener.close()
     blocks, elements = flattener.blocks, flattener.elements
     _inherit_marks(blocks, elements)
