@@ -22,6 +22,7 @@ from tillcast.sources.scratch import materialize
 
 SIGNATURE_LENGTH = 128
 SKETCH_MISS_RATE = 1e-6
+CHUNKS_PER_LEAF = 4
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,8 @@ def leaf_tiles(sets: DataFrame, settings: PathSettings) -> DataFrame:
         if not (count := crowded.count()):
             break
         members = _branch(sets.select("doc_id", "signature").join(broadcast_if_few(crowded, count), "doc_id"), settings)
-    return _tiles(reduce(DataFrame.unionByName, leaves), settings.leaf_size)
+    merged = _merge_around_components(reduce(DataFrame.unionByName, leaves), sets)
+    return _tiles(merged, math.ceil(settings.leaf_size / CHUNKS_PER_LEAF))
 
 
 def _branch(members: DataFrame, settings: PathSettings) -> DataFrame:
@@ -109,6 +111,18 @@ def _in_open_nodes(members: DataFrame) -> DataFrame:
     return members.join(broadcast_if_few(nodes, nodes.count()), "node")
 
 
+def _merge_around_components(leaves: DataFrame, sets: DataFrame) -> DataFrame:
+    """Make one leaf of those that consist mostly of one component and hold most of it.
+
+    Every tree has such a leaf for a dense group, whose members would otherwise be compared once per tree.
+    """
+    sizes = materialize(sets.groupBy(F.col("label").alias("main_label")).count().where("count > 1"))
+    leaves = leaves.join(broadcast_if_few(sizes, sizes.count()), "main_label", "left")
+    is_around = F.expr("(insiders >= outsiders AND 2 * insiders > count) IS TRUE")
+    merged = leaves.where(is_around).select(F.xxhash64("main_label").alias("node"), "doc_id", "label").distinct()
+    return leaves.where(~is_around).drop("count").unionByName(_in_open_nodes(materialize(merged)))
+
+
 def _tiles(leaves: DataFrame, chunk_size: int) -> DataFrame:
     """Deal each leaf into chunks, outsiders first. A tile is a chunk of outsiders together with one other chunk."""
     outer, inner = F.ceil(F.col("outsiders") / chunk_size), F.ceil(F.col("insiders") / chunk_size)

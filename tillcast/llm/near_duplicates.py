@@ -114,12 +114,12 @@ def _clusters(sets: DataFrame, settings: PathSettings) -> DataFrame:
 
 
 def _confirmed_links(clusters: DataFrame, texts: DataFrame, settings: PathSettings) -> DataFrame:
-    """Compare each cluster on its full sets, once however many trees have found it."""
+    """Compare each cluster on its full sets, once however many trees have found it. Ranges keep large ones apart."""
     named = clusters.select(F.xxhash64("ids").alias("cluster"), "ids")
     members = materialize(named.select("cluster", F.explode("ids").alias("doc_id")).distinct())
     members = broadcast_if_few(members, members.count())
     fetched = texts.join(members, "doc_id", "left_semi").distinct().join(members, "doc_id")
-    ordered = fetched.repartition("cluster").sortWithinPartitions("cluster", "doc_id")
+    ordered = fetched.repartitionByRange("cluster").sortWithinPartitions("cluster", "doc_id")
     return ordered.mapInArrow(partial(_confirm, settings), "left long, right long")
 
 
