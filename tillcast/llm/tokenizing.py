@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tillcast.llm.arrays import binary_array, bounds_of, flat_bytes, ragged_range, text_portions
 
-TEXT_BYTES_AT_ONCE = 1 << 23
+TEXT_BYTES_AT_ONCE = 1 << 22
 FRAGMENT_BYTES_PER_CALL = 1 << 12
 MAX_REMEMBERED_FRAGMENTS = 1 << 20
 MAX_REMEMBERED_IDS = 1 << 24
@@ -115,7 +115,7 @@ def _fragment_starts(data: np.ndarray) -> np.ndarray:
     """Where text may be cut: before the space that leads a word, after a letter, and around a lone line break."""
     visible = np.arange(256) > ord(" ")
     visible[list(WIDE_SPACE_LEADS)] = False
-    is_visible, is_break = visible.take(data), data == ord("\n")
+    is_visible, is_break = visible[data], data == ord("\n")
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_start = np.zeros(len(data) + 1, bool)
     is_start[:-2] = (data[:-1] == ord(" ")) & is_visible[1:]
