@@ -56,7 +56,8 @@ def test_the_distance_grows_with_the_edit(spark):
 
 
 @pytest.mark.parametrize(("radius", "blocks"), [(3, 6), (5, 7), (0, 1)])
-def test_the_tables_find_every_pair_within_the_radius_once(spark, clustered, radius, blocks):
+def test_the_tables_find_every_pair_within_the_radius_once(spark, monkeypatch, clustered, radius, blocks):
+    monkeypatch.setattr("tillcast.llm.simhash.BUCKET_CHUNK", 4)
     prints = constant_rows(spark, {"fingerprint": "bigint"}, [(value,) for value in [*clustered, None]])
     pairs = [(a, b, differing(a, b)) for a, b in combinations(sorted(set(clustered)), 2)]
     assert_same_rows(near_fingerprints(prints, radius, blocks), [pair for pair in pairs if pair[2] <= radius])

@@ -7,10 +7,13 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.rows import broadcast_if_few
 from tillcast.sources.scratch import materialize
 
 BITS = 64
 MAX_WEIGHT = 16
+BUCKET_CHUNK = 2048
+TEXT_KEY = ("text_high", "text_low")
 
 
 def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -21,24 +24,28 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFram
     long terms tell more than short ones. A bit with a tied vote is 0, so a null text or one without words gets 0.
 
     Keys may be null or repeated; each row is answered. Other columns are ignored, and an empty table gives no rows.
-    Votes are summed in the task that reads the text, so only one row per document is shuffled.
+    Votes are summed in the task that reads the text, so at most one row per document is shuffled, and none if the rows
+    are partitioned by some of the keys. Repeated rows vote together, which changes no outcome.
     """
     carried = [f"key_{number}" for number in range(len(keys))]
+    text = F.col("text").cast("string")
     rows = docs.select(
         *(F.col(key).alias(name) for key, name in zip(keys, carried, strict=True)),
-        F.monotonically_increasing_id().alias("row_no"),
-        F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(r"\S+"), 0).alias("words"),
+        *(F.xxhash64(F.lit(name), text).alias(name) for name in TEXT_KEY),
+        F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0).alias("words"),
     )
     words = rows.select("*", F.posexplode_outer("words").alias("position", "word"))
     follower = F.coalesce(F.get("words", F.col("position") + 1), F.lit(""))
     length = F.coalesce(F.octet_length("word"), F.lit(0)) + F.octet_length(follower)
     weight = F.least(length, F.lit(MAX_WEIGHT)).cast("long")
-    terms = words.select("row_no", *carried, F.xxhash64("word", follower).alias("hash"), weight.alias("weight"))
+    terms = words.withColumns({"hash": F.xxhash64("word", follower), "weight": weight})
     ayes = [F.expr(f"sum((shiftright(hash, {bit}) & 1) * weight) AS ayes_{bit}") for bit in range(BITS)]
-    votes = terms.groupBy("row_no", *carried).agg(F.sum("weight").alias("total"), *ayes)
+    totals = [F.sum("weight").alias("total"), F.expr("count_if(coalesce(position, 0) = 0) AS repeats")]
+    votes = terms.groupBy(*carried, *TEXT_KEY).agg(*totals, *ayes)
     bits = " | ".join(f"shiftleft(bigint(2 * ayes_{bit} > total), {bit})" for bit in range(BITS))
+    prints = votes.selectExpr(*carried, f"{bits} AS fingerprint", "repeats")
     named = (F.col(name).alias(key) for key, name in zip(keys, carried, strict=True))
-    return votes.select(*named, F.expr(bits).alias("fingerprint"))
+    return prints.selectExpr("*", "explode(sequence(1L, repeats))").select(*named, "fingerprint")
 
 
 def distance(first: Column, second: Column) -> Column:
@@ -66,10 +73,10 @@ def near_fingerprints(prints: DataFrame, radius: int = 3, blocks: int = 6) -> Da
     if not 0 <= radius < blocks <= BITS:
         raise ValueError(f"Expected 0 <= radius < blocks <= {BITS}")
     masks = _table_masks(radius, blocks)
-    distinct = prints.select("fingerprint").dropna().distinct()
-    tables = distinct.withColumn("mask", F.explode(F.array(*masks)))
-    tables = tables.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    met = tables.join(tables.withColumnRenamed("fingerprint", "other").hint("merge"), ["mask", "key"])
+    tiles = _tiles(prints.select("fingerprint").dropna().distinct().withColumn("mask", F.explode(F.array(*masks))))
+    others = tiles.toDF("other", "other_mask", "other_chunk", "other_partner").hint("merge")
+    same_tile = _tile_key(*tiles.columns) == _tile_key(*others.columns)
+    met = tiles.join(others, same_tile).where("(mask ^ other_mask | chunk ^ other_partner | partner ^ other_chunk) = 0")
     difference = F.col("fingerprint").bitwiseXOR(F.col("other"))
     first_table = F.coalesce(*(F.when(difference.bitwiseAND(mask) == 0, mask) for mask in masks))
     near = (F.col("fingerprint") < F.col("other")) & (F.bit_count(difference) <= radius)
@@ -88,6 +95,24 @@ def with_near_counts(prints: DataFrame, radius: int = 3, blocks: int = 6) -> Dat
     return prints.join(materialize(counts).hint("merge"), "fingerprint", "left")
 
 
+def _tiles(tables: DataFrame) -> DataFrame:
+    """Deal crowded buckets into chunks, each of which meets every `partner` chunk under a key of their own."""
+    keyed = tables.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    buckets = keyed.groupBy("mask", "key").agg(F.ceil(F.count("*") / BUCKET_CHUNK).alias("chunks"))
+    crowded = materialize(buckets.where("chunks > 1"))
+    sized = keyed.join(broadcast_if_few(crowded, crowded.count()), ["mask", "key"], "left").fillna(1, ["chunks"])
+    return sized.selectExpr(
+        *("fingerprint", "mask", "pmod(xxhash64(fingerprint), chunks) AS chunk"),
+        "explode(sequence(0L, chunks - 1)) AS partner",
+    )
+
+
+def _tile_key(fingerprint: str, mask: str, chunk: str, partner: str) -> Column:
+    """The same for both sides of a pair, so that one shuffle serves both."""
+    key = F.col(fingerprint).bitwiseAND(F.col(mask))
+    return F.xxhash64(mask, key, F.least(chunk, partner), F.greatest(chunk, partner))
+
+
 def _table_masks(radius: int, blocks: int) -> list[Column]:
     edges = [BITS * block // blocks for block in range(blocks + 1)]
     block_masks = [(1 << edges[block + 1]) - (1 << edges[block]) for block in range(blocks)]
