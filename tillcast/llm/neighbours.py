@@ -47,33 +47,34 @@ class PermutationIndex:
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """The distinct `vec_id` and `embedding` of rows that have an id and a vector that is finite, whole and not zero."""
-    vectors = rows.selectExpr("CAST(vec_id AS long) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
+    """The `vec_id` and `embedding` of the rows that have an id and a vector that is finite, whole and not zero."""
+    kind = "array<float>" if rows.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    vectors = rows.selectExpr("CAST(vec_id AS long) AS vec_id", f"CAST(embedding AS {kind}) AS embedding")
     finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
-    return vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)).distinct()
+    return vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
 
 
 def build_index(
     rows: DataFrame, pivots: int = 2048, per_vector: int = 48, per_query: int = 160, seed: int = 0
 ) -> PermutationIndex:
-    """Index all `usable_vectors`. The pivots are a seeded sample of `pivots` distinct vectors, and all that is fitted.
+    """Index all `usable_vectors`. The pivots are a seeded sample of up to `pivots` of them, and all that is fitted.
 
     Each vector is posted under its `per_vector` nearest pivots, and a query reads the files of its `per_query` nearest.
     Vectors shorter than the longest are continued with zeros.
     """
     if not 0 < per_vector <= per_query <= pivots < 1 << 14:
         raise ValueError(f"Expected 0 < per_vector <= per_query <= pivots < {1 << 14}")
-    vectors = materialize(usable_vectors(rows))
+    vectors = usable_vectors(rows)
     size, dimension = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    drawn = vectors.select("embedding").distinct().orderBy(F.xxhash64(F.lit(seed), "embedding")).limit(pivots)
-    sample = _matrix(drawn.toArrow()["embedding"], dimension)
+    drawn = vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id", "embedding")).limit(pivots)
+    sample = np.unique(_matrix(drawn.toArrow()["embedding"], dimension), axis=0)
     centre = (sample / max(len(sample), 1)).sum(axis=0)
     prefixes = (min(length, len(sample)) for length in (per_vector, per_query))
     chosen = Pivots(centre, directions(sample - centre)[0].astype(np.float32), *prefixes)
 
     cells = size * (dimension + per_vector)
     count = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(cells / SEGMENT_CELLS))
-    dealt = vectors.withColumn("segment", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(count)))
+    dealt = vectors.distinct().withColumn("segment", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(count)))
     segments = dealt.groupBy("segment").applyInArrow(lambda table: _post(chosen, table), SEGMENT)
     return PermutationIndex(chosen, materialize(segments), count)
 
@@ -88,7 +89,7 @@ def nearest_neighbours(index: PermutationIndex, queries: DataFrame, k: int) -> D
     """
     if k < 1:
         raise ValueError("k must be positive")
-    asked = materialize(usable_vectors(queries))
+    asked = materialize(usable_vectors(queries).distinct())
     blocks = max(math.ceil(asked.count() * (len(index.pivots.centre) + k) / BLOCK_CELLS), 1)
     parallelism = queries.sparkSession.sparkContext.defaultParallelism
     lanes = max(math.ceil(index.count / SEGMENTS_PER_TASK), min(index.count, parallelism))
@@ -117,14 +118,16 @@ def _post(pivots: Pivots, rows: pa.Table) -> pa.Table:
     vectors = _matrix(rows["embedding"], len(pivots.centre))
     orders = nearest_pivots(vectors - pivots.centre, pivots.directions, pivots.per_vector)
     postings, bounds = inverted_files(orders, len(pivots.directions))
-    arrays = {"ids": rows["vec_id"].to_numpy(), "vectors": vectors, "postings": postings, "bounds": bounds}
+    as_given = vectors.astype(rows["embedding"].type.value_type.to_pandas_dtype())
+    arrays = {"ids": rows["vec_id"].to_numpy(), "vectors": as_given, "postings": postings, "bounds": bounds}
     return pa.table({"segment": rows["segment"][:1]} | {name: [array.tobytes()] for name, array in arrays.items()})
 
 
 def _segments(rows: pa.Table, centre: np.ndarray) -> Iterator[Segment]:
     for row in rows.to_pylist():
         ids, bounds = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["bounds"], np.int64)
-        vectors = np.frombuffer(row["vectors"]).reshape(len(ids), -1)
+        width = len(row["vectors"]) // (len(ids) * len(centre))
+        vectors = np.frombuffer(row["vectors"], f"f{width}").reshape(len(ids), -1).astype(float)
         yield Segment.of(ids, vectors, centre, np.frombuffer(row["postings"], np.int32), bounds)
 
 
