@@ -4,6 +4,8 @@ Every stage takes `(spark, docs, sf_dir)`. All but the last return the columns t
 called, and all turn an empty table into an empty one.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.llm.corpus import read_documents
@@ -11,6 +13,8 @@ from tillcast.llm.language_id import keep_identified, train_language_model
 from tillcast.llm.mixing import mix_sources
 from tillcast.llm.near_duplicates import drop_near_duplicates
 from tillcast.llm.queries import SOURCE_WEIGHTS, packing_list
+from tillcast.runtime import log
+from tillcast.sources import files
 from tillcast.sources.scratch import scratch_folder
 
 
@@ -48,10 +52,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written to the shared folder and read from there."""
-    docs, folder = read_documents(spark, sf_dir), scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents. Each result is written beneath `work_dir` and read from there.
+
+    By default that is a new place in the shared folder. A run that was stopped goes on after its last finished stage
+    if it is given the same `work_dir` and documents. Nothing there is replaced or removed.
+    """
+    docs, work_dir = read_documents(spark, sf_dir), work_dir or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = _finished_or_free(spark, f"{work_dir}/{name}")
+        if not files.exists(spark, path):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+        log.info("Stage %s is finished, in %s", name, path)
     return docs
+
+
+def _finished_or_free(spark: SparkSession, path: str) -> str:
+    """The first of `path`, `path.2`, `path.3` and so on that does not hold a half-written table."""
+    attempts = (f"{path}.{number}" if number > 1 else path for number in count(1))
+    return next(each for each in attempts if files.exists(spark, f"{each}/_SUCCESS") or not files.exists(spark, each))

@@ -56,3 +56,28 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path, run_stages):
 def test_an_empty_table_stays_empty(spark, tmp_path, run_stages):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert run_stages(str(tmp_path)) == [[]] * 5
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    documents(spark, [(1, "one"), (2, "two"), (3, "three")]).write.parquet(str(tmp_path / "documents.parquet"))
+    torn, calls = tmp_path / "work" / "second" / "part-0.parquet", []
+
+    def first(spark, docs, data_dir):
+        calls.append("first")
+        return docs.where("doc_id != 1")
+
+    def second(spark, docs, data_dir):
+        calls.append("second")
+        if not torn.exists():
+            torn.parent.mkdir()
+            # Made up for the test: what a writer leaves behind when it is stopped.
+            torn.write_bytes(b"PAR1")
+            raise InterruptedError
+        return docs.where("doc_id != 2")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work"))
+    for _ in range(2):
+        assert_same_rows(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work")).select("doc_id"), [(3,)])
+    assert calls == ["first", "second", "second"] and torn.exists()
