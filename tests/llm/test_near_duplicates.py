@@ -67,10 +67,10 @@ def test_the_trees_alone_find_every_link_among_near_copies_and_a_shared_passage(
     assert_same_rows(groups, all_pairs_groups(rows))
 
 
-def test_outsiders_of_a_dense_group_are_linked_also_without_any_broadcast(spark, monkeypatch):
+def test_outsiders_of_a_dense_group_are_linked_also_if_no_table_is_small(spark, monkeypatch):
     """Each outsider is near one member of the group at most, and small lots hide most such links from the scouts."""
     monkeypatch.setattr(near_duplicates, "SCOUTING_LOT", 8)
-    monkeypatch.setattr("tillcast.llm.rows.MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr("tillcast.llm.joins.MAX_BROADCAST_ROWS", -1)
     group = [edited(prose(1, 120), place) for place in range(5, 115)]
     rows = list(enumerate(group + [f"{text} {prose(seed, 34 + seed % 8)}" for seed, text in enumerate(group[:30], 2)]))
     expected = all_pairs_groups(rows)
@@ -78,7 +78,9 @@ def test_outsiders_of_a_dense_group_are_linked_also_without_any_broadcast(spark,
     assert_same_rows(near_duplicate_groups(documents(spark, rows), PathSettings(leaf_size=32)), expected)
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("broadcast_rows", [1000, -1])
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("tillcast.llm.joins.MAX_BROADCAST_ROWS", broadcast_rows)
     docs = documents(spark, ODD_DOCUMENTS[:-1])
     expected = [row for number, row in enumerate(tuples(docs)) if number not in (6, 8)]
     kept = drop_near_duplicates(docs)

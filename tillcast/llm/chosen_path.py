@@ -17,7 +17,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.rows import broadcast_if_few
+from tillcast.llm.joins import broadcast_if_few, join_narrow
 from tillcast.sources.scratch import materialize
 
 SIGNATURE_LENGTH = 128
@@ -74,18 +74,23 @@ def first_nodes(sets: DataFrame, trees: range, settings: PathSettings) -> DataFr
 def leaf_tiles(sets: DataFrame, settings: PathSettings) -> DataFrame:
     """Grow all trees from `doc_id`, `label` and `signature`, and return the members of each `tile` to compare.
 
-    A node that is still large at the greatest depth is compared in full too, tile by tile.
+    A node that is still large at the greatest depth is compared in full too, tile by tile. The signatures of the sets
+    that go deeper are set aside whenever their number has halved, so that later levels do not read the others.
     """
     members = first_nodes(sets.select("doc_id", "label", "signature"), range(settings.trees), settings)
-    leaves = []
+    leaves, signatures, set_aside = [], sets.select("doc_id", "signature"), math.inf
     for depth in range(1, settings.max_depth + 1):
         placed = materialize(_in_open_nodes(members.select("node", "doc_id", "label")))
         is_leaf = (F.col("outsiders") <= settings.leaf_size) | F.lit(depth == settings.max_depth)
         leaves.append(placed.where(is_leaf))
         crowded = placed.where(~is_leaf).select("node", "doc_id", "label")
-        if not (count := crowded.count()):
+        count, going_deeper = crowded.agg(F.count("*"), F.approx_count_distinct("doc_id")).first()
+        if not count:
             break
-        members = _branch(sets.select("doc_id", "signature").join(broadcast_if_few(crowded, count), "doc_id"), settings)
+        if 2 * going_deeper < set_aside:
+            signatures = materialize(join_narrow(signatures, crowded, count, ["doc_id"], "left_semi"))
+            set_aside = going_deeper
+        members = _branch(join_narrow(signatures, crowded, count, ["doc_id"]), settings)
     merged = _merge_around_components(reduce(DataFrame.unionByName, leaves), sets)
     return _tiles(merged, math.ceil(settings.leaf_size / CHUNKS_PER_LEAF))
 

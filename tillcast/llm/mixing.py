@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.rows import ROW_KEY, broadcast_if_few, fill_in, lot_of, stand_ins, with_start
+from tillcast.llm.joins import broadcast_if_few
+from tillcast.llm.rows import ROW_KEY, fill_in, lot_of, stand_ins, with_start
 from tillcast.llm.splitting_tree import deal_blocks
 from tillcast.sources.scratch import materialize
 

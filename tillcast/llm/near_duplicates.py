@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from tillcast.llm.arrays import binary_array, flat_bytes, list_array, run_bounds, small_batches, whole_groups
 from tillcast.llm.chosen_path import SIGNATURE_LENGTH, PathSettings, first_nodes, leaf_tiles
 from tillcast.llm.components import connected_components, smallest_reachable
-from tillcast.llm.rows import broadcast_if_few, columns_of, without_repeats
+from tillcast.llm.joins import broadcast_if_few, join_narrow
+from tillcast.llm.rows import columns_of, without_repeats
 from tillcast.llm.shingles import TEXT_BYTES_AT_ONCE, overlaps, shingle_sets, signatures
 from tillcast.sources.scratch import materialize
 
@@ -40,19 +41,18 @@ def near_duplicate_groups(docs: DataFrame, settings: PathSettings = DEFAULT_SETT
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, n_shingles long, digest binary, signature array<int>, sketch binary"
-    signed = materialize(texts.mapInArrow(partial(_sign, settings), schema))
+    signed = texts.mapInArrow(partial(_sign, settings), schema)
+    signed = materialize(signed.withColumn("row_no", F.monotonically_increasing_id()))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    copies = _copies(signed.where(linkable))
-    sets = _distinct_sets(signed.where(linkable), copies)
+    members = _with_first_copy(signed.where(linkable))
+    sets = members.where("is_first").select("doc_id", "label", "signature", "sketch")
 
     scouted = connected_components(_confirmed_links(_scouted_clusters(sets, settings), texts, settings))
-    labelled = materialize(_follow(sets, scouted))
+    labelled = materialize(_labelled(sets, scouted))
     joined = connected_components(_relabel(_confirmed_links(_clusters(labelled, settings), texts, settings), scouted))
 
-    members = signed.where(linkable).select("doc_id", "n_shingles", "digest").join(copies, "digest", "left")
-    members = members.select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("label"))
     loners = signed.where(~linkable).select("doc_id", "n_shingles", F.col("doc_id").alias("label"))
-    grouped = _follow(_follow(members, scouted), joined).unionByName(loners)
+    grouped = _follow(_follow(members.select(loners.columns), scouted), joined).unionByName(loners)
     return grouped.selectExpr("doc_id", "n_shingles", "label AS component_id", "doc_id <=> label AS kept")
 
 
@@ -63,22 +63,25 @@ def drop_near_duplicates(docs: DataFrame, settings: PathSettings = DEFAULT_SETTI
     """
     groups = materialize(near_duplicate_groups(docs, settings).select("doc_id", "kept").dropna())
     dropped = materialize(groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("NOT kept"))
-    survivors = docs.join(broadcast_if_few(dropped.select("doc_id"), dropped.count()), "doc_id", "left_anti")
+    survivors = join_narrow(docs, dropped.select("doc_id"), dropped.count(), ["doc_id"], "left_anti")
     return without_repeats(survivors, groups, ["doc_id"], also=["text"]).select(*columns_of(docs))
 
 
-def _copies(signed: DataFrame) -> DataFrame:
-    """The `digest` of each set that several rows have, with the smallest of their ids."""
-    sets = signed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
-    copies = materialize(sets.where("rows > 1").drop("rows"))
-    return broadcast_if_few(copies, copies.count())
+def _with_first_copy(signed: DataFrame) -> DataFrame:
+    """Label each row with the smallest id that has the same set. Of every set, one row with that id `is_first`."""
+    first = [F.min("doc_id").alias("first_id"), F.min_by("row_no", "doc_id").alias("first_row")]
+    sets = signed.groupBy("digest").agg(*first, F.count("*").alias("rows"))
+    copied = materialize(sets.where("rows > 1").drop("rows"))
+    return join_narrow(signed, copied, copied.count(), ["digest"], "left").withColumns(
+        {"label": F.coalesce("first_id", "doc_id"), "is_first": F.expr("first_row IS NULL OR first_row = row_no")}
+    )
 
 
-def _distinct_sets(signed: DataFrame, copies: DataFrame) -> DataFrame:
-    """One row per set, labelled with its own id. Only the signatures of copied sets are regrouped."""
-    firsts = signed.join(copies, "digest").where("doc_id = first_id").drop("first_id").dropDuplicates(["digest"])
-    sets = signed.join(copies, "digest", "left_anti").unionByName(materialize(firsts))
-    return sets.select("doc_id", F.col("doc_id").alias("label"), "signature", "sketch")
+def _labelled(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """Label the sets with the roots of their components, leaving the signatures of all others where they are."""
+    roots = components.withColumnRenamed("vertex", "doc_id")
+    joined = join_narrow(sets, roots, components.count(), ["doc_id"], "left")
+    return joined.withColumn("label", F.coalesce("root", "label")).drop("root")
 
 
 def _follow(rows: DataFrame, components: DataFrame, column: str = "label") -> DataFrame:
@@ -117,8 +120,9 @@ def _confirmed_links(clusters: DataFrame, texts: DataFrame, settings: PathSettin
     """Compare each cluster on its full sets, once however many trees have found it. Ranges keep large ones apart."""
     named = clusters.select(F.xxhash64("ids").alias("cluster"), "ids")
     members = materialize(named.select("cluster", F.explode("ids").alias("doc_id")).distinct())
-    members = broadcast_if_few(members, members.count())
-    fetched = texts.join(members, "doc_id", "left_semi").distinct().join(members, "doc_id")
+    count = members.count()
+    wanted = join_narrow(texts, members, count, ["doc_id"], "left_semi").distinct()
+    fetched = wanted.join(broadcast_if_few(members, count), "doc_id")
     ordered = fetched.repartitionByRange("cluster").sortWithinPartitions("cluster", "doc_id")
     return ordered.mapInArrow(partial(_confirm, settings), "left long, right long")
 

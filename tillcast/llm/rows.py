@@ -9,11 +9,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.llm.joins import join_narrow
 from tillcast.operators.ranking import in_ranges
 from tillcast.sources.scratch import materialize
 
 ROW_KEY = ["key_high", "key_low"]
-MAX_BROADCAST_ROWS = 500_000
 
 
 def columns_of(rows: DataFrame, without: Sequence[str] = ()) -> list[Column]:
@@ -22,11 +22,6 @@ def columns_of(rows: DataFrame, without: Sequence[str] = ()) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns if name.lower() not in left_out]
 
 
-def broadcast_if_few(narrow: DataFrame, count: int) -> DataFrame:
-    """Mark counted rows of a few numbers for broadcast if they are few, and for a shuffled join otherwise."""
-    return narrow.hint("broadcast" if count <= MAX_BROADCAST_ROWS else "merge")
-
-
 def keyed(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """The `ROW_KEY` of every row, with the given values."""
     cells = [part for column in columns_of(rows) for part in (column.isNull(), column.cast("string"))]
@@ -49,9 +44,8 @@ def without_repeats(wide: DataFrame, narrow: DataFrame, key: list[str], also: Se
     repeated = materialize(narrow.groupBy(key).count().where("count > 1").select(key))
     if not (count := repeated.count()):
         return wide
-    repeated = broadcast_if_few(repeated, count)
-    once = wide.join(repeated, key, "left_semi").dropDuplicates([*key, *also])
-    return wide.join(repeated, key, "left_anti").unionByName(once)
+    once = join_narrow(wide, repeated, count, key, "left_semi").dropDuplicates([*key, *also])
+    return join_narrow(wide, repeated, count, key, "left_anti").unionByName(once)
 
 
 def fill_in(plan: DataFrame, rows: DataFrame, narrow: DataFrame, added: Sequence[str]) -> DataFrame:

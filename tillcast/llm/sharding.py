@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.rows import ROW_KEY, broadcast_if_few, fill_in, lot_of, stand_ins
+from tillcast.llm.joins import broadcast_if_few
+from tillcast.llm.rows import ROW_KEY, fill_in, lot_of, stand_ins
 from tillcast.operators.ranking import rank_all
 from tillcast.sources.scratch import materialize
 

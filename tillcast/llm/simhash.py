@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.rows import broadcast_if_few
+from tillcast.llm.joins import broadcast_if_few
 from tillcast.sources.scratch import materialize
 
 BITS = 64

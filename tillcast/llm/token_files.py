@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import binary_array, bounds_of, small_batches
 from tillcast.llm.grammar import Grammar, compress
-from tillcast.llm.rows import broadcast_if_few
+from tillcast.llm.joins import broadcast_if_few
 from tillcast.llm.tokenizing import TEXT_BYTES_AT_ONCE, Encoder
 from tillcast.schemas import ddl
 from tillcast.sources.tables import read_table
