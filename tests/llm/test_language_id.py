@@ -10,8 +10,9 @@ from tests.llm.support import ODD_DOCUMENTS, documents, prose
 from tests.support import assert_same_rows, tuples
 from tillcast.llm.arrays import bounds_of
 from tillcast.llm.corpus import read_documents
-from tillcast.llm.language_id import identify_languages, keep_identified, train_language_model, viterbi
+from tillcast.llm.language_id import identify_languages, keep_identified, train_language_model
 from tillcast.llm.queries import document_languages
+from tillcast.llm.viterbi import viterbi
 
 ALPHABETS = {"north": "abcdefghilm", "south": "aenopqrstuv", "east": "абвгдежзикл"}
 
@@ -81,3 +82,24 @@ def test_viterbi_finds_the_best_of_all_labellings():
             for path in product(range(3), repeat=len(rows))
         }
         assert tuple(labels[rows]) == max(values, key=values.get)
+
+
+def word_by_word(scores: list[list[float]], penalty: float) -> list[int]:
+    totals, origins = [0.0] * len(scores[0]), []
+    for row in scores:
+        leader = totals.index(max(totals))
+        origins.append([label if total >= totals[leader] - penalty else leader for label, total in enumerate(totals)])
+        totals = [score + max(total, totals[leader] - penalty) for score, total in zip(row, totals, strict=True)]
+    path = [totals.index(max(totals))]
+    for origin in reversed(origins[1:]):
+        path.append(origin[path[-1]])
+    return path[::-1]
+
+
+@pytest.mark.parametrize("penalty", [0, 3, 40, np.inf])
+def test_viterbi_corrects_its_guesses_in_long_texts_with_ties_and_silent_stretches(penalty):
+    bounds = bounds_of([3000, 1, 2500, 40])
+    scores = np.random.default_rng(4).integers(-3, 1, (bounds[-1], 3)).astype(np.float32)
+    scores[500:1500] = 0
+    expected = [word_by_word(scores[start:stop].tolist(), penalty) for start, stop in pairwise(bounds)]
+    assert viterbi(scores, bounds, penalty).tolist() == np.concatenate(expected).tolist()

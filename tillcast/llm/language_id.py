@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import bounds_of, list_array, portions, ragged_range, run_bounds, small_batches, text_portions
+from tillcast.llm.arrays import list_array, portions, run_bounds, small_batches, text_portions
 from tillcast.llm.rows import columns_of
 from tillcast.llm.scripts import BUCKET_BITS, GRAM_ORDERS, SCRIPT_COUNT, Words, script_table
+from tillcast.llm.viterbi import viterbi
 
 UNDETERMINED = "und"
 VERDICT = "struct<lang_pred: string, score: double, spans: array<struct<start: long, stop: long, lang: string>>>"
@@ -105,34 +106,6 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MI
     return docs.where(language_of(F.col("text"), model)["score"] >= max(min_score, np.finfo(float).tiny.item()))
 
 
-def viterbi(scores: np.ndarray, bounds: np.ndarray, switch_penalty: float) -> np.ndarray:
-    """The best label of each word, from a row of scores per word. All texts advance together, a word per step."""
-    counts = np.diff(bounds)
-    longest_first = np.argsort(-counts, kind="stable")
-    active = np.searchsorted(-counts[longest_first], -np.arange(counts.max(initial=0)))
-    words = bounds[longest_first][ragged_range(0 * active, active)] + np.repeat(np.arange(len(active)), active)
-    steps = list(zip(bounds_of(active).tolist(), active.tolist(), strict=False))
-
-    by_step = np.ascontiguousarray(scores.take(words, axis=0).T)
-    behind = np.zeros((scores.shape[1], len(counts)), scores.dtype)
-    for first, texts in steps:
-        step = by_step[:, first : first + texts]
-        step += np.maximum(behind[:, :texts], -switch_penalty)
-        step -= step.max(axis=0)
-        behind = step
-
-    # `by_step` now tells how far each label lies behind the best. A path keeps its label unless a switch was cheaper.
-    chosen, stays = by_step.argmax(axis=0), by_step >= -switch_penalty
-    later, columns = chosen[:0], np.arange(len(words))
-    for first, texts in reversed(steps):
-        going_on = slice(first, first + len(later))
-        np.copyto(chosen[going_on], later, where=stays[later, columns[going_on]])
-        later = chosen[first : first + texts]
-    labels = np.empty(len(words), np.int64)
-    labels[words] = chosen
-    return labels
-
-
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     script_of = script_table()
     counts = defaultdict(lambda: np.zeros(BUCKETS + SCRIPT_COUNT, np.int64))
