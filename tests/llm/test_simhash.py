@@ -23,7 +23,8 @@ def differing(first: int, second: int) -> int:
 
 
 def voted(text: str | None) -> int:
-    words = [word.encode() for word in words_of((text or "").lower())]
+    spaced = re.sub("[\u4e00-\u9fff]", r" \g<0> ", (text or "").lower())
+    words = [word.encode() for word in words_of(spaced)]
     terms = list(zip(words, [*words[1:], b""], strict=False))
     hashes = np.array([xxh64_intdigest(after, xxh64_intdigest(word, 42)) for word, after in terms], np.uint64)
     weights = np.array([min(len(word + after), 16) for word, after in terms])
@@ -47,6 +48,14 @@ def test_every_row_gets_the_fingerprint_that_its_terms_vote_for_without_python(s
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize("first_letter", ["一", "ぁ", "ก"], ids=["han", "kana", "thai"])
+def test_a_small_edit_moves_few_bits_in_a_script_without_spaces(spark, first_letter):
+    letters = "".join(chr(ord(first_letter) + number) for number in range(40))
+    text, other = (prose(seed, 300, letters).replace(" ", "") for seed in (1, 2))
+    prints = dict(fingerprints(documents(spark, [(0, text), (1, text[:700] + text[701:]), (2, other)])).collect())
+    assert differing(prints[0], prints[1]) <= 3 and differing(prints[0], prints[2]) > 12
+
+
 def test_the_distance_grows_with_the_edit(spark):
     text = prose(1, 600)
     rows = enumerate([text, text.upper(), edited(text, 5), edited(text, *range(200)), prose(2, 600)])

@@ -8,6 +8,10 @@ import pyarrow as pa
 
 from tillcast.llm.arrays import bounds_of, ragged_range, run_bounds
 
+# Thai and Lao, Myanmar, Khmer, kana and Han put no spaces between words. The second form is for a character class.
+UNSPACED_RANGES = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF))
+UNSPACED_LETTERS = "".join(f"{chr(first)}-{chr(last)}" for first, last in UNSPACED_RANGES)
+
 # The main Unicode blocks of each script. Letters outside all of them share one further script.
 SCRIPT_RANGES = {
     "Latin": ((0x0041, 0x02FF), (0x1E00, 0x1EFF), (0xFB00, 0xFB06), (0xFF21, 0xFF5A)),

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.joins import broadcast_if_few
+from tillcast.llm.scripts import UNSPACED_LETTERS
 from tillcast.sources.scratch import materialize
 
+WORD = rf"[^\s{UNSPACED_LETTERS}]+|\S"
 BITS = 64
 MAX_WEIGHT = 16
 BUCKET_CHUNK = 2048
@@ -22,6 +24,7 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFram
     A term is a lower-cased word together with the word after it, if any. Each occurrence votes for the bits that are
     set in the term's hash and against the others. Its weight is the term's length in bytes, up to `MAX_WEIGHT`, as
     long terms tell more than short ones. A bit with a tied vote is 0, so a null text or one without words gets 0.
+    In scripts without spaces every letter is a word, so that a small edit changes few terms there too.
 
     Keys may be null or repeated; each row is answered. Other columns are ignored, and an empty table gives no rows.
     Votes are summed in the task that reads the text, so at most one row per document is shuffled, and none if the rows
@@ -32,7 +35,7 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFram
     rows = docs.select(
         *(F.col(key).alias(name) for key, name in zip(keys, carried, strict=True)),
         *(F.xxhash64(F.lit(name), text).alias(name) for name in TEXT_KEY),
-        F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0).alias("words"),
+        F.regexp_extract_all(F.lower(text), F.lit(WORD), 0).alias("words"),
     )
     words = rows.select("*", F.posexplode_outer("words").alias("position", "word"))
     follower = F.coalesce(F.get("words", F.col("position") + 1), F.lit(""))
