@@ -18,7 +18,8 @@ from tillcast.sources.tables import constant_rows
 LONG = "The river rose through the night and by morning had covered the lower fields and the road to the mill."
 OTHER = "We store small files on your device to learn how the site is used, and you may refuse them at any time."
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">All news</a></ul>'
-STORY = f"<h1>Flood</h1><p>{LONG} {LONG}<p>Yes.<h2>Later</h2><p>{LONG} See <a href=/map>the map</a>.</p>"
+OPENING, ENDING = f"<p>{LONG} {LONG}<p>Yes.", f"<h2>Later</h2><p>{LONG} See <a href=/map>the map</a>.</p>"
+STORY = f"<h1>Flood</h1>{OPENING}{ENDING}"
 STORY_TEXT = f"Flood\n{LONG} {LONG}\nYes.\nLater\n{LONG} See the map."
 LAYOUTS = {
     "tags": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{STORY}</article>"
@@ -32,6 +33,18 @@ LAYOUTS = {
     "wrapped in a form": f"<form><div class=menu>{MENU}</div><div>{STORY}</div><div id=footer>Imprint</div></form>",
     "furniture inside": f"<article>{STORY}<form><label>Mail</label><button>Go</button></form>{MENU}<p hidden>{OTHER}"
     f"</p><script>x='</p>{OTHER}'</script><style>p{{}}</style><!-- {OTHER} --><noscript>{OTHER}</noscript></article>",
+    "notice in a span": f"<article>{STORY}<span class=cookie-notice>{OTHER}</span></article>",
+    "unclosed menu links": f"<nav><ul><li><a href=/>Home<li><a href=/n>News</ul></nav><article>{STORY}</article>",
+    "unclosed bare link": f"<div><a href=/>Home</div><div>{STORY}</div>",
+    "unclosed header": f"<header><h1>Site</h1>{MENU}<main><article>{STORY}</article></main><footer>{OTHER}",
+    "unclosed hidden paragraph": f"<article><p hidden>{OTHER}<br><br>{OTHER}{STORY}</article>",
+    "title apart": f"<div>{MENU}</div><div><h1>Flood</h1><div>{OPENING}{ENDING}</div></div><div>{OTHER}</div>",
+    "title in a header": f"<header><h1>Site</h1></header><div class=post><header><h1>Flood</h1></header>"
+    f"<div class=text>{OPENING}{ENDING}</div><div class=x7><p>{OTHER}<p>{OTHER}</div></div>",
+    "post in parts": f"<div class=post><h1>Flood</h1><div>{OPENING}</div><div>{ENDING}</div></div><div>{OTHER}</div>",
+    "article in parts": f"<article><div><h1>Flood</h1>{OPENING}</div><div class=more>{ENDING}</div></article>{OTHER}",
+    "misnamed wrapper": f"<div class=sidebar-layout><article>{STORY}</article></div><div id=comments>{OTHER * 9}</div>",
+    "titled teaser aside": f"<div>{STORY}</div><aside><article><h1>Next</h1><p>{OTHER}</article></aside>",
 }
 
 
@@ -58,6 +71,13 @@ def test_the_story_is_found_in_any_layout(tree, layout):
     assert main_text(tree, f"<html><head><title>Site</title></head><body>{LAYOUTS[layout]}") == STORY_TEXT
 
 
+def test_words_and_links_are_weighed_in_a_script_without_spaces(tree):
+    sentence = "川の水は夜のうちに増えて朝には畑と道をおおっていた。"
+    story = f"<h1>大水</h1><p>{sentence * 4}<a href=/map>地図</a>{sentence}<p>{sentence * 3}"
+    for page in (f"<nav>{MENU}</nav><article>{story}</article>", f"<div>{story}</div><div>{OTHER}</div>"):
+        assert main_text(tree, page) == f"大水\n{sentence * 4}地図{sentence}\n{sentence * 3}"
+
+
 @pytest.mark.parametrize("style", ["tags", "classes", "bare"])
 def test_blocks_of_unseen_pages_are_labelled_correctly(tree, style):
     chance = Random(99)
@@ -81,6 +101,17 @@ def test_text_is_decoded_and_normalised(tree, inside, text):
     assert main_text(tree, f"<article>{inside}") == text
 
 
+def test_any_tag_soup_gives_its_words_in_page_order_and_once_at_most(tree):
+    chance = Random(5)
+    tags = "a article aside br div h1 header hr li main p pre span svg table td tr ul".split()
+    marks = ["", "", " hidden", " href=/", " class=post", " class=notice", " class=ad"]
+    for _ in range(3000):
+        forms = (chance.choice(["<{}{}>", "<{}{}>", "</{}>"]) for _ in range(chance.randrange(25)))
+        page = "".join(f"{form.format(chance.choice(tags), chance.choice(marks))} {n} " for n, form in enumerate(forms))
+        numbers = list(map(int, main_text(tree, page).split()))
+        assert numbers == sorted(set(numbers))
+
+
 def test_odd_rows_and_an_empty_table(spark, tree):
     long = "<article>" + f"<p>{LONG}" * 10_000
     rows = [(None, None, None), (1, "u", ""), (2, "u", MENU), (3, None, STORY), (3, None, STORY), (4, "u", long)]

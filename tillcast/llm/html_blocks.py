@@ -2,9 +2,12 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from tillcast.llm.scripts import UNSPACED_LETTERS
+
 # Elements by their part in HTML. Inline ones do not end a block, and the text of unseen ones is never shown as prose.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark nobr picture q rp rt "
@@ -43,7 +46,11 @@ QUALIFIERS = frozenset("category has no tag with without".split())
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses numbers of thousands of digits. Eight are already beyond every code point.
 LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+UNSPACED_RUN = re.compile(f"[{UNSPACED_LETTERS}]+")
+LETTERS_PER_UNSPACED_WORD = 2
 TITLE_WEIGHT = 4
+# How firmly a page marks an element as its article.
+BY_NAME, BY_MAIN_TAG, BY_ARTICLE_TAG = 1, 2, 3
 
 FEATURES = (
     "words",
@@ -70,9 +77,17 @@ class Element:
     unseen: bool = False
     article: int = 0
     furniture: bool = False
+    classes: str | None = None
     words: int = 0
     has_title: bool = False
 
+    def outwards(self) -> Iterator["Element"]:
+        """This element and those around it, from the inside."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 @dataclass(frozen=True, slots=True)
 class Block:
@@ -93,7 +108,8 @@ def page_blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
     """The text and the `FEATURES` of each block, in page order.
 
     `in_article` is 1 within what the page marks as its article, -1 outside, and 0 if it marks none. The main container
-    is the element whose own paragraphs hold the most unlinked words, which count several times under a title.
+    is the element whose own paragraphs hold the most unlinked words, which count several times under a title, together
+    with the parts of the same story that stand beside it.
     """
     flattener = _Flattener()
     flattener.feed(LONG_NUMBER.sub(r"&#\1", html or ""))
@@ -126,6 +142,7 @@ def _inherit_marks(blocks: list[Block], elements: list[Element]) -> None:
     for element in reversed(elements[1:]):
         element.parent.words += element.words
         element.parent.has_title |= element.has_title or element.tag == "main"
+    _free_buried_story(elements)
     for element in elements[1:]:
         wraps = element.has_title and element.tag != "header" and 2 * element.words > elements[0].words
         element.furniture = element.parent.furniture or element.furniture and not wraps
@@ -136,6 +153,20 @@ def _inherit_marks(blocks: list[Block], elements: list[Element]) -> None:
         element.article = max(element.parent.article, 0 if is_void else element.article)
 
 
+def _free_buried_story(elements: list[Element]) -> None:
+    """What surrounds a titled `article` or `main` is no furniture, if that outweighs all the text outside furniture."""
+    stories = (element for element in elements if element.tag in ARTICLE_TAGS and element.has_title)
+    story = max((element for element in stories if not element.furniture), key=lambda each: each.words, default=None)
+    if story is None or not any(element.furniture for element in story.outwards()):
+        return
+    free = {elements[0]}
+    free.update(element for element in elements if element.parent in free and not element.furniture)
+    in_furniture = sum(element.words for element in elements if element.parent in free and element.furniture)
+    if story.words > elements[0].words - in_furniture:
+        for element in story.outwards():
+            element.furniture = False
+
+
 def _main_container(blocks: list[Block], elements: list[Element]) -> set[Element]:
     """The main container and everything in it. A table cell that holds further blocks is one of a page's columns."""
     container, columns = {}, {element.parent for element in elements[1:] if element.parent.tag == "td"}
@@ -149,11 +180,39 @@ def _main_container(blocks: list[Block], elements: list[Element]) -> set[Element
         weights[holder] += block.plain_words
         if block.element.tag == "h1":
             titled.add(holder)
-    inside = set(sorted(weights, key=lambda holder: -weights[holder] * (TITLE_WEIGHT if holder in titled else 1))[:1])
+    if not weights:
+        return set()
+    body = max(weights, key=lambda holder: weights[holder] * (TITLE_WEIGHT if holder in titled else 1))
+    inside = {body, *_rest_of_story(body, elements)}
     inside.update(element for element in elements if element.parent in inside)
     return inside
 
 
+def _rest_of_story(body: Element, elements: list[Element]) -> list[Element]:
+    """What belongs with the story's weightiest part: all of its `article` element, or else the title above it.
+
+    If the page marks what holds both as its article, so do the paragraphs there and the parts built like this one.
+    """
+    if body.article == BY_ARTICLE_TAG:
+        return [element for element in body.outwards() if element.article == BY_ARTICLE_TAG]
+    story = next((element for element in body.outwards() if element.has_title), body)
+    if story is body:
+        return []
+    # A header outside the marked article bears the site's name.
+    above = elements[elements.index(story) : elements.index(body)]
+    title = [element for element in above if element.tag == "h1" and (story.article or not element.furniture)][-1:]
+    if not story.article:
+        return title
+    build = (body.parent, body.tag, body.classes)
+    alike = [element for element in elements if (element.parent, element.tag, element.classes) == build]
+    return [*title, *alike, *(element for element in elements if element.parent is story and element.tag in PROSE)]
+
+
+def _unspaced_words(text: str) -> int:
+    """An estimate of the words that splitting at spaces misses."""
+    return 0 if text.isascii() else sum(map(len, UNSPACED_RUN.findall(text))) // LETTERS_PER_UNSPACED_WORD
+
+
 def _marks(attrs: list[tuple[str, str | None]]) -> tuple[set[str], bool]:
     """The words by which a tag's attributes name it, and whether they hide it."""
     words, hidden = set(), False
@@ -169,13 +228,17 @@ def _marks(attrs: list[tuple[str, str | None]]) -> tuple[set[str], bool]:
 def _marked_element(tag: str, attrs: list[tuple[str, str | None]], parent: Element) -> Element:
     words, hidden = _marks([] if tag in ("html", "body") else attrs)
     unseen = parent.unseen or hidden or tag in UNSEEN or tag in INLINE
-    article = 3 if tag == "article" else 2 if tag in ARTICLE_TAGS else int(not ARTICLE_WORDS.isdisjoint(words))
+    named = 0 if ARTICLE_WORDS.isdisjoint(words) else BY_NAME
+    article = BY_ARTICLE_TAG if tag == "article" else BY_MAIN_TAG if tag == "main" else named
     furniture = tag in FURNITURE_TAGS or tag not in HEADINGS and not FURNITURE_WORDS.isdisjoint(words)
-    return Element(tag, parent, unseen, article * (tag not in PROSE), furniture)
+    return Element(tag, parent, unseen, article * (tag not in PROSE), furniture, dict(attrs).get("class"))
 
 
 class _Flattener(HTMLParser):
-    """An inline tag becomes an element only if it is hidden or an advert, or lies within such a one."""
+    """An inline tag becomes an element only if it is hidden, an advert or a notice, or lies within such a one.
+
+    A link that is never closed ends with the element in which it began.
+    """
 
     def __init__(self) -> None:
         super().__init__()
@@ -185,28 +248,31 @@ class _Flattener(HTMLParser):
         self._open = Counter()
         self._pieces: list[str] = []
         self._linked_words = 0
-        self._in_link = self._after_break = False
+        self._link_holder: Element | None = None
+        self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br" and not self._after_break:
             self._pieces.append(" ")
             self._after_break = True
         elif tag in INLINE:
-            self._in_link |= tag == "a" and "href" in dict(attrs)
+            if tag == "a" and "href" in dict(attrs):
+                self._link_holder = self._current
             words, hidden = _marks(attrs)
-            if hidden or self._open[tag] or not ADVERT_WORDS.isdisjoint(words):
+            if hidden or self._open[tag] or not ADVERT_WORDS.isdisjoint(words) or self._opens_notice(tag, words):
                 self._enter(tag, attrs)
-        elif tag in UNSEEN or self._current.unseen:
+        elif tag in UNSEEN or tag in VOID and self._current.unseen:
             self._enter(tag, attrs)
         else:
-            self._end_block()
             while self._current.tag == "p" or self._current.tag in IMPLIED_ENDS.get(tag, ()):
                 self._leave()
+            if not self._current.unseen:
+                self._end_block()
             self._enter(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
-            self._in_link = False
+            self._link_holder = None
         if self._open[tag]:
             while self._leave() != tag:
                 pass
@@ -215,8 +281,8 @@ class _Flattener(HTMLParser):
         if not self._current.unseen:
             self._pieces.append(data)
             self._after_break &= data.isspace()
-            if self._in_link:
-                self._linked_words += len(data.split())
+            if self._link_holder:
+                self._linked_words += len(data.split()) + _unspaced_words(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read `<![...>` as a comment, while the base class fails on most of them."""
@@ -228,6 +294,12 @@ class _Flattener(HTMLParser):
         super().close()
         self._end_block()
 
+    def _opens_notice(self, tag: str, words: set[str]) -> bool:
+        """Whether a span that is named as furniture stands on its own, rather than within prose."""
+        if tag not in ("span", "small") or FURNITURE_WORDS.isdisjoint(words):
+            return False
+        return self._current.tag not in PROSE and not self._open["pre"] and not any(map(str.strip, self._pieces))
+
     def _enter(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in VOID:
             self._current = _marked_element(tag, attrs, self._current)
@@ -238,6 +310,8 @@ class _Flattener(HTMLParser):
         left = self._current
         if not left.unseen:
             self._end_block()
+        if left is self._link_holder:
+            self._link_holder = None
         self._open[left.tag] -= 1
         self._current = left.parent
         return left.tag
@@ -245,6 +319,8 @@ class _Flattener(HTMLParser):
     def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
             separators = sum(len(word) == 1 and not word.isalnum() for word in words) if self._linked_words else 0
-            density = min(self._linked_words / max(len(words) - separators, 1), 1.0)
-            self.blocks.append(Block(" ".join(words), len(words), density, self._current))
+            text = " ".join(words)
+            count = len(words) + _unspaced_words(text)
+            density = min(self._linked_words / max(count - separators, 1), 1.0)
+            self.blocks.append(Block(text, count, density, self._current))
         self._pieces, self._linked_words, self._after_break = [], 0, False
