@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.joins import broadcast_if_few
-from tillcast.llm.scripts import UNSPACED_LETTERS
+from tillcast.llm.scripts import UNSPACED_LETTERS, UNSPACED_RANGES
 from tillcast.sources.scratch import materialize
 
-WORD = rf"[^\s{UNSPACED_LETTERS}]+|\S"
 BITS = 64
 MAX_WEIGHT = 16
 BUCKET_CHUNK = 2048
@@ -35,7 +34,7 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFram
     rows = docs.select(
         *(F.col(key).alias(name) for key, name in zip(keys, carried, strict=True)),
         *(F.xxhash64(F.lit(name), text).alias(name) for name in TEXT_KEY),
-        F.regexp_extract_all(F.lower(text), F.lit(WORD), 0).alias("words"),
+        _words(text).alias("words"),
     )
     words = rows.select("*", F.posexplode_outer("words").alias("position", "word"))
     follower = F.coalesce(F.get("words", F.col("position") + 1), F.lit(""))
@@ -98,6 +97,15 @@ def with_near_counts(prints: DataFrame, radius: int = 3, blocks: int = 6) -> Dat
     return prints.join(materialize(counts).hint("merge"), "fingerprint", "left")
 
 
+def _words(text: Column) -> Column:
+    """The pattern for scripts without spaces is four times as slow, so only texts that may hold them get it."""
+    spaced, mixed = (
+        F.regexp_extract_all(F.lower(text), F.lit(word), 0) for word in (r"\S+", rf"[^\s{UNSPACED_LETTERS}]+|\S")
+    )
+    first, last = UNSPACED_RANGES[0][0], UNSPACED_RANGES[-1][1]
+    return F.when(text.rlike(f"[{chr(first)}-{chr(last)}]"), mixed).otherwise(spaced)
+
+
 def _tiles(tables: DataFrame) -> DataFrame:
     """Deal crowded buckets into chunks, each of which meets every `partner` chunk under a key of their own."""
     keyed = tables.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
