@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.joins import broadcast_if_few, join_narrow
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize, materialize_step
 
 SIGNATURE_LENGTH = 128
 SKETCH_MISS_RATE = 1e-6
@@ -80,7 +80,7 @@ def leaf_tiles(sets: DataFrame, settings: PathSettings) -> DataFrame:
     members = first_nodes(sets.select("doc_id", "label", "signature"), range(settings.trees), settings)
     leaves, signatures, set_aside = [], sets.select("doc_id", "signature"), math.inf
     for depth in range(1, settings.max_depth + 1):
-        placed = materialize(_in_open_nodes(members.select("node", "doc_id", "label")))
+        placed = materialize_step(_in_open_nodes(members.select("node", "doc_id", "label")))
         is_leaf = (F.col("outsiders") <= settings.leaf_size) | F.lit(depth == settings.max_depth)
         leaves.append(placed.where(is_leaf))
         crowded = placed.where(~is_leaf).select("node", "doc_id", "label")

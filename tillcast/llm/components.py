@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize_step
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,9 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = ["left", "right"]
     edges = links.select(F.greatest(*ends).alias("vertex"), F.least(*ends).alias("root")).where("vertex != root")
-    edges = materialize(edges.distinct())
+    edges = materialize_step(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        edges = materialize_step(_small_star(_large_star(edges)).distinct())
     return edges
 
 

@@ -38,6 +38,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_step(rows: DataFrame) -> DataFrame:
+    """Materialize the narrow rows that one step of a loop hands to the next, and forget their estimated size.
+
+    A checkpoint inherits its plan's estimate, and that of a join is the product of both sides', without any bound. In
+    a loop of joins its digits multiply with every step, until this one number fills the memory of the planning JVM.
+    A table made from an RDD starts afresh. The Java RDD is used so that no row passes through Python.
+    """
+    spark, stored = rows.sparkSession, materialize(rows)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(stored.javaRDD(), stored.schema()), spark)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that several writes consume, for the length of the block. Lost blocks are recomputed."""
