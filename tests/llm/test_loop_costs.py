@@ -31,3 +31,9 @@ def test_size_estimates_stay_short_down_a_deep_tree(spark, capsys):
     tiles = leaf_tiles(inseparable_sets(spark, 1), PathSettings(threshold_percent=100, leaf_size=4, max_depth=6))
     assert digits_of_largest_estimate(tiles, capsys) < 100
     assert_same_rows(tiles.select("doc_id").distinct(), [(doc_id,) for doc_id in range(8)])
+
+
+def test_deeper_levels_do_not_each_take_as_many_tasks_as_the_corpus(spark):
+    partitions = 8 * spark.sparkContext.defaultParallelism
+    settings = PathSettings(threshold_percent=100, leaf_size=4, max_depth=3)
+    assert leaf_tiles(inseparable_sets(spark, partitions), settings).rdd.getNumPartitions() < 2 * partitions

@@ -23,6 +23,7 @@ from tillcast.sources.scratch import materialize, materialize_step
 SIGNATURE_LENGTH = 128
 SKETCH_MISS_RATE = 1e-6
 CHUNKS_PER_LEAF = 4
+MEMBERS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,8 @@ def leaf_tiles(sets: DataFrame, settings: PathSettings) -> DataFrame:
     """Grow all trees from `doc_id`, `label` and `signature`, and return the members of each `tile` to compare.
 
     A node that is still large at the greatest depth is compared in full too, tile by tile. The signatures of the sets
-    that go deeper are set aside whenever their number has halved, so that later levels do not read the others.
+    that go deeper are set aside whenever their number has halved, so that later levels do not read the others, and
+    take only as many tasks as their own members need.
     """
     members = first_nodes(sets.select("doc_id", "label", "signature"), range(settings.trees), settings)
     leaves, signatures, set_aside = [], sets.select("doc_id", "signature"), math.inf
@@ -88,7 +90,8 @@ def leaf_tiles(sets: DataFrame, settings: PathSettings) -> DataFrame:
         if not count:
             break
         if 2 * going_deeper < set_aside:
-            signatures = materialize(join_narrow(signatures, crowded, count, ["doc_id"], "left_semi"))
+            tasks = max(math.ceil(count / MEMBERS_PER_TASK), sets.sparkSession.sparkContext.defaultParallelism)
+            signatures = materialize(join_narrow(signatures, crowded, count, ["doc_id"], "left_semi")).coalesce(tasks)
             set_aside = going_deeper
         members = _branch(join_narrow(signatures, crowded, count, ["doc_id"]), settings)
     merged = _merge_around_components(reduce(DataFrame.unionByName, leaves), sets)
