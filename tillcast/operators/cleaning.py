@@ -4,11 +4,20 @@ The *serving* recipe repairs fields and keeps every line; the nightly forecast u
 drops lines without a product or description and counts equal lines once; reports and training use it.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import lines as rules
 from tillcast.schemas import CLEAN_LINE
+from tillcast.sources.files import stored_bytes
+
+# Stored bytes of lines that one task groups. In a hash table they take some 25 times as much as in Parquet.
+BYTES_PER_TASK = 4 * 2**20
+MAX_BYTES_PER_TASK = 16 * 2**20
+# For up to so many tasks Spark writes a shuffle without buffering its rows, so tasks fill up before there are more.
+UNBUFFERED_TASKS = 200
 
 
 def normalize_missing(rows: DataFrame) -> DataFrame:
@@ -41,6 +50,26 @@ def kept_lines(raw: DataFrame, floor: Column | None = None) -> DataFrame:
     return _clean_fields(merchandise(raw), floor)
 
 
+def grouping_tasks(size: int) -> int:
+    """How many tasks it takes to group lines that are stored in `size` bytes."""
+    return max(min(math.ceil(size / BYTES_PER_TASK), UNBUFFERED_TASKS), math.ceil(size / MAX_BYTES_PER_TASK))
+
+
+def dealt_out(lines: DataFrame) -> DataFrame:
+    """Bring equal lines together in tasks of bounded size, so that grouping them takes no further shuffle.
+
+    Nearly all lines differ, so grouping before the shuffle would hold a whole split of the files in memory and save
+    little. The copies of a line all reach one task, where they take the room of one. Lines that fit one task, or come
+    from no files, stay as they are. The price is no part of the key: Spark groups doubles by a normalised value, and
+    would shuffle again for it.
+    """
+    tasks = grouping_tasks(stored_bytes(lines))
+    if tasks <= 1:
+        return lines
+    key = [name for name in CLEAN_LINE if name != "price"]
+    return lines.repartition(max(tasks, lines.sparkSession.sparkContext.defaultParallelism), *key)
+
+
 def silver_lines(raw: DataFrame, floor: Column | None = None) -> DataFrame:
     """The silver recipe. Copies collapse within each task before the shuffle, so many copies cause no skew."""
     return kept_lines(raw, floor).select(*CLEAN_LINE).distinct()

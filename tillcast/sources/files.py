@@ -7,7 +7,7 @@ from typing import Any
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -45,6 +45,14 @@ def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
                 yield name
 
 
+def stored_bytes(rows: DataFrame, max_lookups: int = 200) -> int:
+    """The size of the files behind the rows; 0 for a stream. Of many files, evenly spaced ones give an estimate."""
+    spark, paths = rows.sparkSession, [] if rows.isStreaming else sorted(rows.inputFiles())
+    located = (_locate(spark, unquote(path)) for path in paths[:: len(paths) // max_lookups + 1])
+    sizes = [system.getFileStatus(location).getLen() for system, location in located]
+    return sum(sizes) * len(paths) // max(len(sizes), 1)
+
+
 def partition_folder(column: str, value: str) -> str:
     """The name of the folder that Spark reads as this partition value. It cannot lead out of its table."""
     escaped = re.sub(r"[^\w.\x80-\U0010FFFF-]", lambda match: f"%{ord(match[0]):02X}", value)
