@@ -71,8 +71,8 @@ def dealt_out(lines: DataFrame) -> DataFrame:
 
 
 def silver_lines(raw: DataFrame, floor: Column | None = None) -> DataFrame:
-    """The silver recipe. Copies collapse within each task before the shuffle, so many copies cause no skew."""
-    return kept_lines(raw, floor).select(*CLEAN_LINE).distinct()
+    """The silver recipe. Equal lines collapse in one shuffle, whose number of tasks follows the input's size."""
+    return dealt_out(kept_lines(raw, floor).select(*CLEAN_LINE)).distinct()
 
 
 def known_customers(lines: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def step_report(counts: DataFrame) -> DataFrame:
 def repeated_lines(raw: DataFrame, sheets: Sequence[str]) -> DataFrame:
     """The silver lines that stand for several raw lines, with their number of copies in each sheet."""
     copies = [F.count_if(F.col("sheet") == sheet).alias(f"copies_{sheet}") for sheet in sheets]
-    groups = kept_lines(raw).groupBy(*CLEAN_LINE).agg(F.count("*").alias("copies"), *copies)
+    groups = dealt_out(kept_lines(raw)).groupBy(*CLEAN_LINE).agg(F.count("*").alias("copies"), *copies)
     return groups.where(F.col("copies") > 1).drop("copies")
 
 
