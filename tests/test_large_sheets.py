@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, line, tuples, write_inputs
 from tillcast.operators.cleaning import grouping_tasks
-from tillcast.queries import cleaning, common
+from tillcast.queries import cleaning, common, features, sales
 from tillcast.sources import files
 from tillcast.sources.bronze import read_bronze
 
@@ -14,6 +14,7 @@ QUERIES = [
     cleaning.cleaning_step_counts,
     cleaning.duplicate_lines,
     common.silver_of,
+    cleaning.cleaning_recipe_gap,
 ]
 
 
