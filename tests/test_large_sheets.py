@@ -15,6 +15,7 @@ QUERIES = [
     cleaning.duplicate_lines,
     common.silver_of,
     cleaning.cleaning_recipe_gap,
+    sales.revenue_by_year,
 ]
 
 
