@@ -16,6 +16,7 @@ QUERIES = [
     common.silver_of,
     cleaning.cleaning_recipe_gap,
     sales.revenue_by_year,
+    sales.top_countries_by_revenue,
 ]
 
 
