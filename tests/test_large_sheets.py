@@ -17,6 +17,7 @@ QUERIES = [
     cleaning.cleaning_recipe_gap,
     sales.revenue_by_year,
     sales.top_countries_by_revenue,
+    features.training_features,
 ]
 
 
