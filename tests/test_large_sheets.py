@@ -18,6 +18,7 @@ QUERIES = [
     sales.revenue_by_year,
     sales.top_countries_by_revenue,
     features.training_features,
+    sales.invoice_status_share,
 ]
 
 
