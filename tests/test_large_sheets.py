@@ -19,6 +19,7 @@ QUERIES = [
     sales.top_countries_by_revenue,
     features.training_features,
     sales.invoice_status_share,
+    sales.revenue_by_month,
 ]
 
 
