@@ -20,6 +20,7 @@ QUERIES = [
     features.training_features,
     sales.invoice_status_share,
     sales.revenue_by_month,
+    sales.revenue_by_quarter,
 ]
 
 
