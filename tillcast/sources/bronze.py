@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.runtime import side_by_side
-from tillcast.schemas import RAW_LINE, ddl
+from tillcast.schemas import RAW_LINE, Columns
 from tillcast.sources import files
 from tillcast.sources.inputs import input_path
-from tillcast.sources.tables import check_schema, read_table, write_table
+from tillcast.sources.tables import check_schema, read_in_splits, write_table
 
 SHEETS = ("sheet1", "sheet2")
 ACCEPTED = "accepted"
 REJECTED = "rejected"
 PARTITIONS = ("sheet", "status")
+# Stored bytes of lines that one task scans. A wide shuffle buffers them all, at some 15 times their size in Parquet.
+SPLIT_BYTES = 32 * 2**20
 
 _ORIGIN = {"file_name": "string", "sheet": "string"}
 _REJECTION = {"reason": "string", "csv_text": "string"}
@@ -42,7 +44,7 @@ def read_bronze(spark: SparkSession, folder: str, check: bool = False) -> DataFr
         # Spark can read several tables in one scan only if they have no partition folders.
         if any("=" in next(files.names_in(spark, path), "") for path in delivered.values()):
             return read_bronze_by_sheet(spark, folder).drop("sheet")
-        return spark.read.schema(ddl(RAW_LINE)).parquet(*delivered.values())
+        return _read_lines(spark, RAW_LINE, *delivered.values())
     if check and files.count_matches(spark, f"{ingested_path(folder)}/sheet=*/status={ACCEPTED}"):
         check_schema(spark, ingested_path(folder), RAW_LINE)
     return read_ingested(spark, folder).select(*RAW_LINE)
@@ -51,7 +53,7 @@ def read_bronze(spark: SparkSession, folder: str, check: bool = False) -> DataFr
 def read_bronze_by_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """The same lines, each with the `sheet` that holds it."""
     if delivered := _delivered_sheets(spark, folder):
-        sheets = [read_table(spark, delivered[name], RAW_LINE).withColumn("sheet", F.lit(name)) for name in SHEETS]
+        sheets = [_read_lines(spark, RAW_LINE, delivered[name]).withColumn("sheet", F.lit(name)) for name in SHEETS]
         return reduce(DataFrame.unionByName, sheets)
     return read_ingested(spark, folder).select(*RAW_LINE, "sheet")
 
@@ -115,10 +117,14 @@ def _filled_by_stream(spark: SparkSession, folder: str) -> bool:
     return files.exists(spark, f"{ingested_path(folder)}/_spark_metadata")
 
 
+def _read_lines(spark: SparkSession, columns: Columns, *paths: str) -> DataFrame:
+    return read_in_splits(spark, paths, columns, SPLIT_BYTES)
+
+
 def _sheet_path(folder: str, sheet: str) -> str:
     return f"{ingested_path(folder)}/{files.partition_folder('sheet', sheet)}"
 
 
 def _with_status(spark: SparkSession, folder: str, status: str) -> DataFrame:
     # Spark reads an empty partition value as null.
-    return read_table(spark, ingested_path(folder), _STORED).where(F.col("status") == status).fillna("", ["sheet"])
+    return _read_lines(spark, _STORED, ingested_path(folder)).where(F.col("status") == status).fillna("", ["sheet"])

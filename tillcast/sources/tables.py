@@ -1,5 +1,6 @@
 """Plain Parquet tables. Every read declares its schema, so none needs a job to infer one."""
 
+import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from tillcast.schemas import Columns, ddl
 from tillcast.sources import files
 
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
 
 class SchemaMismatchError(ValueError):
     """A stored table lacks a column, or holds it with another type than expected."""
@@ -44,6 +47,27 @@ def read_table(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     return spark.read.schema(ddl(columns)).parquet(path).selectExpr(*columns)
 
 
+def read_in_splits(spark: SparkSession, paths: Sequence[str], columns: Columns, split_bytes: int) -> DataFrame:
+    """Read tables in one scan, in splits of at most `split_bytes`. A larger row group still goes to one task.
+
+    Spark has no such option for a single read: a scan is split as set in the session that opened its files. A second
+    session therefore opens them, and the caller's settings stay as they are.
+    """
+
+    def read(session: SparkSession) -> DataFrame:
+        return session.read.schema(ddl(columns)).parquet(*paths).selectExpr(*columns)
+
+    rows = read(spark)
+    if _split_bytes(spark) <= split_bytes or files.stored_bytes(rows) <= split_bytes:
+        return rows
+    reader = spark.newSession()
+    for name, value in spark.conf.getAll.items() - reader.conf.getAll.items():
+        reader.conf.set(name, value)
+    reader.conf.set(SPLIT_SETTING, str(split_bytes))
+    # A union belongs to the session of its first part. Spark drops that part from the plan, since it is empty.
+    return rows.limit(0).unionByName(read(reader))
+
+
 def read_if_present(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read a table that counts as empty until it is first written."""
     return read_table(spark, path, columns) if files.exists(spark, path) else constant_rows(spark, columns)
@@ -63,3 +87,8 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to a table, creating it if necessary."""
     rows.write.parquet(path, "append", list(partition_by))
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    number, unit = re.search(r"(\d+)([kmgtp]?)", spark.conf.get(SPLIT_SETTING).lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
