@@ -26,6 +26,7 @@ LINES_PER_SPLIT = 128
 
 QUERIES = [
     "cleaning_recipe_gap",
+    "revenue_by_year",
 ]
 
 
