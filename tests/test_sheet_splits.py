@@ -27,6 +27,7 @@ LINES_PER_SPLIT = 128
 QUERIES = [
     "cleaning_recipe_gap",
     "revenue_by_year",
+    "rolling_origin_backtest",
 ]
 
 
