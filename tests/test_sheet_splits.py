@@ -28,6 +28,7 @@ QUERIES = [
     "cleaning_recipe_gap",
     "revenue_by_year",
     "rolling_origin_backtest",
+    "seasonal_trend_forecast",
 ]
 
 
