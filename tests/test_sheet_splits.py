@@ -29,6 +29,7 @@ QUERIES = [
     "revenue_by_year",
     "rolling_origin_backtest",
     "seasonal_trend_forecast",
+    "top_countries_by_revenue",
 ]
 
 
