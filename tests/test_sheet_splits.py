@@ -31,6 +31,7 @@ QUERIES = [
     "seasonal_trend_forecast",
     "top_countries_by_revenue",
     "training_features",
+    "training_serving_skew",
 ]
 
 
