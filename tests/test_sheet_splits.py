@@ -32,6 +32,7 @@ QUERIES = [
     "top_countries_by_revenue",
     "training_features",
     "training_serving_skew",
+    "invoice_status_share",
 ]
 
 
