@@ -33,6 +33,7 @@ QUERIES = [
     "training_features",
     "training_serving_skew",
     "invoice_status_share",
+    "linear_forecast",
 ]
 
 
