@@ -34,6 +34,7 @@ QUERIES = [
     "training_serving_skew",
     "invoice_status_share",
     "linear_forecast",
+    "model_reload_check",
 ]
 
 
