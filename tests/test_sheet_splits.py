@@ -35,6 +35,7 @@ QUERIES = [
     "invoice_status_share",
     "linear_forecast",
     "model_reload_check",
+    "naive_baseline_metrics",
 ]
 
 
