@@ -37,6 +37,7 @@ QUERIES = [
     "model_reload_check",
     "naive_baseline_metrics",
     "random_forest_forecast",
+    "gradient_boosting_forecast",
 ]
 
 
