@@ -38,6 +38,7 @@ QUERIES = [
     "naive_baseline_metrics",
     "random_forest_forecast",
     "gradient_boosting_forecast",
+    "model_release_job",
 ]
 
 
