@@ -39,6 +39,7 @@ QUERIES = [
     "random_forest_forecast",
     "gradient_boosting_forecast",
     "model_release_job",
+    "revenue_by_month",
 ]
 
 
