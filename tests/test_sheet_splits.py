@@ -40,6 +40,7 @@ QUERIES = [
     "gradient_boosting_forecast",
     "model_release_job",
     "revenue_by_month",
+    "revenue_by_quarter",
 ]
 
 
