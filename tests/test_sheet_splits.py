@@ -41,6 +41,7 @@ QUERIES = [
     "model_release_job",
     "revenue_by_month",
     "revenue_by_quarter",
+    "cancellation_impact",
 ]
 
 
