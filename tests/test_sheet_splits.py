@@ -42,6 +42,7 @@ QUERIES = [
     "revenue_by_month",
     "revenue_by_quarter",
     "cancellation_impact",
+    "country_backtest",
 ]
 
 
