@@ -13,6 +13,8 @@ from tests.support import arrow_table, assert_same_rows, line, settings, stump,
 from tillcast.models.candidates import BOOSTING, FOREST, GRIDS
 from tillcast.operators import cleaning
 from tillcast.queries import all_queries, training
+from tillcast.queries.cleaning import cleaning_step_counts, duplicate_lines
+from tillcast.queries.common import silver_of
 from tillcast.schemas import RAW_LINE
 from tillcast.sources import bronze
 from tillcast.sources.inputs import input_path
@@ -86,6 +88,27 @@ def small_ensembles(monkeypatch):
     monkeypatch.setattr(training, "release_in_turn", release)
 
 
+@pytest.fixture
+def widen_shuffle(spark, monkeypatch):
+    """A switch after which small sheets count as buffered. It returns the list of the lines that are dealt out then."""
+    frame, buffered = type(spark.range(0)), []
+    repartition = frame.repartition
+
+    def record(rows: DataFrame, *arguments) -> DataFrame:
+        if "invoice" in rows.columns:
+            buffered.append(rows)
+        return repartition(rows, *arguments)
+
+    def widen(lines_per_slice: int) -> list[DataFrame]:
+        monkeypatch.setattr(cleaning, "LINES_PER_SLICE", lines_per_slice)
+        monkeypatch.setattr(cleaning, "UNBUFFERED_TASKS", 1)
+        monkeypatch.setattr(cleaning, "grouping_tasks", lambda size: 2)
+        monkeypatch.setattr(frame, "repartition", record)
+        return buffered
+
+    return widen
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_a_task_deals_out_one_small_split_and_the_result_is_the_same(spark, plain_dir, padded_dir, monkeypatch, name):
     query = all_queries()[name]
@@ -126,3 +149,26 @@ def test_ingested_sheets_are_split_as_well(spark, plain_dir, tmp_path, monkeypat
     ingested = bronze.read_bronze(spark, str(tmp_path))
     assert largest_task(ingested) == rows.count()
     assert_same_rows(ingested, tuples(rows) * 2)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_a_task_buffers_a_slice_of_a_row_group_and_the_result_is_the_same(spark, plain_dir, widen_shuffle, name):
+    query = all_queries()[name]
+    expected = tuples(query(spark, plain_dir))
+    buffered = widen_shuffle(lines_per_slice=len(LINES) // 3)
+    assert_same_rows(query(spark, plain_dir), expected)
+    assert expected and max(map(largest_task, buffered)) < len(LINES) // 2
+
+
+@pytest.mark.parametrize("query", [silver_of, cleaning_step_counts, duplicate_lines], ids=lambda query: query.__name__)
+def test_slices_keep_every_copy_and_every_line_with_missing_fields(spark, awkward_dir, widen_shuffle, query):
+    expected = tuples(query(spark, awkward_dir))
+    buffered = widen_shuffle(lines_per_slice=1)
+    assert_same_rows(query(spark, awkward_dir), expected)
+    assert expected and largest_task(buffered[0]) < buffered[0].count()
+
+
+def test_no_lines_and_few_lines_are_read_once(spark, plain_dir, empty_dir):
+    for folder in (empty_dir, plain_dir):
+        lines = cleaning.kept_lines(bronze.read_bronze(spark, folder))
+        assert cleaning.in_slices(lines) is lines

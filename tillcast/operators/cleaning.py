@@ -5,6 +5,7 @@ drops lines without a product or description and counts equal lines once; report
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ BYTES_PER_TASK = 4 * 2**20
 MAX_BYTES_PER_TASK = 16 * 2**20
 # For up to so many tasks Spark writes a shuffle without buffering its rows, so tasks fill up before there are more.
 UNBUFFERED_TASKS = 200
+# Lines that one task buffers for a wider shuffle, at some 160 bytes each.
+LINES_PER_SLICE = 5_000_000
+# Every slice reads the files once more. Beyond so many, tasks are left to spill what they cannot buffer.
+MAX_SLICES = 8
 
 
 def normalize_missing(rows: DataFrame) -> DataFrame:
@@ -55,6 +60,21 @@ def grouping_tasks(size: int) -> int:
     return max(min(math.ceil(size / BYTES_PER_TASK), UNBUFFERED_TASKS), math.ceil(size / MAX_BYTES_PER_TASK))
 
 
+def in_slices(lines: DataFrame) -> DataFrame:
+    """The same lines, in tasks that are small enough to buffer them. It takes a job to count the lines of each task.
+
+    Small splits are not enough, since a Parquet row group cannot be split and may hold tens of millions of lines.
+    Several tasks then read it, and each keeps its own slice. The slice follows from fields that are cheap to clean.
+    """
+    per_task = lines.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    largest = per_task.agg(F.max("count")).first()[0] or 0
+    slices = min(math.ceil(largest / LINES_PER_SLICE), MAX_SLICES)
+    if slices <= 1:
+        return lines
+    own_slice = F.pmod(F.xxhash64("invoice", "description", "invoice_date"), F.lit(slices))
+    return reduce(DataFrame.unionByName, [lines.where(own_slice == number) for number in range(slices)])
+
+
 def dealt_out(lines: DataFrame) -> DataFrame:
     """Bring equal lines together in tasks of bounded size, so that grouping them takes no further shuffle.
 
@@ -67,7 +87,8 @@ def dealt_out(lines: DataFrame) -> DataFrame:
     if tasks <= 1:
         return lines
     key = [name for name in CLEAN_LINE if name != "price"]
-    return lines.repartition(max(tasks, lines.sparkSession.sparkContext.defaultParallelism), *key)
+    tasks = max(tasks, lines.sparkSession.sparkContext.defaultParallelism)
+    return (in_slices(lines) if tasks > UNBUFFERED_TASKS else lines).repartition(tasks, *key)
 
 
 def silver_lines(raw: DataFrame, floor: Column | None = None) -> DataFrame:
